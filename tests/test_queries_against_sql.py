@@ -1,22 +1,18 @@
 """Every query that has a statement in DuckDB SQL must return that statement's rows and types."""
 
 import importlib
-import inspect
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-
-AREAS = ("ingestion", "curation", "screening", "forecasting", "portfolios", "checks", "streams")
+from tierfolio.queries.listing import all_queries
 
 
 def queries_with_sql():
-    for area in AREAS:
-        queries = importlib.import_module(f"tierfolio.queries.{area}")
-        statements = importlib.import_module(f"tierfolio.queries.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))

@@ -1,14 +1,25 @@
 """Date parsing that never raises, and conversions from instants to wall-clock time."""
 
+import json
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 86400
+
 
 def date_key(day: Column) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_array(days: Iterable[date | str]) -> Column:
+    """Dates as a constant array, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps([str(day) for day in days])), "array<date>")
+
+
 def parse_iso_date(text: Column) -> Column:
     """The real day that `text` spells as yyyy-MM-dd, else null."""
     return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
@@ -20,26 +31,24 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)\d{8}\z"), iso.try_cast("date"))
 
 
-def utc_time(instant: Column) -> Column:
-    """What a clock in UTC shows at `instant`, as a timestamp without a zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
-def local_day(instant: Column, zone: Column) -> Column:
-    """The calendar day on which `instant` falls in the IANA time zone `zone`."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc_time(instant)).cast("date")
+def from_epoch_micros(micros: Column) -> Column:
+    """The timestamp without a zone that lies `micros` microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def utc_day(instant: Column) -> Column:
     """The calendar day on which `instant` falls in UTC."""
-    return utc_time(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_stamp(instant: Column) -> Column:
-    """An instant as yyyyMMdd'T'HHmmss'Z'.
+def local_day(instant: Column, zone: Column) -> Column:
+    """The calendar day on which `instant` falls in the IANA time zone `zone`."""
+    return utc_day(F.from_utc_timestamp(instant, zone))
+
 
-    `date_format` would pass through the session's zone and move times in its daylight-saving gap.
-    """
-    to_the_second = utc_time(instant).cast("string").substr(1, 19)
-    return F.concat(F.translate(to_the_second, " -:", "T"), F.lit("Z"))
+def utc_stamp(instant: Column) -> Column:
+    """An instant as yyyyMMdd'T'HHmmss'Z'. `date_format` would show it in the session's zone."""
+    second = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))
+    clock = F.floor(second / 3600) * 10000 + F.floor(second / 60) % 60 * 100 + second % 60
+    day = date_key(utc_day(instant)).cast("string")
+    return F.concat(F.lpad(day, 8, "0"), F.lit("T"), F.lpad(clock.cast("string"), 6, "0"), F.lit("Z"))

@@ -55,26 +55,51 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
     return np.concatenate([distinct[chosen], np.full(_BINS - len(chosen), np.inf)])
 
 
-def _best_splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's feature, last left bin and gain, from (node, feature, bin) histograms."""
-    left_sum, left_count = sums.cumsum(axis=2), counts.cumsum(axis=2)
-    right_sum, right_count = left_sum[..., -1:] - left_sum, left_count[..., -1:] - left_count
-    fit = left_sum**2 / (left_count + _LEAF_PENALTY) + right_sum**2 / (right_count + _LEAF_PENALTY)
-    gain = (fit - fit[..., -1:]).reshape(len(sums), -1)
+def _totals(slots: np.ndarray, tallies: np.ndarray, size: int) -> np.ndarray:
+    totals = np.zeros(size, dtype=complex)
+    np.add.at(totals, slots, tallies)
+    return totals
+
+
+def _leaf_value(totals: np.ndarray) -> np.ndarray:
+    return totals.real / (totals.imag + _LEAF_PENALTY)
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's feature, last left bin and gain, from its totals per feature and bin."""
+    left = histograms.cumsum(axis=2)
+    right = left[..., -1:] - left
+    fit = left.real * _leaf_value(left) + right.real * _leaf_value(right)
+    gain = (fit - fit[..., -1:]).reshape(len(histograms), -1)
     feature, last_left = np.divmod(gain.argmax(axis=1), _BINS)
     best = gain.max(axis=1)
     return feature, np.where(best > 0, last_left, _BINS - 1), best
 
 
+def _grow(bins: np.ndarray, tallies: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Grow a tree level by level. Returns each row's leaf, then the splits of nodes 1, 2, 3..."""
+    n_rows = bins.shape[1]
+    node, row_numbers, levels = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), []
+    for level in range(depth):
+        first_slot, size = node * _BINS, 2**level * _BINS
+        totals = np.array([_totals(first_slot + column, tallies, size) for column in bins])
+        feature, last_left, gain = _best_splits(totals.reshape(len(bins), -1, _BINS).swapaxes(0, 1))
+        levels.append((feature, last_left, gain))
+        node = 2 * node + (bins.ravel()[(feature * n_rows)[node] + row_numbers] > last_left[node])
+    return node, *map(np.concatenate, zip(*levels, strict=True))
+
+
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings, copies: np.ndarray | None = None
+    rows: np.ndarray,
+    labels: np.ndarray,
+    settings: BoostingSettings,
+    copies: np.ndarray | None = None,
 ) -> Trees:
     """Fit an ensemble. A row with `copies` stands for that many rows with its mean label."""
-    random = np.random.default_rng(settings.seed)
+    row_draws, feature_draws = np.random.default_rng(settings.seed).spawn(2)
     n_rows, n_features = rows.shape
     edges = np.array([_bin_edges(column) for column in rows.T])
-    bins = np.array([np.searchsorted(*pair, side="right") for pair in zip(edges, rows.T, strict=True)])
-    flat_bins, row_numbers = bins.ravel(), np.arange(n_rows)
+    bins = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, rows.T, strict=True)])
     per_tree = max(1, round(n_features * settings.feature_sampling))
 
     shape = (settings.trees, 2**settings.depth)
@@ -86,29 +111,20 @@ def fit_trees(
         gains=np.zeros(n_features),
     )
     residuals = labels - model.intercept
+    # A row's residual and its count ride in one complex number, so that one pass sums both.
+    tallies = np.empty(n_rows, dtype=complex)
     for tree in range(settings.trees):
         if copies is None:
-            drawn = (random.random(n_rows) < settings.row_sampling).astype(float)
+            tallies.imag = row_draws.random(n_rows) < settings.row_sampling
         else:
-            drawn = random.binomial(copies, settings.row_sampling).astype(float)
-        offered = np.sort(random.permutation(n_features)[:per_tree])
-        pull = drawn * residuals
-        node = np.zeros(n_rows, dtype=np.intp)
-        for level in range(settings.depth):
-            nodes = 2**level
-            first_slot = node * _BINS
-            sums, counts = np.empty((2, nodes, per_tree, _BINS))
-            for place, candidate in enumerate(offered):
-                slots = first_slot + bins[candidate]
-                sums[:, place] = np.bincount(slots, pull, nodes * _BINS).reshape(nodes, _BINS)
-                counts[:, place] = np.bincount(slots, drawn, nodes * _BINS).reshape(nodes, _BINS)
-            place, last_left, gain = _best_splits(sums, counts)
-            feature = offered[place]
-            model.features[tree, nodes : 2 * nodes] = feature
-            model.thresholds[tree, nodes : 2 * nodes] = edges[feature, last_left]
-            np.add.at(model.gains, feature, gain)
-            node = 2 * node + (flat_bins[(feature * n_rows)[node] + row_numbers] > last_left[node])
-        mean = np.bincount(node, pull, shape[1]) / (np.bincount(node, drawn, shape[1]) + _LEAF_PENALTY)
-        model.leaves[tree] = settings.learning_rate * mean
-        residuals = residuals - model.leaves[tree][node]
+            tallies.imag = row_draws.binomial(copies, settings.row_sampling)
+        tallies.real = residuals * tallies.imag
+        offered = np.sort(feature_draws.permutation(n_features)[:per_tree])
+        leaf, place, last_left, gain = _grow(bins[offered], tallies, settings.depth)
+
+        model.features[tree, 1:] = offered[place]
+        model.thresholds[tree, 1:] = edges[offered[place], last_left]
+        model.leaves[tree] = settings.learning_rate * _leaf_value(_totals(leaf, tallies, shape[1]))
+        np.add.at(model.gains, offered[place], gain)
+        residuals = residuals - model.leaves[tree][leaf]
     return model

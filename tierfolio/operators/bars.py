@@ -6,6 +6,7 @@ task. Only the winners are then partitioned by ticker to compute returns.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,7 @@ def candidates(raw: DataFrame, is_history: bool, values: Sequence[str] = OHLCV)
 
     def value(name: str) -> Column:
         if name == "volume":
-            return F.round(name).try_cast("bigint").alias(name)
+            return F.round(stored(name, "bigint")).try_cast("bigint").alias(name)
         return stored(name, "double")
 
     return raw.where(F.col("date").isNotNull()).select(
@@ -112,6 +113,22 @@ def stock_closes(history: DataFrame, nightly: DataFrame) -> DataFrame:
     return with_returns(winners).select(*BAR_KEY, "date_key", "close", "daily_return", "year")
 
 
+def recent_prices(
+    history: DataFrame, nightly: DataFrame, since: date | None, values: Sequence[str] = OHLCV
+) -> DataFrame:
+    """The rows of `fact_prices` from `since` on, with the chosen value columns.
+
+    Of all earlier bars only a ticker's last one matters, for its first return. They form one
+    group per ticker, so decades of history shrink to a row before the shuffle.
+    """
+    bars = union_sources([history], stock_feed(nightly), values)
+    is_recent = F.col("price_date") >= F.lit(since)
+    latest = F.max(F.struct("price_date", ranked_bar(bars).alias("bar"))).alias("latest")
+    groups = bars.groupBy("ticker", F.when(is_recent, F.col("price_date"))).agg(latest)
+    winners = groups.select("ticker", "latest.price_date", "latest.bar.*")
+    return with_returns(winners).where(is_recent).drop(*PROVENANCE)
+
+
 def fact_benchmark(history: DataFrame, nightly: DataFrame, total_return: bool = False) -> DataFrame:
     """One benchmark bar per day. Returns leave out dividends unless `total_return` is set."""
     values = (*OHLCV, "adj_close") if total_return else OHLCV
@@ -149,12 +166,24 @@ def total_return_prices(histories: Sequence[DataFrame], nightly: DataFrame) -> D
     )
 
 
-def split_faulty(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide the dated rows of a raw table into sound bars and faulty ones with their `reason`."""
-    reason = (
+def _fault() -> Column:
+    return (
         F.when(F.col("high") < F.col("low"), "high_below_low")
         .when(F.least(*OHLCV) < 0, "negative_value")
         .when(F.col("close").isNull(), "no_close")
     )
-    dated = raw.where(F.col("date").isNotNull())
-    return dated.where(reason.isNull()), dated.where(reason.isNotNull()).withColumn("reason", reason)
+
+
+def sound_bars(raw: DataFrame) -> DataFrame:
+    """The raw bars that have a close, no negative value and no high below their low."""
+    return raw.where(_fault().isNull())
+
+
+def faulty_bars(history: DataFrame, nightly: DataFrame) -> DataFrame:
+    """The dated raw bars that are not sound, with their `source` and the first `reason`."""
+    stacked = history.withColumn("source", F.lit("history")).unionByName(
+        nightly.withColumn("source", F.lit("nightly")), allowMissingColumns=True
+    )
+    return stacked.select(
+        "ticker", "date", *OHLCV, "ingestion_date", "run_id", "source", _fault().alias("reason")
+    ).dropna(subset=["date", "reason"])

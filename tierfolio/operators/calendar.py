@@ -36,6 +36,28 @@ def trading_calendar(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> Da
     )
 
 
+def market_closures(prices: DataFrame, all_days: DataFrame) -> DataFrame:
+    """The weekdays of the date dimension, within the span of `prices`, on which nothing traded.
+
+    Each is a holiday or a lost day of data. `closed_weekdays` is the length of its whole closure.
+    """
+    gaps = trading_days(prices).select(
+        F.lag("price_date").over(day_by_day()).alias("last_open"),
+        F.col("price_date").alias("next_open"),
+    )
+    between = F.sequence(F.date_add("last_open", 1), F.date_sub("next_open", 1))
+    closed = gaps.where(F.datediff("next_open", "last_open") > 1).withColumn(
+        "full_date", F.explode(between)
+    )
+    return closed.join(all_days.where("is_weekday"), "full_date").select(
+        "full_date",
+        "day_name",
+        "last_open",
+        "next_open",
+        F.count("*").over(Window.partitionBy("next_open")).alias("closed_weekdays"),
+    )
+
+
 def trailing_bounds(
     prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR
 ) -> tuple[date | None, date | None]:
@@ -47,19 +69,21 @@ def trailing_bounds(
     return tuple(newest.agg(F.min("price_date"), F.max("price_date")).first())
 
 
-def period_ends(rows: DataFrame, period: str) -> DataFrame:
-    """The last date of `rows` in each `month` or `year`, as `as_of_date`."""
-    ends = rows.groupBy(F.trunc("price_date", period)).agg(F.max("price_date").alias("as_of_date"))
-    return ends.select("as_of_date")
+def ends_period(period: str) -> Column:
+    """Whether a day of a calendar is its last one in a `month` or a `year`."""
+    following = F.lead("price_date").over(day_by_day())
+    return ~F.trunc(following, period).eqNullSafe(F.trunc("price_date", period))
 
 
-def trailing_windows(calendar: DataFrame, ends: DataFrame, days: int) -> DataFrame:
-    """Pair each `as_of_date` of `ends` with the last `days` dates of `calendar` through it.
+def trailing_windows(calendar: DataFrame, is_end: Column, days: int) -> DataFrame:
+    """Pair each date that `is_end`, as `as_of_date`, with the last `days` dates through it.
 
-    Facts find their windows by an equi-join on `price_date`, with no range join.
+    `age` counts back from 0. Facts find their windows by an equi-join on `price_date`, with no
+    range join.
     """
     dates = F.collect_list("price_date").over(day_by_day().rowsBetween(1 - days, 0))
-    windows = calendar.select(F.col("price_date").alias("as_of_date"), dates.alias("dates"))
-    return windows.join(F.broadcast(ends), "as_of_date", "left_semi").select(
-        "as_of_date", F.explode("dates").alias("price_date")
+    windows = calendar.withColumns({"dates": dates, "is_end": is_end}).where("is_end")
+    return windows.select(
+        F.col("price_date").alias("as_of_date"),
+        F.posexplode(F.reverse("dates")).alias("age", "price_date"),
     )

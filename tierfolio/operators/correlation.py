@@ -5,21 +5,25 @@ large-dimensional covariance matrices", applied to standardized returns. A matri
 rows, one per ordered pair. Its side is a handful of asset classes or sectors, never the stocks.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS
+from tierfolio.functions.dates import date_array
 from tierfolio.operators import calendar
-from tierfolio.runtime import materialize
+from tierfolio.runtime import materialize, spread
 
 CORRELATION_DAYS = 126
 
 
-def _standardized_windows(returns: DataFrame, ends: DataFrame, days: int) -> DataFrame:
+def _standardized_windows(returns: DataFrame, is_end: Column, days: int) -> DataFrame:
     """Per `as_of_date`, the z-scores of each series that has all `days` returns, not all equal."""
-    windows = calendar.trailing_windows(calendar.trading_days(returns), ends, days)
+    windows = calendar.trailing_windows(calendar.trading_days(returns), is_end, days)
     gathered = (
-        returns.join(F.broadcast(windows), "price_date")
+        spread(returns.join(F.broadcast(windows), "price_date"), "as_of_date")
         .groupBy("as_of_date", "series")
         .agg(
             F.sort_array(F.collect_list(F.struct("price_date", "daily_return"))).alias("days"),
@@ -38,14 +42,14 @@ def _total(values: Column) -> Column:
 
 
 def shrunk_correlation(
-    returns: DataFrame, ends: DataFrame, min_series: int, days: int = CORRELATION_DAYS
+    returns: DataFrame, is_end: Column, min_series: int, days: int = CORRELATION_DAYS
 ) -> DataFrame:
-    """Correlate the `series` of `returns` over the `days` trading days through each `as_of_date`.
+    """Correlate the `series` of `returns` over `days` trading days, up to each date that `is_end`.
 
     A series with a gap or a constant return in a window is left out of it; the window never
     stretches back. A date with fewer than `min_series` series is skipped.
     """
-    scores = _standardized_windows(returns, ends, days)
+    scores = _standardized_windows(returns, is_end, days)
     matrices = scores.groupBy("as_of_date").agg(F.collect_list(F.struct("series", "z")).alias("all"))
     cells = (
         matrices.where(F.size("all") >= min_series)
@@ -78,11 +82,13 @@ def shrunk_correlation(
     )
 
 
-def asset_correlation(panel: DataFrame, dates: DataFrame, days: int = CORRELATION_DAYS) -> DataFrame:
-    """The five assets' matrix at each `rebal_date` of `dates` whose window all of them fill."""
+def asset_correlation(
+    panel: DataFrame, dates: Sequence[date], days: int = CORRELATION_DAYS
+) -> DataFrame:
+    """The five assets' matrix at each of `dates` whose window all of them fill."""
     returns = panel.select(F.col("ticker").alias("series"), "price_date", "daily_return")
-    ends = dates.select(F.col("rebal_date").alias("as_of_date"))
-    return shrunk_correlation(returns, ends, len(ASSETS), days).withColumnsRenamed(
+    is_end = F.array_contains(date_array(dates), F.col("price_date"))
+    return shrunk_correlation(returns, is_end, len(ASSETS), days).withColumnsRenamed(
         {"as_of_date": "rebal_date", "series_i": "ticker_i", "series_j": "ticker_j"}
     )
 
@@ -104,10 +110,8 @@ def sector_correlation(
         .groupBy("series", "price_date")
         .agg(F.avg("daily_return").alias("daily_return"))
     )
-    month_ends = calendar.period_ends(sector_returns, "month")
-    return shrunk_correlation(sector_returns, month_ends, 2, days).withColumnsRenamed(
-        {"series_i": "sector_i", "series_j": "sector_j"}
-    )
+    matrices = shrunk_correlation(sector_returns, calendar.ends_period("month"), 2, days)
+    return matrices.withColumnsRenamed({"series_i": "sector_i", "series_j": "sector_j"})
 
 
 def covariance(correlations: DataFrame, volatilities: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from tierfolio.operators.vol_model import VolatilityModel
 
 POOLED = "POOLED"
 _FORECASTS = {"base": "baseline", "model": "prediction"}
+_BOTH = tuple(_FORECASTS)
 
 
-def _error_sums(scored: DataFrame, forecasts: Sequence[str]) -> DataFrame:
+def _error_sums(scored: DataFrame, forecasts: Sequence[str], *keys: str) -> DataFrame:
     errors = {name: F.col(_FORECASTS[name]) - F.col("target") for name in forecasts}
-    return scored.groupBy("ticker").agg(
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.sum("target").alias("target"),
         *(F.sum(error * error).alias(f"{name}_squared") for name, error in errors.items()),
@@ -35,7 +36,7 @@ def _error_means(forecasts: Sequence[str]) -> list[Column]:
 
 def _errors_with_pool(scored: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     """Errors per ticker and over all rows. The rollup runs on the tickers' sums, not on the rows."""
-    sums = _error_sums(scored, forecasts)
+    sums = _error_sums(scored, forecasts, "ticker")
     rolled = sums.rollup("ticker").agg(
         (F.grouping("ticker") == 1).alias("pooled"),
         *(F.sum(name).alias(name) for name in sums.columns[1:]),
@@ -44,7 +45,7 @@ def _errors_with_pool(scored: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     return rolled.select(ticker.alias("ticker"), "pooled", *_error_means(forecasts))
 
 
-def improvement(measure: str) -> Column:
+def _improvement(measure: str) -> Column:
     """By how many percent the model's `rmse` or `mae` is below the baseline's; 0 if that is 0."""
     base, model = F.col(f"base_{measure}"), F.col(f"model_{measure}")
     return F.coalesce(F.try_divide((base - model) * 100, base), F.lit(0.0))
@@ -61,11 +62,17 @@ def baseline_errors(features: DataFrame) -> DataFrame:
 def forecast_errors(scored: DataFrame) -> DataFrame:
     """Model against baseline, per ticker and pooled, with the model's error relative to the level."""
     level = F.when(F.col("mean_vol") > 0, F.col("mean_vol"))
-    return _errors_with_pool(scored, list(_FORECASTS)).withColumns(
-        {"improvement_pct": improvement("rmse"), "normalized_error": F.col("model_rmse") / level}
+    return _errors_with_pool(scored, _BOTH).withColumns(
+        {"improvement_pct": _improvement("rmse"), "normalized_error": F.col("model_rmse") / level}
     )
 
 
+def overall_errors(scored: DataFrame) -> DataFrame:
+    """One row with the errors of model and baseline over all rows, and the gain in percent."""
+    gains = {f"{measure}_improvement_pct": _improvement(measure) for measure in ("rmse", "mae")}
+    return _error_sums(scored, _BOTH).select(*_error_means(_BOTH)).withColumns(gains)
+
+
 def hybrid_forecast(features: DataFrame, scored: DataFrame, model: VolatilityModel) -> DataFrame:
     """Forecast from each ticker's newest row, with the model only where it beat the baseline."""
     newest = (
@@ -76,7 +83,7 @@ def hybrid_forecast(features: DataFrame, scored: DataFrame, model: VolatilityMod
             *(F.max_by(name, "price_date").alias(name) for name in FEATURES),
         )
     )
-    record = _error_sums(scored, list(_FORECASTS)).select("ticker", *_error_means(list(_FORECASTS)))
+    record = _error_sums(scored, _BOTH, "ticker").select("ticker", *_error_means(_BOTH))
     model_wins = F.col("model_rmse") < F.col("base_rmse")
     return newest.join(record, "ticker", "left").select(
         "ticker",

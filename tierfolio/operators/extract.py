@@ -11,6 +11,7 @@ from tierfolio.domain import OHLCV
 from tierfolio.functions.dates import parse_compact_date
 from tierfolio.functions.markup import cell_texts, first_table_rows
 from tierfolio.functions.numeric import parse_number
+from tierfolio.functions.reuse import computed_once
 from tierfolio.functions.text import after_header, split_lines, strip
 from tierfolio.functions.tickers import canonical_ticker
 from tierfolio.operators.factors import FACTOR_COLUMNS
@@ -121,14 +122,13 @@ def price_file_bars(files: DataFrame) -> DataFrame:
     )
     usable = headed.withColumn("lines", F.when(~F.array_contains("positions", 0), F.col("lines")))
     lines = explode_evenly(usable, "lines", "line")
-    # A generator keeps the filter on the date from splitting every line a second time.
-    rows = lines.withColumn("cells", F.explode(F.array(F.split("line", ","))))
     cells = _cells_by_name(PRICE_FILE_HEADERS)
-    return rows.select(
-        *labels,
-        parse_compact_date(cells["date"]).alias("date"),
-        *(parse_number(cells[name]).alias(name) for name in OHLCV),
-    ).dropna(subset="date")
+    return (
+        lines.withColumn("cells", computed_once(F.split("line", ",")))
+        .withColumn("date", computed_once(parse_compact_date(cells["date"])))
+        .where(F.col("date").isNotNull())
+        .select(*labels, "date", *(parse_number(cells[name]).alias(name) for name in OHLCV))
+    )
 
 
 def usable_answers(answers: DataFrame, members: DataFrame) -> DataFrame:

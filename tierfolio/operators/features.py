@@ -1,13 +1,8 @@
 """Trailing volatility and momentum features, the forward-volatility label, and the time split.
 
 Windows count a ticker's rows, not calendar days, and give null until they are full.
-
-Spark re-aggregates a sliding frame for every row, so its cost grows with the frame's length. Only
-one trailing frame is evaluated here, of 21 rows. Longer windows are put together from the lagged
-results of adjoining blocks, which is exact and takes a sixth of the work.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierfolio.functions.numeric import annualized
 from tierfolio.operators.calendar import running_total
+from tierfolio.operators.rolling import Span, with_spans
 
 VOL_WINDOWS = (21, 63)
 MOMENTUM_WINDOWS = (21, 63, 126)
@@ -31,13 +27,6 @@ def _history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("price_date")
 
 
-def _pooled_deviation(means: Sequence[Column], variances: Sequence[Column], block: int) -> Column:
-    """The sample standard deviation of equal blocks, from each one's mean and variance."""
-    overall = sum(means) / len(means)
-    squares = (sum(variances) + sum((mean - overall) * (mean - overall) for mean in means)) * block
-    return F.sqrt(squares / (block * len(means) - 1))
-
-
 def vol_features(
     returns: DataFrame,
     vol_windows: Sequence[int] = VOL_WINDOWS,
@@ -49,38 +38,13 @@ def vol_features(
     `vol_n` is the annualized volatility and `mom_n` the compound return of the last n rows, this
     one included. The label is the annualized volatility of the next `horizon` rows.
     """
-    block = math.gcd(*vol_windows, *momentum_windows)
-    trailing = _history().rowsBetween(1 - block, 0)
-    full = F.row_number().over(_history()) >= block
-    ahead = F.stddev_samp("daily_return").over(_history().rowsBetween(1, horizon))
-    blocks = returns.withColumns(
-        {
-            "mean_0": F.when(full, F.avg("daily_return").over(trailing)),
-            "variance_0": F.when(full, F.var_pop("daily_return").over(trailing)),
-            "growth_0": F.when(full, F.product(F.col("daily_return") + 1).over(trailing)),
-            "label": F.when(label_end(horizon).isNotNull(), annualized(ahead)),
-        }
-    )
-    reach = {"mean": vol_windows, "variance": vol_windows, "growth": momentum_windows}
-    blocks = blocks.withColumns(
-        {
-            f"{figure}_{back}": F.lag(f"{figure}_0", back).over(_history())
-            for figure, windows in reach.items()
-            for back in range(block, max(windows, default=0), block)
-        }
-    )
-
-    def parts(figure: str, rows: int) -> list[Column]:
-        return [F.col(f"{figure}_{back}") for back in range(0, rows, block)]
-
-    def volatility(rows: int) -> Column:
-        return annualized(_pooled_deviation(parts("mean", rows), parts("variance", rows), block))
-
-    return blocks.select(
+    future = Span(horizon, ahead=horizon)
+    spans = [*map(Span, vol_windows), *map(Span, momentum_windows), future]
+    return with_spans(returns, spans).select(
         *returns.columns,
-        *(volatility(rows).alias(f"vol_{rows}") for rows in vol_windows),
-        *((math.prod(parts("growth", rows)) - 1).alias(f"mom_{rows}") for rows in momentum_windows),
-        F.col("label").alias(f"target_fwd_vol_{horizon}"),
+        *(annualized(Span(rows).deviation()).alias(f"vol_{rows}") for rows in vol_windows),
+        *(Span(rows).compound_return().alias(f"mom_{rows}") for rows in momentum_windows),
+        annualized(future.deviation()).alias(f"target_fwd_vol_{horizon}"),
     )
 
 
@@ -102,13 +66,14 @@ def is_complete() -> Column:
 def training_split(features: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """The complete rows, with `split` set to `train` up to a cutoff date and `test` after it.
 
-    The cutoff is the exact quantile of the rows' dates. Spark finds it from one counter per day.
+    The cutoff is the exact quantile of the rows' dates. It is found from one count per day.
     `features` is read twice.
     """
     complete = features.where(is_complete()).select("ticker", "price_date", *FEATURES, LABEL)
     day = F.unix_date("price_date")
-    cutoff = complete.select(F.percentile(day, train_share)).scalar()
-    return complete.withColumn("split", F.when(day <= cutoff, "train").otherwise("test"))
+    per_day = complete.groupBy("price_date").count()
+    (cutoff,) = per_day.agg(F.percentile(day, train_share, F.col("count"))).first()
+    return complete.withColumn("split", F.when(day <= F.lit(cutoff), "train").otherwise("test"))
 
 
 def split_cutoff(returns: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 from tierfolio.domain import ASSETS, BENCHMARK, OHLC
 from tierfolio.functions.dates import local_day, utc_day, utc_stamp
 from tierfolio.functions.numeric import nan_to_null
+from tierfolio.functions.reuse import computed_once
 from tierfolio.operators.quality import bar_summary
 
 # Each run takes this many earlier calendar days again, to heal weekends and missed nights.
 LOOKBACK_DAYS = 5
 
 
+def _run_labels() -> list[Column]:
+    start = F.col("run_ts")
+    return [utc_day(start).cast("string").alias("ingestion_date"), utc_stamp(start).alias("run_id")]
+
+
 def conform_feed(feed: DataFrame) -> DataFrame:
     """Date each bar by its exchange's own calendar, and stamp it with its run's UTC time."""
-    return feed.select(
+    midnight = local_day(F.col("bar_ts"), F.col("exchange_tz")).cast("timestamp_ntz")
+    return feed.withColumn("date", computed_once(midnight)).select(
         "ticker",
-        local_day(F.col("bar_ts"), F.col("exchange_tz")).cast("timestamp_ntz").alias("date"),
+        "date",
         *(nan_to_null(F.col(price)).alias(price) for price in (*OHLC, "adj_close")),
         "volume",
-        utc_day(F.col("run_ts")).cast("string").alias("ingestion_date"),
-        utc_stamp(F.col("run_ts")).alias("run_id"),
+        *_run_labels(),
     )
 
 
@@ -29,20 +35,22 @@ def bar_age() -> Column:
     return F.datediff(F.col("ingestion_date").try_cast("date"), F.col("date").cast("date"))
 
 
-def wanted_bars(bars: DataFrame, universe: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def wanted_bars(feed: DataFrame, universe: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The conformed bars of `universe` tickers, from `days` days before their run through its day.
 
     The portfolio assets are always wanted. They are also by far the most fetched tickers, so they
     go around the join.
     """
-    recent, is_asset = bars.where(bar_age().between(0, days)), F.col("ticker").isin(*ASSETS)
-    members = recent.where(~is_asset).join(universe, "ticker", "left_semi")
-    return members.unionByName(recent.where(is_asset))
+    is_asset = F.col("ticker").isin(*ASSETS)
+    members = feed.where(~is_asset).join(universe, "ticker", "left_semi")
+    bars = conform_feed(members.unionByName(feed.where(is_asset)))
+    return bars.where(bar_age().between(0, days))
 
 
-def received_per_run(bars: DataFrame) -> DataFrame:
-    """How many conformed bars each run brought, wanted or not."""
-    return bars.groupBy("run_id", "ingestion_date").agg(F.count("*").alias("n_received"))
+def received_per_run(feed: DataFrame) -> DataFrame:
+    """How many bars each run brought, wanted or not."""
+    counts = feed.groupBy("run_ts").agg(F.count("*").alias("n_received"))
+    return counts.select(*_run_labels(), "n_received")
 
 
 def run_log(received: DataFrame, landed: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def run_log(received: DataFrame, landed: DataFrame) -> DataFrame:
 
 def benchmark_loads(feed: DataFrame) -> DataFrame:
     """The benchmark's bars of any age, from the last run of each day that fetched it."""
-    bars = conform_feed(feed.where(F.col("ticker") == BENCHMARK))
-    last_runs = bars.groupBy("ingestion_date").agg(F.max("run_id").alias("run_id"))
-    latest = bars.join(F.broadcast(last_runs.select("run_id")), "run_id", "left_semi")
-    return latest.drop("adj_close", "run_id")
+    bars = feed.where(F.col("ticker") == BENCHMARK)
+    last_runs = bars.groupBy(utc_day(F.col("run_ts"))).agg(F.max("run_ts").alias("run_ts"))
+    latest = bars.join(F.broadcast(last_runs.select("run_ts")), "run_ts", "left_semi")
+    return conform_feed(latest).drop("adj_close", "run_id")

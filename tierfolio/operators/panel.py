@@ -48,7 +48,9 @@ def return_panel_from_raw(
         fund_history.where(F.col("ticker").isin(*FUNDS)),
         benchmark_history.where(F.col("ticker") == BENCHMARK),
     ]
-    feed = nightly.where(F.col("ticker").isin(*ASSETS)).drop("adj_close")
+    # A nightly bar is priced by its close, so its other values cannot change a return.
+    feed = nightly.select("ticker", "date", "close", "ingestion_date", "run_id")
+    feed = feed.where(F.col("ticker").isin(*ASSETS))
     winners = bars.pick_winners(bars.union_sources(histories, feed, (*OHLCV, "adj_close")))
     return checked(known_returns(bars.with_returns(winners, bars.adjusted_price())))
 

@@ -9,6 +9,7 @@ from tierfolio.operators.correlation import CORRELATION_DAYS
 from tierfolio.operators.features import has_features, is_complete, label_end
 
 MIN_TRAINING_ROWS = 2000
+FORECASTABLE = ("window_gap", "usable")
 
 
 def common_span(features: DataFrame) -> DataFrame:
@@ -83,8 +84,3 @@ def forecast_coverage(
     )
     month_ends = days.join(F.broadcast(rebalance_dates(features)), "rebal_date", "left_semi")
     return month_ends.withColumn("status", status)
-
-
-def forecast_dates(coverage: DataFrame) -> DataFrame:
-    """The rebalance dates that can be forecast."""
-    return coverage.where(F.col("status").isin("window_gap", "usable")).select("rebal_date")

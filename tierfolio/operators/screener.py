@@ -6,6 +6,7 @@ days of the whole table, so it is the same for every ticker.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,25 @@ from tierfolio.runtime import materialize
 RANKS = ("rank_gainer", "rank_loser")
 RISK_FIGURES = ("annual_vol", "max_drawdown", "high_52w", "low_52w")
 COMPANY_FIGURES = ("marketcap", "trailingpe", "dividendyield", "beta")
+_LONGEST_YEAR = 366
+
+
+class Period(NamedTuple):
+    """The first days of the newest year and of the trailing window; None without prices."""
+
+    new_year: date | None
+    window_start: date | None
+
+    @classmethod
+    def of(cls, prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> "Period":
+        """The period that ends on the newest date of `prices`, with a window of `days` days."""
+        start, end = calendar.trailing_bounds(prices, days)
+        return cls(end and end.replace(month=1, day=1), start)
+
+    @property
+    def start(self) -> date | None:
+        """The first day that a screen looks at."""
+        return self.new_year and min(self)
 
 
 def _since(prices: DataFrame, start: date | None) -> DataFrame:
@@ -37,6 +57,7 @@ def _year_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     close = F.when(F.col("in_window"), F.col("close"))
     day_of_year = F.when(F.col("in_year"), F.col("price_date"))
     window_return = F.when(F.col("in_window"), F.col("daily_return"))
+    volume = F.col("volume") if "volume" in rows.columns else F.lit(None)
     return (
         rows.withColumn("peak", _running_peak(close, keys))
         .groupBy(*keys)
@@ -48,7 +69,7 @@ def _year_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.min(drawdown(close, F.col("peak"))).alias("max_drawdown"),
             F.max(close).alias("high_52w"),
             F.min(close).alias("low_52w"),
-            F.avg(close * F.col("volume")).alias("avg_dollar_volume"),
+            F.avg(close * volume).alias("avg_dollar_volume"),
         )
         .where("traded")
         .drop("traded")
@@ -56,20 +77,16 @@ def _year_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def screen_stocks(
-    prices: DataFrame, securities: DataFrame, days: int = TRADING_DAYS_PER_YEAR
-) -> DataFrame:
+def screen_stocks(prices: DataFrame, securities: DataFrame, period: Period) -> DataFrame:
     """The screener without its ranks, which is all that the reports need.
 
     The year's return runs from a ticker's first close of the newest year to its last one, even
     if it stopped trading. A ticker gets one row per row that it has in `securities`, at least one.
     """
-    start, end = calendar.trailing_bounds(prices, days)
-    new_year = end and end.replace(month=1, day=1)
-    recent = _since(prices, end and min(start, new_year)).withColumns(
+    recent = _since(prices, period.start).withColumns(
         {
-            "in_year": F.col("price_date") >= F.lit(new_year),
-            "in_window": F.col("price_date") >= F.lit(start),
+            "in_year": F.col("price_date") >= F.lit(period.new_year),
+            "in_window": F.col("price_date") >= F.lit(period.window_start),
         }
     )
     figures = _year_figures(recent, ["ticker"]).withColumns(
@@ -82,11 +99,9 @@ def screen_stocks(
     return figures.join(details, "ticker", "left")
 
 
-def fact_stock_screener(
-    prices: DataFrame, securities: DataFrame, days: int = TRADING_DAYS_PER_YEAR
-) -> DataFrame:
+def fact_stock_screener(prices: DataFrame, securities: DataFrame, period: Period) -> DataFrame:
     """Every ticker traded in the newest year, ranked by return, with risk and company figures."""
-    screened = materialize(screen_stocks(prices, securities, days))
+    screened = materialize(screen_stocks(prices, securities, period))
     return with_ranks(screened, "ytd_return", *RANKS).select(
         "ticker",
         "sector",
@@ -107,14 +122,15 @@ def screener_by_year(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> Da
 
     A short year's window reaches back, so a bar can serve more than one year.
     """
-    dates = materialize(calendar.trading_days(prices))
-    windows = calendar.trailing_windows(dates, calendar.period_ends(dates, "year"), days).select(
-        "price_date", F.year("as_of_date").alias("year"), F.lit(True).alias("in_window")
-    )
-    own_years = dates.withColumn("year", F.year("price_date"))
-    uses = own_years.join(windows, ["price_date", "year"], "full").withColumn(
-        "in_year", F.year("price_date") == F.col("year")
+    lookback = calendar.trailing_windows(
+        calendar.trading_days(prices), calendar.ends_period("year"), max(days, _LONGEST_YEAR)
     )
+    uses = lookback.select(
+        "price_date",
+        F.year("as_of_date").alias("year"),
+        (F.year("price_date") == F.year("as_of_date")).alias("in_year"),
+        (F.col("age") < days).alias("in_window"),
+    ).where("in_year OR in_window")
     rows = prices.drop("year").join(F.broadcast(uses), "price_date")
     figures = _year_figures(rows, ["ticker", "year"]).drop("year_open_close", "current_close")
     return with_ranks(materialize(figures), "ytd_return", *RANKS, within=["year"]).select(
@@ -122,11 +138,10 @@ def screener_by_year(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> Da
     )
 
 
-def price_drawdowns(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+def price_drawdowns(prices: DataFrame, period: Period) -> DataFrame:
     """Each close in the trailing window against the ticker's highest close in it so far."""
-    start, _ = calendar.trailing_bounds(prices, days)
     return (
-        _since(prices, start)
+        _since(prices, period.window_start)
         .select("ticker", "price_date", "close")
         .withColumn("peak", _running_peak(F.col("close"), ["ticker"]))
         .withColumn("drawdown", drawdown(F.col("close"), F.col("peak")))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS
+from tierfolio.functions.dates import date_array
 from tierfolio.functions.text import strip
 from tierfolio.functions.tickers import file_symbol, is_price_file, match_key, role
 from tierfolio.operators.dimensions import latest_snapshot
+from tierfolio.runtime import materialize
 
 
 def _trimmed_tickers(constituents: DataFrame) -> DataFrame:
@@ -27,18 +29,19 @@ def nightly_universe(constituents: DataFrame, extras: Sequence[str] = ASSETS) ->
 def without_bars(expected: DataFrame, bars: DataFrame) -> DataFrame:
     """The `expected` pairs of `ingestion_date` and `ticker` that no bar has, with their `role`."""
     keys = ["ingestion_date", "ticker"]
-    missing = expected.join(bars.select(*keys).distinct(), keys, "left_anti")
+    both = expected.select(*keys, F.lit(False).alias("arrived")).union(bars.select(*keys, F.lit(True)))
+    missing = both.groupBy(*keys).agg(F.bool_or("arrived").alias("arrived")).where("NOT arrived")
     return missing.select(*keys, role(F.col("ticker")).alias("role"))
 
 
 def on_each_date(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     """Repeat `rows` for each load date that they apply to."""
-    return rows.withColumn("ingestion_date", F.explode(F.lit(list(dates)).cast("array<string>")))
+    return rows.withColumn("ingestion_date", F.explode(date_array(dates).cast("array<string>")))
 
 
 def missing_by_night(nightly: DataFrame, constituents: DataFrame) -> DataFrame:
     """The tickers that got no bar on a night, judged by the snapshot in force on that night."""
-    nights = nightly.select("ingestion_date").distinct()
+    nights = materialize(nightly.select("ingestion_date").distinct())
     snapshots = constituents.select("ingestion_date").distinct()
     # An as-of join on a timeline with one row per load date.
     timeline = nights.withColumn("is_night", F.lit(True)).join(
@@ -49,7 +52,6 @@ def missing_by_night(nightly: DataFrame, constituents: DataFrame) -> DataFrame:
     ).where("is_night")
     members = (
         _trimmed_tickers(constituents)
-        .where(~F.col("ticker").isin(*ASSETS))
         .withColumnRenamed("ingestion_date", "snapshot")
         .distinct()
         .join(F.broadcast(in_force), "snapshot")

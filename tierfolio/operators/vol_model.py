@@ -7,8 +7,9 @@ grid has a fixed size, and the trees are grown on it without going back to the d
 on the rows themselves would take a pass per tree level, 1,200 in all.
 """
 
+import math
 import pickle
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tierfolio.kernels.boosting import BoostingSettings, Trees, fit_trees
 from tierfolio.operators.features import BASELINE, FEATURES, LABEL
 
-# Quantile bins per feature. Their product, 524,288, bounds the cells that one task is given.
-GRID_BINS = {"vol_21": 32, "vol_63": 32, "mom_21": 8, "mom_63": 8, "mom_126": 8}
+# Bins per feature. Their product, 65,536, bounds the cells that one task is given.
+GRID_BINS = {"vol_21": 32, "vol_63": 32, "mom_21": 4, "mom_63": 4, "mom_126": 4}
 
 # Quantiles are read from exact counts on a fine scale: steps of 1/128 in relative terms, and even
 # steps close to zero. Unlike a sketch, this gives the same grid under any partitioning.
@@ -29,15 +30,19 @@ _LINEAR_BELOW = 1e-6
 
 
 def _grid_edges(train: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
-    """The lower edges of each feature's bins, which hold about equally many rows."""
+    """The lower edges of each feature's quantile bins.
+
+    Bins hold fewer rows toward both tails, where the label changes fastest.
+    """
     values = train.unpivot([], list(bins), "feature", "value")
     step = F.floor(F.asinh(F.col("value") / _LINEAR_BELOW) * _STEPS_PER_LOG_UNIT)
     counts = values.groupBy("feature", step.alias("step")).count()
     feature = Window.partitionBy("feature")
     rows_below = F.sum("count").over(feature.orderBy("step")) - F.col("count")
+    position = F.asin(F.sqrt(rows_below / F.sum("count").over(feature))) / (math.pi / 2)
     n_bins = F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[F.col("feature")]
     edges = (
-        counts.withColumn("bin", F.floor(n_bins * rows_below / F.sum("count").over(feature)))
+        counts.withColumn("bin", F.floor(n_bins * position))
         .groupBy("feature", "bin")
         .agg((F.sinh(F.min("step") / _STEPS_PER_LOG_UNIT) * _LINEAR_BELOW).alias("edge"))
         .groupBy("feature")
@@ -68,6 +73,7 @@ class VolatilityModel:
     """Forecasts the annualized volatility of the next 30 returns from `FEATURES`."""
 
     trees: Trees
+    edges: Mapping[str, list[float]]
 
     @classmethod
     def fit(
@@ -79,7 +85,8 @@ class VolatilityModel:
         """Fit on complete rows. Without any, the model forecasts 0."""
         edges = _grid_edges(train, bins)
         if not edges:
-            return cls(fit_trees(np.zeros((1, len(FEATURES))), np.zeros(1), settings))
+            flat = fit_trees(np.zeros((1, len(FEATURES))), np.zeros(1), settings)
+            return cls(flat, dict.fromkeys(FEATURES, [0.0]))
 
         def grow(cells: pd.DataFrame) -> pd.DataFrame:
             cells = cells.sort_values(list(FEATURES))
@@ -88,15 +95,27 @@ class VolatilityModel:
             return pd.DataFrame({"trees": [pickle.dumps(vars(trees))]})
 
         (fitted,) = grid_cells(train, edges).groupBy().applyInPandas(grow, "trees binary").collect()
-        return cls(Trees(**pickle.loads(fitted.trees)))
+        return cls(Trees(**pickle.loads(fitted.trees)), edges)
 
     def forecast(self) -> Column:
-        """The model's forecast for a row that has all features. It is not floored at zero."""
-        trees = self.trees
+        """The model's forecast for a row that has all features. It is not floored at zero.
+
+        A cell has one forecast, so each task walks the trees only once per cell that it meets.
+        """
+        trees, cuts = self.trees, [self.edges[name][1:] for name in FEATURES]
+        shape = [len(between) + 1 for between in cuts]
 
         @F.pandas_udf("double")
-        def predict(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(trees.predict(features.to_numpy()))
+        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            known = np.full(math.prod(shape), np.nan)
+            for features in batches:
+                rows = features.to_numpy()
+                bins = [np.searchsorted(*pair, "right") for pair in zip(cuts, rows.T, strict=True)]
+                cells = np.ravel_multi_index(bins, shape)
+                met, examples = np.unique(cells, return_index=True)
+                new = np.isnan(known[met])
+                known[met[new]] = trees.predict(rows[examples[new]])
+                yield pd.Series(known[cells])
 
         return predict(F.struct(*FEATURES))
 
@@ -118,5 +137,9 @@ class VolatilityModel:
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """The importances as rows, numbered by `place`."""
-        rows = [(*share, place) for place, share in enumerate(self.importances(), start=1)]
-        return spark.createDataFrame(rows, "feature string, importance double, place int")
+        shares = (
+            F.struct(F.lit(name).alias("feature"), F.lit(share).alias("importance"))
+            for name, share in self.importances()
+        )
+        ranked = spark.tvf.posexplode(F.array(*shares))
+        return ranked.select("col.*", (F.col("pos") + 1).alias("place"))

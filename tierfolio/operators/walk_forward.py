@@ -1,6 +1,7 @@
 """Forecast the five assets' volatility at each rebalance date with a model fitted afresh."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS
+from tierfolio.functions.dates import date_array
 from tierfolio.kernels.boosting import BoostingSettings, fit_trees
 from tierfolio.operators.features import BASELINE, FEATURES, LABEL
 from tierfolio.operators.schedule import training_rows
@@ -28,26 +30,22 @@ def trailing_volatility(features: DataFrame) -> DataFrame:
 
 def walk_forward(
     features: DataFrame,
-    dates: DataFrame,
+    dates: Sequence[date],
     purge_labels: bool = False,
     modelled: Sequence[str] = MODELLED_ASSETS,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """One `vol_hat` per asset and `rebal_date` of `dates`, with its `source` and `n_train`.
+    """One `vol_hat` per asset at each of `dates`, with its `source` and `n_train`.
 
     The fits do not depend on each other, so each date is a group and all run in parallel. A group
     holds at most five rows per trading day, however large the feeds are. Groups are dealt to
     tasks in turn, because later dates have more rows.
     """
     assets = features.where(F.col("ticker").isin(*ASSETS))
-    every_date = dates.select(F.sort_array(F.collect_list("rebal_date"))).scalar()
-
-    def per_date(rows: DataFrame) -> DataFrame:
-        listed = rows.withColumn("dates", every_date)
-        return listed.select(*rows.columns, F.posexplode("dates").alias("turn", "rebal_date"))
-
-    past = per_date(training_rows(assets, purge_labels)).where("usable_from <= rebal_date")
-    present = per_date(assets.drop(LABEL)).where("price_date = rebal_date")
+    each_date = F.posexplode(date_array(sorted(dates))).alias("turn", "rebal_date")
+    training = training_rows(assets, purge_labels)
+    past = training.select("*", each_date).where("usable_from <= rebal_date")
+    present = assets.drop(LABEL).select("*", each_date).where("price_date = rebal_date")
     rows = past.unionByName(present, allowMissingColumns=True).select(
         "turn", F.unix_date("price_date").alias("day"), "ticker", *FEATURES, LABEL
     )

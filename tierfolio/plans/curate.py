@@ -1,9 +1,8 @@
 """Build the star schema from the raw zone."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierfolio.operators import bars, dimensions, factors, screener
 from tierfolio.plans.lake import Lake
@@ -12,11 +11,12 @@ from tierfolio.plans.reporting import warn_of
 from tierfolio.runtime import run_together
 
 
-def publish_screener(lake: Lake, prices: DataFrame, securities: DataFrame) -> DataFrame:
-    """Replace the stored screener, and return it."""
-    return lake.curated.publish(
-        screener.fact_stock_screener(prices, securities), "fact_stock_screener"
-    )
+def publish_screener(
+    lake: Lake, prices: DataFrame, securities: DataFrame, period: screener.Period | None = None
+) -> DataFrame:
+    """Replace the stored screener, by default as of the newest prices, and return it."""
+    rows = screener.fact_stock_screener(prices, securities, period or screener.Period.of(prices))
+    return lake.curated.publish(rows, "fact_stock_screener")
 
 
 def rebuild_prices(
@@ -27,16 +27,12 @@ def rebuild_prices(
     With `quarantine`, faulty bars are set aside first, so that a sound copy from another load
     wins in their place. A day with only faulty bars then disappears.
     """
-    sources = {"history": history, "nightly": bars.stock_feed(nightly)}
+    nightly = bars.stock_feed(nightly)
     if quarantine:
-        faults = []
-        for source, raw_bars in sources.items():
-            sources[source], faulty = bars.split_faulty(raw_bars)
-            faults.append(faulty.withColumn("source", F.lit(source)))
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), faults)
-        warn_of("quarantined bars", lake.set_aside(stacked, "quarantined_bars"))
-    candidates = bars.union_sources([sources["history"]], sources["nightly"])
-    return PriceStore(lake.curated).rebuild(candidates)
+        faulty = lake.set_aside(bars.faulty_bars(history, nightly), "quarantined_bars")
+        warn_of("quarantined bars", faulty)
+        history, nightly = bars.sound_bars(history), bars.sound_bars(nightly)
+    return PriceStore(lake.curated).rebuild(bars.union_sources([history], nightly))
 
 
 def build_star_schema(lake: Lake) -> dict[str, DataFrame]:

@@ -3,9 +3,11 @@
 Each step is stored once in the shared folder, because its checks and later steps all read it.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS
@@ -25,6 +27,10 @@ class Holdout(NamedTuple):
     scored: DataFrame
 
 
+def _dates_where(condition: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(condition, F.col("rebal_date"))))
+
+
 def prepare_features(returns: DataFrame) -> DataFrame:
     """Compute and store the features. They include the returns, so they also serve as the panel."""
     return materialize(vol_features(returns))
@@ -32,42 +38,38 @@ def prepare_features(returns: DataFrame) -> DataFrame:
 
 def hold_out(features: DataFrame) -> Holdout:
     """Fit on the earlier rows, score the later ones, and report how the model compares."""
-    split = materialize(training_split(features))
+    split = training_split(features)
     model = VolatilityModel.fit(split.where(F.col("split") == "train"))
     scored = materialize(model.score(split.where(F.col("split") == "test")))
-    pooled = evaluation.forecast_errors(scored).where("pooled")
-    figures = [F.max(n).alias(n) for n in ("base_rmse", "model_rmse", "base_mae", "model_mae")]
-    gains = [F.max(evaluation.improvement(m)).alias(f"{m}_improvement_pct") for m in ("rmse", "mae")]
-    report("holdout", pooled, *figures, *gains)
+    report("holdout", evaluation.overall_errors(scored))
     log.info("feature importances: %s", model.importances())
     return Holdout(model, scored)
 
 
-def forecast_dates(features: DataFrame, purge_labels: bool = False) -> DataFrame:
-    """The rebalance dates that have enough data for a forecast. The others are reported."""
-    coverage = materialize(schedule.forecast_coverage(features, purge_labels))
-    dates = schedule.forecast_dates(coverage)
-    skipped = coverage.where(F.col("status").isin("too_few_rows", "asset_missing"))
+def forecast_dates(features: DataFrame, purge_labels: bool = False) -> list[date]:
+    """The rebalance dates, one a month, with enough data for a forecast. The rest are reported."""
+    coverage = schedule.forecast_coverage(features, purge_labels)
+    possible = F.col("status").isin(*schedule.FORECASTABLE)
+    kept, skipped = coverage.agg(_dates_where(possible), _dates_where(~possible)).first()
     warn_of_dates("dates skipped for too few training rows or a missing asset", skipped)
-    return dates
+    return kept
 
 
 def forecast_volatility(
-    features: DataFrame, dates: DataFrame, purge_labels: bool = False
+    features: DataFrame, dates: Sequence[date], purge_labels: bool = False
 ) -> DataFrame:
     """Run the walk-forward fits, and make sure that every date got all of its assets."""
     forecasts = materialize(walk_forward(features, dates, purge_labels))
-    per_date = forecasts.groupBy("rebal_date").count()
-    if not per_date.where(F.col("count") != len(ASSETS)).isEmpty():
+    if forecasts.count() != len(dates) * len(ASSETS):
         raise DataError("a rebalance date lacks the forecast of an asset")
     return forecasts
 
 
-def estimate_correlation(features: DataFrame, dates: DataFrame) -> DataFrame:
+def estimate_correlation(features: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The assets' shrunk correlations at `dates`. Dates without a full window are reported."""
     matrices = materialize(correlation.asset_correlation(features, dates))
-    skipped = dates.join(matrices, "rebal_date", "left_anti")
-    warn_of_dates("dates skipped for a gap or constant in the correlation window", skipped)
+    (built,) = matrices.agg(F.collect_set("rebal_date")).first()
+    warn_of_dates("dates skipped for a gap or constant in the window", set(dates) - set(built))
     return matrices
 
 
@@ -86,7 +88,11 @@ def forecast_covariance(features: DataFrame, purge_labels: bool = False) -> Data
         lambda: forecast_volatility(features, dates, purge_labels),
     )
     covariances = materialize(correlation.covariance(correlations, volatilities))
-    checks = materialize(check_matrices(covariances))
-    warn_of_dates("dates with an unsound matrix", checks.where("NOT (diagonal_ok AND psd)"))
-    warn_of_dates("dates with a forecast of 0 or less", checks.where("n_nonpositive_vols > 0"))
+    findings = check_matrices(covariances).agg(
+        _dates_where(~(F.col("diagonal_ok") & F.col("psd"))),
+        _dates_where(F.col("n_nonpositive_vols") > 0),
+    )
+    unsound, not_positive = findings.first()
+    warn_of_dates("dates with an unsound matrix", unsound)
+    warn_of_dates("dates with a forecast of 0 or less", not_positive)
     return covariances

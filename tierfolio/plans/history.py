@@ -15,6 +15,7 @@ from tierfolio.sources.delimited import DOUBLED_QUOTES, scan_csv
 from tierfolio.sources.deliveries import of_kind, scan_price_files
 from tierfolio.sources.raw_zone import RawZone, in_order, load_dates
 from tierfolio.sources.schemas import HISTORY_BAR, RAW_TABLES, ddl
+from tierfolio.sources.tables import read_foreign_parquet
 
 BASELINE_BAR = {**HISTORY_BAR, "date": "date"}
 
@@ -22,7 +23,8 @@ BASELINE_BAR = {**HISTORY_BAR, "date": "date"}
 def _report_matches(matches: DataFrame) -> int:
     """Log how members and files line up, and return the number of matches."""
     statuses = ("matched", "missing", "collision", "unlisted")
-    counts = report("symbols", matches, *(F.count_if(F.col("status") == s).alias(s) for s in statuses))
+    per_status = (F.count_if(F.col("status") == status).alias(status) for status in statuses)
+    counts = report("symbols", matches.agg(*per_status))
     if counts.missing or counts.collision:
         log.warning("members without a file: %d, collisions: %d", counts.missing, counts.collision)
     return counts.matched
@@ -37,7 +39,7 @@ def build_baseline(
     files; pass a `manifest` of all delivered paths to have them count in the matching.
     """
     spark = constituents.sparkSession
-    files = materialize(scan_price_files(spark, tree))
+    files = scan_price_files(spark, tree)
     matches = materialize(universe.match_report(constituents, files if manifest is None else manifest))
     _report_matches(matches)
     universe.unmatched_members(matches).write.parquet(f"{target}/unmatched", "overwrite")
@@ -51,7 +53,7 @@ def build_baseline(
         ignoreTrailingWhiteSpace=False,
     )
     baseline = scan_csv(spark, f"{target}/bars", BASELINE_BAR, DOUBLED_QUOTES)
-    report("history baseline", baseline, *quality.bar_summary())
+    report("history baseline", baseline.agg(*quality.bar_summary()))
     return baseline
 
 
@@ -59,24 +61,23 @@ def convert_to_parquet(spark: SparkSession, source: str, target: str) -> DataFra
     """Convert a folder of CSV bars to typed Parquet, line for line, and return the stored rows."""
     scan_csv(spark, source, HISTORY_BAR, DOUBLED_QUOTES).write.parquet(target, "overwrite")
     converted = spark.read.schema(ddl(HISTORY_BAR)).parquet(target)
-    report("converted history", converted, *quality.bar_summary())
+    report("converted history", converted.agg(*quality.bar_summary()))
     return converted
 
 
-def promote_staged(raw: RawZone, staging: str) -> DataFrame:
-    """Copy the Parquet loads in `staging/ingestion_date=<day>/` to the raw zone and profile them.
+def promote_staged(raw: RawZone, staging: str, table: str = "raw_history") -> DataFrame:
+    """Copy the Parquet loads in `staging/ingestion_date=<day>/` to a raw table and profile them.
 
     Findings are reported but never hold a load back, since curation decides what a bad bar means.
     """
-    staged = raw.spark.read.schema(ddl(RAW_TABLES["raw_history"])).parquet(staging)
-    raw.land(staged, "raw_history")
-    loads = materialize(quality.profile_loads(raw.read("raw_history", load_dates(staged))))
-    findings = report(
-        "promoted history",
-        loads,
+    staged = read_foreign_parquet(raw.spark, staging, RAW_TABLES[table])
+    raw.land(staged, table, regroup=False)
+    loads = materialize(quality.profile_loads(raw.read(table, load_dates(staged))))
+    totals = loads.agg(
         *(F.sum(n).alias(n) for n in ("n_rows", "n_null", "n_negative", "n_high_below_low")),
         F.array_distinct(F.flatten(F.collect_set("empty_columns"))).alias("empty_columns"),
     )
+    findings = report(f"promoted to {table}", totals)
     if findings.empty_columns:
         log.warning("expected columns missing or empty in a load: %s", findings.empty_columns)
     return loads.drop("empty_columns")
@@ -112,5 +113,5 @@ def land_benchmark_history(raw: RawZone, answers: DataFrame) -> DataFrame:
         raise DataError("the provider's answers hold no benchmark bar")
     raw.land(bars, "raw_benchmark", order_by=["date"])
     landed = raw.read("raw_benchmark", dates)
-    report("benchmark history", landed, *quality.bar_summary())
+    report("benchmark history", landed.agg(*quality.bar_summary()))
     return landed

@@ -8,6 +8,8 @@ from tierfolio.runtime import scratch_folder
 from tierfolio.sources.catalog import Warehouse
 from tierfolio.sources.raw_zone import RawZone
 
+RESULT_TABLES = ("dim_user_profile", "fact_tier_weights", "fact_backtest", "fact_metrics")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -47,6 +49,10 @@ class Lake:
         """The tables of the portfolio model."""
         return Warehouse(self.spark, self.results_root, self.database)
 
+    def published(self, table: str) -> DataFrame:
+        """A curated or result table."""
+        return (self.results if table in RESULT_TABLES else self.curated).read(table)
+
     def set_aside(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the rejects called `name` with `rows`, and return them as stored."""
         folder = f"{self.rejects_root}/{name}"

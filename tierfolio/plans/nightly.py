@@ -11,7 +11,6 @@ from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.reporting import DataError, log, report
 from tierfolio.runtime import materialize, run_together
-from tierfolio.sources import storage
 from tierfolio.sources.raw_zone import RawZone, load_dates
 
 TABLE = "raw_nightly"
@@ -38,22 +37,18 @@ def audit_past_nights(raw: RawZone, nightly: DataFrame, constituents: DataFrame)
     return raw.reject(missing, MISSING_TICKERS, load_dates(nightly))
 
 
-def _log_runs(raw: RawZone, runs: DataFrame) -> None:
-    """Add the runs that it lacks to the stored run log, and report the totals."""
-    folder, unlogged = f"{raw.rejects_root}/{RUN_LOG}", runs
-    if storage.exists(raw.spark, folder):
-        logged = raw.spark.read.schema(runs.schema).parquet(folder)
-        unlogged = runs.join(logged, ["run_id", "status"], "left_anti").select(*runs.columns)
-    unlogged.write.parquet(folder, "append")
-    totals = report(
-        "nightly bars",
-        runs,
+def _log_runs(raw: RawZone, runs: DataFrame, dates: Sequence[str]) -> None:
+    """Enter `runs` in the log that is kept beside the rejects, and report their totals."""
+    others = raw.rejects(RUN_LOG, runs.schema, dates).join(runs, "run_id", "left_anti")
+    raw.reject(runs.unionByName(others), RUN_LOG, dates)
+    summary = runs.agg(
         F.count("*").alias("n_runs"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         *(F.sum(name).alias(name) for name in ("n_landed", "n_high_below_low")),
     )
+    totals = report("nightly bars", summary)
     if totals.n_failed:
-        log.warning("runs that landed no bar: %d, listed in %s", totals.n_failed, folder)
+        log.warning("runs that landed no bar: %d, listed in %s", totals.n_failed, RUN_LOG)
 
 
 def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame) -> DataFrame:
@@ -62,20 +57,19 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
     Runs of one day accumulate, and a run that has landed adds nothing again. A run without a
     wanted bar is logged as failed and does not hold up the others.
     """
-    conformed = feed.conform_feed(answers)
     tickers, received = run_together(
         raw.spark,
         lambda: tickers_to_land(constituents),
-        lambda: materialize(feed.received_per_run(conformed)),
+        lambda: materialize(feed.received_per_run(answers)),
     )
     dates = load_dates(received)
-    raw.append_once(feed.wanted_bars(conformed, tickers), TABLE, dates)
+    raw.append_once(feed.wanted_bars(answers, tickers), TABLE, dates)
 
     stored = raw.read(TABLE, dates)
     run_together(
         raw.spark,
         lambda: record_missing(raw, tickers, dates),
-        lambda: _log_runs(raw, materialize(feed.run_log(received, stored))),
+        lambda: _log_runs(raw, materialize(feed.run_log(received, stored)), dates),
     )
     return stored.join(received, "run_id", "left_semi").select(*stored.columns)
 

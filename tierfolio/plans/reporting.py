@@ -1,8 +1,10 @@
 """What jobs tell their operator. Logs get totals; the rows behind them go to stored tables."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 log = logging.getLogger("tierfolio")
@@ -12,9 +14,9 @@ class DataError(RuntimeError):
     """The input is in a state in which the job must not go on."""
 
 
-def report(subject: str, rows: DataFrame, *totals: Column) -> Row:
-    """Log aggregates of `rows`, by default their number, and return them."""
-    summary = rows.agg(*(totals or [F.count("*").alias("n_rows")])).first()
+def report(subject: str, totals: DataFrame) -> Row:
+    """Log the one row of an aggregate, and return it."""
+    summary = totals.first()
     log.info("%s: %s", subject, ", ".join(f"{k}={v}" for k, v in summary.asDict().items()))
     return summary
 
@@ -27,8 +29,7 @@ def warn_of(problem: str, rows: DataFrame) -> int:
     return count
 
 
-def warn_of_dates(problem: str, rows: DataFrame) -> None:
-    """Log a warning that lists the `rebal_date` values of `rows`, of which there is one a month."""
-    dates = rows.agg(F.sort_array(F.collect_set(F.col("rebal_date").cast("string")))).first()[0]
+def warn_of_dates(problem: str, dates: Collection[date]) -> None:
+    """Log a warning that lists `dates`, if there are any."""
     if dates:
-        log.warning("%s: %s", problem, ", ".join(dates))
+        log.warning("%s: %s", problem, ", ".join(map(str, sorted(dates))))

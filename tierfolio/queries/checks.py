@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfolio.operators import investors, model_checks, quality, schedule, weights
+from tierfolio.operators import (
+    bars,
+    calendar,
+    feed,
+    investors,
+    model_checks,
+    quality,
+    schedule,
+    weights,
+)
+from tierfolio.operators.dimensions import dim_date
 from tierfolio.operators.features import vol_features
 from tierfolio.plans import forecasting
+from tierfolio.plans.nightly import tickers_to_land
 from tierfolio.plans.reporting import log, warn_of
 from tierfolio.queries import inputs
 from tierfolio.runtime import materialize
@@ -32,6 +43,24 @@ def bar_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.overlap_conflicts(histories, read_table(spark, data_dir, "raw_nightly"))
 
 
+def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty stock bars that a quarantine would set aside, with their source and reason."""
+    history, nightly = inputs.stock_sources(spark, data_dir)
+    return bars.faulty_bars(history, bars.stock_feed(nightly))
+
+
+def nightly_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the nightly job: what each of the provider's runs would land, or if it fails."""
+    answers, constituents = read_tables(spark, data_dir, "feed_bars", "raw_constituents")
+    wanted = feed.wanted_bars(answers, tickers_to_land(constituents))
+    return feed.run_log(feed.received_per_run(answers), wanted)
+
+
+def market_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekdays without a single stock bar: holidays, or days of lost data."""
+    return calendar.market_closures(inputs.closes(spark, data_dir), dim_date(spark))
+
+
 def check_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the newest company figures have slipped columns."""
     return quality.shifted_rows(read_table(spark, data_dir, "raw_fundamentals"))
@@ -82,3 +111,8 @@ def check_orphan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-chosen weight rows each investor reaches; 0 marks one without a portfolio."""
     chosen = weights.to_long(inputs.chosen_portfolios(spark, data_dir))
     return investors.weight_rows_per_investor(inputs.profiles(spark, data_dir), chosen)
+
+
+def rejected_questionnaires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questionnaires that cannot be scored, with the answer that has to be asked for again."""
+    return investors.rejected_questionnaires(read_table(spark, data_dir, "questionnaires"))

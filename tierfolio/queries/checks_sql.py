@@ -3,9 +3,10 @@
 from tierfolio.domain import OHLCV
 from tierfolio.queries.curation_sql import ALL_CANDIDATES, FACT_PRICES
 from tierfolio.queries.forecasting_sql import FORECAST_COVERAGE, VOL_FEATURES
+from tierfolio.queries.ingestion_sql import PROVIDER_RUNS
 from tierfolio.queries.portfolios_sql import DIM_USER_PROFILE, UNPIVOT_WEIGHTS
 from tierfolio.queries.screening_sql import FACT_STOCK_SCREENER
-from tierfolio.queries.sql_parts import ASSETS, rounded
+from tierfolio.queries.sql_parts import ASSETS, price_candidates, rounded
 
 PROFILE_BARS = " UNION ALL ".join(
     f"""
@@ -26,6 +27,31 @@ SELECT ticker, date::DATE AS price_date, count(*) FILTER (priority = 1) AS n_his
 FROM ({ALL_CANDIDATES}) WHERE close IS NOT NULL GROUP BY ALL HAVING n_closes > 1
 """
 
+QUARANTINED_BARS = f"""
+SELECT ticker, date, open, high, low, close, volume, ingestion_date, run_id,
+       ['history', 'nightly'][priority] AS source,
+       CASE WHEN high < low THEN 'high_below_low'
+            WHEN open < 0 OR high < 0 OR low < 0 OR close < 0 OR volume < 0 THEN 'negative_value'
+            WHEN close IS NULL THEN 'no_close' END AS reason
+FROM ({price_candidates("raw_nightly")}) WHERE reason IS NOT NULL
+"""
+
+NIGHTLY_RUN_LOG = PROVIDER_RUNS
+
+MARKET_CLOSURES = f"""
+WITH traded AS (SELECT DISTINCT price_date FROM ({FACT_PRICES})),
+closed AS (
+  SELECT unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS full_date
+  FROM traded EXCEPT FROM traded
+)
+SELECT *, count(*) OVER (PARTITION BY last_open) AS closed_weekdays FROM (
+  SELECT full_date, dayname(full_date) AS day_name,
+         (SELECT max(price_date) FROM traded WHERE price_date < full_date) AS last_open,
+         (SELECT min(price_date) FROM traded WHERE price_date > full_date) AS next_open
+  FROM closed WHERE isodow(full_date) <= 5 AND year(full_date) BETWEEN 1962 AND 2030
+)
+"""
+
 CHECK_SHIFTED_ROWS = """
 SELECT max(ingestion_date) AS ingestion_date, count(*) AS n_rows,
        count(*) FILTER (contains(concat(sector, industry, quotetype), '"')) AS shifted_rows
@@ -83,3 +109,10 @@ FROM ({DIM_USER_PROFILE})
 LEFT JOIN (SELECT tier_name, count(*) AS n FROM ({UNPIVOT_WEIGHTS}) GROUP BY ALL)
   ON tier_name = final_tier_name
 """
+
+REJECTED_QUESTIONNAIRES = f"""
+SELECT *, CASE WHEN horizon_years IS NULL THEN 'no_horizon'
+               WHEN risk_reaction IN ('sell', 'hold', 'buy_more') THEN 'unknown_income_stability'
+               ELSE 'unknown_risk_reaction' END AS reason
+FROM questionnaires ANTI JOIN ({DIM_USER_PROFILE}) USING (persona_id)
+"""

@@ -7,6 +7,7 @@ from tierfolio.plans import curate, nightly, refresh
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.queries import inputs
+from tierfolio.runtime import run_together
 from tierfolio.sources.schemas import RAW_TABLES
 from tierfolio.sources.tables import read_table, read_tables
 
@@ -62,14 +63,20 @@ def merge_nightly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     curate.rebuild_prices(lake, *inputs.stock_sources(spark, data_dir))
     answers, constituents = read_tables(spark, data_dir, "feed_bars", "raw_constituents")
-    wanted = feed.wanted_bars(feed.conform_feed(answers), nightly.tickers_to_land(constituents))
+    wanted = feed.wanted_bars(answers, nightly.tickers_to_land(constituents))
     return PriceStore(lake.curated).merge(bars.nightly_candidates(wanted))
 
 
 def nightly_screener_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one nightly cycle on top of the stored tables, and return the republished screener."""
-    lake = inputs.lake_with(spark, data_dir, "raw_nightly", "raw_constituents", "raw_fundamentals")
-    curate.rebuild_prices(lake, *inputs.stock_sources(spark, data_dir))
+    lake = Lake.scratch(spark)
+    names = ("raw_nightly", "raw_constituents", "raw_fundamentals")
+    raw_tables = {name: read_table(spark, data_dir, name) for name in names}
+    run_together(
+        spark,
+        lambda: refresh.import_raw_tables(lake.raw, raw_tables),
+        lambda: curate.rebuild_prices(lake, *inputs.stock_sources(spark, data_dir)),
+    )
     return nightly.run_nightly_cycle(lake, read_table(spark, data_dir, "feed_bars"))
 
 

@@ -73,8 +73,9 @@ def convert_staged_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_staged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every history load, promote it to the raw zone, and profile what arrived."""
-    staged = inputs.lake_with(spark, data_dir, "raw_history").raw.path("raw_history")
-    return history.promote_staged(Lake.scratch(spark).raw, staged)
+    staging = scratch_folder(spark)
+    read_table(spark, data_dir, "raw_history").write.parquet(staging, partitionBy="ingestion_date")
+    return history.promote_staged(Lake.scratch(spark).raw, staging)
 
 
 def ingest_price_archives(spark: SparkSession, data_dir: str) -> DataFrame:

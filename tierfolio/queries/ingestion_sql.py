@@ -25,7 +25,10 @@ WHERE ticker IS NOT NULL AND ingestion_date = (SELECT max(ingestion_date) FROM r
 """
 _TRIMMED_TICKER = r"regexp_replace(ticker, '^\s+|\s+$', '', 'g')"
 
-_PRICES_WITHOUT_NAN = ", ".join(f"if(isnan({p}), NULL, {p}) AS {p}" for p in (*OHLC, "adj_close"))
+# Compared as text: Parquet statistics leave out NaN, and DuckDB skips `isnan` on their word.
+_PRICES_WITHOUT_NAN = ", ".join(
+    f"nullif({price}::VARCHAR, 'nan')::DOUBLE AS {price}" for price in (*OHLC, "adj_close")
+)
 
 _CONFORMED_FEED = f"""
 SELECT ticker, timezone(exchange_tz, bar_ts)::DATE::TIMESTAMP AS date, {_PRICES_WITHOUT_NAN}, volume,
@@ -45,7 +48,7 @@ WHERE date::DATE BETWEEN ingestion_date::DATE - 5 AND ingestion_date::DATE
   AND (ticker IN {ASSETS} OR ticker IN (SELECT {_TRIMMED_TICKER} FROM ({_NEWEST_MEMBERS})))
 """
 
-NIGHTLY_RUN_LOG = f"""
+PROVIDER_RUNS = f"""
 SELECT run_id, received.ingestion_date, n_received, count(ticker) AS n_landed,
        count(DISTINCT ticker) AS n_tickers, min(date)::DATE AS first_date,
        max(date)::DATE AS last_date, count(*) FILTER (high < low) AS n_high_below_low,

@@ -1,7 +1,10 @@
 """The derived inputs that many queries share, computed from a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfolio.domain import OHLCV
 from tierfolio.operators import bars, dimensions, investors, panel, screener, weights
 from tierfolio.plans.forecasting import prepare_features
 from tierfolio.plans.lake import Lake
@@ -44,9 +47,18 @@ def securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_security(*snapshots)
 
 
+def recent_prices(
+    spark: SparkSession, data_dir: str, values: Sequence[str] = OHLCV
+) -> tuple[DataFrame, screener.Period]:
+    """The screening period, and the price facts that fall in it."""
+    period = screener.Period.of(closes(spark, data_dir))
+    return bars.recent_prices(*stock_sources(spark, data_dir), period.start, values), period
+
+
 def screened_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screener without its ranks."""
-    return screener.screen_stocks(prices(spark, data_dir), securities(spark, data_dir))
+    """The screener without ranks and liquidity."""
+    recent_closes, period = recent_prices(spark, data_dir, ["close"])
+    return screener.screen_stocks(recent_closes, securities(spark, data_dir), period)
 
 
 def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tierfolio.sources.tables import read_table
 
 def fact_stock_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every ticker of the newest year with its return, ranks, risk and company figures."""
-    prices, securities = inputs.prices(spark, data_dir), inputs.securities(spark, data_dir)
-    return curate.publish_screener(Lake.scratch(spark), prices, securities)
+    prices, period = inputs.recent_prices(spark, data_dir)
+    securities = inputs.securities(spark, data_dir)
+    return curate.publish_screener(Lake.scratch(spark), prices, securities, period)
 
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's daily fall from its running peak over the last 52 weeks."""
-    return screener.price_drawdowns(inputs.closes(spark, data_dir))
+    return screener.price_drawdowns(*inputs.recent_prices(spark, data_dir, ["close"]))
 
 
 def screener_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """DuckDB SQL for the state in which each streaming job ends."""
 
 from tierfolio.queries.curation_sql import FACT_PRICES
-from tierfolio.queries.ingestion_sql import NIGHTLY_RUN_LOG
+from tierfolio.queries.ingestion_sql import PROVIDER_RUNS
 from tierfolio.queries.portfolios_sql import DIM_USER_PROFILE
 from tierfolio.queries.sql_parts import winners_with_returns
 
-STREAM_NIGHTLY_INGEST = f"SELECT * EXCLUDE (first_date, last_date) FROM ({NIGHTLY_RUN_LOG})"
+STREAM_NIGHTLY_INGEST = f"SELECT * EXCLUDE (first_date, last_date) FROM ({PROVIDER_RUNS})"
 
 STREAM_PRICE_UPSERT = FACT_PRICES
 

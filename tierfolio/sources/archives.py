@@ -42,19 +42,14 @@ _MEMBER_SCHEMA = pa.schema(
 )
 
 
-def _open(payload: bytes | None) -> zipfile.ZipFile:
-    if not payload or not payload.startswith(b"PK"):
-        raise zipfile.BadZipFile("no ZIP signature")
-    return zipfile.ZipFile(io.BytesIO(payload))
-
-
 def _entries(archive: zipfile.ZipFile, suffix: str) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if entry.filename.lower().endswith(suffix)]
 
 
 def _members(payload: bytes | None, suffix: str) -> Iterator[dict]:
     try:
-        archive = _open(payload)
+        signed = payload if payload and payload.startswith(b"PK") else b""
+        archive = zipfile.ZipFile(io.BytesIO(signed))
     except _UNREADABLE:
         yield {"status": "bad_archive"}
         return
@@ -98,7 +93,7 @@ def first_member_text(payload: Column, suffix: str) -> Column:
 
     def text(data: bytes | None) -> str | None:
         try:
-            archive = _open(data)
+            archive = zipfile.ZipFile(io.BytesIO(data or b""))
             entries = _entries(archive, suffix)
             return archive.read(entries[0]).decode("utf-8", "replace") if entries else None
         except _UNREADABLE:

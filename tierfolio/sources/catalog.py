@@ -1,5 +1,6 @@
 """Tables in Spark's catalog: external declarations, and the warehouse that jobs publish to."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,18 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create a database unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}"
-    )
+def _claim(spark: SparkSession, database: str, table: str, folder: str) -> str:
+    """Make sure of the database, and that the table's name is free or already means `folder`."""
+    # Dropping a database removes its location, so that must not be a folder with data in it.
+    location = _literal(f"{folder.rpartition('/')[0]}/.database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+    name = _identifier(database, table)
+    if spark.catalog.tableExists(name):
+        (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+        taken = json.loads(description).get("location")
+        if not taken or storage.qualified_uri(spark, taken) != storage.qualified_uri(spark, folder):
+            raise ValueError(f"{name} already stands for {taken or 'a view'}, not for {folder}")
+    return name
 
 
 def declare_table(
@@ -38,9 +46,8 @@ def declare_table(
 
     Declaring again is harmless. Returns the table's qualified name.
     """
-    name = _identifier(database, table)
+    name = _claim(spark, database, table, folder)
     settings = {**(options or {}), "path": folder}
-    ensure_database(spark, database, folder.rpartition("/")[0])
     storage.make_folder(spark, folder)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING {file_format} "
@@ -70,22 +77,22 @@ class Warehouse:
 
     def publish(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with `rows`, register it and return it as read from storage."""
-        ensure_database(self.spark, self.database, self.root)
+        name = _claim(self.spark, self.database, table, self.path(table))
         rows.write.saveAsTable(
-            _identifier(self.database, table),
+            name,
             format="parquet",
             mode="overwrite",
             partitionBy=list(partition_by),
             path=self.path(table),
             partitionOverwriteMode="static",
         )
-        return self.read(table)
+        return self.spark.table(name)
 
     def read(self, table: str) -> DataFrame:
         """A published table, by way of the catalog. One that this catalog lacks is registered."""
-        name, catalog = _identifier(self.database, table), self.spark.catalog
+        name = _claim(self.spark, self.database, table, self.path(table))
+        catalog = self.spark.catalog
         if not catalog.tableExists(name):
-            ensure_database(self.spark, self.database, self.root)
             catalog.createTable(name, self.path(table), "parquet")
             if any(column.isPartition for column in catalog.listColumns(name)):
                 catalog.recoverPartitions(name)

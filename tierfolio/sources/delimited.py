@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierfolio.functions.dates import parse_iso_date
 from tierfolio.functions.numeric import parse_number
+from tierfolio.functions.reuse import computed_once
 from tierfolio.functions.text import after_header, is_blank, split_lines
 from tierfolio.sources.deliveries import explode_evenly
 from tierfolio.sources.schemas import Columns, ddl
@@ -47,7 +48,7 @@ def parse_csv(files: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame
     record = F.from_csv("line", _text_schema(columns), dict(dialect))
     return (
         lines.where(~is_blank(F.col("line")))
-        # A generator keeps later filters from being pushed down as further calls of the parser.
-        .select(F.inline(F.array(record)), "ingestion_date")
+        .withColumn("record", computed_once(record))
+        .select("record.*", "ingestion_date")
         .select(*(_typed(name, kind) for name, kind in columns.items()), "ingestion_date")
     )

@@ -42,7 +42,7 @@ def _unescaped(name: Column) -> Column:
 
 def scan_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read the files under `root/<kind>/<yyyy-MM-dd>/` as a frame of deliveries."""
-    depth = storage.qualified_uri(spark, root).rstrip("/").replace(":///", ":/").count("/") + 1
+    depth = storage.qualified_uri(spark, root).count("/") + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     files = files.select(
         F.regexp_replace("path", rf"^(?:[^/]*/){{{depth}}}", "").alias("path"), "content"

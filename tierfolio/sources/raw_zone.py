@@ -3,11 +3,12 @@
 Rejected input lives under a root of its own, where no reader can mistake it for rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierfolio.sources import storage
 from tierfolio.sources.catalog import declare_table
@@ -18,14 +19,15 @@ PARTITION = "ingestion_date"
 CSV_TABLES = ("raw_constituents", "raw_fundamentals", "raw_factors")
 
 # Settings under which any text survives a round trip, with its padding and line breaks.
-_CSV_WRITE_OPTIONS = {
+_CSV = {
     **BACKSLASH_ESCAPES,
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# An empty field is null under any marker. Naming one lets a quoted empty string stay a string.
-_CSV_READ_OPTIONS = {**_CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": r"\N"}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# An empty field is null under any marker. An unused one lets a quoted empty string stay a string.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\ue000"}}
 
 
 def load_dates(rows: DataFrame) -> list[str]:
@@ -39,27 +41,41 @@ def in_order(rows: DataFrame, *keys: str) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*keys)
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Regroup rows so that a small load becomes one file and a large one is split among tasks."""
+    return rows.hint("rebalance", PARTITION)
+
+
 def _file_format(table: str) -> str:
     return "csv" if table in CSV_TABLES else "parquet"
 
 
-def _read_options(table: str) -> Mapping[str, str]:
-    return _CSV_READ_OPTIONS if table in CSV_TABLES else {}
+def _existing_folders(spark: SparkSession, root: str, dates: Iterable[str] | None) -> list[str]:
+    wanted = [root] if dates is None else [f"{root}/{PARTITION}={date}" for date in dates]
+    return [folder for folder in wanted if storage.exists(spark, folder)]
+
+
+def _read_dates(
+    spark: SparkSession,
+    root: str,
+    dates: Sequence[str] | None,
+    file_format: str,
+    schema: StructType | str,
+) -> DataFrame:
+    """Read some partitions, or all. Naming their folders spares listing the whole table."""
+    folders = _existing_folders(spark, root, dates)
+    options = {**_READ_OPTIONS[file_format], **({"basePath": root} if folders else {})}
+    return spark.read.load(folders, file_format, schema, **options)
 
 
-def _replace_dates(rows: DataFrame, folder: str, file_format: str, dates: Sequence[str]) -> None:
+def _replace_dates(rows: DataFrame, root: str, file_format: str, dates: Sequence[str]) -> None:
     """Replace the partitions that `rows` has, and leave those of the other `dates` empty."""
-    spark = rows.sparkSession
-    options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    if dates and storage.exists(spark, folder):
-        for date in sorted(set(dates) - set(load_dates(rows))):
-            partition = f"{folder}/{PARTITION}={date}"
-            if storage.exists(spark, partition):
-                rows.drop(PARTITION).limit(0).write.save(
-                    partition, file_format, "overwrite", **options
-                )
+    spark, options = rows.sparkSession, _WRITE_OPTIONS[file_format]
+    if dates and storage.exists(spark, root) and _existing_folders(spark, root, dates):
+        for stale in _existing_folders(spark, root, set(dates) - set(load_dates(rows))):
+            rows.drop(PARTITION).limit(0).write.save(stale, file_format, "overwrite", **options)
     rows.write.save(
-        folder, file_format, "overwrite", PARTITION, partitionOverwriteMode="dynamic", **options
+        root, file_format, "overwrite", PARTITION, partitionOverwriteMode="dynamic", **options
     )
 
 
@@ -78,30 +94,30 @@ class RawZone:
 
     def read(self, table: str, dates: Sequence[str] | None = None) -> DataFrame:
         """A raw table, or only its loads of `dates`; empty if nothing has landed yet."""
-        rows = self._scan(table, RAW_TABLES[table])
-        return rows if dates is None else rows.where(F.col(PARTITION).isin(*dates))
-
-    def _scan(self, table: str, columns: Columns) -> DataFrame:
-        if not storage.exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], ddl(columns)).limit(0)
-        rows = self.spark.read.load(
-            self.path(table), _file_format(table), ddl(columns), **_read_options(table)
-        )
+        return self._scan(table, RAW_TABLES[table], dates)
+
+    def _scan(self, table: str, columns: Columns, dates: Sequence[str] | None) -> DataFrame:
+        rows = _read_dates(self.spark, self.path(table), dates, _file_format(table), ddl(columns))
         return rows.select(*columns)
 
     def land(
-        self, rows: DataFrame, table: str, order_by: Sequence[str] = (), dates: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        table: str,
+        order_by: Sequence[str] = (),
+        dates: Sequence[str] = (),
+        regroup: bool = True,
     ) -> None:
         """Write dated loads. Each replaces an earlier load of its date; other dates stay.
 
-        A date without rows keeps its earlier load unless it is named in `dates`.
+        A date without rows keeps its earlier load unless it is named in `dates`. Rows that already
+        come grouped by date need not `regroup`, which saves a shuffle.
         """
         rows = rows.select(*RAW_TABLES[table])
         if order_by:
             rows = in_order(rows, PARTITION, *order_by)
-        else:
-            # Rebalancing gives a small load one file and splits a large one among tasks.
-            rows = rows.hint("rebalance", PARTITION)
+        elif regroup:
+            rows = _by_date(rows)
         _replace_dates(rows, self.path(table), _file_format(table), dates)
 
     def append_once(
@@ -114,24 +130,26 @@ class RawZone:
         """
         columns = {**RAW_TABLES[table], load_key: "string"}
         rows = rows.select(*columns)
-        partitions = (f"{self.path(table)}/{PARTITION}={date}" for date in dates)
-        if any(storage.exists(self.spark, partition) for partition in partitions):
-            landed = self._scan(table, columns).where(F.col(PARTITION).isin(*dates))
+        if _existing_folders(self.spark, self.path(table), dates):
+            landed = self._scan(table, columns, dates)
             known = landed.select(load_key).distinct()
             repeated = rows.join(known, load_key, "left_semi").select(*columns)
             rows = rows.join(known, load_key, "left_anti").select(*columns)
             rows = rows.unionByName(repeated.exceptAll(landed))
-        rows.hint("rebalance", PARTITION).write.parquet(self.path(table), "append", PARTITION)
+        _by_date(rows).write.parquet(self.path(table), "append", PARTITION)
 
     def reject(self, rows: DataFrame, source: str, dates: Sequence[str]) -> DataFrame:
         """Record what the loads of `dates` could not use, in place of their earlier rejects.
 
         A date that never had rejects gets no folder. Returns the stored rejects of those dates.
         """
+        _replace_dates(_by_date(rows), f"{self.rejects_root}/{source}", "parquet", dates)
+        return self.rejects(source, rows.schema, dates)
+
+    def rejects(self, source: str, schema: StructType, dates: Sequence[str]) -> DataFrame:
+        """The stored rejects of `dates`."""
         folder = f"{self.rejects_root}/{source}"
-        _replace_dates(rows.hint("rebalance", PARTITION), folder, "parquet", dates)
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return stored.where(F.col(PARTITION).isin(*dates)).select(*rows.columns)
+        return _read_dates(self.spark, folder, dates, "parquet", schema).select(*schema.names)
 
     def register(self, table: str) -> str:
         """Declare a raw folder as an external table and discover its partitions, new ones too.
@@ -146,5 +164,5 @@ class RawZone:
             RAW_TABLES[table],
             PARTITION,
             _file_format(table),
-            _read_options(table),
+            _READ_OPTIONS[_file_format(table)],
         )

@@ -36,7 +36,7 @@ def touch(spark: SparkSession, path: str) -> None:
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, for use outside the JVM."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

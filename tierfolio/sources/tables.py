@@ -1,8 +1,10 @@
 """A folder of input tables, each stored as the Parquet file or folder `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfolio.sources.schemas import INPUT_TABLES, ddl
+from tierfolio.functions.dates import from_epoch_micros
+from tierfolio.sources.schemas import INPUT_TABLES, Columns, ddl
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -23,6 +25,26 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_foreign_parquet(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+    """Read Parquet that another tool wrote as `columns`, matched by name in any letter case.
+
+    Values are cast, and a missing column is null. The nanosecond timestamps of pandas need the
+    setting `spark.sql.legacy.parquet.nanosAsLong`.
+    """
+    declared = spark.read.schema(ddl(columns)).parquet(folder)
+    if declared.select().isEmpty():
+        return declared
+    stored = spark.read.parquet(folder, mergeSchema=True)
+    found = {name.lower(): kind for name, kind in stored.dtypes}
+
+    def conformed(name: str, kind: str) -> Column:
+        if (found.get(name), kind) == ("bigint", "timestamp_ntz"):
+            return from_epoch_micros(F.expr(f"`{name}` DIV 1000"))
+        return (F.col(name) if name in found else F.lit(None)).cast(kind)
+
+    return stored.select(*(conformed(name, kind).alias(name) for name, kind in columns.items()))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of an input table as they appear, with its declared schema."""
     # The file source insists on a folder unless the path is a pattern; braces make it one.

@@ -84,23 +84,42 @@ def board_updates(nightly: DataFrame) -> DataFrame:
     )
 
 
+def _newest_per_ticker(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("*"), "batch_id").alias("row")
+    return rows.groupBy("ticker").agg(newest).select("row.*").drop("batch_id")
+
+
 @dataclass(frozen=True)
 class LatestBars:
-    """Keeps the board, as a log of changed rows, and the state behind it in `folder`."""
+    """Keeps the board and the state behind it in `folder`.
+
+    A batch stores only the rows that it changed. One in `full_copy_every` stores the whole board,
+    so that a reader never has to go further back.
+    """
 
     spark: SparkSession
     folder: str
+    full_copy_every: int = 20
 
     @property
-    def _updates(self) -> runner.BatchTable:
-        return runner.BatchTable(self.spark, f"{self.folder}/updates", _BOARD)
+    def _stored(self) -> runner.BatchTable:
+        return runner.BatchTable(self.spark, f"{self.folder}/board", _BOARD)
+
+    def _rows_through(self, batch_id: int) -> DataFrame:
+        full_copy = max(batch_id - batch_id % self.full_copy_every, 0)
+        return self._stored.read(range(full_copy, batch_id + 1))
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.full_copy_every == 0:
+            changed = rows.withColumn("batch_id", F.lit(batch_id))
+            rows = _newest_per_ticker(changed.unionByName(self._rows_through(batch_id - 1)))
+        self._stored.put(rows, batch_id)
 
     def start(self, nightly: DataFrame, every: str | None = None) -> StreamingQuery:
         """Update the board after each batch of the stream `nightly`."""
         checkpoint = f"{self.folder}/checkpoint"
-        return runner.start(board_updates(nightly), self._updates.put, checkpoint, every, "update")
+        return runner.start(board_updates(nightly), self._store, checkpoint, every, "update")
 
     def read(self) -> DataFrame:
-        """The board as of the last batch: each ticker's newest row."""
-        newest = F.max_by(F.struct("*"), "batch_id").alias("row")
-        return self._updates.read().groupBy("ticker").agg(newest).select("row.*").drop("batch_id")
+        """The board as of the last batch."""
+        return _newest_per_ticker(self._rows_through(max(self._stored.batch_ids(), default=-1)))

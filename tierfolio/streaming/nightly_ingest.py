@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierfolio.operators import feed
 from tierfolio.plans import nightly
+from tierfolio.runtime import materialize
 from tierfolio.sources.raw_zone import RawZone, load_dates
 from tierfolio.streaming import runner
 
@@ -36,16 +37,18 @@ class NightlyIngest:
         tickers = nightly.tickers_to_land(constituents)
         stream_key = uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
 
-        def land(bars: DataFrame, batch_id: int) -> None:
-            self._receipts.put(feed.received_per_run(bars), batch_id)
-            dates = load_dates(bars)
+        def land(batch: DataFrame, batch_id: int) -> None:
+            received = materialize(feed.received_per_run(batch))
+            self._receipts.put(received, batch_id)
+            dates = load_dates(received)
             stamp = F.lit(f"{stream_key}-{batch_id}")
-            wanted = feed.wanted_bars(bars, tickers).withColumn("batch_key", stamp)
+            wanted = feed.wanted_bars(batch, tickers).withColumn("batch_key", stamp)
             self.raw.append_once(wanted, nightly.TABLE, dates, load_key="batch_key")
             nightly.record_missing(self.raw, tickers, dates)
 
-        return runner.start(feed.conform_feed(answers), land, f"{self.folder}/checkpoint", every)
+        return runner.start(answers, land, f"{self.folder}/checkpoint", every)
 
     def run_log(self) -> DataFrame:
         """One row per run seen so far: what it brought, what it landed, and whether it failed."""
-        return feed.run_log(self._receipts.read(), self.raw.read(nightly.TABLE))
+        received = self._receipts.read()
+        return feed.run_log(received, self.raw.read(nightly.TABLE, load_dates(received)))

@@ -1,6 +1,6 @@
 """How streams are started, and how their batches are stored so that a replay is harmless."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,19 @@ class BatchTable:
         """Store the rows of one batch."""
         rows.write.parquet(f"{self.folder}/batch_id={batch_id}", "overwrite")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far, each with its `batch_id`."""
+    def batch_ids(self) -> list[int]:
+        """The batches that have been stored in full, in order."""
+        folders = storage.subfolders(self.spark, self.folder)
+        whole = (f for f in folders if storage.exists(self.spark, f"{f}/{storage.COMPLETE}"))
+        return sorted(int(folder.rpartition("=")[2]) for folder in whole)
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some batches, by default of all whole ones, each with its `batch_id`."""
+        chosen = self.batch_ids() if batch_ids is None else batch_ids
         storage.make_folder(self.spark, self.folder)
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.folder)
+        return self.spark.read.load(
+            [f"{self.folder}/batch_id={batch_id}" for batch_id in chosen],
+            "parquet",
+            f"{self.schema}, batch_id bigint",
+            basePath=self.folder,
+        )
