@@ -13,7 +13,8 @@ _NOT_RENDERED = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 
 
 def _element(name: str) -> str:
-    return rf"(?is)<{name}(?=[\s>]){_TAG_END}(.*?)</{name}\s*>"
+    """A pattern whose group is an element's content. It never backtracks, however long that is."""
+    return rf"(?is)<{name}(?=[\s>]){_TAG_END}((?:[^<]++|<(?!/{name}\s*>))*+)<"
 
 
 @F.pandas_udf(ArrayType(StringType()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierfolio.domain import TIER_NAMES
 from tierfolio.functions.dates import date_key
+from tierfolio.operators.joins import hot_keys, salted_left_join
 
 # The asset classes and the fund that represents each.
 ASSET_CLASSES = (
@@ -29,8 +30,9 @@ STANDARD_BOUNDS = {
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the table's newest load. A key that only older loads have is gone."""
-    newest = snapshots.select(F.max("ingestion_date")).scalar()
-    return snapshots.where(F.col("ingestion_date") == newest)
+    loads = snapshots.select("ingestion_date")
+    newest = loads.orderBy(F.desc("ingestion_date")).first()
+    return snapshots.where(F.col("ingestion_date") == F.lit(newest and newest.ingestion_date))
 
 
 def dim_security(constituents: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def dim_security(constituents: DataFrame, fundamentals: DataFrame) -> DataFrame:
     members = latest_snapshot(constituents).drop("ingestion_date")
     figures = latest_snapshot(fundamentals).drop("ingestion_date")
     figures = figures.withColumnsRenamed({"sector": "yf_sector", "industry": "yf_industry"})
-    return members.join(figures, "ticker", "left")
+    hot = (hot_keys(side, "ticker") for side in (members, figures))
+    return salted_left_join(members, figures, "ticker", *hot)
 
 
 def dim_date(

@@ -58,7 +58,7 @@ def rejected_files(opened: DataFrame) -> DataFrame:
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Find each page's first table and its member columns, or the `reason` to reject the page."""
-    tables = pages.select(*FILE_KEY, first_table_rows(F.col("content")).alias("rows"))
+    tables = pages.withColumn("rows", computed_once(first_table_rows(F.col("content"))))
     headed = tables.withColumn("header", cell_texts(F.try_element_at("rows", F.lit(1))))
     located = headed.withColumn("positions", _positions(F.col("header"), PAGE_HEADERS))
     reason = (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierfolio.runtime import materialize
+
 # Values are ranked within ranges 1/256 wide on a log scale. Real returns fill a few thousand of
 # these, and all doubles together fewer than 750,000.
 _RANGES_PER_LOG_UNIT = 256
@@ -34,14 +36,10 @@ def with_ranks(
 
     Ranks start at 1, ties share a rank and leave gaps, and nulls come last either way. Rows are
     counted per value, values are ranked inside narrow ranges in parallel, and only the range
-    totals are accumulated in one place. `rows` is read more than once.
+    totals are accumulated in one place.
     """
-    keyed = rows.withColumns(
-        {
-            "_value": F.coalesce(value, F.lit(0.0)),
-            "_group": F.pmod(F.xxhash64(*rows.columns), F.lit(_TIE_GROUPS)),
-        }
-    )
+    dealt = materialize(rows.withColumn("_group", F.monotonically_increasing_id() % _TIE_GROUPS))
+    keyed = dealt.withColumn("_value", F.coalesce(value, F.lit(0.0)))
     ties = (
         keyed.groupBy(*within, "_value", "_group")
         .agg(F.count(value).alias("_rows"))

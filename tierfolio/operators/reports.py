@@ -1,6 +1,6 @@
 """The datasets behind the stock-screening and portfolio dashboards."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS, BENCHMARK_CURVE_NAME
@@ -41,8 +41,11 @@ def latest_prices(prices: DataFrame, securities: DataFrame, count: int = 25) ->
     newest = prices.groupBy("ticker").agg(
         F.max("date_key").alias("latest_price_date"), F.max_by("close", "price_date").alias("close")
     )
-    priced = securities.select("ticker", "company_name", "gics_sector").join(newest, "ticker")
     order = [F.asc_nulls_last(name) for name in ("gics_sector", "company_name", "ticker")]
+    # However often a ticker is listed, only its first rows can place. Spark picks them per task.
+    turn = F.row_number().over(Window.partitionBy("ticker").orderBy(*order))
+    contenders = securities.select("ticker", "company_name", "gics_sector", turn.alias("turn"))
+    priced = contenders.where(F.col("turn") <= count).drop("turn").join(newest, "ticker")
     listed = top_places(priced, order, count)
     return listed.withColumn("latest_close", F.round("close", 2)).drop("close")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tierfolio.domain import TRADING_DAYS_PER_YEAR
 from tierfolio.functions.numeric import annualized, drawdown, relative_change
 from tierfolio.operators import calendar
+from tierfolio.operators.joins import hot_keys, salted_left_join
 from tierfolio.operators.ranking import with_ranks
-from tierfolio.runtime import materialize
 
 RANKS = ("rank_gainer", "rank_loser")
 RISK_FIGURES = ("annual_vol", "max_drawdown", "high_52w", "low_52w")
@@ -96,12 +96,12 @@ def screen_stocks(prices: DataFrame, securities: DataFrame, period: Period) -> D
         }
     )
     details = securities.select("ticker", F.col("gics_sector").alias("sector"), *COMPANY_FIGURES)
-    return figures.join(details, "ticker", "left")
+    return salted_left_join(figures, details, "ticker", hot_right=hot_keys(details, "ticker"))
 
 
 def fact_stock_screener(prices: DataFrame, securities: DataFrame, period: Period) -> DataFrame:
     """Every ticker traded in the newest year, ranked by return, with risk and company figures."""
-    screened = materialize(screen_stocks(prices, securities, period))
+    screened = screen_stocks(prices, securities, period)
     return with_ranks(screened, "ytd_return", *RANKS).select(
         "ticker",
         "sector",
@@ -133,7 +133,7 @@ def screener_by_year(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> Da
     ).where("in_year OR in_window")
     rows = prices.drop("year").join(F.broadcast(uses), "price_date")
     figures = _year_figures(rows, ["ticker", "year"]).drop("year_open_close", "current_close")
-    return with_ranks(materialize(figures), "ytd_return", *RANKS, within=["year"]).select(
+    return with_ranks(figures, "ytd_return", *RANKS, within=["year"]).select(
         "year", "ticker", "ytd_return", *RANKS, *RISK_FIGURES, "avg_dollar_volume"
     )
 

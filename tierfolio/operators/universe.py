@@ -10,7 +10,7 @@ from tierfolio.functions.dates import date_array
 from tierfolio.functions.text import strip
 from tierfolio.functions.tickers import file_symbol, is_price_file, match_key, role
 from tierfolio.operators.dimensions import latest_snapshot
-from tierfolio.runtime import materialize
+from tierfolio.runtime import materialize, spread
 
 
 def _trimmed_tickers(constituents: DataFrame) -> DataFrame:
@@ -50,15 +50,10 @@ def missing_by_night(nightly: DataFrame, constituents: DataFrame) -> DataFrame:
     in_force = timeline.withColumn(
         "snapshot", F.max("snapshot").over(Window.orderBy("ingestion_date"))
     ).where("is_night")
-    members = (
-        _trimmed_tickers(constituents)
-        .withColumnRenamed("ingestion_date", "snapshot")
-        .distinct()
-        .join(F.broadcast(in_force), "snapshot")
-        .select("ingestion_date", "ticker")
-    )
+    listed = _trimmed_tickers(constituents).withColumnRenamed("ingestion_date", "snapshot")
+    members = spread(listed.distinct(), "ticker").join(F.broadcast(in_force), "snapshot")
     assets = nights.withColumn("ticker", F.explode(F.lit(list(ASSETS))))
-    return without_bars(members.unionByName(assets), nightly)
+    return without_bars(assets.unionByName(members.select(*assets.columns)), nightly)
 
 
 def keyed_price_files(files: DataFrame) -> DataFrame:

@@ -43,19 +43,25 @@ def build_star_schema(lake: Lake) -> dict[str, DataFrame]:
     """
     spark, read = lake.spark, lake.raw.read
     nightly = read("raw_nightly")
-    plain = {
-        "dim_security": dimensions.dim_security(read("raw_constituents"), read("raw_fundamentals")),
-        "dim_date": dimensions.dim_date(spark),
-        "dim_risk_tier": dimensions.dim_risk_tier(spark),
-        "fact_benchmark": bars.fact_benchmark(read("raw_benchmark"), nightly),
-        "fact_asset_class": bars.fact_asset_class(read("raw_asset_class"), nightly),
-        "fact_factor_returns": factors.fact_factor_returns(read("raw_factors")),
+    builders = {
+        "dim_security": lambda: dimensions.dim_security(
+            read("raw_constituents"), read("raw_fundamentals")
+        ),
+        "dim_date": lambda: dimensions.dim_date(spark),
+        "dim_risk_tier": lambda: dimensions.dim_risk_tier(spark),
+        "fact_benchmark": lambda: bars.fact_benchmark(read("raw_benchmark"), nightly),
+        "fact_asset_class": lambda: bars.fact_asset_class(read("raw_asset_class"), nightly),
+        "fact_factor_returns": lambda: factors.fact_factor_returns(read("raw_factors")),
     }
+
+    def publish(table: str) -> DataFrame:
+        return lake.curated.publish(builders[table](), table)
+
     prices, *stored = run_together(
         spark,
-        partial(rebuild_prices, lake, read("raw_history"), nightly),
-        *(partial(lake.curated.publish, rows, name) for name, rows in plain.items()),
+        lambda: rebuild_prices(lake, read("raw_history"), nightly),
+        *(partial(publish, table) for table in builders),
     )
-    tables = dict(zip(plain, stored, strict=True), fact_prices=prices)
+    tables = dict(zip(builders, stored, strict=True), fact_prices=prices)
     tables["fact_stock_screener"] = publish_screener(lake, prices, tables["dim_security"])
     return tables

@@ -71,7 +71,7 @@ def promote_staged(raw: RawZone, staging: str, table: str = "raw_history") -> Da
     Findings are reported but never hold a load back, since curation decides what a bad bar means.
     """
     staged = read_foreign_parquet(raw.spark, staging, RAW_TABLES[table])
-    raw.land(staged, table, regroup=False)
+    raw.land(staged, table)
     loads = materialize(quality.profile_loads(raw.read(table, load_dates(staged))))
     totals = loads.agg(
         *(F.sum(n).alias(n) for n in ("n_rows", "n_null", "n_negative", "n_high_below_low")),
@@ -98,7 +98,7 @@ def land_price_archives(raw: RawZone, deliveries: DataFrame, constituents: DataF
     unusable = members.where(F.col("status") != "ok").drop("content")
     run_together(
         raw.spark,
-        lambda: raw.land(bars, "raw_history", order_by=["ticker", "date"]),
+        lambda: raw.land(in_order(bars, "ingestion_date", "ticker", "date"), "raw_history"),
         lambda: raw.reject(universe.unmatched_members(matches), "history_symbols", dates),
         lambda: raw.reject(unusable, "history_archives", dates),
     )
@@ -111,7 +111,7 @@ def land_benchmark_history(raw: RawZone, answers: DataFrame) -> DataFrame:
     dates = load_dates(bars)
     if not dates:
         raise DataError("the provider's answers hold no benchmark bar")
-    raw.land(bars, "raw_benchmark", order_by=["date"])
+    raw.land(in_order(bars, "ingestion_date", "date"), "raw_benchmark")
     landed = raw.read("raw_benchmark", dates)
     report("benchmark history", landed.agg(*quality.bar_summary()))
     return landed

@@ -11,7 +11,7 @@ from tierfolio.plans.reporting import warn_of
 from tierfolio.runtime import materialize, run_together
 from tierfolio.sources.delimited import DOUBLED_QUOTES, parse_csv
 from tierfolio.sources.deliveries import of_kind
-from tierfolio.sources.raw_zone import RawZone, load_dates
+from tierfolio.sources.raw_zone import RawZone, by_date, load_dates
 from tierfolio.sources.schemas import FUNDAMENTALS
 
 
@@ -27,7 +27,7 @@ def _land_opened_files(raw: RawZone, opened: DataFrame, rows: DataFrame, source:
     table, dates = f"raw_{source}", load_dates(opened)
     _, rejects = run_together(
         raw.spark,
-        lambda: raw.land(rows, table),
+        lambda: raw.land(by_date(rows), table),
         lambda: raw.reject(extract.rejected_files(opened), source, dates),
     )
     warn_of(f"rejected files of {source}", rejects)
@@ -51,7 +51,7 @@ def land_fundamentals(raw: RawZone, deliveries: DataFrame, members: DataFrame) -
     asked = materialize(members.select("ingestion_date", "ticker").dropna().distinct())
     dates = load_dates(asked)
     answers = parse_csv(of_kind(deliveries, "fundamentals"), FUNDAMENTALS, DOUBLED_QUOTES)
-    raw.land(extract.usable_answers(answers, asked), "raw_fundamentals", dates=dates)
+    raw.land(by_date(extract.usable_answers(answers, asked)), "raw_fundamentals", dates)
     landed = raw.read("raw_fundamentals", dates)
     rejects = raw.reject(extract.unanswered_members(asked, landed), "fundamentals", dates)
     warn_of("members without company figures", rejects)

@@ -15,13 +15,14 @@ from tierfolio.plans.model import run_portfolio_model
 from tierfolio.plans.reference_data import land_reference_sources
 from tierfolio.runtime import run_together
 from tierfolio.sources.catalog import list_partitions
-from tierfolio.sources.raw_zone import PARTITION, RawZone
+from tierfolio.sources.raw_zone import PARTITION, RawZone, in_order
 from tierfolio.sources.schemas import RAW_TABLES
 
 
 def import_raw_tables(raw: RawZone, tables: Mapping[str, DataFrame]) -> None:
     """Bring raw tables that were kept elsewhere into the raw zone, load by load."""
-    run_together(raw.spark, *(partial(raw.land, rows, name) for name, rows in tables.items()))
+    copies = (partial(raw.land, in_order(rows, PARTITION), name) for name, rows in tables.items())
+    run_together(raw.spark, *copies)
 
 
 def register_raw_tables(raw: RawZone, tables: Sequence[str] = tuple(RAW_TABLES)) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfolio.operators import calendar, correlation, factors, performance, reports, screener
+from tierfolio.operators.dimensions import latest_snapshot
 from tierfolio.plans import curate
 from tierfolio.plans.lake import Lake
 from tierfolio.queries import inputs
@@ -58,8 +59,8 @@ def stock_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrunk correlations between equal-weighted sectors at every month end."""
-    returns, securities = inputs.stock_returns(spark, data_dir), inputs.securities(spark, data_dir)
-    return correlation.sector_correlation(returns, securities)
+    members = latest_snapshot(read_table(spark, data_dir, "raw_constituents"))
+    return correlation.sector_correlation(inputs.stock_returns(spark, data_dir), members)
 
 
 def stock_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:

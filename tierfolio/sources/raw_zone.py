@@ -3,6 +3,7 @@
 Rejected input lives under a root of its own, where no reader can mistake it for rows.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from tierfolio.sources.schemas import RAW_TABLES, Columns, ddl
 
 PARTITION = "ingestion_date"
 CSV_TABLES = ("raw_constituents", "raw_fundamentals", "raw_factors")
+# A load starts out in this many pieces at most. Spark merges small pieces and splits large ones.
+_SALTS_PER_DATE = 16
 
 # Settings under which any text survives a round trip, with its padding and line breaks.
 _CSV = {
@@ -41,9 +44,10 @@ def in_order(rows: DataFrame, *keys: str) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*keys)
 
 
-def _by_date(rows: DataFrame) -> DataFrame:
-    """Regroup rows so that a small load becomes one file and a large one is split among tasks."""
-    return rows.hint("rebalance", PARTITION)
+def by_date(rows: DataFrame, salts: int = _SALTS_PER_DATE) -> DataFrame:
+    """Group rows for writing, so that a small load is one file and a large one is split up."""
+    salted = rows.withColumn("_origin", F.spark_partition_id() % salts)
+    return salted.hint("rebalance", PARTITION, "_origin").drop("_origin")
 
 
 def _file_format(table: str) -> str:
@@ -100,25 +104,13 @@ class RawZone:
         rows = _read_dates(self.spark, self.path(table), dates, _file_format(table), ddl(columns))
         return rows.select(*columns)
 
-    def land(
-        self,
-        rows: DataFrame,
-        table: str,
-        order_by: Sequence[str] = (),
-        dates: Sequence[str] = (),
-        regroup: bool = True,
-    ) -> None:
+    def land(self, rows: DataFrame, table: str, dates: Sequence[str] = ()) -> None:
         """Write dated loads. Each replaces an earlier load of its date; other dates stay.
 
-        A date without rows keeps its earlier load unless it is named in `dates`. Rows that already
-        come grouped by date need not `regroup`, which saves a shuffle.
+        A date without rows keeps its earlier load unless it is named in `dates`. The rows are not
+        shuffled; `by_date` and `in_order` shape them into fewer files.
         """
-        rows = rows.select(*RAW_TABLES[table])
-        if order_by:
-            rows = in_order(rows, PARTITION, *order_by)
-        elif regroup:
-            rows = _by_date(rows)
-        _replace_dates(rows, self.path(table), _file_format(table), dates)
+        _replace_dates(rows.select(*RAW_TABLES[table]), self.path(table), _file_format(table), dates)
 
     def append_once(
         self, rows: DataFrame, table: str, dates: Sequence[str], load_key: str = "run_id"
@@ -136,14 +128,15 @@ class RawZone:
             repeated = rows.join(known, load_key, "left_semi").select(*columns)
             rows = rows.join(known, load_key, "left_anti").select(*columns)
             rows = rows.unionByName(repeated.exceptAll(landed))
-        _by_date(rows).write.parquet(self.path(table), "append", PARTITION)
+        by_date(rows).write.parquet(self.path(table), "append", PARTITION)
 
     def reject(self, rows: DataFrame, source: str, dates: Sequence[str]) -> DataFrame:
         """Record what the loads of `dates` could not use, in place of their earlier rejects.
 
         A date that never had rejects gets no folder. Returns the stored rejects of those dates.
         """
-        _replace_dates(_by_date(rows), f"{self.rejects_root}/{source}", "parquet", dates)
+        grouped = by_date(rows, math.ceil(_SALTS_PER_DATE / max(len(dates), 1)))
+        _replace_dates(grouped, f"{self.rejects_root}/{source}", "parquet", dates)
         return self.rejects(source, rows.schema, dates)
 
     def rejects(self, source: str, schema: StructType, dates: Sequence[str]) -> DataFrame:
