@@ -74,7 +74,9 @@ def answer(ticker, bar_ts, run_ts, zone="UTC", **other) -> dict:
 
 
 def members(spark, *tickers, load="2025-01-01"):
-    return table(spark, "raw_constituents", [{"ticker": t, "ingestion_date": load} for t in tickers])
+    return table(
+        spark, "raw_constituents", [{"ticker": t, "ingestion_date": load} for t in tickers]
+    )
 
 
 def deliveries(spark, kind, *bodies, load="2025-01-01"):

@@ -154,7 +154,7 @@ def least_variance(covariance, lower, upper):
 
 
 def share_ledger(returns: pd.DataFrame, targets: pd.DataFrame, cost_rate=0.001) -> pd.DataFrame:
-    """Hold money in each asset day by day. Both frames have dates as index and assets as columns."""
+    """Hold money in each asset day by day. Both frames have a row per date, a column per asset."""
     money, in_force, days = None, None, {}
     for day, today in returns[returns.index >= targets.index.min()].iterrows():
         due, turnover = targets.index[targets.index <= day].max(), 0.0

@@ -20,7 +20,11 @@ def test_the_winner_is_taken_whole_by_source_then_load_then_values(spark):
         bar("A", day(1), 9.0, open=9.0),
         *[bar("A", day(2), 9.0, run="9"), bar("A", day(2), 2.0, load="2025-01-02")],
         *[bar("A", day(3), 9.0, run="1"), bar("A", day(3), None, run="2")],
-        *[bar("A", day(4), None, open=9.0), bar("A", day(4), -4.0), bar("A", day(4), -4.0, open=1.0)],
+        *[
+            bar("A", day(4), None, open=9.0),
+            bar("A", day(4), -4.0),
+            bar("A", day(4), -4.0, open=1.0),
+        ],
         bar("SPY", day(1), 9.0),
     ]
     facts = bars.fact_prices(*sources(spark, history, nightly * 2))
@@ -36,7 +40,8 @@ def test_returns_span_gaps_and_are_null_after_a_zero_or_null_close(spark):
 
 def test_fractional_volume_is_rounded_half_away_from_zero(spark):
     history = [bar("A", day(n), 1.0, volume=v) for n, v in enumerate([2.7, 2.5, -2.5, None], 1)]
-    assert column(bars.fact_prices(*sources(spark, history)), "volume", "price_date") == [3, 3, -3, None]
+    found = column(bars.fact_prices(*sources(spark, history)), "volume", "price_date")
+    assert found == [3, 3, -3, None]
 
 
 def test_funds_can_be_kept_out_of_the_price_facts(spark):
@@ -54,7 +59,8 @@ def test_recent_prices_take_their_first_return_from_the_last_older_winner(spark)
 
 @pytest.mark.parametrize(("adjusted", "expected"), [(False, 1.4), (True, 0.2)])
 def test_fund_returns_change_basis_at_the_seam_unless_told_otherwise(spark, adjusted, expected):
-    history, nightly = [bar("AGG", day(1), 10.0, adj_close=5.0)], [bar("AGG", day(2), 12.0, adj_close=6.0)]
+    history = [bar("AGG", day(1), 10.0, adj_close=5.0)]
+    nightly = [bar("AGG", day(2), 12.0, adj_close=6.0)]
     facts = bars.fact_asset_class(*sources(spark, history, nightly, "raw_asset_class"), adjusted)
     assert column(facts, "daily_return", "price_date") == [None, pytest.approx(expected)]
 
@@ -119,19 +125,32 @@ def test_the_standard_tiers_are_feasible(spark):
 def test_only_real_months_of_the_newest_factor_edition_are_kept(spark):
     periods = ["202402", "202402", "2024", " 202403", "202413", "000001", "Mkt-RF", None]
     rows = [{"date": period, "ingestion_date": "2025-02-01"} for period in periods]
-    editions = table(spark, "raw_factors", [*rows, {"date": "202401", "ingestion_date": "2025-01-01"}])
+    editions = table(
+        spark, "raw_factors", [*rows, {"date": "202401", "ingestion_date": "2025-01-01"}]
+    )
     assert column(factors.fact_factor_returns(editions), "date_key") == [20240229, 20240229]
 
 
 @pytest.mark.parametrize(
     ("value_factor", "expected"),
-    [(lambda m: m % 5, (0.5, 2.0, -1.0, 0.0)), (lambda m: 0.1 * m, (None,) * 4), (lambda m: 0.3, (None,) * 4)],
+    [
+        (lambda m: m % 5, (0.5, 2.0, -1.0, 0.0)),
+        (lambda m: 0.1 * m, (None,) * 4),
+        (lambda m: 0.3, (None,) * 4),
+    ],
     ids=["independent", "collinear", "constant"],
 )
 def test_exposures_are_exact_or_null(spark, value_factor, expected):
     months = range(1, 13)
     editions = [
-        {"date": f"2024{m:02}", "mkt_rf": m, "smb": m % 3, "hml": value_factor(m), "rf": 0.25, "ingestion_date": "x"}
+        {
+            "date": f"2024{m:02}",
+            "mkt_rf": m,
+            "smb": m % 3,
+            "hml": value_factor(m),
+            "rf": 0.25,
+            "ingestion_date": "x",
+        }
         for m in months
     ]
     editions.append({**editions[0], "smb": -99.99, "mkt_rf": 50})

@@ -13,7 +13,8 @@ from tierfolio.plans.forecasting import prepare_features
 
 
 @pytest.mark.parametrize(
-    ("vols", "momenta", "horizon"), [((21, 63), (21, 63, 126), 30), ((5, 12), (7,), 4), ((2,), (1,), 6)]
+    ("vols", "momenta", "horizon"),
+    [((21, 63), (21, 63, 126), 30), ((5, 12), (7,), 4), ((2,), (1,), 6)],
 )
 def test_features_equal_their_definition_on_odd_series(spark, vols, momenta, horizon):
     returns = random_returns(200, ["WIPED", "SPIKED", "SHORT"])
@@ -82,7 +83,9 @@ def test_shrinkage_equals_the_papers_definition(spark):
     error = sum(np.linalg.norm(np.outer(z, z) - sample) ** 2 for z in scores) / 126**2
     intensity = min(error, dispersion) / dispersion
     shrunk = intensity * identity + (1 - intensity) * sample
-    expected = [(day(130), ASSETS[i], ASSETS[j], c, intensity) for (i, j), c in np.ndenumerate(shrunk)]
+    expected = [
+        (day(130), ASSETS[i], ASSETS[j], c, intensity) for (i, j), c in np.ndenumerate(shrunk)
+    ]
     found = correlation.asset_correlation(panel_of(spark, returns), [day(125), day(130)])
     assert_same_rows(found, expected, absolute=1e-13)
 

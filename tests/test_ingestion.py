@@ -1,4 +1,4 @@
-"""Landing jobs on small deliveries. All files here, the corrupt ones too, are made up for the tests."""
+"""Landing jobs on small deliveries. All files, the corrupt ones too, are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path
@@ -35,7 +35,8 @@ def test_pages_are_read_as_a_browser_shows_them(spark, lake):
     <TABLE summary="a > b"><thead><TR><th>GICS
       Sector</th><th><a href='x>y'>Symbol</a></th><th>GICS Sub&#45;Industry</th><th>Security</th>
     </TR></thead>
-    <tr><td> </td><TD>ab.B\r\n</TD><td>a < b &lt;i&gt;</td><td>Caf&eacute;&nbsp;&amp;amp; "\\",</td></tr>
+    <tr><td> </td><TD>ab.B\r\n</TD><td>a < b &lt;i&gt;</td>
+    <td>Caf&eacute;&nbsp;&amp;amp; "\\",</td></tr>
     <tr><td>short</td></tr><tr></tr></TABLE>
     """
     broken = [None, "<h1>Slow down</h1>", member_page("A").replace("Security", "Name")]
@@ -43,21 +44,31 @@ def test_pages_are_read_as_a_browser_shows_them(spark, lake):
     rows, rejects = reference_data.land_constituents(lake.raw, pages)
     assert_same_rows(
         rows.drop("ingestion_date"),
-        [("ab-B", 'Café\xa0&amp; "\\",', None, "a < b <i>"), (None, None, "short", None), (None,) * 4],
+        [
+            ("ab-B", 'Café\xa0&amp; "\\",', None, "a < b <i>"),
+            (None, None, "short", None),
+            (None,) * 4,
+        ],
     )
     assert column(rejects, "reason", "file_id") == ["no_content", "no_table", "missing_header"]
 
 
 def test_a_large_file_is_read_whole(spark, lake):
     symbols = [f"T{number:05}" for number in range(2 * LINES_PER_CHUNK + 1)]
-    landed = reference_data.land_constituents(lake.raw, deliveries(spark, "page", member_page(*symbols)))
+    landed = reference_data.land_constituents(
+        lake.raw, deliveries(spark, "page", member_page(*symbols))
+    )
     assert column(landed.rows, "ticker", "ticker") == symbols
 
 
 def test_a_rerun_replaces_its_own_date_and_an_error_page_erases_nothing(spark, lake):
     def land(page, load):
-        landing = reference_data.land_constituents(lake.raw, deliveries(spark, "page", page, load=load))
-        return column(lake.raw.read("raw_constituents"), "ticker", "ticker"), landing.rejects.count()
+        landing = reference_data.land_constituents(
+            lake.raw, deliveries(spark, "page", page, load=load)
+        )
+        return column(
+            lake.raw.read("raw_constituents"), "ticker", "ticker"
+        ), landing.rejects.count()
 
     assert land(member_page("A"), "2025-01-01") == (["A"], 0)
     assert land(member_page("B"), "2025-02-01") == (["A", "B"], 0)
@@ -69,13 +80,18 @@ def test_every_member_is_either_answered_or_rejected(spark, lake):
     good = 'A,"x, ""y""",,n/a,Infinity,1.5,,,USD,EQUITY,extra'
     lines = ["header", good, good, "", "B,s,i,1,1,1,1,1,USD,", "C", "X,s,i,1,1,1,1,1,USD,EQUITY"]
     files = deliveries(spark, "fundamentals", "\r\n".join(lines), None, "")
-    rows, rejects = reference_data.land_fundamentals(lake.raw, files, members(spark, *"AABCD", None))
-    assert_same_rows(rows, [("A", 'x, "y"', *[None] * 3, 1.5, None, None, "USD", "EQUITY", "2025-01-01")])
+    rows, rejects = reference_data.land_fundamentals(
+        lake.raw, files, members(spark, *"AABCD", None)
+    )
+    assert_same_rows(
+        rows, [("A", 'x, "y"', *[None] * 3, 1.5, None, None, "USD", "EQUITY", "2025-01-01")]
+    )
     assert column(rejects, "ticker", "ticker") == ["B", "C", "D"]
 
 
 def test_only_the_first_monthly_section_of_a_factor_file_is_landed(spark, lake):
-    text = b"\xe9dition\r\n\r\n2024011,9\r\n\t202401 , 1, x,3\r\nnote\r\n202402\r\n \t\r\n202403,9,9,9,9"
+    text = b"\xe9dition\r\n\r\n2024011,9\r\n"
+    text += b"\t202401 , 1, x,3\r\nnote\r\n202402\r\n \t\r\n202403,9,9,9,9"
     files = [
         zipped({"notes.txt": "202409,9", "a.CSV": text, "b.csv": "202409,9"}),
         zipped({"a.csv": "202404,1,2,3,4,5"}),
@@ -88,7 +104,9 @@ def test_only_the_first_monthly_section_of_a_factor_file_is_landed(spark, lake):
 
 
 def test_one_bad_archive_or_member_spoils_no_other(spark):
-    files = {"a.US.txt": "é\r\n", "b.us.txt": "", "c.us.txt": b"\xff", "d.us.txt": "intact", "e": "x"}
+    files = {
+        "a.US.txt": "é\r\n", "b.us.txt": "", "c.us.txt": b"\xff", "d.us.txt": "intact", "e": "x"
+    }
     damaged = zipped(files).replace(b"intact", b"broken")
     payloads = deliveries(spark, "price_zip", damaged, damaged[:40], b"x" + damaged, b"", None)
     assert_same_rows(
@@ -104,12 +122,16 @@ def test_one_bad_archive_or_member_spoils_no_other(spark):
 
 
 def test_archives_of_a_day_are_matched_together_and_written_in_order(spark, lake):
-    shuffled = " <vol>,<Close>,low,high,open,date\r\n7,NaN,,x,2,20240103\r\n1,1\r\n,,,,,20240230\r\n,5,,,,20240102"
-    first = zipped({"x/a.b.us.txt": shuffled, "c.us.txt": PRICE_FILE, "e.us.txt": "<DATE>\n20240101"})
+    shuffled = " <vol>,<Close>,low,high,open,date\r\n"
+    shuffled += "7,NaN,,x,2,20240103\r\n1,1\r\n,,,,,20240230\r\n,5,,,,20240102"
+    first = zipped(
+        {"x/a.b.us.txt": shuffled, "c.us.txt": PRICE_FILE, "e.us.txt": "<DATE>\n20240101"}
+    )
     files = deliveries(spark, "price_zip", first, zipped({"C.us.txt": PRICE_FILE}))
     landed = history.land_price_archives(lake.raw, files, members(spark, "A-B", "C", "D", "E"))
     assert_same_rows(
-        landed.select("ticker", "open", "close", "volume"), [("A-B", 2, None, 7), ("A-B", None, 5, None)]
+        landed.select("ticker", "open", "close", "volume"),
+        [("A-B", 2, None, 7), ("A-B", None, 5, None)],
     )
     stored = sorted(Path(lake.raw.path("raw_history")).glob("*/*.parquet"))
     assert [d.day for file in stored for d in pq.read_table(file)["date"].to_pylist()] == [2, 3]
@@ -131,14 +153,19 @@ def test_a_tree_with_awkward_names_stays_in_its_root_and_is_read_whole(spark, tm
 
 
 def test_a_landing_folder_is_read_as_deliveries(spark, tmp_path):
-    files = {"page/2025-01-02/a b/x.html": b"\xc3\xa9", "price_zip/2025-01-03/y.zip": b"\xff", "z": b"z"}
+    files = {
+        "page/2025-01-02/a b/x.html": b"\xc3\xa9", "price_zip/2025-01-03/y.zip": b"\xff", "z": b"z"
+    }
     for path, body in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(body)
     page, archive, _ = files
     assert_same_rows(
         scan_landing_folder(spark, f"{tmp_path}/").drop("file_id"),
-        [("page", "2025-01-02", page, "é", None), ("price_zip", "2025-01-03", archive, None, b"\xff")],
+        [
+            ("page", "2025-01-02", page, "é", None),
+            ("price_zip", "2025-01-03", archive, None, b"\xff"),
+        ],
     )
 
 
@@ -146,7 +173,9 @@ def test_a_load_staged_by_pandas_is_promoted_despite_its_faults(spark, lake, tmp
     load = tmp_path / "ingestion_date=2025-01-01"
     load.mkdir()
     columns = {"Ticker": "A", "High": 1.0, "Low": 2.0, "Close": -1.0, "Volume": 7}
-    pd.DataFrame({"Date": pd.to_datetime(["2024-01-01"]).as_unit("ns"), **columns}).to_parquet(load / "a")
+    pd.DataFrame(
+        {"Date": pd.to_datetime(["2024-01-01"]).as_unit("ns"), **columns}
+    ).to_parquet(load / "a")
     profile = history.promote_staged(lake.raw, str(tmp_path))
     assert_same_rows(profile, [("2025-01-01", 1, 1, day(1), day(1), 1, 1, 1)])
     promoted = ("A", datetime(2024, 1, 1), None, 1.0, 2.0, -1.0, 7.0, "2025-01-01")
@@ -168,8 +197,12 @@ def test_the_days_last_benchmark_run_replaces_earlier_ones(spark, lake):
 
 def test_nightly_runs_accumulate_and_never_land_twice(spark, lake):
     def land(feed):
-        nightly.land_nightly_bars(lake.raw, table(spark, "feed_bars", feed), members(spark, "A\t", "B"))
-        missing = spark.read.parquet(f"{lake.rejects_root}/{nightly.MISSING_TICKERS}")
+        nightly.land_nightly_bars(
+            lake.raw, table(spark, "feed_bars", feed), members(spark, "A\t", "B")
+        )
+        missing = lake.raw.rejects(
+            nightly.MISSING_TICKERS, "ticker string, role string", ["2025-01-10"]
+        )
         days = lake.raw.read("raw_nightly").withColumn("day", F.dayofmonth("date"))
         return column(days, "day", "day"), column(missing.where("role = 'constituent'"), "ticker")
 
@@ -191,9 +224,16 @@ def test_the_nightly_job_needs_a_snapshot(spark, lake):
 
 def test_each_night_is_judged_by_the_snapshot_in_force(spark, lake):
     everyone = ("SPY", "AGG", "VXUS", "GLD", "BIL", "A")
-    landed = [bar(ticker, day(1), None, load=f"2025-01-0{n}") for ticker in everyone for n in (2, 3)]
+    landed = [
+        bar(ticker, day(1), None, load=f"2025-01-0{n}") for ticker in everyone for n in (2, 3)
+    ]
     landed.append(bar("SPY", day(1), 1.0, load="2025-01-01"))
-    snapshots = members(spark, " A", None, load="2025-01-02").union(members(spark, "B", load="2025-01-03"))
+    snapshots = members(spark, " A", None, load="2025-01-02").union(
+        members(spark, "B", load="2025-01-03")
+    )
     missing = nightly.audit_past_nights(lake.raw, table(spark, "raw_nightly", landed), snapshots)
-    assert column(missing, "ticker", "ingestion_date", "ticker") == ["AGG", "BIL", "GLD", "VXUS", "B"]
-    assert not Path(lake.rejects_root, nightly.MISSING_TICKERS, "ingestion_date=2025-01-02").exists()
+    found = column(missing, "ticker", "ingestion_date", "ticker")
+    assert found == ["AGG", "BIL", "GLD", "VXUS", "B"]
+    assert not Path(
+        lake.rejects_root, nightly.MISSING_TICKERS, "ingestion_date=2025-01-02"
+    ).exists()

@@ -82,7 +82,8 @@ def test_errors_by_asset_follow_from_the_holdout(spark, holdout, data_dir):
     scored, expected = holdout.toPandas(), []
     for ticker, rows in [*scored.groupby("ticker"), ("POOLED", scored)]:
         base, model = rows.baseline - rows.target, rows.prediction - rows.target
-        base_rmse, model_rmse, level = (base**2).mean() ** 0.5, (model**2).mean() ** 0.5, rows.target.mean()
+        base_rmse, model_rmse = (base**2).mean() ** 0.5, (model**2).mean() ** 0.5
+        level = rows.target.mean()
         errors = (base_rmse, base.abs().mean(), model_rmse, model.abs().mean())
         ratios = (100 - 100 * model_rmse / base_rmse, model_rmse / level)
         expected.append((ticker, len(rows), level, *errors, *ratios))
@@ -204,7 +205,8 @@ def test_stock_model_ranks_the_held_out_rows(stock_holdout, data_dir):
 def test_stock_hybrid_uses_the_model_only_where_it_won(spark, stock_holdout, data_dir):
     scored = stock_holdout.toPandas()
     squares = scored[["baseline", "prediction"]].sub(scored.target, axis=0).pow(2)
-    record = squares.groupby(scored.ticker).mean().pow(0.5).assign(n=scored.groupby("ticker").size())
+    record = squares.groupby(scored.ticker).mean().pow(0.5)
+    record["n"] = scored.groupby("ticker").size()
     ready = frame(data_dir, sql.STOCK_VOL_FEATURES).dropna(subset="mom_126").sort_values(KEY)
     newest = ready.groupby("ticker").tail(1).join(record, "ticker").fillna({"n": 0})
     names = {"price_date": "as_of_date", "baseline": "base_rmse", "prediction": "model_rmse"}

@@ -61,7 +61,9 @@ def test_feasibility_uses_the_strictest_bounds(spark):
 
 def test_unsolvable_tiers_are_reported_and_left_out(spark, caplog):
     cells = [(day(1), i, j, float(i == j)) for i in ASSETS for j in ASSETS]
-    matrix = frame(spark, "rebal_date date, ticker_i string, ticker_j string, covariance double", cells)
+    matrix = frame(
+        spark, "rebal_date date, ticker_i string, ticker_j string, covariance double", cells
+    )
     solved = optimize_tiers(matrix, table(spark, "tier_bounds", TIERS))
     expected = [(1, 0.2, 0.2, 0.2), (2, 0.1, 0.6, 0.4)]
     assert_same_rows(solved.select("tier_key", "spy", "gld", "variance"), expected)
@@ -101,7 +103,10 @@ def test_the_backtest_equals_a_daily_ledger_on_an_odd_calendar(spark, lag):
     returns.loc[day(20), "BIL"] = np.nan
     decided = [-30, -2, 5, 10, 11, 20, 21, 40, 90]
     mixes = np.random.default_rng(0).dirichlet([1] * 5, len(decided))
-    chosen = [(n, dict(zip(weights.ASSET_COLUMNS, m, strict=True))) for n, m in zip(decided, mixes, strict=True)]
+    chosen = [
+        (n, dict(zip(weights.ASSET_COLUMNS, m, strict=True)))
+        for n, m in zip(decided, mixes, strict=True)
+    ]
     backtest = Backtest.of(panel_of(spark, returns), portfolios(spark, *chosen), 0.01, lag)
 
     targets = pd.DataFrame(mixes, [day(n + lag) for n in decided], returns.columns)
@@ -122,7 +127,9 @@ def test_a_wiped_out_asset_can_be_bought_again(spark):
 
 
 def test_performance_of_degenerate_histories(spark):
-    series = {"FIRST_DAY": [-0.1, 0.0], "FROZEN": [0.0, 0.0], "WIPED": [-1.0], "NEGATIVE": [0.0, -2.0]}
+    series = {
+        "FIRST_DAY": [-0.1, 0.0], "FROZEN": [0.0, 0.0], "WIPED": [-1.0], "NEGATIVE": [0.0, -2.0]
+    }
     rows = [(name, day(n), r) for name, returns in series.items() for n, r in enumerate(returns)]
     found = performance.buy_and_hold_metrics(frame(spark, PANEL, rows))
     assert column(found, "max_drawdown", "ticker") == [0.0, 0.0, -2.0, None]
@@ -133,12 +140,16 @@ def test_performance_of_degenerate_histories(spark):
 def questionnaires(spark, answers):
     names = ("horizon_years", "risk_reaction", "income_stability")
     names += ("has_emergency_fund", "liquidity_event_1_5yr")
-    rows = [dict(zip(names, row, strict=True), persona_id=f"{n:02}") for n, row in enumerate(answers)]
+    rows = [
+        dict(zip(names, row, strict=True), persona_id=f"{n:02}") for n, row in enumerate(answers)
+    ]
     return table(spark, "questionnaires", rows)
 
 
 def test_horizon_points_step_at_their_boundaries(spark):
-    answers = [(years, "sell", "unstable", True, False) for years in (-5, 2, 3, 7, 8, 15, 16, 2**62)]
+    answers = [
+        (years, "sell", "unstable", True, False) for years in (-5, 2, 3, 7, 8, 15, 16, 2**62)
+    ]
     profiles = investors.dim_user_profile(questionnaires(spark, answers))
     assert column(profiles, "score_pts", "persona_id") == [0, 0, 1, 1, 2, 2, 3, 3]
 
@@ -159,7 +170,9 @@ def test_gates_only_lower_a_tier_and_are_all_noted(spark):
 
 
 def test_unknown_answers_are_rejected_not_guessed(spark):
-    unusable = [(None, "hold", "stable"), (5, "Hold", "stable"), (5, None, "stable"), (5, "hold", " stable")]
+    unusable = [
+        (None, "hold", "stable"), (5, "Hold", "stable"), (5, None, "stable"), (5, "hold", " stable")
+    ]
     answers = questionnaires(spark, [(*row, True, False) for row in unusable])
     assert investors.dim_user_profile(answers).isEmpty()
     assert_same_rows(investors.tier_moves(answers), [(0, 0, "rejected", 4)])
@@ -172,4 +185,6 @@ def test_an_investor_without_a_portfolio_is_an_orphan(spark):
     reach = investors.weight_rows_per_investor(profiles, weights.to_long(chosen))
     assert column(reach, "n_weight_rows", "persona_id") == [0, 10]
     allocations = investors.investor_allocations(profiles, chosen).where("weight > 0")
-    assert_same_rows(allocations.drop("final_tier_name"), [("01", "SPY", 0.5, 0), ("01", "AGG", 0.5, 1)])
+    assert_same_rows(
+        allocations.drop("final_tier_name"), [("01", "SPY", 0.5, 0), ("01", "AGG", 0.5, 1)]
+    )

@@ -33,7 +33,9 @@ def shuffles(rows) -> int:
     ids=lambda query: query.__name__,
 )
 def test_there_is_no_python_and_no_nested_loop(spark, small_data, query):
-    assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", plan_of(query(spark, small_data)))
+    assert not re.search(
+        "Python|Pandas|Arrow|NestedLoop|Cartesian", plan_of(query(spark, small_data))
+    )
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_metrics_need_no_shuffle_of_the_daily_rows(spark, small_data):
 
 
 def test_returns_read_no_value_but_the_close(spark, small_data):
-    assert not re.search(r"\b(open|high|low|volume)#", plan_of(inputs.stock_returns(spark, small_data)))
+    assert not re.search(
+        r"\b(open|high|low|volume)#", plan_of(inputs.stock_returns(spark, small_data))
+    )
 
 
 def test_screening_stored_prices_skips_old_years(spark, small_data):

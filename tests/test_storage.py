@@ -15,13 +15,17 @@ from tierfolio import runtime
 from tierfolio.operators import bars
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.refresh import register_raw_tables
+from tierfolio.sources.raw_zone import load_dates
 
 
 def test_any_text_survives_the_csv_tables(spark, lake):
     # Every made-up text of up to four awkward characters.
     texts = ["".join(t) for n in range(5) for t in itertools.product('a ,"\\\n#', repeat=n)]
     names = ("ticker", "company_name", "gics_sector", "gics_sub_industry")
-    records = [{**dict.fromkeys(names, text), "ingestion_date": "2025-01-01"} for text in [*texts, None, "\t商会\r\n"]]
+    records = [
+        {**dict.fromkeys(names, text), "ingestion_date": "2025-01-01"}
+        for text in [*texts, None, "\t商会\r\n"]
+    ]
     rows = table(spark, "raw_constituents", records)
     lake.raw.land(rows, "raw_constituents")
     assert_same_rows(lake.raw.read("raw_constituents"), rows)
@@ -35,17 +39,26 @@ def test_registering_again_discovers_new_and_replaced_partitions(spark, lake):
     assert listed().isEmpty()
     lake.raw.land(members(spark, "A"), "raw_constituents")
     assert_same_rows(listed(), [("ingestion_date=2025-01-01", 1)])
-    lake.raw.land(members(spark, "A", None).union(members(spark, "B", load="2025-02-01")), "raw_constituents")
+    lake.raw.land(
+        members(spark, "A", None).union(members(spark, "B", load="2025-02-01")), "raw_constituents"
+    )
     assert_same_rows(listed(), [("ingestion_date=2025-01-01", 2), ("ingestion_date=2025-02-01", 1)])
 
 
+@pytest.mark.parametrize("load", ["../elsewhere", "20250101"])
+def test_a_load_date_must_be_a_day(spark, load):
+    with pytest.raises(ValueError):
+        load_dates(members(spark, "A", load=load))
+
+
 def test_publishing_replaces_one_table_and_leaves_the_others(spark, lake):
     lake.results.publish(members(spark, "KEPT"), "other")
     lake.results.publish(members(spark, "OLD", load="2020-01-01"), "result", ["ingestion_date"])
     lake.results.publish(members(spark, "NEW"), "result", ["ingestion_date"])
     fresh_catalog = replace(lake, database=f"{lake.database}_later")
     for warehouse in (lake.results, fresh_catalog.results):
-        assert [column(warehouse.read(name), "ticker") for name in ("other", "result")] == [["KEPT"], ["NEW"]]
+        found = [column(warehouse.read(name), "ticker") for name in ("other", "result")]
+        assert found == [["KEPT"], ["NEW"]]
 
 
 def test_a_name_that_stands_for_another_folder_is_refused(spark, lake):
@@ -63,13 +76,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def store_of(spark, lake, history, nightly):
     store = PriceStore(lake.curated)
-    store.rebuild(bars.union_sources([table(spark, "raw_history", history)], table(spark, "raw_nightly", nightly)))
+    store.rebuild(
+        bars.union_sources(
+            [table(spark, "raw_history", history)], table(spark, "raw_nightly", nightly)
+        )
+    )
     return store
 
 
 def merge(store, *nightly):
     rows = table(store.warehouse.spark, "raw_nightly", nightly)
-    return store.merge(bars.nightly_candidates(rows)).select("year", "close", "daily_return", "change")
+    return store.merge(bars.nightly_candidates(rows)).select(
+        "year", "close", "daily_return", "change"
+    )
 
 
 def files_of(store, year):
@@ -81,7 +100,11 @@ def test_a_correction_repairs_the_next_return_and_leaves_other_years_alone(spark
     nightly = [bar("A", f"{year}-12-31", 20.0) for year in (2022, 2024, 2025)]
     store = store_of(spark, lake, history, nightly)
     untouched = [files_of(store, year) for year in (2020, 2025)]
-    batch = [bar("A", "2022-12-31", 5.0, run="2"), bar("A", "2020-06-01", 1.0), bar("B", "2023-01-01", 1.0)]
+    batch = [
+        bar("A", "2022-12-31", 5.0, run="2"),
+        bar("A", "2020-06-01", 1.0),
+        bar("B", "2023-01-01", 1.0),
+    ]
     assert_same_rows(
         merge(store, *batch),
         [(2022, 5.0, -0.5, "update"), (2024, 20.0, 3.0, "update"), (2023, 1.0, None, "insert")],
@@ -103,7 +126,12 @@ def test_merging_in_any_order_equals_a_rebuild(spark, lake):
     def some_bars(count, days):
         closes = [None, 0.0, 1.0, 2.0, 3.0]
         return [
-            bar(chance.choice("ABC"), day(chance.choice(days)), chance.choice(closes), run=chance.choice("123"))
+            bar(
+                chance.choice("ABC"),
+                day(chance.choice(days)),
+                chance.choice(closes),
+                run=chance.choice("123"),
+            )
             for _ in range(count)
         ]
 
@@ -113,7 +141,9 @@ def test_merging_in_any_order_equals_a_rebuild(spark, lake):
     for batch in batches:
         merge(store, *batch)
     everything = table(spark, "raw_nightly", itertools.chain(*batches))
-    assert_same_rows(store.read(), bars.fact_prices(table(spark, "raw_history", history), everything))
+    assert_same_rows(
+        store.read(), bars.fact_prices(table(spark, "raw_history", history), everything)
+    )
 
 
 def test_a_merge_that_dies_while_swapping_a_year_loses_nothing(spark, lake, monkeypatch):

@@ -41,25 +41,31 @@ def rough_ride(spark, small_data, tmp_path, state):
 
 
 def test_nightly_ingest(spark, lake, small_data, state, rough_ride):
-    ingest, listed = NightlyIngest(lake.raw, state), read_table(spark, small_data, "raw_constituents")
+    ingest = NightlyIngest(lake.raw, state)
+    listed = read_table(spark, small_data, "raw_constituents")
     rough_ride("feed_bars", lambda stream: ingest.start(stream, listed))
-    assert_same_rows(lake.raw.read("raw_nightly"), run_sql(small_data, ingestion_sql.INGEST_NIGHTLY_BARS))
+    assert_same_rows(
+        lake.raw.read("raw_nightly"), run_sql(small_data, ingestion_sql.INGEST_NIGHTLY_BARS)
+    )
     assert_same_rows(ingest.run_log(), run_sql(small_data, ingestion_sql.PROVIDER_RUNS))
 
 
 def test_a_later_batch_keeps_real_repeats_and_clears_missing_tickers(spark, lake, tmp_path, state):
-    ingest, rejects = NightlyIngest(lake.raw, state), f"{lake.rejects_root}/{MISSING_TICKERS}"
+    ingest = NightlyIngest(lake.raw, state)
     for tickers, missing in ((ASSETS, ["A"]), (("SPY", "A"), [])):
         deliver(tmp_path, "feed_bars", [answer(t, "2025-01-09", "2025-01-10") for t in tickers])
         stream = stream_table(spark, str(tmp_path), "feed_bars")
         ingest.start(stream, members(spark, "A")).awaitTermination()
-        assert column(spark.read.parquet(rejects), "ticker") == missing
+        rejects = lake.raw.rejects(MISSING_TICKERS, "ticker string", ["2025-01-10"])
+        assert column(rejects, "ticker") == missing
     assert column(ingest.run_log(), "n_landed") == [7]
 
 
 def test_price_upsert(spark, lake, small_data, state, rough_ride):
     store, history = PriceStore(lake.curated), read_table(spark, small_data, "raw_history")
-    rough_ride("raw_nightly", lambda s: start_price_upsert(store, history, s, f"{state}/checkpoint"))
+    rough_ride(
+        "raw_nightly", lambda s: start_price_upsert(store, history, s, f"{state}/checkpoint")
+    )
     assert_same_rows(store.read(), run_sql(small_data, streams_sql.STREAM_PRICE_UPSERT))
 
 
@@ -81,7 +87,9 @@ def test_the_board_is_current_after_every_batch(spark, tmp_path, state):
     for batch, expected in steps:
         deliver(tmp_path, "raw_nightly", batch)
         board.start(stream_table(spark, str(tmp_path), "raw_nightly")).awaitTermination()
-        assert_same_rows(board.read(), [("A", day(3), 6.0, expected, None), ("B", day(1), *[None] * 3)])
+        assert_same_rows(
+            board.read(), [("A", day(3), 6.0, expected, None), ("B", day(1), *[None] * 3)]
+        )
 
 
 def test_feed_quality(spark, small_data, state, rough_ride):

@@ -34,7 +34,9 @@ def test_a_cell_acts_like_the_rows_in_it():
     cells, cell_of, copies = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
     settings = BoostingSettings(trees=40, row_sampling=1.0)
     on_cells = fit_trees(cells, np.bincount(cell_of, labels) / copies, settings, copies)
-    np.testing.assert_allclose(on_cells.predict(rows), fit_trees(rows, labels, settings).predict(rows))
+    np.testing.assert_allclose(
+        on_cells.predict(rows), fit_trees(rows, labels, settings).predict(rows)
+    )
 
 
 def test_constant_input_gives_the_mean_everywhere():
@@ -55,7 +57,9 @@ def model(sets):
 
 
 def test_the_grid_is_as_accurate_as_mllib_on_held_out_rows(sets, model):
-    train, test = map(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform, sets)
+    train, test = map(
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform, sets
+    )
     mllib = GBTRegressor(labelCol=LABEL, maxIter=30, maxDepth=4, seed=42).fit(train)
 
     def rmse(rows, forecast):

@@ -54,7 +54,9 @@ ARGUMENTS = {
     "--tree": {"required": True, "help": "folder tree of <symbol>.us.txt files"},
     "--staging": {"required": True, "help": "folder of Parquet loads in ingestion_date=<day>/"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "the day of the load"},
-    "--table": {"default": "raw_history", "choices": ("raw_history", "raw_benchmark", "raw_asset_class")},
+    "--table": {
+        "default": "raw_history", "choices": ("raw_history", "raw_benchmark", "raw_asset_class")
+    },
     "--tier": {"default": reports.DEFAULT_TIER, "help": "tier name for the reports on one tier"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
     "--purge-labels": {"action": "store_true", "help": "train only on labels known at the time"},
@@ -81,7 +83,7 @@ class Commands:
 
     @cached_property
     def _spark(self) -> SparkSession:
-        return build_session()
+        return build_session(conf=dict(setting.split("=", 1) for setting in self.options.conf))
 
     @cached_property
     def _lake(self) -> Lake:
@@ -199,6 +201,9 @@ class Commands:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierfolio", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if hasattr(method, "arguments"):

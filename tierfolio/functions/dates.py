@@ -50,5 +50,5 @@ def utc_stamp(instant: Column) -> Column:
     """An instant as yyyyMMdd'T'HHmmss'Z'. `date_format` would show it in the session's zone."""
     second = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))
     clock = F.floor(second / 3600) * 10000 + F.floor(second / 60) % 60 * 100 + second % 60
-    day = date_key(utc_day(instant)).cast("string")
-    return F.concat(F.lpad(day, 8, "0"), F.lit("T"), F.lpad(clock.cast("string"), 6, "0"), F.lit("Z"))
+    day = F.lpad(date_key(utc_day(instant)).cast("string"), 8, "0")
+    return F.concat(day, F.lit("T"), F.lpad(clock.cast("string"), 6, "0"), F.lit("Z"))

@@ -40,7 +40,8 @@ class Trees:
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         width = self.leaves.shape[1]
         total = np.full(len(rows), self.intercept)
-        for feature, threshold, leaf in zip(self.features, self.thresholds, self.leaves, strict=True):
+        trees = zip(self.features, self.thresholds, self.leaves, strict=True)
+        for feature, threshold, leaf in trees:
             node = 1
             for _ in range(width.bit_length() - 1):
                 node = 2 * node + (values[row_starts + feature[node]] >= threshold[node])

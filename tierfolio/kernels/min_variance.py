@@ -11,7 +11,7 @@ _SLACK = 1e-9
 
 
 def _regularized(covariance: np.ndarray) -> np.ndarray:
-    """Scale to the calmest risky asset and add a trace of variance, so that no solve is singular."""
+    """Scale to the calmest risky asset and add a trace of variance, so no solve is singular."""
     variance = np.einsum("nii->ni", covariance)
     calmest = np.where(variance > 0, variance, np.inf).min(axis=1, keepdims=True)
     calmest[np.isinf(calmest)] = 1.0

@@ -114,11 +114,9 @@ class Backtest:
         next_session = self.market.withColumn("due", F.explode(F.sequence(since, "date")))
         opening = self.market.select(F.min("date")).scalar()
         due = F.greatest(F.date_add("rebal_date", self.execution_lag), opening)
-        return (
-            portfolios.withColumn("due", due)
-            .join(F.broadcast(next_session), "due")
-            .withColumn("purchase", F.struct(_per_asset(F.col).alias("target"), "level", "wipeouts"))
-        )
+        purchase = F.struct(_per_asset(F.col).alias("target"), "level", "wipeouts")
+        bought = portfolios.withColumn("due", due).join(F.broadcast(next_session), "due")
+        return bought.withColumn("purchase", purchase)
 
     def _periods(self, portfolios: DataFrame) -> DataFrame:
         """One row per portfolio that is held for at least a day, with what buying it cost."""
@@ -161,7 +159,7 @@ class Backtest:
         return equity_curves(returns, _TIER, "date")
 
     def trades(self) -> DataFrame:
-        """Each rebalance's turnover against the drifted holdings, and its cost. The first is free."""
+        """Each rebalance's turnover against drifted holdings, and its cost. The first is free."""
         periods = self._periods(self.portfolios)
         return periods.select("tier_key", "rebal_date", "trade_date", "turnover", "cost")
 

@@ -155,7 +155,7 @@ def fact_asset_class(
 
 
 def total_return_prices(histories: Sequence[DataFrame], nightly: DataFrame) -> DataFrame:
-    """Every security's price return beside its total return, using every adjusted close there is."""
+    """Every security's price return beside its total return, using all adjusted closes."""
     winners = pick_winners(union_sources(histories, nightly, ["close", "adj_close"]))
     return winners.select(
         *BAR_KEY,

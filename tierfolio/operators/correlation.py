@@ -32,7 +32,8 @@ def _standardized_windows(returns: DataFrame, is_end: Column, days: int) -> Data
             (F.min("daily_return") < F.max("daily_return")).alias("varies"),
         )
     )
-    scores = F.transform("days.daily_return", lambda r: F.try_divide(r - F.col("mean"), "deviation"))
+    mean, deviation = F.col("mean"), F.col("deviation")
+    scores = F.transform("days.daily_return", lambda value: F.try_divide(value - mean, deviation))
     usable = gathered.where(F.col("varies") & (F.size("days") == days))
     return usable.select("as_of_date", "series", scores.alias("z"))
 
@@ -50,7 +51,9 @@ def shrunk_correlation(
     stretches back. A date with fewer than `min_series` series is skipped.
     """
     scores = _standardized_windows(returns, is_end, days)
-    matrices = scores.groupBy("as_of_date").agg(F.collect_list(F.struct("series", "z")).alias("all"))
+    matrices = scores.groupBy("as_of_date").agg(
+        F.collect_list(F.struct("series", "z")).alias("all")
+    )
     cells = (
         matrices.where(F.size("all") >= min_series)
         .withColumn("i", F.explode("all"))
@@ -134,7 +137,5 @@ def covariance(correlations: DataFrame, volatilities: DataFrame) -> DataFrame:
 def as_matrix(value: str) -> Column:
     """Aggregate one date's 25 cells into a flat array, row by row in the order of `ASSETS`."""
     order = F.lit(list(ASSETS))
-    cell = F.struct(
-        F.array_position(order, F.col("ticker_i")), F.array_position(order, F.col("ticker_j")), value
-    )
-    return F.sort_array(F.collect_list(cell))[value]
+    row, column = (F.array_position(order, F.col(side)) for side in ("ticker_i", "ticker_j"))
+    return F.sort_array(F.collect_list(F.struct(row, column, value)))[value]

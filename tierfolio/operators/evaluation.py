@@ -35,7 +35,7 @@ def _error_means(forecasts: Sequence[str]) -> list[Column]:
 
 
 def _errors_with_pool(scored: DataFrame, forecasts: Sequence[str]) -> DataFrame:
-    """Errors per ticker and over all rows. The rollup runs on the tickers' sums, not on the rows."""
+    """Errors per ticker and over all rows. Only the tickers' sums are rolled up."""
     sums = _error_sums(scored, forecasts, "ticker")
     rolled = sums.rollup("ticker").agg(
         (F.grouping("ticker") == 1).alias("pooled"),
@@ -60,7 +60,7 @@ def baseline_errors(features: DataFrame) -> DataFrame:
 
 
 def forecast_errors(scored: DataFrame) -> DataFrame:
-    """Model against baseline, per ticker and pooled, with the model's error relative to the level."""
+    """Model against baseline, per ticker and pooled, and the model's relative error."""
     level = F.when(F.col("mean_vol") > 0, F.col("mean_vol"))
     return _errors_with_pool(scored, _BOTH).withColumns(
         {"improvement_pct": _improvement("rmse"), "normalized_error": F.col("model_rmse") / level}

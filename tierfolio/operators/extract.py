@@ -75,13 +75,14 @@ def constituent_rows(opened: DataFrame) -> DataFrame:
     """The index members that opened pages list, with tickers in their canonical form."""
     usable = opened.where(F.col("reason").isNull()).select("ingestion_date", "positions", "rows")
     rows = explode_evenly(usable, "rows", "row").withColumn("cells", cell_texts(F.col("row")))
-    fields = {name: F.nullif(cell, F.lit("")) for name, cell in _cells_by_name(PAGE_HEADERS).items()}
+    cells = _cells_by_name(PAGE_HEADERS)
+    fields = {name: F.nullif(cell, F.lit("")) for name, cell in cells.items()}
     fields["ticker"] = canonical_ticker(fields["ticker"])
     return rows.withColumns(fields).select(*fields, "ingestion_date")
 
 
 def open_factor_archives(archives: DataFrame) -> DataFrame:
-    """Unpack each archive's first CSV file as `text`, or give the `reason` to reject the archive."""
+    """Unpack each archive's first CSV file as `text`, or give the `reason` to reject it."""
     texts = archives.select(*FILE_KEY, first_member_text(F.col("payload"), ".csv").alias("text"))
     return texts.withColumn("reason", F.when(F.col("text").isNull(), "no_readable_csv"))
 
@@ -95,9 +96,9 @@ def monthly_factor_rows(opened: DataFrame) -> DataFrame:
     start = F.regexp_extract("text", rf"(?s)(?:^|\n)({_MONTHLY_LINE}.*)", 1)
     section = F.regexp_replace(start, r"(?s)\n\s*?\n.*", "\n")
     sections = opened.select("ingestion_date", split_lines(section).alias("lines"))
-    lines = explode_evenly(sections, "lines", "line").where(F.col("line").rlike(f"^{_MONTHLY_LINE}"))
+    lines = explode_evenly(sections, "lines", "line")
     cells = F.split("line", ",")
-    return lines.select(
+    return lines.where(F.col("line").rlike(f"^{_MONTHLY_LINE}")).select(
         strip(cells[0]).alias("date"),
         *(
             parse_number(F.get(cells, place)).alias(name)

@@ -32,7 +32,8 @@ def fact_factor_returns(editions: DataFrame) -> DataFrame:
 def _usable_months(factors: DataFrame) -> DataFrame:
     """One row per month whose factors are all known; a repeated month is averaged."""
     known = factors.replace(FILLER, None, list(FACTOR_COLUMNS)).dropna(subset=FACTOR_COLUMNS)
-    return known.groupBy("month_end_date").agg(*(F.avg(name).alias(name) for name in FACTOR_COLUMNS))
+    means = (F.avg(name).alias(name) for name in FACTOR_COLUMNS)
+    return known.groupBy("month_end_date").agg(*means)
 
 
 def _determinant(rows: Sequence[Sequence[Column]]) -> Column:

@@ -54,7 +54,7 @@ def received_per_run(feed: DataFrame) -> DataFrame:
 
 
 def run_log(received: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per run of `received`, describing what it landed. One that landed nothing `failed`."""
+    """One row per run of `received`, with what it landed. One that landed nothing `failed`."""
     totals = received.groupBy("run_id", "ingestion_date").agg(
         F.sum("n_received").alias("n_received")
     )

@@ -119,5 +119,8 @@ def weight_rows_per_investor(profiles: DataFrame, weights: DataFrame) -> DataFra
     """How many long `weights` rows each investor reaches by tier name; 0 marks an orphan."""
     counts = _of_standard_tiers(weights).groupBy("final_tier_name").count()
     return profiles.join(F.broadcast(counts), "final_tier_name", "left").select(
-        "persona_id", "label", "final_tier_name", F.coalesce("count", F.lit(0)).alias("n_weight_rows")
+        "persona_id",
+        "label",
+        "final_tier_name",
+        F.coalesce("count", F.lit(0)).alias("n_weight_rows"),
     )

@@ -74,7 +74,7 @@ def profile_bars(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_loads(bars: DataFrame) -> DataFrame:
-    """One row per load date: its faulty cells, and the `empty_columns` that hold no value at all."""
+    """One row per load date: its faulty cells, and the `empty_columns` that hold no value."""
     empty = (F.when(F.count(name) == 0, name) for name in HISTORY_BAR)
     n_rows, n_tickers, first_date, last_date, inverted = bar_summary()
     return bars.groupBy("ingestion_date").agg(

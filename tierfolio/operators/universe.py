@@ -10,7 +10,7 @@ from tierfolio.functions.dates import date_array
 from tierfolio.functions.text import strip
 from tierfolio.functions.tickers import file_symbol, is_price_file, match_key, role
 from tierfolio.operators.dimensions import latest_snapshot
-from tierfolio.runtime import materialize, spread
+from tierfolio.runtime import spread
 
 
 def _trimmed_tickers(constituents: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def nightly_universe(constituents: DataFrame, extras: Sequence[str] = ASSETS) ->
 def without_bars(expected: DataFrame, bars: DataFrame) -> DataFrame:
     """The `expected` pairs of `ingestion_date` and `ticker` that no bar has, with their `role`."""
     keys = ["ingestion_date", "ticker"]
-    both = expected.select(*keys, F.lit(False).alias("arrived")).union(bars.select(*keys, F.lit(True)))
+    arrivals = bars.select(*keys, F.lit(True).alias("arrived"))
+    both = arrivals.union(expected.select(*keys, F.lit(False)))
     missing = both.groupBy(*keys).agg(F.bool_or("arrived").alias("arrived")).where("NOT arrived")
     return missing.select(*keys, role(F.col("ticker")).alias("role"))
 
@@ -39,9 +40,11 @@ def on_each_date(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     return rows.withColumn("ingestion_date", F.explode(date_array(dates).cast("array<string>")))
 
 
-def missing_by_night(nightly: DataFrame, constituents: DataFrame) -> DataFrame:
-    """The tickers that got no bar on a night, judged by the snapshot in force on that night."""
-    nights = materialize(nightly.select("ingestion_date").distinct())
+def missing_by_night(
+    nightly: DataFrame, constituents: DataFrame, dates: Sequence[str]
+) -> DataFrame:
+    """The tickers that got no bar on each of `dates`, by the snapshot in force on that night."""
+    nights = on_each_date(nightly.sparkSession.range(1).select(), dates)
     snapshots = constituents.select("ingestion_date").distinct()
     # An as-of join on a timeline with one row per load date.
     timeline = nights.withColumn("is_night", F.lit(True)).join(

@@ -15,7 +15,7 @@ from tierfolio.operators.features import BASELINE, FEATURES, LABEL
 from tierfolio.operators.schedule import training_rows
 from tierfolio.runtime import task_count
 
-# The assets whose volatility the model forecasts. For bonds and cash, trailing volatility is better.
+# The assets that the model forecasts. For bonds and cash, trailing volatility is better.
 MODELLED_ASSETS = ("SPY", "GLD", "VXUS")
 
 _FORECAST = "rebal_date date, ticker string, vol_hat double, source string, n_train bigint"

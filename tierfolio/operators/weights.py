@@ -98,7 +98,8 @@ def bound_breaches(
     weights: DataFrame, tiers: DataFrame, tolerance: float = BOUND_TOLERANCE
 ) -> DataFrame:
     """The tier and ticker pairs whose long `weights` ever pass a bound by over `tolerance`."""
-    beyond = F.greatest(F.col("min_weight") - F.col("weight"), F.col("weight") - F.col("max_weight"))
+    weight = F.col("weight")
+    beyond = F.greatest(F.col("min_weight") - weight, weight - F.col("max_weight"))
     return (
         weights.join(effective_bounds(tiers).drop("tier_name"), ["tier_key", "ticker"])
         .withColumn("excess", F.round(beyond, _DECIMALS))

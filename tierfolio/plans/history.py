@@ -35,22 +35,23 @@ def build_baseline(
 ) -> DataFrame:
     """Write the members' bars from a `tree` of symbol files as ordered CSV in `target/bars`.
 
-    Members without a file of their own are listed in `target/unmatched`. Spark does not see empty
-    files; pass a `manifest` of all delivered paths to have them count in the matching.
+    `target` must be new. Members without a file of their own are listed in `target/unmatched`.
+    Spark does not see empty files; a `manifest` of all delivered paths makes them count.
     """
     spark = constituents.sparkSession
     files = scan_price_files(spark, tree)
-    matches = materialize(universe.match_report(constituents, files if manifest is None else manifest))
+    inventory = files if manifest is None else manifest
+    matches = materialize(universe.match_report(constituents, inventory))
     _report_matches(matches)
-    universe.unmatched_members(matches).write.parquet(f"{target}/unmatched", "overwrite")
+    universe.unmatched_members(matches).write.parquet(f"{target}/unmatched")
 
-    bars = extract.price_file_bars(universe.matched_files(files, matches).select("ticker", "content"))
-    in_order(bars, "ticker", "date").write.options(**DOUBLED_QUOTES).csv(
+    labelled = universe.matched_files(files, matches).select("ticker", "content")
+    in_order(extract.price_file_bars(labelled), "ticker", "date").write.csv(
         f"{target}/bars",
-        "overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **DOUBLED_QUOTES,
     )
     baseline = scan_csv(spark, f"{target}/bars", BASELINE_BAR, DOUBLED_QUOTES)
     report("history baseline", baseline.agg(*quality.bar_summary()))
@@ -58,8 +59,8 @@ def build_baseline(
 
 
 def convert_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Convert a folder of CSV bars to typed Parquet, line for line, and return the stored rows."""
-    scan_csv(spark, source, HISTORY_BAR, DOUBLED_QUOTES).write.parquet(target, "overwrite")
+    """Convert CSV bars to typed Parquet in the new folder `target`, and return the stored rows."""
+    scan_csv(spark, source, HISTORY_BAR, DOUBLED_QUOTES).write.parquet(target)
     converted = spark.read.schema(ddl(HISTORY_BAR)).parquet(target)
     report("converted history", converted.agg(*quality.bar_summary()))
     return converted

@@ -33,15 +33,17 @@ def record_missing(raw: RawZone, tickers: DataFrame, dates: Sequence[str]) -> Da
 
 def audit_past_nights(raw: RawZone, nightly: DataFrame, constituents: DataFrame) -> DataFrame:
     """Store and return the missing tickers of every landed night, by that night's universe."""
-    missing = universe.missing_by_night(nightly, constituents)
-    return raw.reject(missing, MISSING_TICKERS, load_dates(nightly))
+    dates = load_dates(nightly)
+    missing = universe.missing_by_night(nightly, constituents, dates)
+    return raw.reject(missing, MISSING_TICKERS, dates)
 
 
-def _log_runs(raw: RawZone, runs: DataFrame, dates: Sequence[str]) -> None:
-    """Enter `runs` in the log that is kept beside the rejects, and report their totals."""
-    others = raw.rejects(RUN_LOG, runs.schema, dates).join(runs, "run_id", "left_anti")
-    raw.reject(runs.unionByName(others), RUN_LOG, dates)
-    summary = runs.agg(
+def _log_runs(raw: RawZone, received: DataFrame, stored: DataFrame, dates: Sequence[str]) -> None:
+    """Enter the `received` runs in the log beside the rejects, and report the totals of `dates`."""
+    runs = feed.run_log(received, stored)
+    others = raw.rejects(RUN_LOG, runs.schema, dates).join(received, "run_id", "left_anti")
+    logged = raw.reject(materialize(runs.unionByName(others)), RUN_LOG, dates)
+    summary = logged.agg(
         F.count("*").alias("n_runs"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         *(F.sum(name).alias(name) for name in ("n_landed", "n_high_below_low")),
@@ -69,7 +71,7 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
     run_together(
         raw.spark,
         lambda: record_missing(raw, tickers, dates),
-        lambda: _log_runs(raw, materialize(feed.run_log(received, stored)), dates),
+        lambda: _log_runs(raw, received, stored, dates),
     )
     return stored.join(received, "run_id", "left_semi").select(*stored.columns)
 

@@ -51,7 +51,7 @@ def land_fundamentals(raw: RawZone, deliveries: DataFrame, members: DataFrame) -
     asked = materialize(members.select("ingestion_date", "ticker").dropna().distinct())
     dates = load_dates(asked)
     answers = parse_csv(of_kind(deliveries, "fundamentals"), FUNDAMENTALS, DOUBLED_QUOTES)
-    raw.land(by_date(extract.usable_answers(answers, asked)), "raw_fundamentals", dates)
+    raw.land(by_date(extract.usable_answers(answers, asked)), "raw_fundamentals")
     landed = raw.read("raw_fundamentals", dates)
     rejects = raw.reject(extract.unanswered_members(asked, landed), "fundamentals", dates)
     warn_of("members without company figures", rejects)
@@ -67,7 +67,7 @@ def _account(source: str, landing: Landing) -> DataFrame:
 
 
 def land_reference_sources(raw: RawZone, deliveries: DataFrame) -> DataFrame:
-    """Land members, then their figures, then factors. Returns rows and rejects by source and date."""
+    """Land members, their figures and factors. Counts rows and rejects by source and date."""
     constituents = land_constituents(raw, deliveries)
     landings = {
         "constituents": constituents,

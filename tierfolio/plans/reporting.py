@@ -5,7 +5,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 log = logging.getLogger("tierfolio")
 

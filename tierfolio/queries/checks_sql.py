@@ -41,7 +41,8 @@ NIGHTLY_RUN_LOG = PROVIDER_RUNS
 MARKET_CLOSURES = f"""
 WITH traded AS (SELECT DISTINCT price_date FROM ({FACT_PRICES})),
 closed AS (
-  SELECT unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS full_date
+  SELECT unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE
+           AS full_date
   FROM traded EXCEPT FROM traded
 )
 SELECT *, count(*) OVER (PARTITION BY last_open) AS closed_weekdays FROM (

@@ -57,7 +57,7 @@ def _walk_forward(spark: SparkSession, data_dir: str, purge_labels: bool) -> Dat
 
 
 def walk_forward_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's volatility forecast at every month end, from a model refitted on earlier rows."""
+    """Each asset's volatility forecast at every month end, from a fresh fit on earlier rows."""
     return _walk_forward(spark, data_dir, purge_labels=False)
 
 

@@ -79,7 +79,8 @@ FROM ({shrunk_matrices(_ASSET_SERIES, _USABLE_DATES, 5)})
 
 STOCK_BASELINE_ERROR = f"""
 SELECT coalesce(ticker, 'POOLED') AS ticker, grouping(ticker) = 1 AS pooled, count(*) AS n_rows,
-       avg(target_fwd_vol_30) AS mean_vol, sqrt(avg((vol_21 - target_fwd_vol_30) ** 2)) AS base_rmse,
+       avg(target_fwd_vol_30) AS mean_vol,
+       sqrt(avg((vol_21 - target_fwd_vol_30) ** 2)) AS base_rmse,
        avg(abs(vol_21 - target_fwd_vol_30)) AS base_mae
 FROM ({complete_rows(STOCK_VOL_FEATURES)}) GROUP BY ROLLUP (ticker) HAVING count(*) > 0
 """

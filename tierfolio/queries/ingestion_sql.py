@@ -31,7 +31,8 @@ _PRICES_WITHOUT_NAN = ", ".join(
 )
 
 _CONFORMED_FEED = f"""
-SELECT ticker, timezone(exchange_tz, bar_ts)::DATE::TIMESTAMP AS date, {_PRICES_WITHOUT_NAN}, volume,
+SELECT ticker, timezone(exchange_tz, bar_ts)::DATE::TIMESTAMP AS date,
+       {_PRICES_WITHOUT_NAN}, volume,
        strftime(timezone('UTC', run_ts), '%Y-%m-%d') AS ingestion_date,
        strftime(timezone('UTC', run_ts), '%Y%m%dT%H%M%SZ') AS run_id
 FROM feed_bars

@@ -9,6 +9,7 @@ from tierfolio.operators import bars, dimensions, investors, panel, screener, we
 from tierfolio.plans.forecasting import prepare_features
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.refresh import import_raw_tables
+from tierfolio.runtime import run_together
 from tierfolio.sources.tables import read_table, read_tables
 
 HISTORY_TABLES = ("raw_history", "raw_benchmark", "raw_asset_class")
@@ -55,10 +56,19 @@ def recent_prices(
     return bars.recent_prices(*stock_sources(spark, data_dir), period.start, values), period
 
 
+def screener_inputs(
+    spark: SparkSession, data_dir: str, values: Sequence[str] = OHLCV
+) -> tuple[DataFrame, DataFrame, screener.Period]:
+    """The recent prices, the securities and the period, as the screener takes them."""
+    (recent, period), listed = run_together(
+        spark, lambda: recent_prices(spark, data_dir, values), lambda: securities(spark, data_dir)
+    )
+    return recent, listed, period
+
+
 def screened_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screener without ranks and liquidity."""
-    recent_closes, period = recent_prices(spark, data_dir, ["close"])
-    return screener.screen_stocks(recent_closes, securities(spark, data_dir), period)
+    return screener.screen_stocks(*screener_inputs(spark, data_dir, ["close"]))
 
 
 def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def fact_tier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole model stage for the standard tiers, and return the published metrics."""
-    panel, answers = inputs.asset_returns(spark, data_dir), read_table(spark, data_dir, "questionnaires")
+    panel = inputs.asset_returns(spark, data_dir)
+    answers = read_table(spark, data_dir, "questionnaires")
     tables = model.run_portfolio_model(Lake.scratch(spark), panel, dim_risk_tier(spark), answers)
     return tables["fact_metrics"]
 
@@ -115,7 +116,8 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every scorable investor with their score, risk tier and safety gates."""
-    return model.publish_profiles(Lake.scratch(spark), read_table(spark, data_dir, "questionnaires"))
+    answers = read_table(spark, data_dir, "questionnaires")
+    return model.publish_profiles(Lake.scratch(spark), answers)
 
 
 def investor_allocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,7 @@ from tierfolio.sources.tables import read_table
 
 def fact_stock_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every ticker of the newest year with its return, ranks, risk and company figures."""
-    prices, period = inputs.recent_prices(spark, data_dir)
-    securities = inputs.securities(spark, data_dir)
-    return curate.publish_screener(Lake.scratch(spark), prices, securities, period)
+    return curate.publish_screener(Lake.scratch(spark), *inputs.screener_inputs(spark, data_dir))
 
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:

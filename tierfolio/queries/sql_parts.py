@@ -33,7 +33,8 @@ def winners_with_returns(candidates: str, tie_breaks: Sequence[str] = _VALUES) -
     FROM (
       SELECT *, date::DATE AS price_date, coalesce(adj_close, close) AS price FROM ({candidates})
       QUALIFY 1 = row_number() OVER (
-        PARTITION BY ticker, date::DATE ORDER BY priority, ingestion_date DESC, run_id DESC, {order})
+        PARTITION BY ticker, date::DATE
+        ORDER BY priority, ingestion_date DESC, run_id DESC, {order})
     )
     WINDOW w AS (PARTITION BY ticker ORDER BY price_date)
     """
@@ -151,7 +152,8 @@ def shrunk_matrices(returns: str, ends: str, min_series: int) -> str:
 def curves(returns: str, key: str) -> str:
     """Add equity and drawdown to `returns`, which has `key`, date and daily_return."""
     return f"""
-    SELECT *, equity / nullif(max(equity) OVER (PARTITION BY {key} ORDER BY date), 0) - 1 AS drawdown
+    SELECT *,
+           equity / nullif(max(equity) OVER (PARTITION BY {key} ORDER BY date), 0) - 1 AS drawdown
     FROM (
       SELECT *, product(1 + daily_return) OVER (PARTITION BY {key} ORDER BY date) AS equity
       FROM ({returns})

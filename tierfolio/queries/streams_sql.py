@@ -15,7 +15,8 @@ SELECT * EXCLUDE (recent),
 FROM (
   SELECT ticker, max(price_date) AS price_date, last(close ORDER BY price_date) AS close,
          last(price_return ORDER BY price_date) AS daily_return,
-         (list(price_return ORDER BY price_date DESC) FILTER (price_return IS NOT NULL))[:21] AS recent
+         (list(price_return ORDER BY price_date DESC) FILTER (price_return IS NOT NULL))[:21]
+           AS recent
   FROM ({winners_with_returns("SELECT *, 2 AS priority FROM raw_nightly")}) GROUP BY ticker
 )
 """

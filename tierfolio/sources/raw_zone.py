@@ -3,14 +3,15 @@
 Rejected input lives under a root of its own, where no reader can mistake it for rows.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierfolio.runtime import spread, task_count
 from tierfolio.sources import storage
 from tierfolio.sources.catalog import declare_table
 from tierfolio.sources.delimited import BACKSLASH_ESCAPES
@@ -18,10 +19,8 @@ from tierfolio.sources.schemas import RAW_TABLES, Columns, ddl
 
 PARTITION = "ingestion_date"
 CSV_TABLES = ("raw_constituents", "raw_fundamentals", "raw_factors")
-# A load starts out in this many pieces at most. Spark merges small pieces and splits large ones.
-_SALTS_PER_DATE = 16
 
-# Settings under which any text survives a round trip, with its padding and line breaks.
+# Settings under which any text survives being written and read, with its padding and line breaks.
 _CSV = {
     **BACKSLASH_ESCAPES,
     "header": "true",
@@ -32,10 +31,18 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # An empty field is null under any marker. An unused one lets a quoted empty string stay a string.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\ue000"}}
 
+# A load starts out in this many pieces at most. Spark merges small pieces and splits large ones.
+_SALTS_PER_DATE = 16
+# Marks a date whose rejects a later run has all resolved.
+_RESOLVED = "_RESOLVED"
+
 
 def load_dates(rows: DataFrame) -> list[str]:
-    """The distinct load dates of `rows`: at most one value per calendar day."""
-    return sorted(row[PARTITION] for row in rows.select(PARTITION).distinct().collect())
+    """The distinct load dates of `rows`. They become folder names, so each must be a real day."""
+    found = sorted(row[PARTITION] for row in rows.select(PARTITION).distinct().collect())
+    if odd := [text for text in found if str(date.fromisoformat(text)) != text]:
+        raise ValueError(f"load dates must read yyyy-MM-dd: {odd}")
+    return found
 
 
 def in_order(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,9 +51,9 @@ def in_order(rows: DataFrame, *keys: str) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*keys)
 
 
-def by_date(rows: DataFrame, salts: int = _SALTS_PER_DATE) -> DataFrame:
+def by_date(rows: DataFrame) -> DataFrame:
     """Group rows for writing, so that a small load is one file and a large one is split up."""
-    salted = rows.withColumn("_origin", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_origin", F.spark_partition_id() % _SALTS_PER_DATE)
     return salted.hint("rebalance", PARTITION, "_origin").drop("_origin")
 
 
@@ -54,33 +61,9 @@ def _file_format(table: str) -> str:
     return "csv" if table in CSV_TABLES else "parquet"
 
 
-def _existing_folders(spark: SparkSession, root: str, dates: Iterable[str] | None) -> list[str]:
-    wanted = [root] if dates is None else [f"{root}/{PARTITION}={date}" for date in dates]
-    return [folder for folder in wanted if storage.exists(spark, folder)]
-
-
-def _read_dates(
-    spark: SparkSession,
-    root: str,
-    dates: Sequence[str] | None,
-    file_format: str,
-    schema: StructType | str,
-) -> DataFrame:
-    """Read some partitions, or all. Naming their folders spares listing the whole table."""
-    folders = _existing_folders(spark, root, dates)
-    options = {**_READ_OPTIONS[file_format], **({"basePath": root} if folders else {})}
-    return spark.read.load(folders, file_format, schema, **options)
-
-
-def _replace_dates(rows: DataFrame, root: str, file_format: str, dates: Sequence[str]) -> None:
-    """Replace the partitions that `rows` has, and leave those of the other `dates` empty."""
-    spark, options = rows.sparkSession, _WRITE_OPTIONS[file_format]
-    if dates and storage.exists(spark, root) and _existing_folders(spark, root, dates):
-        for stale in _existing_folders(spark, root, set(dates) - set(load_dates(rows))):
-            rows.drop(PARTITION).limit(0).write.save(stale, file_format, "overwrite", **options)
-    rows.write.save(
-        root, file_format, "overwrite", PARTITION, partitionOverwriteMode="dynamic", **options
-    )
+def _replace_partitions(rows: DataFrame, root: str, file_format: str) -> None:
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
+    writer.save(root, file_format, "overwrite", PARTITION)
 
 
 @dataclass(frozen=True)
@@ -98,19 +81,14 @@ class RawZone:
 
     def read(self, table: str, dates: Sequence[str] | None = None) -> DataFrame:
         """A raw table, or only its loads of `dates`; empty if nothing has landed yet."""
-        return self._scan(table, RAW_TABLES[table], dates)
-
-    def _scan(self, table: str, columns: Columns, dates: Sequence[str] | None) -> DataFrame:
-        rows = _read_dates(self.spark, self.path(table), dates, _file_format(table), ddl(columns))
-        return rows.select(*columns)
+        return self._scan(table, RAW_TABLES[table], self._folders(self.path(table), dates))
 
-    def land(self, rows: DataFrame, table: str, dates: Sequence[str] = ()) -> None:
+    def land(self, rows: DataFrame, table: str) -> None:
         """Write dated loads. Each replaces an earlier load of its date; other dates stay.
 
-        A date without rows keeps its earlier load unless it is named in `dates`. The rows are not
-        shuffled; `by_date` and `in_order` shape them into fewer files.
+        The rows are not shuffled. `by_date` and `in_order` shape them into fewer files.
         """
-        _replace_dates(rows.select(*RAW_TABLES[table]), self.path(table), _file_format(table), dates)
+        _replace_partitions(rows.select(*RAW_TABLES[table]), self.path(table), _file_format(table))
 
     def append_once(
         self, rows: DataFrame, table: str, dates: Sequence[str], load_key: str = "run_id"
@@ -122,27 +100,38 @@ class RawZone:
         """
         columns = {**RAW_TABLES[table], load_key: "string"}
         rows = rows.select(*columns)
-        if _existing_folders(self.spark, self.path(table), dates):
-            landed = self._scan(table, columns, dates)
+        if folders := self._folders(self.path(table), dates):
+            landed = self._scan(table, columns, folders)
             known = landed.select(load_key).distinct()
             repeated = rows.join(known, load_key, "left_semi").select(*columns)
-            rows = rows.join(known, load_key, "left_anti").select(*columns)
-            rows = rows.unionByName(repeated.exceptAll(landed))
+            rows = repeated.exceptAll(landed).unionByName(rows.join(known, load_key, "left_anti"))
         by_date(rows).write.parquet(self.path(table), "append", PARTITION)
 
     def reject(self, rows: DataFrame, source: str, dates: Sequence[str]) -> DataFrame:
-        """Record what the loads of `dates` could not use, in place of their earlier rejects.
+        """Record what the loads of `dates` could not use, and return it as stored.
 
-        A date that never had rejects gets no folder. Returns the stored rejects of those dates.
+        A date's new rejects replace its earlier ones. A date without any gets no folder; if it
+        has one from an earlier run, that is kept and marked as resolved.
         """
-        grouped = by_date(rows, math.ceil(_SALTS_PER_DATE / max(len(dates), 1)))
-        _replace_dates(grouped, f"{self.rejects_root}/{source}", "parquet", dates)
-        return self.rejects(source, rows.schema, dates)
-
-    def rejects(self, source: str, schema: StructType, dates: Sequence[str]) -> DataFrame:
-        """The stored rejects of `dates`."""
-        folder = f"{self.rejects_root}/{source}"
-        return _read_dates(self.spark, folder, dates, "parquet", schema).select(*schema.names)
+        root = f"{self.rejects_root}/{source}"
+        earlier = self._folders(root, dates)
+        many_dates = len(dates) > task_count(self.spark)
+        grouped = spread(rows, PARTITION) if many_dates else by_date(rows)
+        _replace_partitions(grouped, root, "parquet")
+        if earlier:
+            for folder in set(earlier) - set(self._folders(root, load_dates(rows))):
+                storage.touch(self.spark, f"{folder}/{_RESOLVED}")
+        return self.rejects(source, rows.schema, dates).select(*rows.columns)
+
+    def rejects(self, source: str, schema: StructType | str, dates: Sequence[str]) -> DataFrame:
+        """The unresolved rejects of `dates`."""
+        root = f"{self.rejects_root}/{source}"
+        unresolved = [
+            folder
+            for folder in self._folders(root, dates)
+            if not storage.exists(self.spark, f"{folder}/{_RESOLVED}")
+        ]
+        return self._load(root, unresolved, "parquet", schema)
 
     def register(self, table: str) -> str:
         """Declare a raw folder as an external table and discover its partitions, new ones too.
@@ -159,3 +148,20 @@ class RawZone:
             _file_format(table),
             _READ_OPTIONS[_file_format(table)],
         )
+
+    def _folders(self, root: str, dates: Iterable[str] | None) -> list[str]:
+        """The existing folders that hold `dates`. Naming them spares listing the whole table."""
+        if not storage.exists(self.spark, root):
+            return []
+        wanted = [root] if dates is None else [f"{root}/{PARTITION}={day}" for day in dates]
+        return [folder for folder in wanted if storage.exists(self.spark, folder)]
+
+    def _scan(self, table: str, columns: Columns, folders: list[str]) -> DataFrame:
+        rows = self._load(self.path(table), folders, _file_format(table), ddl(columns))
+        return rows.select(*columns)
+
+    def _load(
+        self, root: str, folders: list[str], file_format: str, schema: StructType | str
+    ) -> DataFrame:
+        options = {**_READ_OPTIONS[file_format], **({"basePath": root} if folders else {})}
+        return self.spark.read.load(folders, file_format, schema, **options)

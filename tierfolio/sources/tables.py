@@ -7,7 +7,7 @@ from tierfolio.functions.dates import from_epoch_micros
 from tierfolio.sources.schemas import INPUT_TABLES, Columns, ddl
 
 # A backlog is worked off in micro-batches of about this size.
-MAX_BYTES_PER_BATCH = 64 * 2**30
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,11 +45,13 @@ def read_foreign_parquet(spark: SparkSession, folder: str, columns: Columns) ->
     return stored.select(*(conformed(name, kind).alias(name) for name, kind in columns.items()))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Read the files of an input table as they appear, with its declared schema."""
     # The file source insists on a folder unless the path is a pattern; braces make it one.
     return (
         spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

@@ -32,7 +32,8 @@ def _task_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Keep each bar's best copy within a scan task, so a flood of copies is never shuffled."""
     gathered = list(batches)
     if gathered:
-        ranked = pa.Table.from_batches(gathered).sort_by([("load", "ascending"), ("close", "ascending")])
+        copies = pa.Table.from_batches(gathered)
+        ranked = copies.sort_by([("load", "ascending"), ("close", "ascending")])
         by_bar = ranked.group_by(["ticker", "day"], use_threads=False)
         best = by_bar.aggregate([("load", "last"), ("close", "last")])
         yield from best.rename_columns({"load_last": "load", "close_last": "close"}).to_batches()
