@@ -12,7 +12,8 @@ import pytest
 from tests.builders import bar, column, day, members, table
 from tests.comparing import assert_same_rows
 from tierfolio import runtime
-from tierfolio.operators import bars
+from tierfolio.operators import bars, upsert
+from tierfolio.operators.screener import Period
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.refresh import register_raw_tables
 from tierfolio.sources.raw_zone import load_dates
@@ -114,6 +115,22 @@ def test_a_correction_repairs_the_next_return_and_leaves_other_years_alone(spark
     assert store.read().count() == 5
 
 
+@pytest.mark.parametrize("max_names", [1000, 0], ids=["by name", "by scan"])
+def test_dormant_tickers_find_their_previous_close_in_old_years(
+    spark, lake, monkeypatch, max_names
+):
+    monkeypatch.setattr(upsert, "_MAX_NAMES", max_names)
+    old = [bar(ticker, "2010-01-01", 1.0) for ticker in ("WAKING", "BYSTANDER")]
+    store = store_of(spark, lake, old, [bar("BYSTANDER", day(1), 2.0)])
+    assert_same_rows(merge(store, bar("WAKING", day(1), 3.0)), [(2024, 3.0, 2.0, "insert")])
+
+
+@pytest.mark.parametrize("days_apart", [1, 30])
+def test_the_stores_screening_period_is_that_of_the_whole_table(spark, lake, days_apart):
+    store = store_of(spark, lake, [bar("A", day(n), 1.0) for n in range(-1500, 9, days_apart)], [])
+    assert store.screening_period() == Period.of(store.read())
+
+
 def test_a_confirmed_bar_is_not_displaced_by_a_late_older_run(spark, lake):
     store = store_of(spark, lake, [], [bar("A", day(1), 10.0, run="1")])
     assert merge(store, bar("A", day(1), 10.0, run="3")).isEmpty()

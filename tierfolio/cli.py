@@ -119,14 +119,14 @@ class Commands:
     def land_archives(self) -> DataFrame:
         """Land the index members' history from delivered bulk archives."""
         raw, deliveries = self._lake.raw, scan_landing_folder(self._spark, self.options.landing)
-        landed = history.land_price_archives(raw, deliveries, raw.read("raw_constituents"))
+        landed = history.land_price_archives(raw, deliveries, raw.newest("raw_constituents"))
         return quality.profile_loads(landed)
 
     @command("--lake", "--tree", "--date")
     def land_tree(self) -> DataFrame:
         """Land the index members' history from a tree of symbol files."""
         raw, work = self._lake.raw, scratch_folder(self._spark)
-        history.build_baseline(self.options.tree, raw.read("raw_constituents"), work)
+        history.build_baseline(self.options.tree, raw.newest("raw_constituents"), work)
         load = f"{work}/staging/ingestion_date={self.options.date}"
         history.convert_to_parquet(self._spark, f"{work}/bars", load)
         return history.promote_staged(raw, f"{work}/staging")
@@ -184,7 +184,7 @@ class Commands:
         rows = stream_table(spark, self.options.data, table)
         if name == "ingest":
             ingest = NightlyIngest(self._lake.raw, folder)
-            ingest.start(rows, self._lake.raw.read("raw_constituents"), every).awaitTermination()
+            ingest.start(rows, self._lake.raw.newest("raw_constituents"), every).awaitTermination()
             return ingest.run_log()
         if name == "prices":
             store, past = PriceStore(self._lake.curated), self._lake.raw.read("raw_history")

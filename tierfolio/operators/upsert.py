@@ -9,10 +9,27 @@ from tierfolio.domain import OHLCV
 from tierfolio.operators.bars import BAR_KEY, PRICE_COLUMNS, PROVENANCE, ranked_bar, with_returns
 
 STORED_COLUMNS = (*PRICE_COLUMNS, *PROVENANCE)
+# With more tickers than this to look up, the older years are read without a filter.
+_MAX_NAMES = 1000
 
 
-def _previous_closes(stored: DataFrame, first: date) -> DataFrame:
-    earlier = stored.where((F.col("year") <= first.year) & (F.col("price_date") < first))
+def _earlier_rows(stored: DataFrame, batch: DataFrame, first: date) -> DataFrame:
+    """Stored rows before `first`, among which is the last one of every ticker still in play.
+
+    Last year and this one answer for all but new and long-dormant tickers. Older years are
+    searched by those tickers' names, which lets the reader skip nearly all of them.
+    """
+    is_recent = F.col("year") >= first.year - 1
+    seen = stored.where(is_recent).select(*BAR_KEY).union(batch.select(*BAR_KEY))
+    starts = seen.groupBy("ticker").agg(F.min("price_date").alias("start"))
+    unanswered = starts.where(F.col("start") >= first).take(_MAX_NAMES + 1)
+    if len(unanswered) <= _MAX_NAMES:
+        named = F.col("ticker").isin([row.ticker for row in unanswered])
+        stored = stored.where(is_recent).union(stored.where(~is_recent & named))
+    return stored.where((F.col("year") <= first.year) & (F.col("price_date") < first))
+
+
+def _last_closes(earlier: DataFrame) -> DataFrame:
     return earlier.groupBy("ticker").agg(
         F.max("price_date").alias("price_date"), F.max_by("close", "price_date").alias("close")
     )
@@ -48,7 +65,8 @@ def price_changes(stored: DataFrame, batch: DataFrame, first: date, last: date)
         )
         .select("*", "new.*")
     )
-    series = contest.unionByName(_previous_closes(stored, first), allowMissingColumns=True)
+    previous = _last_closes(_earlier_rows(stored, batch, first))
+    series = contest.unionByName(previous, allowMissingColumns=True)
     before = F.struct(*(f"old.{name}" for name in OHLCV), F.col("old_return").alias("daily_return"))
     change = (
         F.when(F.col("old").isNull(), "insert")

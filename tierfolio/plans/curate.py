@@ -12,13 +12,24 @@ from tierfolio.runtime import run_together
 
 
 def publish_screener(
-    lake: Lake, prices: DataFrame, securities: DataFrame, period: screener.Period | None = None
+    lake: Lake, prices: DataFrame, securities: DataFrame, period: screener.Period
 ) -> DataFrame:
-    """Replace the stored screener, by default as of the newest prices, and return it."""
-    rows = screener.fact_stock_screener(prices, securities, period or screener.Period.of(prices))
+    """Replace the stored screener, and return it."""
+    rows = screener.fact_stock_screener(prices, securities, period)
     return lake.curated.publish(rows, "fact_stock_screener")
 
 
+def screen_stored_prices(lake: Lake, securities: DataFrame) -> DataFrame:
+    """Replace the stored screener with one of the lake's price facts, and return it."""
+    store = PriceStore(lake.curated)
+    return publish_screener(lake, store.read(), securities, store.screening_period())
+
+
+def current_securities(lake: Lake) -> DataFrame:
+    """The security dimension of the lake's newest snapshots."""
+    return dimensions.dim_security(*map(lake.raw.newest, ("raw_constituents", "raw_fundamentals")))
+
+
 def rebuild_prices(
     lake: Lake, history: DataFrame, nightly: DataFrame, quarantine: bool = False
 ) -> DataFrame:
@@ -44,14 +55,12 @@ def build_star_schema(lake: Lake) -> dict[str, DataFrame]:
     spark, read = lake.spark, lake.raw.read
     nightly = read("raw_nightly")
     builders = {
-        "dim_security": lambda: dimensions.dim_security(
-            read("raw_constituents"), read("raw_fundamentals")
-        ),
+        "dim_security": lambda: current_securities(lake),
         "dim_date": lambda: dimensions.dim_date(spark),
         "dim_risk_tier": lambda: dimensions.dim_risk_tier(spark),
         "fact_benchmark": lambda: bars.fact_benchmark(read("raw_benchmark"), nightly),
         "fact_asset_class": lambda: bars.fact_asset_class(read("raw_asset_class"), nightly),
-        "fact_factor_returns": lambda: factors.fact_factor_returns(read("raw_factors")),
+        "fact_factor_returns": lambda: factors.fact_factor_returns(lake.raw.newest("raw_factors")),
     }
 
     def publish(table: str) -> DataFrame:
@@ -63,5 +72,5 @@ def build_star_schema(lake: Lake) -> dict[str, DataFrame]:
         *(partial(publish, table) for table in builders),
     )
     tables = dict(zip(builders, stored, strict=True), fact_prices=prices)
-    tables["fact_stock_screener"] = publish_screener(lake, prices, tables["dim_security"])
+    tables["fact_stock_screener"] = screen_stored_prices(lake, tables["dim_security"])
     return tables

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.operators import bars, dimensions, feed, universe
-from tierfolio.plans.curate import publish_screener, rebuild_prices
+from tierfolio.operators import bars, feed, universe
+from tierfolio.plans.curate import current_securities, rebuild_prices, screen_stored_prices
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.reporting import DataError, log, report
@@ -65,7 +65,7 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
         lambda: materialize(feed.received_per_run(answers)),
     )
     dates = load_dates(received)
-    raw.append_once(feed.wanted_bars(answers, tickers), TABLE, dates)
+    raw.append_once(feed.wanted_bars(answers, tickers), TABLE, dates, received.select("run_id"))
 
     stored = raw.read(TABLE, dates)
     run_together(
@@ -79,12 +79,10 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
 def run_nightly_cycle(lake: Lake, answers: DataFrame) -> DataFrame:
     """Land `answers`, merge them into the price facts, and return the republished screener."""
     raw, store = lake.raw, PriceStore(lake.curated)
-    constituents = raw.read("raw_constituents")
-    landed = land_nightly_bars(raw, answers, constituents)
+    landed = land_nightly_bars(raw, answers, raw.newest("raw_constituents"))
     raw.register(TABLE)
     if store.exists():
         store.merge(bars.nightly_candidates(landed))
     else:
         rebuild_prices(lake, raw.read("raw_history"), raw.read(TABLE))
-    securities = dimensions.dim_security(constituents, raw.read("raw_fundamentals"))
-    return publish_screener(lake, store.read(), securities)
+    return screen_stored_prices(lake, current_securities(lake))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLC
 from tierfolio.operators import bars
+from tierfolio.operators.screener import Period
 from tierfolio.operators.upsert import STORED_COLUMNS, price_changes
 from tierfolio.runtime import materialize
 from tierfolio.sources import storage
@@ -26,6 +27,7 @@ _PUBLIC = {
 }
 _PROVENANCE = {"is_history": "boolean", "ingestion_date": "string", "run_id": "string"}
 _APPLIED = "_APPLIED"
+_RECENT_YEARS = 3
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,26 @@ class PriceStore:
 
     def exists(self) -> bool:
         """Whether a rebuild has ever run to its end."""
-        return storage.exists(self.warehouse.spark, f"{self.folder}/{storage.COMPLETE}")
+        return storage.is_complete(self.warehouse.spark, self.folder)
 
     def read(self) -> DataFrame:
         """The price facts, after bringing their registration in the catalog up to date."""
         spark, database = self.warehouse.spark, self.warehouse.database
         return spark.table(declare_table(spark, database, TABLE, self.folder, _PUBLIC, "year"))
 
+    def screening_period(self) -> Period:
+        """The period to screen. Old years are read only if the window could reach into them."""
+        prices = self.read()
+        years = sorted(
+            map(int, storage.partition_values(self.warehouse.spark, self.folder, "year"))
+        )
+        if len(years) > _RECENT_YEARS:
+            oldest = years[-_RECENT_YEARS]
+            period = Period.of(prices.where(F.col("year") >= oldest))
+            if period.window_start.year > oldest:
+                return period
+        return Period.of(prices)
+
     def rebuild(self, candidates: DataFrame) -> DataFrame:
         """Replace the table with the winners among `candidates`, and return it."""
         self._write(bars.with_returns(bars.pick_winners(candidates)), self.folder, "static")
@@ -90,8 +105,7 @@ class PriceStore:
     def _finish_interrupted_merges(self) -> None:
         spark = self.warehouse.spark
         for copy in storage.subfolders(spark, self._journal):
-            complete = storage.exists(spark, f"{copy}/{storage.COMPLETE}")
-            if complete and not storage.exists(spark, f"{copy}/{_APPLIED}"):
+            if storage.is_complete(spark, copy) and not storage.exists(spark, f"{copy}/{_APPLIED}"):
                 self._apply(copy)
 
     def _apply(self, copy: str) -> None:

@@ -63,9 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost is not reflected in its input size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work whose cost is not reflected in its input size.
+
+    One machine gains nothing from more tasks than cores. A cluster may not have all its executors
+    yet, so there the configured shuffle width counts too.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

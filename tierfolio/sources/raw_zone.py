@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfolio.runtime import spread, task_count
+from tierfolio.runtime import materialize, spread, task_count
 from tierfolio.sources import storage
 from tierfolio.sources.catalog import declare_table
 from tierfolio.sources.delimited import BACKSLASH_ESCAPES
@@ -83,6 +83,11 @@ class RawZone:
         """A raw table, or only its loads of `dates`; empty if nothing has landed yet."""
         return self._scan(table, RAW_TABLES[table], self._folders(self.path(table), dates))
 
+    def newest(self, table: str) -> DataFrame:
+        """The newest load of a raw table. No older file is opened."""
+        loads = storage.partition_values(self.spark, self.path(table), PARTITION)
+        return self.read(table, loads[-1:])
+
     def land(self, rows: DataFrame, table: str) -> None:
         """Write dated loads. Each replaces an earlier load of its date; other dates stay.
 
@@ -91,21 +96,24 @@ class RawZone:
         _replace_partitions(rows.select(*RAW_TABLES[table]), self.path(table), _file_format(table))
 
     def append_once(
-        self, rows: DataFrame, table: str, dates: Sequence[str], load_key: str = "run_id"
+        self, rows: DataFrame, table: str, dates: Sequence[str], loads: DataFrame
     ) -> None:
-        """Add loads, told apart by `load_key`, to the partitions of `dates` in a Parquet table.
+        """Add bars to the partitions of `dates`. The one column of `loads` identifies their loads.
 
         A load that has landed before adds only the rows that are still missing, so repeating it
         changes nothing and an interrupted one is completed.
         """
-        columns = {**RAW_TABLES[table], load_key: "string"}
+        (key,) = loads.columns
+        columns = {**RAW_TABLES[table], key: "string"}
         rows = rows.select(*columns)
         if folders := self._folders(self.path(table), dates):
-            landed = self._scan(table, columns, folders)
-            known = landed.select(load_key).distinct()
-            repeated = rows.join(known, load_key, "left_semi").select(*columns)
-            rows = repeated.exceptAll(landed).unionByName(rows.join(known, load_key, "left_anti"))
-        by_date(rows).write.parquet(self.path(table), "append", PARTITION)
+            landed = self._scan(table, columns, folders).join(loads, key, "left_semi")
+            known = materialize(landed.select(key).distinct())
+            if not known.isEmpty():
+                missing = rows.join(known, key, "left_semi").exceptAll(landed)
+                rows = rows.join(known, key, "left_anti").union(missing).select(*columns)
+        ordered = by_date(rows).sortWithinPartitions(PARTITION, "ticker", "date")
+        ordered.write.parquet(self.path(table), "append", PARTITION)
 
     def reject(self, rows: DataFrame, source: str, dates: Sequence[str]) -> DataFrame:
         """Record what the loads of `dates` could not use, and return it as stored.

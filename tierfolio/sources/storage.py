@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # The marker that Spark leaves in a folder once a write is complete.
-COMPLETE = "_SUCCESS"
+_COMPLETE = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to `folder` has run to its end."""
+    return exists(spark, f"{folder}/{_COMPLETE}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -46,6 +51,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
 
+def partition_values(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values of a table's partition `key` that have a folder, in text order."""
+    names = (folder.rpartition("/")[2] for folder in subfolders(spark, path))
+    return [name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")]
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in `parent`. It is removed if the block succeeds and kept if it fails."""
@@ -53,6 +64,6 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     make_folder(spark, folder)
     yield folder
     # The marker goes first, so that a half-removed folder never looks complete.
-    for own in (f"{folder}/{COMPLETE}", folder):
+    for own in (f"{folder}/{_COMPLETE}", folder):
         file_system, location = _locate(spark, own)
         file_system.delete(location, True)

@@ -41,9 +41,11 @@ class NightlyIngest:
             received = materialize(feed.received_per_run(batch))
             self._receipts.put(received, batch_id)
             dates = load_dates(received)
-            stamp = F.lit(f"{stream_key}-{batch_id}")
-            wanted = feed.wanted_bars(batch, tickers).withColumn("batch_key", stamp)
-            self.raw.append_once(wanted, nightly.TABLE, dates, load_key="batch_key")
+            stamp = F.lit(f"{stream_key}-{batch_id}").alias("batch_key")
+            wanted = feed.wanted_bars(batch, tickers).select("*", stamp)
+            self.raw.append_once(
+                wanted, nightly.TABLE, dates, self.raw.spark.range(1).select(stamp)
+            )
             nightly.record_missing(self.raw, tickers, dates)
 
         return runner.start(answers, land, f"{self.folder}/checkpoint", every)

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tierfolio.runtime import task_count
 from tierfolio.sources import storage
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -23,7 +26,14 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # A query copies the session as it starts, and splits its state by the shuffle width for good.
+    spark = stream.sparkSession
+    width = spark.conf.get(_SHUFFLE_WIDTH)
+    spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        spark.conf.set(_SHUFFLE_WIDTH, width)
 
 
 @dataclass(frozen=True)
@@ -34,22 +44,24 @@ class BatchTable:
     folder: str
     schema: str
 
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={batch_id}"
+
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        rows.write.parquet(f"{self.folder}/batch_id={batch_id}", "overwrite")
+        rows.write.parquet(self._path(batch_id), "overwrite")
 
     def batch_ids(self) -> list[int]:
         """The batches that have been stored in full, in order."""
-        folders = storage.subfolders(self.spark, self.folder)
-        whole = (f for f in folders if storage.exists(self.spark, f"{f}/{storage.COMPLETE}"))
-        return sorted(int(folder.rpartition("=")[2]) for folder in whole)
+        begun = sorted(map(int, storage.partition_values(self.spark, self.folder, "batch_id")))
+        return [n for n in begun if storage.is_complete(self.spark, self._path(n))]
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all whole ones, each with its `batch_id`."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
         storage.make_folder(self.spark, self.folder)
         return self.spark.read.load(
-            [f"{self.folder}/batch_id={batch_id}" for batch_id in chosen],
+            [self._path(batch_id) for batch_id in chosen],
             "parquet",
             f"{self.schema}, batch_id bigint",
             basePath=self.folder,
