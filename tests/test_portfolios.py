@@ -82,6 +82,12 @@ def test_chosen_weights_are_cleaned_and_survive_reshaping(spark):
     assert_same_rows(weights.to_wide(weights.to_long(wide)), wide)
 
 
+def test_a_tier_never_has_two_portfolios_on_one_date(spark):
+    rivals = [(1, {"spy": 1.0}), (1, {"agg": 1.0})]
+    assert column(portfolios(spark, *rivals), "spy") == [1.0]
+    assert column(portfolios(spark, *rivals[::-1]), "spy") == [1.0]
+
+
 def two_asset_panel(spark, spy, agg):
     returns = pd.DataFrame(0.0, [day(n + 1) for n in range(len(spy))], list(ASSETS))
     return panel_of(spark, returns.assign(SPY=spy, AGG=agg))

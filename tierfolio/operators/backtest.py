@@ -6,6 +6,7 @@ by tier, while they are still one row per rebalance. Everything after that happe
 expansion into days, the lookup in the broadcast market table, the curves and the metrics.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,11 @@ _TIER = ("tier_key", "tier_name")
 _UNKNOWN_SORT_KEY = 9
 
 
-def _per_asset(expression) -> Column:
+def _summed(term: str) -> Column:
+    return F.expr(" + ".join(term.format(asset=asset) for asset in ASSET_COLUMNS))
+
+
+def _per_asset(expression: Callable[[str], Column]) -> Column:
     return F.struct(*(expression(asset).alias(asset) for asset in ASSET_COLUMNS))
 
 
@@ -62,13 +67,13 @@ def market_days(panel: DataFrame) -> DataFrame:
 def _with_drifted(rows: DataFrame, purchase: str) -> DataFrame:
     """Add one weight column per asset: what the struct `purchase` has drifted to by this day."""
 
-    def value(asset: str) -> Column:
-        growth = F.try_divide(f"level.{asset}", f"{purchase}.level.{asset}")
-        survives = F.col(f"wipeouts.{asset}") == F.col(f"{purchase}.wipeouts.{asset}")
-        return F.col(f"{purchase}.target.{asset}") * F.when(survives, growth).otherwise(0.0)
+    def worth(asset: str) -> Column:
+        growth = f"try_divide(level.{asset}, {purchase}.level.{asset})"
+        survives = f"wipeouts.{asset} = {purchase}.wipeouts.{asset}"
+        return F.expr(f"{purchase}.target.{asset} * if({survives}, {growth}, 0)")
 
-    valued = rows.withColumns({asset: value(asset) for asset in ASSET_COLUMNS})
-    total = sum(map(F.col, ASSET_COLUMNS))
+    total = _summed("{asset}")
+    valued = rows.withColumns({asset: worth(asset) for asset in ASSET_COLUMNS})
     return valued.withColumns({asset: F.try_divide(asset, total) for asset in ASSET_COLUMNS})
 
 
@@ -127,7 +132,7 @@ class Backtest:
             .where(F.col("last_day") >= F.col("day"))
             .withColumn("previous", F.lag("purchase").over(in_order))
         )
-        traded = sum(F.abs(F.col(f"purchase.target.{a}") - F.col(a)) for a in ASSET_COLUMNS)
+        traded = _summed("abs(purchase.target.{asset} - {asset})")
         turnover = F.when(F.col("previous").isNull(), 0.0).otherwise(traded)
         return _with_drifted(held, "previous").select(
             *_TIER,
@@ -148,10 +153,10 @@ class Backtest:
         return _with_drifted(days.join(F.broadcast(self.market), "day"), "purchase")
 
     def _curves(self) -> DataFrame:
-        weighted = sum(F.col(asset) * F.col(f"returns.{asset}") for asset in ASSET_COLUMNS)
+        # The benchmark's returns are reported as they are, even after it has lost everything.
         gross = F.when(
             F.col("tier_key") == BENCHMARK_TIER_KEY, F.col(f"returns.{BENCHMARK.lower()}")
-        ).otherwise(weighted)
+        ).otherwise(_summed("{asset} * returns.{asset}"))
         cost = F.when(F.col("day") == F.col("first_day"), F.col("cost")).otherwise(0.0)
         returns = self._days(_with_benchmark(self.portfolios)).select(
             *_TIER, "date", gross.alias("gross_return"), (gross - cost).alias("daily_return")

@@ -4,7 +4,7 @@ Portfolios come in two shapes. A wide frame has `tier_key`, `tier_name`, `rebal_
 column per asset; a long frame has `ticker` and `weight` in place of the asset columns.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import ASSETS
@@ -19,12 +19,14 @@ _DECIMALS = 9
 def normalize_portfolios(chosen: DataFrame) -> DataFrame:
     """Make hand-chosen wide portfolios long-only and fully invested.
 
-    Copies count once, null and negative weights are 0, and percentages work like fractions. A
-    portfolio with nothing in it is dropped. A tier with several names gets the least of them.
+    Null and negative weights are 0, percentages work like fractions, and a portfolio with nothing
+    in it is dropped. A tier keeps one portfolio per date, and the least of its names.
     """
-    named = chosen.distinct().withColumn(
-        "tier_name", F.min("tier_name").over(Window.partitionBy("tier_key"))
+    once = chosen.groupBy("tier_key", "rebal_date").agg(
+        F.min("tier_name").alias("tier_name"), F.max(F.struct(*ASSET_COLUMNS)).alias("weights")
     )
+    name = F.min("tier_name").over(Window.partitionBy("tier_key"))
+    named = once.select("rebal_date", "tier_key", name.alias("tier_name"), "weights.*")
     held = named.withColumns({asset: F.greatest(asset, F.lit(0.0)) for asset in ASSET_COLUMNS})
     total = sum(map(F.col, ASSET_COLUMNS))
     return held.where(total > 0).select(
@@ -67,10 +69,10 @@ def tier_limits(tiers: DataFrame) -> DataFrame:
     least, greatest = F.col("min_weight"), F.col("max_weight")
     bounded = least.isNotNull() & greatest.isNotNull()
 
-    def total(bound):
+    def total(bound: Column) -> Column:
         return F.round(F.sum(F.when(bounded, bound).otherwise(0.0)), _DECIMALS)
 
-    def vector(bound):
+    def vector(bound: Column) -> Column:
         return F.array(*(F.max(F.when(F.col("ticker") == asset, bound)) for asset in ASSETS))
 
     all_sound = F.count_if(F.col("ticker").isin(*ASSETS) & (least <= greatest)) == len(ASSETS)

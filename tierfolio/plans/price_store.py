@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLC
@@ -48,19 +48,18 @@ class PriceStore:
 
     def exists(self) -> bool:
         """Whether a rebuild has ever run to its end."""
-        return storage.is_complete(self.warehouse.spark, self.folder)
+        return storage.is_complete(self._spark, self.folder)
 
     def read(self) -> DataFrame:
         """The price facts, after bringing their registration in the catalog up to date."""
-        spark, database = self.warehouse.spark, self.warehouse.database
-        return spark.table(declare_table(spark, database, TABLE, self.folder, _PUBLIC, "year"))
+        database = self.warehouse.database
+        name = declare_table(self._spark, database, TABLE, self.folder, _PUBLIC, "year")
+        return self._spark.table(name).select(*_PUBLIC)
 
     def screening_period(self) -> Period:
         """The period to screen. Old years are read only if the window could reach into them."""
         prices = self.read()
-        years = sorted(
-            map(int, storage.partition_values(self.warehouse.spark, self.folder, "year"))
-        )
+        years = sorted(map(int, storage.partition_values(self._spark, self.folder, "year")))
         if len(years) > _RECENT_YEARS:
             oldest = years[-_RECENT_YEARS]
             period = Period.of(prices.where(F.col("year") >= oldest))
@@ -93,17 +92,21 @@ class PriceStore:
             affected, earlier = stored.where(F.col("year").isin(years)), F.col("price_date") < first
             unchanged = affected.where(~earlier).join(changes, list(bars.BAR_KEY), "left_anti")
             rewritten = affected.where(earlier).unionByName(unchanged)
-            with storage.working_folder(self.warehouse.spark, self._journal) as copy:
+            with storage.working_folder(self._spark, self._journal) as copy:
                 self._write(rewritten.unionByName(changes.drop("change")), copy, "static")
                 self._apply(copy)
         return changes.where(F.col("change") != "confirm").select(*bars.PRICE_COLUMNS, "change")
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     @property
     def _journal(self) -> str:
         return f"{self.folder}/.merges"
 
     def _finish_interrupted_merges(self) -> None:
-        spark = self.warehouse.spark
+        spark = self._spark
         for copy in storage.subfolders(spark, self._journal):
             if storage.is_complete(spark, copy) and not storage.exists(spark, f"{copy}/{_APPLIED}"):
                 self._apply(copy)
@@ -111,12 +114,12 @@ class PriceStore:
     def _apply(self, copy: str) -> None:
         self._write(self._scan(copy), self.folder, "dynamic")
         self.read()
-        storage.touch(self.warehouse.spark, f"{copy}/{_APPLIED}")
+        storage.touch(self._spark, f"{copy}/{_APPLIED}")
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.warehouse.spark.read.schema(ddl({**_PUBLIC, **_PROVENANCE})).parquet(folder)
+        return self._spark.read.schema(ddl({**_PUBLIC, **_PROVENANCE})).parquet(folder)
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         writer = rows.select(*STORED_COLUMNS).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(folder, "overwrite", "year")
+        writer.options(**storage.MARK_COMPLETE).parquet(folder, "overwrite", "year")

@@ -1,4 +1,4 @@
-"""Unpack delivered ZIP archives. Spark spreads the archives; each is opened in one task."""
+"""Unpack delivered ZIP archives. Each is opened by the task that reads it."""
 
 import io
 import lzma

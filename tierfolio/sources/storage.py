@@ -6,8 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The marker that Spark leaves in a folder once a write is complete.
+# The marker of a complete write, and the writer option that forces it where a cluster has it off.
 _COMPLETE = "_SUCCESS"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,6 +5,7 @@ distance, so a ticker's state is its winning close of every day: some 40 bytes p
 batch costs only as much as the tickers that it mentions.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,12 +27,13 @@ _BOARD = "ticker string, price_date date, close double, daily_return double, vol
 _STATE = "days array<int>, loads array<string>, closes array<double>"
 # Stands in for a null close, which loses against every real one.
 _NO_CLOSE = -math.inf
+# Half a million rows by default, which bounds a task's memory.
+_ARROW_BATCHES_AT_ONCE = 50
 
 
 def _task_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep each bar's best copy within a scan task, so a flood of copies is never shuffled."""
-    gathered = list(batches)
-    if gathered:
+    """Thin out each bar's copies within the scan task, so a flood of them is never shuffled."""
+    while gathered := list(itertools.islice(batches, _ARROW_BATCHES_AT_ONCE)):
         copies = pa.Table.from_batches(gathered)
         ranked = copies.sort_by([("load", "ascending"), ("close", "ascending")])
         by_bar = ranked.group_by(["ticker", "day"], use_threads=False)

@@ -43,9 +43,7 @@ class NightlyIngest:
             dates = load_dates(received)
             stamp = F.lit(f"{stream_key}-{batch_id}").alias("batch_key")
             wanted = feed.wanted_bars(batch, tickers).select("*", stamp)
-            self.raw.append_once(
-                wanted, nightly.TABLE, dates, self.raw.spark.range(1).select(stamp)
-            )
+            self.raw.append_once(wanted, nightly.TABLE, dates, received.select(stamp).limit(1))
             nightly.record_missing(self.raw, tickers, dates)
 
         return runner.start(answers, land, f"{self.folder}/checkpoint", every)

@@ -49,7 +49,7 @@ class BatchTable:
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        rows.write.parquet(self._path(batch_id), "overwrite")
+        rows.write.options(**storage.MARK_COMPLETE).parquet(self._path(batch_id), "overwrite")
 
     def batch_ids(self) -> list[int]:
         """The batches that have been stored in full, in order."""
