@@ -1,5 +1,6 @@
 """One lake taken through its life by the command line, each step as if in a new session."""
 
+import os
 import uuid
 from pathlib import Path
 
@@ -20,7 +21,8 @@ def run(*words, lake=None):
 
 @pytest.fixture(scope="module")
 def root(spark, small_data, tmp_path_factory):
-    root = tmp_path_factory.mktemp("lake")
+    """A curated and modelled lake, named by a relative path with a space in it."""
+    root = os.path.relpath(tmp_path_factory.mktemp("lake") / "my lake")
     run("import-raw", "--data", small_data, lake=root)
     run("curate", lake=root)
     run("model", "--data", small_data, "--purge-labels", "--execution-lag", 1, lake=root)
@@ -42,6 +44,8 @@ def test_unusable_input_ends_with_a_message(spark, tmp_path):
     deliver(tmp_path, "feed_bars", [])
     with pytest.raises(SystemExit, match="no benchmark bar"):
         run("land-benchmark", "--data", tmp_path, lake=tmp_path / "lake")
+    with pytest.raises(SystemExit, match="fact_backtest has not been published"):
+        run("report", "kpis", lake=tmp_path / "lake")
 
 
 @pytest.mark.parametrize("report", REPORTS)

@@ -2,6 +2,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparing import assert_same_rows
+from tierfolio.operators import joins
 from tierfolio.operators.joins import HOT_KEY_ROWS, hot_keys, salted_left_join
 
 
@@ -23,3 +24,13 @@ def test_salting_changes_no_row(spark, hot_left, hot_right):
     left, right = side("left"), side("right")
     salted = salted_left_join(left, right, "key", hot_left, hot_right)
     assert_same_rows(salted, left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "salted"])
+def test_filtering_by_key_keeps_every_copy(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    wanted = [(1, "hot")] * (HOT_KEY_ROWS + 1) + [(2, "cold")]
+    others = [(3, "unwanted")] * (HOT_KEY_ROWS + 1) + [(4, None)]
+    rows = frame(spark, "value int, key string", wanted + others)
+    keys = frame(spark, "key string", [("hot",), ("cold",), ("absent",), (None,)])
+    assert_same_rows(joins.having_key(rows, keys, "key"), wanted)

@@ -92,8 +92,12 @@ def merge(store, *nightly):
     )
 
 
+def year_folder(store, year):
+    return Path(store.folder.removeprefix("file:"), f"year={year}")
+
+
 def files_of(store, year):
-    return set(Path(store.folder, f"year={year}").iterdir())
+    return set(year_folder(store, year).iterdir())
 
 
 def test_a_correction_repairs_the_next_return_and_leaves_other_years_alone(spark, lake):
@@ -167,7 +171,7 @@ def test_a_merge_that_dies_while_swapping_a_year_loses_nothing(spark, lake, monk
     store = store_of(spark, lake, [bar("OTHER", day(1), 7.0)], [bar("A", day(1), 1.0)])
 
     def die_between_removal_and_rename(self, _copy):
-        shutil.rmtree(Path(self.folder, "year=2024"))
+        shutil.rmtree(year_folder(self, 2024))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import answer, bar, column, day, deliver, members
+from tests.builders import answer, bar, column, day, deliver, members, table
 from tests.comparing import assert_same_rows, run_sql
 from tierfolio.domain import ASSETS
-from tierfolio.plans.nightly import MISSING_TICKERS
+from tierfolio.plans.nightly import MISSING_TICKERS, land_nightly_bars
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.queries import checks_sql, ingestion_sql, portfolios_sql, streams_sql
 from tierfolio.sources.tables import read_table, stream_table
@@ -61,6 +61,17 @@ def test_a_later_batch_keeps_real_repeats_and_clears_missing_tickers(spark, lake
     assert column(ingest.run_log(), "n_landed") == [7]
 
 
+def test_the_stream_and_the_batch_job_do_not_repeat_each_others_runs(spark, lake, tmp_path, state):
+    runs = [answer("A", "2025-01-09", f"2025-01-10 0{hour}:00") for hour in (1, 2)]
+    listed = members(spark, "A")
+    land_nightly_bars(lake.raw, table(spark, "feed_bars", runs[:1]), listed)
+    deliver(tmp_path, "feed_bars", runs)
+    stream = stream_table(spark, str(tmp_path), "feed_bars")
+    NightlyIngest(lake.raw, state).start(stream, listed).awaitTermination()
+    assert lake.raw.read("raw_nightly").count() == 2
+    assert land_nightly_bars(lake.raw, table(spark, "feed_bars", runs), listed).count() == 2
+
+
 def test_price_upsert(spark, lake, small_data, state, rough_ride):
     store, history = PriceStore(lake.curated), read_table(spark, small_data, "raw_history")
     rough_ride(

@@ -223,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         rows = options.run(Commands(options))
-    except DataError as problem:
+    except (DataError, FileNotFoundError) as problem:
         sys.exit(f"tierfolio: {problem}")
     if options.output:
         rows.write.parquet(options.output)

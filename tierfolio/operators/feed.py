@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.domain import ASSETS, BENCHMARK, OHLC
+from tierfolio.domain import BENCHMARK, OHLC
 from tierfolio.functions.dates import local_day, utc_day, utc_stamp
 from tierfolio.functions.numeric import nan_to_null
 from tierfolio.functions.reuse import computed_once
+from tierfolio.operators.joins import having_key
 from tierfolio.operators.quality import bar_summary
 
 # Each run takes this many earlier calendar days again, to heal weekends and missed nights.
@@ -36,14 +37,8 @@ def bar_age() -> Column:
 
 
 def wanted_bars(feed: DataFrame, universe: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The conformed bars of `universe` tickers, from `days` days before their run through its day.
-
-    The portfolio assets are always wanted. They are also by far the most fetched tickers, so they
-    go around the join.
-    """
-    is_asset = F.col("ticker").isin(*ASSETS)
-    members = feed.where(~is_asset).join(universe, "ticker", "left_semi")
-    bars = conform_feed(members.unionByName(feed.where(is_asset)))
+    """The conformed bars of `universe`, dated from `days` days before their run through its day."""
+    bars = conform_feed(having_key(feed, universe, "ticker"))
     return bars.where(bar_age().between(0, days))
 
 

@@ -1,7 +1,7 @@
-"""A left join that spreads the rows of hot keys over many tasks.
+"""Joins in which a hot key never ends up in one task.
 
 Adaptive execution can split a skewed partition only on a left join's left side, and only directly
-after a shuffle. The joins on the security dimension meet neither condition.
+after a shuffle. These joins do not depend on it.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tierfolio.runtime import spread
 
+# Short keys up to this number take a few tens of megabytes on each executor.
+MAX_BROADCAST_KEYS = 500_000
 HOT_KEY_ROWS = 1000
 # Keys beyond the hottest hundred hold under 1% of the rows each, and are joined without salt.
 _MAX_HOT_KEYS = 100
@@ -51,3 +53,16 @@ def salted_left_join(
     # A key that is hot on the right has partners, so a copy that met none is merely a spare.
     spare = F.col(key).isin(list(hot_right)) & F.col("_found").isNull()
     return joined.where(~spare.eqNullSafe(True)).drop(*keys[1:], "_found")
+
+
+def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is among the distinct `keys`.
+
+    Few keys are broadcast, so the rows stay where they are. Many are joined with salt.
+    """
+    keys = keys.select(key)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+    marked = keys.withColumn("_wanted", F.lit(True))
+    joined = salted_left_join(rows, marked, key, hot_left=hot_keys(rows, key))
+    return joined.where("_wanted").select(*rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.operators import bars, feed, universe
+from tierfolio.operators.joins import having_key
 from tierfolio.plans.curate import current_securities, rebuild_prices, screen_stored_prices
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
@@ -53,6 +54,12 @@ def _log_runs(raw: RawZone, received: DataFrame, stored: DataFrame, dates: Seque
         log.warning("runs that landed no bar: %d, listed in %s", totals.n_failed, RUN_LOG)
 
 
+def finished_runs(raw: RawZone, dates: Sequence[str]) -> DataFrame:
+    """The `run_id` of each run of `dates` that `land_nightly_bars` has landed in full."""
+    logged = raw.rejects(RUN_LOG, "run_id string, status string", dates)
+    return logged.where(F.col("status") == "ok").select("run_id")
+
+
 def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame) -> DataFrame:
     """Append the wanted bars of each run in `answers`, and return those runs' rows as stored.
 
@@ -73,7 +80,7 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
         lambda: record_missing(raw, tickers, dates),
         lambda: _log_runs(raw, received, stored, dates),
     )
-    return stored.join(received, "run_id", "left_semi").select(*stored.columns)
+    return having_key(stored, received, "run_id")
 
 
 def run_nightly_cycle(lake: Lake, answers: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _claim(spark: SparkSession, database: str, table: str, folder: str) -> str:
     if spark.catalog.tableExists(name):
         (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
         taken = json.loads(description).get("location")
-        if not taken or storage.qualified_uri(spark, taken) != storage.qualified_uri(spark, folder):
+        if not taken or storage.absolute(spark, taken) != folder:
             raise ValueError(f"{name} already stands for {taken or 'a view'}, not for {folder}")
     return name
 
@@ -46,6 +46,7 @@ def declare_table(
 
     Declaring again is harmless. Returns the table's qualified name.
     """
+    folder = storage.absolute(spark, folder)
     name = _claim(spark, database, table, folder)
     settings = {**(options or {}), "path": folder}
     storage.make_folder(spark, folder)
@@ -72,8 +73,8 @@ class Warehouse:
     database: str = "default"
 
     def path(self, table: str) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{table}"
+        """The folder of a table. The catalog would take a relative path as inside the database."""
+        return storage.absolute(self.spark, f"{self.root}/{table}")
 
     def publish(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with `rows`, register it and return it as read from storage."""
@@ -90,6 +91,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A published table, by way of the catalog. One that this catalog lacks is registered."""
+        if not storage.exists(self.spark, self.path(table)):
+            raise FileNotFoundError(f"{table} has not been published in {self.root}")
         name = _claim(self.spark, self.database, table, self.path(table))
         catalog = self.spark.catalog
         if not catalog.tableExists(name):

@@ -42,7 +42,7 @@ def _unescaped(name: Column) -> Column:
 
 def scan_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read the files under `root/<kind>/<yyyy-MM-dd>/` as a frame of deliveries."""
-    depth = storage.qualified_uri(spark, root).count("/") + 1
+    depth = storage.absolute(spark, root).count("/") + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     files = files.select(
         F.regexp_replace("path", rf"^(?:[^/]*/){{{depth}}}", "").alias("path"), "content"
@@ -82,7 +82,8 @@ def write_files(files: DataFrame, root: str) -> None:
 
     A file gets its name only once it is whole, so a retried task is harmless.
     """
-    uri = re.sub(r"^s3a:", "s3:", storage.qualified_uri(files.sparkSession, root))
+    location = storage.absolute(files.sparkSession, root)
+    uri = quote(re.sub(r"^s3a:", "s3:", location), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)

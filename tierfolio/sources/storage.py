@@ -39,10 +39,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, for use outside the JVM."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, authority and all its parents."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/")
+    return file_system.makeQualified(location).toString()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

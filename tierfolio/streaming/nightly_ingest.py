@@ -20,6 +20,7 @@ class NightlyIngest:
 
     A run may be split over batches and may hold real repeats, so neither its id nor its values
     can reveal a replay. Each stored row is therefore stamped with the batch that brought it.
+    Runs that the batch job has already landed are passed over.
     """
 
     raw: RawZone
@@ -43,7 +44,8 @@ class NightlyIngest:
             dates = load_dates(received)
             stamp = F.lit(f"{stream_key}-{batch_id}").alias("batch_key")
             wanted = feed.wanted_bars(batch, tickers).select("*", stamp)
-            self.raw.append_once(wanted, nightly.TABLE, dates, received.select(stamp).limit(1))
+            fresh = wanted.join(nightly.finished_runs(self.raw, dates), "run_id", "left_anti")
+            self.raw.append_once(fresh, nightly.TABLE, dates, received.select(stamp).limit(1))
             nightly.record_missing(self.raw, tickers, dates)
 
         return runner.start(answers, land, f"{self.folder}/checkpoint", every)
