@@ -9,6 +9,7 @@ import pytest
 from tests.builders import deliver
 from tests.comparing import assert_same_rows, run_sql
 from tierfolio.cli import REPORTS, STREAMS, main
+from tierfolio.operators.bars import PRICE_COLUMNS
 from tierfolio.plans.lake import Lake
 from tierfolio.queries import curation_sql, ingestion_sql, screening_sql
 from tierfolio.queries.listing import all_queries
@@ -62,6 +63,7 @@ def test_a_repeated_nightly_cycle_lands_its_runs_once(spark, root, small_data):
     assert_same_rows(lake.raw.read("raw_nightly"), run_sql(small_data, landed))
     expected = run_sql(small_data, curation_sql.NIGHTLY_SCREENER_REFRESH)
     assert_same_rows(lake.published("fact_stock_screener"), expected)
+    assert lake.published("fact_prices").columns == list(PRICE_COLUMNS)
 
 
 def test_real_files_reach_the_raw_zone(spark, small_data, tmp_path):

@@ -182,3 +182,15 @@ def test_the_profile_finds_planted_faults_and_missing_columns(spark):
     profile = quality.profile_bars({"t": history}).where("column_name IN ('open', 'close')")
     whole = (2, 2, day(1), day(1), 1)
     assert_same_rows(profile, [("t", "open", 2, 0, *whole), ("t", "close", 1, 1, *whole)])
+
+
+def test_feed_estimates_ignore_repeats_and_order_beyond_the_exact_range(spark):
+    feed = spark.range(120_000).selectExpr(
+        "string(id % 80000) AS ticker",
+        "timestamp_ntz '2025-01-01' AS date",
+        "if(id < 60000, '2025-01-31', '2025-02-01') AS ingestion_date",
+    )
+    once = column(quality.approx_feed_profile(feed), "approx_bars", "period")
+    assert once == pytest.approx([60_000, 60_000, 80_000], rel=0.05)
+    twice = quality.approx_feed_profile(feed.union(feed).repartition(3))
+    assert column(twice, "approx_bars", "period") == once

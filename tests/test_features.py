@@ -99,6 +99,19 @@ def test_a_gap_or_a_constant_asset_skips_the_date(spark):
     assert set(column(found, "rebal_date")) == {day(11), day(29)}
 
 
+def test_sectors_count_each_ticker_once_and_leave_out_broken_series(spark):
+    returns = random_returns(10, ["A", "B", "C", "GAPPY", "FROZEN", "UNLISTED"]).assign(FROZEN=0.0)
+    returns.loc[day(5), "GAPPY"] = np.nan
+    listed = [("A", "x"), ("A", "x"), ("B", "x"), ("B", "z"), ("C", "y"), ("C", None)]
+    listed += [("GAPPY", "g"), ("FROZEN", "f"), ("UNLISTED", None), (None, "x")]
+    securities = frame(spark, "ticker string, gics_sector string", listed)
+    found = correlation.sector_correlation(panel_of(spark, returns), securities, days=10).toPandas()
+    assert sorted(found.sector_i + found.sector_j) == ["xx", "xy", "yx", "yy"]
+    across = found[found.sector_i != found.sector_j]
+    sample = (returns.A + returns.B).corr(returns.C)
+    np.testing.assert_allclose(across.correlation, (1 - across.shrinkage) * sample)
+
+
 def test_matrix_checks_catch_planted_faults(spark):
     rows = prepare_features(panel_of(spark, random_returns(130)))
     sound = correlation.asset_correlation(rows, [day(130)])

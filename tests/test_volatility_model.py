@@ -4,8 +4,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.builders import column, day, panel_of, random_returns
+from tests.builders import column, day, frame, panel_of, random_returns
+from tests.comparing import assert_same_rows
 from tierfolio.kernels.boosting import BoostingSettings, fit_trees
+from tierfolio.operators import evaluation
 from tierfolio.operators.features import FEATURES, LABEL, training_split
 from tierfolio.operators.vol_model import VolatilityModel, grid_cells
 from tierfolio.operators.walk_forward import walk_forward
@@ -89,6 +91,40 @@ def test_a_model_without_training_rows_is_neutral(sets):
     assert set(column(empty.score(sets[1]), "prediction")) == {0.0}
 
 
+SCORED = "ticker string, target double, baseline double, prediction double"
+
+
+def test_errors_are_pooled_by_row_and_guard_their_divisions(spark):
+    scored = frame(spark, SCORED, [("FLAT", 0.0, 0.0, 2.0)] + [("A", 4.0, 8.0, 2.0)] * 3)
+    pooled_rmse = 12**0.5
+    assert_same_rows(
+        evaluation.forecast_errors(scored).drop("pooled"),
+        [
+            ("FLAT", 1, 0, 0, 0, 2, 2, 0, None),
+            ("A", 3, 4, 4, 4, 2, 2, 50, 0.5),
+            ("POOLED", 4, 3, pooled_rmse, 3, 2, 2, 100 - 200 / pooled_rmse, 2 / 3),
+        ],
+    )
+
+
+def test_a_tie_or_no_record_keeps_the_baseline(spark, model):
+    returns = random_returns(130, ["WON", "TIED", "UNTESTED", "SHORT"])
+    returns.iloc[:5, 3] = np.nan
+    features = prepare_features(panel_of(spark, returns))
+    scored = frame(spark, SCORED, [("WON", 1.0, 3.0, 2.0), ("TIED", 1.0, 2.0, 0.0)])
+    newest = features.where(F.col("price_date") == day(130)).toPandas().set_index("ticker")
+    (learned,) = model.trees.predict(newest.loc[["WON"], list(FEATURES)].to_numpy())
+    hybrid = evaluation.hybrid_forecast(features, scored, model)
+    assert_same_rows(
+        hybrid.select("ticker", "n_test", "source", "vol_hat"),
+        [
+            ("WON", 1, "ml", learned),
+            ("TIED", 1, "baseline", newest.vol_21["TIED"]),
+            ("UNTESTED", 0, "baseline", newest.vol_21["UNTESTED"]),
+        ],
+    )
+
+
 @pytest.mark.parametrize("purge_labels", [True, False])
 def test_only_purged_forecasts_are_blind_to_later_returns(spark, purge_labels):
     calm = random_returns(330)

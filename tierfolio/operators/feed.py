@@ -19,27 +19,26 @@ def _run_labels() -> list[Column]:
     return [utc_day(start).cast("string").alias("ingestion_date"), utc_stamp(start).alias("run_id")]
 
 
-def conform_feed(feed: DataFrame) -> DataFrame:
-    """Date each bar by its exchange's own calendar, and stamp it with its run's UTC time."""
-    midnight = local_day(F.col("bar_ts"), F.col("exchange_tz")).cast("timestamp_ntz")
-    return feed.withColumn("date", computed_once(midnight)).select(
+def conform_feed(feed: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    """Date each bar by its exchange's own calendar, and stamp it with its run's UTC time.
+
+    With `lookback_days`, only the bars from that many days before their run through its day stay.
+    """
+    bars = feed.withColumn("day", computed_once(local_day(F.col("bar_ts"), F.col("exchange_tz"))))
+    if lookback_days is not None:
+        bars = bars.where(F.datediff(utc_day(F.col("run_ts")), "day").between(0, lookback_days))
+    return bars.select(
         "ticker",
-        "date",
+        F.col("day").cast("timestamp_ntz").alias("date"),
         *(nan_to_null(F.col(price)).alias(price) for price in (*OHLC, "adj_close")),
         "volume",
         *_run_labels(),
     )
 
 
-def bar_age() -> Column:
-    """How many calendar days before its load a raw bar is dated."""
-    return F.datediff(F.col("ingestion_date").try_cast("date"), F.col("date").cast("date"))
-
-
 def wanted_bars(feed: DataFrame, universe: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The conformed bars of `universe`, dated from `days` days before their run through its day."""
-    bars = conform_feed(having_key(feed, universe, "ticker"))
-    return bars.where(bar_age().between(0, days))
+    """The conformed, recent bars of the tickers in `universe`."""
+    return conform_feed(having_key(feed, universe, "ticker"), days)
 
 
 def received_per_run(feed: DataFrame) -> DataFrame:

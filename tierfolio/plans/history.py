@@ -84,19 +84,26 @@ def promote_staged(raw: RawZone, staging: str, table: str = "raw_history") -> Da
     return loads.drop("empty_columns")
 
 
+def _readable(members: DataFrame) -> DataFrame:
+    return members.where(F.col("status") == "ok").withColumnRenamed("member", "path")
+
+
 def land_price_archives(raw: RawZone, deliveries: DataFrame, constituents: DataFrame) -> DataFrame:
-    """Land the members' bars from bulk archives. All archives of a day are matched together."""
+    """Land the members' bars from bulk archives. All archives of a day are matched together.
+
+    The archives are unpacked once to match and once to parse, which is cheaper than storing text.
+    """
     archives = of_kind(deliveries, "price_zip")
     dates = load_dates(archives)
-    members = materialize(expand_archives(archives))
-    files = members.where(F.col("status") == "ok").withColumnRenamed("member", "path")
-    matches = materialize(universe.match_report(constituents, files, dates))
+    inventory = materialize(expand_archives(archives).drop("content"))
+    matches = materialize(universe.match_report(constituents, _readable(inventory), dates))
     if not _report_matches(matches):
         raise DataError("no member of the price archives matches an index member")
 
+    files = _readable(expand_archives(archives))
     labelled = universe.matched_files(files, matches).select("ticker", "ingestion_date", "content")
     bars = extract.price_file_bars(labelled).withColumn("date", F.col("date").cast("timestamp_ntz"))
-    unusable = members.where(F.col("status") != "ok").drop("content")
+    unusable = inventory.where(F.col("status") != "ok")
     run_together(
         raw.spark,
         lambda: raw.land(in_order(bars, "ingestion_date", "ticker", "date"), "raw_history"),

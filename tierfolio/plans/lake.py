@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfolio.plans import price_store
 from tierfolio.runtime import scratch_folder
 from tierfolio.sources.catalog import Warehouse
 from tierfolio.sources.raw_zone import RawZone
@@ -51,6 +52,9 @@ class Lake:
 
     def published(self, table: str) -> DataFrame:
         """A curated or result table."""
+        prices = price_store.PriceStore(self.curated)
+        if table == price_store.TABLE and prices.exists():
+            return prices.read()
         return (self.results if table in RESULT_TABLES else self.curated).read(table)
 
     def set_aside(self, rows: DataFrame, name: str) -> DataFrame:

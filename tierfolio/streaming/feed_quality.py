@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierfolio.domain import OHLCV
-from tierfolio.operators.feed import LOOKBACK_DAYS, bar_age
+from tierfolio.operators.feed import LOOKBACK_DAYS
 from tierfolio.operators.quality import date_range, high_below_low
 from tierfolio.sources import storage
 from tierfolio.streaming import runner
@@ -33,12 +33,13 @@ def nightly_quality(nightly: DataFrame) -> DataFrame:
     A streaming aggregate cannot count distinct values, so it counts first sightings instead. The
     state is one row of totals per night and one small key per night and ticker.
     """
+    age = F.datediff(F.col("ingestion_date").try_cast("date"), F.col("date").cast("date"))
     bars = nightly.select(
         "ingestion_date",
         "date",
         "high",
         "low",
-        (bar_age() > LOOKBACK_DAYS).alias("late"),
+        (age > LOOKBACK_DAYS).alias("late"),
         F.greatest(*(F.col(name).isNull() for name in OHLCV)).alias("has_null"),
         (F.least(*OHLCV) < 0).alias("negative"),
     )
