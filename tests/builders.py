@@ -53,11 +53,12 @@ def table(spark, name: str, records=()):
     return spark.createDataFrame(_arrow(INPUT_TABLES[name], records), ddl(INPUT_TABLES[name]))
 
 
-def deliver(folder: Path, name: str, records) -> None:
-    """Add one file to the input table `name` in `folder`."""
+def deliver(folder: Path, name: str, records) -> Path:
+    """Add one file to the input table `name` in `folder`, and return it."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
     file = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
     pq.write_table(_arrow(INPUT_TABLES[name], records), file)
+    return file
 
 
 def bar(ticker, when, close, load="2025-01-01", run="1", **other) -> dict:

@@ -1,6 +1,8 @@
-"""Each stream gets its input shuffled, in pieces, across restarts and with a batch replayed."""
+"""Each stream gets its input shuffled, in ever older files, with restarts and a replayed batch."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,8 @@ from tierfolio.streaming.latest_bars import LatestBars
 from tierfolio.streaming.nightly_ingest import NightlyIngest
 from tierfolio.streaming.price_upsert import start_price_upsert
 
+SECONDS_PER_MONTH = 30 * 86400
+
 
 @pytest.fixture
 def state(tmp_path) -> str:
@@ -30,7 +34,8 @@ def rough_ride(spark, small_data, tmp_path, state):
         rows = run_sql(small_data, f"FROM {name}").to_pylist()
         random.Random(0).shuffle(rows)
         for piece in range(3):
-            deliver(tmp_path, name, rows[piece::3])
+            written = time.time() - piece * SECONDS_PER_MONTH
+            os.utime(deliver(tmp_path, name, rows[piece::3]), (written, written))
             start(stream_table(spark, str(tmp_path), name)).awaitTermination()
             if piece == 1:
                 # As if the job had died after storing the batch but before recording that.

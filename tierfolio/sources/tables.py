@@ -53,5 +53,7 @@ def stream_table(
     return (
         spark.readStream.schema(ddl(INPUT_TABLES[name]))
         .option("maxBytesPerTrigger", bytes_per_batch)
+        # By default a file is skipped if it arrives with a modification time over a week old.
+        .option("maxFileAge", "36500d")
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
