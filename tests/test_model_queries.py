@@ -9,7 +9,16 @@ from tests.comparing import assert_same_rows, run_sql
 from tierfolio.domain import ASSETS, TIER_NAMES
 from tierfolio.operators.dimensions import dim_risk_tier
 from tierfolio.operators.features import LABEL
-from tierfolio.queries import checks, checks_sql, curation_sql, forecasting, portfolios, screening
+from tierfolio.plans.model import publish_optimal_weights
+from tierfolio.queries import (
+    checks,
+    checks_sql,
+    curation_sql,
+    forecasting,
+    inputs,
+    portfolios,
+    screening,
+)
 from tierfolio.queries import forecasting_sql as sql
 
 KEY = ["ticker", "price_date"]
@@ -194,6 +203,13 @@ def test_model_run_metrics_follow_from_the_weights(spark, standard_weights, data
     assert (metrics.cost_drag >= 0).all()
 
 
+def test_leak_free_metrics_follow_from_purged_weights_a_day_later(spark, lake, data_dir):
+    features = inputs.asset_features(spark, data_dir)
+    weights = publish_optimal_weights(lake, features, dim_risk_tier(spark), purge_labels=True)
+    delayed = weights.withColumn("rebal_date", weights.rebal_date + 1).toPandas()
+    check_metrics(portfolios.leak_free_model_run(spark, data_dir).toPandas(), delayed, data_dir)
+
+
 def test_stock_model_ranks_the_held_out_rows(stock_holdout, data_dir):
     expected = held_out_rows(data_dir, sql.STOCK_TRAINING_SPLIT)
     assert_same_rows(stock_holdout.drop("prediction"), expected)

@@ -98,14 +98,27 @@ def fact_tier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.publish_optimal_weights(Lake.scratch(spark), features, dim_risk_tier(spark))
 
 
-def portfolio_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole model stage for the standard tiers, and return the published metrics."""
+def _standard_model_metrics(
+    spark: SparkSession, data_dir: str, purge_labels: bool, execution_lag: int
+) -> DataFrame:
     panel = inputs.asset_returns(spark, data_dir)
     answers = read_table(spark, data_dir, "questionnaires")
-    tables = model.run_portfolio_model(Lake.scratch(spark), panel, dim_risk_tier(spark), answers)
+    tables = model.run_portfolio_model(
+        Lake.scratch(spark), panel, dim_risk_tier(spark), answers, purge_labels, execution_lag
+    )
     return tables["fact_metrics"]
 
 
+def portfolio_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole model stage for the standard tiers, and return the published metrics."""
+    return _standard_model_metrics(spark, data_dir, purge_labels=False, execution_lag=0)
+
+
+def leak_free_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model stage's metrics with no lookahead: known labels only, and trades a day later."""
+    return _standard_model_metrics(spark, data_dir, purge_labels=True, execution_lag=1)
+
+
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four result tables for the hand-chosen portfolios, and read back their sizes."""
     chosen, answers = read_tables(spark, data_dir, "target_weights", "questionnaires")
