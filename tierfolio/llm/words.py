@@ -47,14 +47,26 @@ def utf8_texts(data: Ragged) -> pa.Array:
 
 
 def plain_letters(texts: pa.Array) -> pa.Array:
-    """Lower-case texts in which each run of ASCII non-letters is one space, or none at the start."""
-    data, offsets = utf8_bytes(pc.utf8_lower(texts))
-    is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
-    follows_letter = np.concatenate([[False], is_letter])
-    follows_letter[offsets] = False
-    keep = is_letter | follows_letter[:-1]
-    offsets = offsets - np.searchsorted(np.flatnonzero(~keep), offsets)
-    return utf8_texts(Ragged(np.where(is_letter, data, np.uint8(SPACE))[keep], offsets))
+    """Lower-case texts in which each run of ASCII non-letters is one space, or none at the end."""
+    data = utf8_bytes(pc.utf8_lower(texts))
+    is_ascii_letter = (data.values >= ord("a")) & (data.values <= ord("z"))
+    return _squeeze(data, is_ascii_letter | (data.values >= 0x80))
+
+
+def single_spaced(texts: pa.Array) -> pa.Array:
+    """The words of each text, with A-Z in lower case and one space before each."""
+    data = utf8_bytes(pc.ascii_lower(pc.binary_join_element_wise("", texts, " ")))
+    return _squeeze(data, (data.values != SPACE) & ((data.values < 0x09) | (data.values > 0x0D)))
+
+
+def _squeeze(data: Ragged, wanted: np.ndarray) -> pa.Array:
+    """Keep the `wanted` bytes, and one space for each run of others that comes before one."""
+    before_wanted = np.append(wanted, False)
+    before_wanted[data.offsets] = False
+    keep = wanted | before_wanted[1:]
+    offsets = data.offsets - np.searchsorted(np.flatnonzero(~keep), data.offsets)
+    spaced = data.values * wanted + np.uint8(SPACE) * ~wanted
+    return utf8_texts(Ragged(spaced[keep], offsets))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
