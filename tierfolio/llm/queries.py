@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfolio.llm.language_id import LanguageIdentifier
+from tierfolio.llm.language_model import score_with_attention
+from tierfolio.llm.licenses import scan_licenses
 from tierfolio.llm.line_dedup import dedupe_lines
 from tierfolio.llm.mixing import cycling_weights, plan_mix
 from tierfolio.llm.near_dedup import near_duplicates
 from tierfolio.llm.packing import pack_documents
+from tierfolio.llm.permutation_index import PermutationIndex
+from tierfolio.llm.threshold_search import exact_top_k
+from tierfolio.llm.toxicity import ToxicityModel, calibrate_thresholds, flag_toxic
+from tierfolio.llm.unigram import score_with_unigrams
+from tierfolio.runtime import materialize
 from tierfolio.sources.tables import read_as_stored
 
 
@@ -16,6 +23,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, data_dir), shingle_words=3, threshold=0.85)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found to have the largest inner product."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that are within one edit of an earlier line of the corpus."""
     return dedupe_lines(_documents(spark, data_dir).select("doc_id", "text"))
@@ -37,6 +50,57 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, learned from the labels of four fifths of the documents.
+
+    `predicted` cuts the score at one half, and `flagged` at the threshold of the text's language.
+    """
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out)
+    scored = materialize(ToxicityModel.fit(docs, labels).score(docs).select("doc_id", "lang", "score"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by word counts and by self-attention, learned from four fifths."""
+    docs = _documents(spark, data_dir).select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
+        _in_fold(1, of=5).alias("held_out"),
+        "text",
+    )
+    by_counts = score_with_unigrams(docs, ~F.col("held_out"))
+    by_attention = score_with_attention(docs, ~F.col("held_out")).drop("held_out")
+    return by_counts.join(by_attention.dropDuplicates(["key"]), "key").select(
+        "key.doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each text declares, and the sentences by which they were recognised."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", " ").alias("licenses"),
+        "category",
+        F.array_join("sentence_ids", " ").alias("sentence_ids"),
+    )
+
+
+def exact_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in 256ths."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, scale=256)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a mix of 150% of the corpus, at two epochs at most."""
     docs = _documents(spark, data_dir)
