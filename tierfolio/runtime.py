@@ -35,6 +35,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -43,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tierfolio-")
     if not context.getCheckpointDir():
@@ -69,7 +73,7 @@ def task_count(spark: SparkSession) -> int:
     yet, so there the configured shuffle width counts too.
     """
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if _on_one_machine(spark):
         return context.defaultParallelism
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
 
