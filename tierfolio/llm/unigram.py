@@ -1,5 +1,6 @@
 """Score texts by exact word frequencies: the baseline for a language model."""
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -65,12 +66,14 @@ def score_with_unigrams(
         )
     )
     length = F.col("words") + 1
-    logs = F.col("logs") + F.zeroifnull("more_logs") + float(np.log10(ends + _SMOOTHING))
+    known = F.col("known") + F.zeroifnull("more_known")
+    logs = F.col("logs") + F.zeroifnull("more_logs") + math.log10(ends + _SMOOTHING)
+    logs += (F.col("words") - known) * math.log10(_SMOOTHING)
     result = (
         F.col("row")
         .withField("n_tokens", length)
-        .withField("n_known", F.col("known") + F.zeroifnull("more_known") + int(ends > 0))
-        .withField("base_score", logs - length * float(np.log10(tokens + _SMOOTHING * (kinds + 1))))
+        .withField("n_known", known + int(ends > 0))
+        .withField("base_score", logs - length * math.log10(tokens + _SMOOTHING * (kinds + 1)))
     )
     return scanned.join(joined, "serial", "left").select(result.alias("row")).select("row.*")
 
