@@ -77,7 +77,11 @@ class AttentionNetwork:
         ends = np.cumsum([rows * columns for rows, columns in shape.shapes])
         parts = [part.reshape(size) for part, size in zip(np.split(weights, ends), shape.shapes)]
         self._embeddings, self._positions, self._query_key, self._direct, self._value_out = parts
-        self._visible = np.tri(shape.stride, shape.context, shape.overlap, weights.dtype)
+        # Far below the usual 1 / sqrt(d), or early steps would freeze the softmax on one place.
+        self._scale = shape.dimensions**-1.5
+        # The causal mask also favours near tokens, which gives attention a useful start.
+        back = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
+        self._visible = ((back >= 0) / (1 + np.abs(back))).astype(weights.dtype)
 
     def log_probabilities(self, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For windows of `context` symbols, ln P of the classes that follow their last `stride`."""
@@ -98,14 +102,14 @@ class AttentionNetwork:
         by_queries = (by_scores @ inputs).reshape(own.shape)
         by_inputs = attention.transpose(0, 2, 1) @ by_mixed
         by_inputs += by_scores.transpose(0, 2, 1) @ queries
-        by_own = odds @ self._direct.T + by_queries @ self._query_key.T
+        by_own = odds @ self._direct.T + by_queries @ (self._scale * self._query_key.T)
         by_inputs[:, self.shape.overlap :] += by_own.reshape(queries.shape)
 
         rows, slopes = symbols.ravel(), by_inputs.reshape(-1, own.shape[1]).T.astype(float, "C")
         parts = [
             np.array([np.bincount(rows, slope, self.shape.symbols) for slope in slopes]).T,
             by_inputs.sum(axis=0),
-            own.T @ by_queries,
+            self._scale * (own.T @ by_queries),
             own.T @ odds,
             mixed.reshape(own.shape).T @ odds,
         ]
@@ -115,7 +119,8 @@ class AttentionNetwork:
         inputs = self._embeddings.take(symbols, axis=0)
         inputs += self._positions
         own = inputs[:, self.shape.overlap :].reshape(-1, self.shape.dimensions)
-        queries = (own @ self._query_key).reshape(len(inputs), self.shape.stride, -1)
+        queries = own @ (self._scale * self._query_key)
+        queries = queries.reshape(len(inputs), self.shape.stride, -1)
         attention = _exponentiate(queries @ inputs.transpose(0, 2, 1))
         attention *= self._visible
         attention *= (1 / _row_sums(attention))[..., None]
