@@ -41,7 +41,7 @@ _APPLIES = (
 
 def _version(number: str) -> str:
     major, minor = number.split(".")
-    spelt = f"{major}(?: 0)?+" if minor == "0" else f"{major} {minor}"
+    spelt = f"{major}(?: 0|(?! [0-9] ))" if minor == "0" else f"{major} {minor}"
     return rf" ?(?:version |v ?)?{spelt}"
 
 

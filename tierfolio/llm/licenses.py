@@ -11,7 +11,7 @@ from tierfolio.llm.license_rules import CATEGORIES, CATEGORY_OF, CUES, RESERVED,
 
 UNKNOWN = "unknown"
 # A sentence may wrap, so a line break ends it only if the next line has nothing but comment marks.
-_SENTENCE_END = r"(?<!\bv|\binc|\bltd)[.!?]\s|\n[ \t\r#*/;%-]*+\n"
+_SENTENCE_END = r"[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|\n[ \t\r#*/;%-]*+\n"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
