@@ -21,6 +21,7 @@ from tierfolio.llm.vectors import SHARD_ROWS, as_matrix, best_of, finite_vectors
 from tierfolio.runtime import materialize
 
 _ORDERED_AT_ONCE = 1024
+_PROBES = 127
 
 
 @dataclass(frozen=True)
@@ -97,15 +98,17 @@ def _search_shard(
     block: pa.Table, shard: pa.Table, pivots: int, k: int, share: float, least: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
-    files, norms = InvertedFiles(as_matrix(shard["nearest"]), pivots), _split_norms(vectors)[1]
-    # The mean distance of unrelated orders stands for a right angle, where length does not help.
-    by_chance = np.minimum.outer(files.weights, files.weights).sum() / pivots
-    unrelated = 2 * (files.weights.sum() - by_chance)
+    files = InvertedFiles(as_matrix(shard["nearest"]), pivots)
+    directions, norms = _split_norms(vectors)
+    probes = slice(None, None, math.ceil(len(ids) / _PROBES))
     shortlist = min(max(least, math.ceil(share * len(ids))) + 1, len(ids))
 
     queries = as_matrix(block["embedding"], vectors.shape[1])
     for own, query, nearest in zip(block["vec_id"].to_numpy(), queries, as_matrix(block["nearest"])):
-        promise = (unrelated - files.footrule(nearest)) * norms
+        # A few probes put the distances on the scale of cosines, so that lengths can weigh them.
+        distances, cosines = files.footrule(nearest), directions[probes] @ query
+        slope = (cosines.std() or 1) / (distances[probes].std() or distances.max() + 1)
+        promise = (cosines.mean() + slope * (distances[probes].mean() - distances)) * norms
         rows = np.flatnonzero(promise >= np.partition(promise, -shortlist)[-shortlist])
         rows = rows[ids[rows] != own]
         # Unlike a matrix product, this rounds every row alike, so equal vectors tie.
