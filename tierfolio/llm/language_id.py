@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 STRETCH_BYTES = 256
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 256
+_LOTS_PER_EXCERPT = 4
 # Neighbouring phrases are not independent evidence, so this many bits only double the odds.
 _BITS_PER_DOUBLING = 8
 
@@ -109,11 +110,15 @@ class LanguageIdentifier:
             draw.alias("draw"),
             F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("excerpt"),
         )
-        # Spark applies the limit on the rank inside each scan task too, before the shuffle.
-        turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = excerpts.withColumn("turn", turn).where(F.col("turn") <= excerpts_per_language)
+        # Texts fall into lots that keep one each, so no language and no mass of copies fills a task.
+        lot = F.pmod("draw", F.lit(_LOTS_PER_EXCERPT * excerpts_per_language))
+        thinned = excerpts.groupBy("lang", lot).agg(
+            F.min("draw").alias("draw"), F.min_by("excerpt", "draw").alias("excerpt")
+        )
+        turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+        chosen = thinned.withColumn("turn", turn).where(F.col("turn") <= excerpts_per_language)
         samples = {}
-        for row in chosen.distinct().orderBy("turn", "lang").limit(max_excerpts).collect():
+        for row in chosen.orderBy("turn", "lang").limit(max_excerpts).collect():
             samples.setdefault(row.lang, []).append(row.excerpt)
         return cls({language: " ".join(parts) for language, parts in samples.items()})
 
