@@ -95,7 +95,7 @@ def deletion_variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, n
 
     The hash is a polynomial over the characters, so one pass gives it for every last deletion.
     """
-    chars = scramble(np.frombuffer(line.encode("utf-32-le"), np.uint32) + np.uint64(1))
+    chars = scramble(_code_points(line) + np.uint64(1))
     powers = np.cumprod(np.full(len(chars) + 1, _BASE, np.uint64))
     yield (chars * powers[1:]).sum(keepdims=True), np.zeros(1, np.uint64)
     for earlier in range(max_edits):
@@ -127,12 +127,29 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
         .distinct()
     )
     partners = lines.select(F.col("place").alias("earlier"), F.col("line").alias("partner"))
-    return (
-        pairs.join(partners, "earlier")
-        .join(lines, "place")
-        .where(F.levenshtein("line", "partner", max_edits) >= 0)
-        .select("place.*")
-    )
+
+    @F.arrow_udf("boolean")
+    def is_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        both = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array([_within(_code_points(a), _code_points(b), max_edits) for a, b in both])
+
+    texts = pairs.join(partners, "earlier").join(lines, "place")
+    return texts.where(is_near("line", "partner")).select("place.*")
+
+
+def _code_points(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), np.uint32)
+
+
+def _within(one: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Spark's own test is quadratic in the length."""
+    shorter = min(len(one), len(other))
+    differing = np.flatnonzero(one[:shorter] != other[:shorter])
+    if not len(differing):
+        return abs(len(one) - len(other)) <= edits
+    one, other = one[differing[0] :], other[differing[0] :]
+    rests = ((one[1:], other[1:]), (one[1:], other), (one, other[1:]))
+    return edits > 0 and any(_within(*rest, edits - 1) for rest in rests)
 
 
 def _variant_rows(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
