@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tierfolio.llm.batches import ROW_BYTES, share, sorted_groups
 from tierfolio.llm.subwords import SubwordEncoder
-from tierfolio.runtime import spread
+from tierfolio.runtime import task_count
 
 PIECE_SCHEMA = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, padding long, ids binary"
 )
 _SEQUENCES_PER_SHARD = 2**32
+_SHARDS_PER_TASK = 64
 
 
 class Piece(NamedTuple):
@@ -59,7 +60,8 @@ def pack_documents(
     encoder = share(docs.sparkSession, SubwordEncoder(tokenizer_path))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / shard_bytes)))
+    shards = math.ceil(total_bytes / shard_bytes)
+    tasks = min(shards, max(task_count(docs.sparkSession), shards // _SHARDS_PER_TASK))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, next_id, seen = None, 0, Counter()
@@ -76,7 +78,8 @@ def pack_documents(
             yield _piece_rows(windows, names, tokens, next_id, capacity)
             next_id += len(windows)
 
-    dealt = spread(rows.withColumn("shard", shard), "shard")
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    dealt = rows.withColumn("shard", shard).repartitionById(tasks, "shard")
     return dealt.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
 
 
