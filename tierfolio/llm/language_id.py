@@ -125,7 +125,9 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `entropy` to rows that have a `text`, with no shuffle.
 
-        `score` is the winner's share of the belief, from 0 to 1, and `entropy` its bits per byte.
+        `score` is the share of the text that is believed to be in the winning language, so it is low
+        for mixed texts as well as for doubtful ones. `entropy` is the winner's bits per byte.
+
         Whole texts count, however long. A text that is null or has no letter is `und` with score 0
         and no entropy, as is every text if nothing was learned. Ties go to the first language by
         name. Each row is judged alone, so repeated rows stay and an empty table stays empty. Other
@@ -143,18 +145,20 @@ class LanguageIdentifier:
         known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         known &= bool(self.languages)
         data = utf8_bytes(plain_letters(texts))
-        bits = self.code_lengths(data) if known.any() else np.zeros((1, len(texts)))
-        fewest = bits.min(axis=0)
-        belief = 1 / np.exp2((fewest - bits) / _BITS_PER_DOUBLING).sum(axis=0)
-        winner = np.where(known, bits.argmin(axis=0), len(self.languages))
+        bits, owners, lengths = self.parse(data)
+        totals = np.array([np.bincount(owners, own, len(texts)) for own in bits])
+        winner, sizes = totals.argmin(axis=0), np.maximum(data.lengths, 1)
+        odds = np.exp2((bits.min(axis=0) - bits) / _BITS_PER_DOUBLING)
+        belief = odds[winner[owners], np.arange(len(owners))] / odds.sum(axis=0)
+        names = pa.array([*self.languages, UNDETERMINED])
         return {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(winner),
-            "score": pa.array(np.where(known, belief, 0.0)),
-            "entropy": pa.array(fewest / np.maximum(data.lengths, 1), mask=~known),
+            "lang_pred": names.take(np.where(known, winner, len(self.languages))),
+            "score": pa.array(known * np.bincount(owners, belief * lengths, len(texts)) / sizes),
+            "entropy": pa.array(totals.min(axis=0) / sizes, mask=~known),
         }
 
-    def code_lengths(self, data: Ragged) -> np.ndarray:
-        """The bits that each language (rows) needs for each text (columns)."""
+    def parse(self, data: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bits that each language (rows) needs for each stretch, and its text and length."""
         counts = -(-data.lengths // STRETCH_BYTES)
         within = positions_within(counts) * STRETCH_BYTES
         owners = np.repeat(np.arange(len(counts)), counts)
@@ -169,4 +173,4 @@ class LanguageIdentifier:
             automaton.phrase_bits * automaton.count_phrases(stretches, active[active > 0])
             for automaton in self._automata
         ]
-        return np.array([np.bincount(owners[order], own, len(counts)) for own in bits])
+        return np.array(bits or [np.zeros(len(order))]), owners[order], lengths[order]
