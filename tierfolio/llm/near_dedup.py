@@ -18,6 +18,8 @@ from tierfolio.runtime import materialize, spread
 
 # In a block, a set counts as at least this many shingles, which bounds the block's sets as well.
 _LEAST_WEIGHT = 512
+# Up to this many blocks, letting all of them meet is cheaper than counting their shingles first.
+_FEW_BLOCKS = 4
 
 
 def near_duplicates(
@@ -54,9 +56,14 @@ def near_duplicates(
     members = _neighbourhoods(candidate_groups(sets, forest), sets, block_shingles)
     confirm = partial(_confirm, texts=texts, width=shingle_words, threshold=threshold)
     roots = connected_components(copies.union(confirm(_own_blocks(members))))
-    crossing = materialize(_crossing_blocks(members.where(F.col("blocks") > 1), roots))
-    if not crossing.isEmpty():
-        roots = connected_components(confirm(crossing).union(roots.select("root", "id")))
+    crowded = members.where(F.col("blocks") > 1)
+    if not crowded.isEmpty():
+        unsettled = _with_strays(crowded, roots)
+        if not unsettled.where(F.col("stray_blocks") > _FEW_BLOCKS).isEmpty():
+            unsettled = _with_strays(_able_to_link(unsettled, texts, shingle_words, threshold), roots)
+        if not unsettled.isEmpty():
+            further = confirm(_crossing_blocks(unsettled))
+            roots = connected_components(further.union(roots.select("root", "id")))
 
     rows = sketches.select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
     labelled = replace_by_root(rows, measured(roots, roots.count()), "component_id")
@@ -87,7 +94,8 @@ def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) ->
     """Pool overlapping groups, so that a text is fetched about once instead of once per pair.
 
     A group moves to `home`, the smallest id of any group that it overlaps. Only one step is taken,
-    so a chain of groups does not become one. Returns `home, id, block, blocks`.
+    so a chain of groups does not become one. Returns `home, id`, the member's `load` as a share of a
+    block, and the `blocks` that its neighbourhood fills.
     """
     groups = materialize(groups)
     rows = groups.count()
@@ -99,37 +107,72 @@ def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) ->
     pooled = groups.withColumn("home", F.col("id"))
     for key in ("group", "id", "group"):
         pooled = with_least(pooled, key)
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    members = materialize(
-        sets.select("id", weight).join(measured(pooled.select("home", "id").distinct(), rows), "id")
-    )
-    blocks = F.least(F.ceil(F.sum("weight") / block_shingles), F.count("*")).alias("blocks")
-    return members.join(measured(members.groupBy("home").agg(blocks), rows), "home").select(
-        "home", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "blocks"
-    )
+    load = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / block_shingles, F.lit(1.0))
+    homes = measured(pooled.select("home", "id").distinct(), rows)
+    members = materialize(sets.select("id", load.alias("load")).join(homes, "id"))
+    sizes = members.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
+    return members.join(measured(sizes, rows), "home")
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block. The home document joins all of them, to tie close copies together."""
-    tile = F.xxhash64("home", "block").alias("tile")
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("tile")
     return members.select(tile, F.explode(F.array("id", "home")).alias("id")).distinct()
 
 
-def _crossing_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The tiles that can still add a link between two blocks of a neighbourhood.
+def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of neighbourhoods that are not one component yet.
+
+    Adds each member's `root`, that of the largest component as `core`, and how many blocks the core and
+    the strays, all others, would fill.
+    """
+    members = members.select("home", "id", "load", F.col("id").alias("root"))
+    rooted = materialize(replace_by_root(members, measured(roots, roots.count()), "root"))
+    sizes = rooted.groupBy("home", "root").agg(F.sum("load").alias("load"))
+    cores = sizes.groupBy("home").agg(
+        F.max(F.struct("load", "root"))["root"].alias("core"),
+        F.ceil(F.max("load")).alias("core_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+    )
+    return rooted.join(measured(cores.where(F.col("stray_blocks") > 0)), "home")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Leave out members that share too few shingles with all their neighbours to match any one.
 
-    Members of its largest component need not meet each other again. The strays, all others, are
-    dealt into fresh blocks, and each of those meets every other block.
+    This loses no link, and spares documents that merely share a long passage from meeting in pairs.
     """
-    rooted = replace_by_root(members.withColumn("root", F.col("id")), measured(roots), "root")
-    sizes = rooted.groupBy("home", "blocks", "root").count()
-    stray_share = 1 - F.max("count") / F.sum("count")
-    unsettled = sizes.groupBy("home").agg(
-        F.max(F.struct("count", "root"))["root"].alias("core"),
-        F.ceil(F.max("blocks") * stray_share).alias("stray_blocks"),
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.select(["home", "id"])
+            for block in text_blocks(batch["text"]):
+                sets = shingle_sets(block, width)
+                sizes = np.array([len(row) for row in sets])
+                owners, rest = rest.take(np.repeat(range(len(sets)), sizes)), rest[len(sets) :]
+                columns = [*owners.columns, np.repeat(sizes, sizes), np.concatenate(sets).view(int)]
+                yield pa.record_batch(columns, ["home", "id", "size", "shingle"])
+
+    held = texts.join(measured(members.select("home", "id")), "id").mapInArrow(
+        shingles, "home long, id long, size long, shingle long"
+    )
+    hopeless = (
+        held.groupBy("home", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+        .groupBy("home", "id")
+        .agg((1 - F.count("*") / F.max("size")).alias("shared"))
+        .where(F.col("shared") < threshold - 1e-6)
     )
+    # The counts say nothing about an id that has several texts.
+    single = texts.groupBy("id").count().where(F.col("count") == 1)
+    return members.join(hopeless.join(single, "id", "left_semi"), ["home", "id"], "left_anti")
+
+
+def _crossing_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which each block of strays meets every block. The core need not meet itself again."""
     is_stray, last_stray = F.col("root") != F.col("core"), F.col("stray_blocks") - 1
-    core_blocks = F.col("blocks") - last_stray
+    core_blocks = F.col("core_blocks")
 
     def dealt(blocks: Column) -> Column:
         return F.pmod(F.xxhash64("id"), blocks)
@@ -138,11 +181,8 @@ def _crossing_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     own = F.when(is_stray, dealt(F.col("stray_blocks"))).otherwise(-1 - dealt(core_blocks))
     others = F.sequence(F.when(is_stray, -core_blocks).otherwise(0), last_stray)
     tile = F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other"))
-    return (
-        rooted.join(measured(unsettled.where(F.col("stray_blocks") > 0)), "home")
-        .select("home", "id", own.alias("own"), F.explode(others).alias("other"))
-        .select(tile.alias("tile"), "id")
-    )
+    meetings = members.select("home", "id", own.alias("own"), F.explode(others).alias("other"))
+    return meetings.select(tile.alias("tile"), "id")
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
