@@ -1,15 +1,15 @@
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import column, day, frame, panel_of, random_returns
 from tests.comparing import assert_same_rows
 from tierfolio.kernels.boosting import BoostingSettings, fit_trees
-from tierfolio.operators import evaluation
+from tierfolio.operators import evaluation, tree_fitting
 from tierfolio.operators.features import FEATURES, LABEL, training_split
-from tierfolio.operators.vol_model import VolatilityModel, grid_cells
+from tierfolio.operators.vol_model import VolatilityModel
 from tierfolio.operators.walk_forward import walk_forward
 from tierfolio.plans.forecasting import prepare_features
 
@@ -29,18 +29,6 @@ def test_one_tree_finds_the_best_split_of_an_exhaustive_search():
     assert stump.gains.sum() == pytest.approx(gain(best))
 
 
-def test_a_cell_acts_like_the_rows_in_it():
-    random = np.random.default_rng(0)
-    rows = random.integers(0, 4, (500, 3)).astype(float)
-    labels = rows[:, 0] * rows[:, 1] + random.normal(size=500)
-    cells, cell_of, copies = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
-    settings = BoostingSettings(trees=40, row_sampling=1.0)
-    on_cells = fit_trees(cells, np.bincount(cell_of, labels) / copies, settings, copies)
-    np.testing.assert_allclose(
-        on_cells.predict(rows), fit_trees(rows, labels, settings).predict(rows)
-    )
-
-
 def test_constant_input_gives_the_mean_everywhere():
     trees = fit_trees(np.ones((3, 5)), np.full(3, 2.0), BoostingSettings())
     assert trees.predict(np.array([[-1e9] * 5, [1e9] * 5])).tolist() == [2.0, 2.0]
@@ -55,33 +43,51 @@ def sets(spark):
 
 @pytest.fixture(scope="module")
 def model(sets):
-    return VolatilityModel.fit(sets[0])
+    return VolatilityModel.fit(sets[0], BoostingSettings(trees=20, learning_rate=0.2))
 
 
-def test_the_grid_is_as_accurate_as_mllib_on_held_out_rows(sets, model):
-    train, test = map(
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform, sets
-    )
-    mllib = GBTRegressor(labelCol=LABEL, maxIter=30, maxDepth=4, seed=42).fit(train)
+def training_table(spark, rows, labels):
+    table = pd.DataFrame(rows, columns=FEATURES).assign(**{LABEL: labels}, price_date=day(1))
+    return spark.createDataFrame(pa.table(table.assign(ticker=table.index.astype(str))))
+
+
+def test_histograms_from_several_tasks_give_the_trees_of_one(spark, monkeypatch):
+    monkeypatch.setattr(tree_fitting, "_LEAST_ROWS_PER_TASK", 500)
+    random = np.random.default_rng(0)
+    rows = random.integers(1, 9, (2000, 5)).astype(float)
+    labels = rows[:, 0] * rows[:, 3] + rows[:, 4] + random.normal(size=2000)
+    settings = BoostingSettings(4, 3, 0.5, row_sampling=1.0, feature_sampling=1.0)
+    spread = VolatilityModel.fit(training_table(spark, rows, labels), settings, trees_per_pass=1)
+    expected = fit_trees(rows, labels, settings)
+    np.testing.assert_allclose(spread.trees.predict(rows), expected.predict(rows), rtol=1e-6)
+    np.testing.assert_allclose(spread.trees.gains, expected.gains, rtol=1e-6)
+
+
+def test_a_signal_in_the_tail_of_momentum_is_learned_as_by_sequential_boosting(spark):
+    random = np.random.default_rng(1)
+    rows = random.normal(size=(12_000, 5))
+    signal = 0.2 + 0.05 * rows[:, 0] + 0.4 * (rows[:, 2] < np.quantile(rows[:, 2], 0.05))
+    labels, train, test = signal + random.normal(0, 0.01, 12_000), slice(9000), slice(9000, None)
+    fitted = VolatilityModel.fit(training_table(spark, rows[train], labels[train]))
 
-    def rmse(rows, forecast):
-        return rows.agg(F.sqrt(F.avg(F.pow(forecast - F.col(LABEL), 2)))).first()[0]
+    def rmse(trees):
+        return np.sqrt(np.mean((trees.predict(rows[test]) - labels[test]) ** 2))
 
-    ours = rmse(test, model.forecast())
-    assert ours < 1.05 * rmse(mllib.transform(test), F.col("prediction"))
-    assert ours < rmse(test, F.lit(train.agg(F.avg(LABEL)).first()[0]))
+    assert rmse(fitted.trees) < 1.1 * rmse(fit_trees(rows[train], labels[train], BoostingSettings()))
+    shares = dict(fitted.importances())
+    assert shares["mom_21"] > 0.5 and shares["mom_21"] + shares["vol_21"] > 0.97
 
 
-def test_every_row_is_in_the_grid_and_forecasts_follow_the_trees(sets, model):
-    train, test = sets
-    assert sum(column(grid_cells(train, model.edges), "copies")) == train.count()
-    scored = test.withColumn("prediction", model.forecast()).toPandas()
+def test_forecasts_follow_the_trees(sets, model):
+    scored = sets[1].withColumn("prediction", model.forecast()).toPandas()
     assert (scored.prediction == model.trees.predict(scored[list(FEATURES)].to_numpy())).all()
 
 
-def test_the_fit_does_not_depend_on_partitioning(sets, model):
-    refitted = VolatilityModel.fit(sets[0].repartition(7))
-    assert refitted.edges == model.edges
+def test_the_fit_does_not_depend_on_partitioning(sets, model, monkeypatch):
+    monkeypatch.setattr(tree_fitting, "_LEAST_ROWS_PER_TASK", 1000)
+    settings = BoostingSettings(trees=20, learning_rate=0.2)
+    refitted = VolatilityModel.fit(sets[0].repartition(7), settings)
+    assert np.array_equal(refitted.trees.thresholds, model.trees.thresholds)
     assert np.array_equal(refitted.trees.leaves, model.trees.leaves)
 
 

@@ -1,14 +1,15 @@
-"""Gradient-boosted regression trees with squared error, for one bounded training set.
+"""Gradient-boosted regression trees with squared error, grown from histograms.
 
 See Friedman (2002), "Stochastic gradient boosting". Trees are complete and stored in heap order:
 node k has the children 2k and 2k + 1, and a row goes right when its feature reaches the threshold.
+A row's residual and its count ride in one complex number, so that one pass sums both.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_BINS = 64
+BINS = 64
 # Added to every leaf's row count, which pulls the values of small leaves toward 0.
 _LEAF_PENALTY = 1.0
 
@@ -24,6 +25,11 @@ class BoostingSettings:
     feature_sampling: float = 0.8
     seed: int = 42
 
+    def draw_features(self, draws: np.random.Generator, n_features: int) -> np.ndarray:
+        """The features that one tree may split on."""
+        per_tree = max(1, round(n_features * self.feature_sampling))
+        return np.sort(draws.permutation(n_features)[:per_tree])
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -35,6 +41,13 @@ class Trees:
     leaves: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def flat(cls, intercept: float, n_features: int, settings: BoostingSettings) -> "Trees":
+        """Trees that have yet to be grown, and so forecast `intercept`."""
+        shape = (settings.trees, 2**settings.depth)
+        splits = np.zeros(shape, np.intp), np.full(shape, np.inf)
+        return cls(intercept, *splits, np.zeros(shape), np.zeros(n_features))
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The forecast for each row of a feature matrix."""
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
@@ -49,83 +62,86 @@ class Trees:
         return total
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Where each bin ends and the next begins; infinite for the last and for unused bins."""
-    distinct = np.unique(values)
-    chosen = np.unique(np.arange(_BINS) * len(distinct) // _BINS)[1:]
-    return np.concatenate([distinct[chosen], np.full(_BINS - len(chosen), np.inf)])
+def to_bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The bin of every value, with one row per feature."""
+    return np.array([np.searchsorted(*pair, "right") for pair in zip(edges, rows.T, strict=True)])
+
 
+def totals(slots: np.ndarray, tallies: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the tallies in each of `size` slots."""
+    sums = np.zeros(size, dtype=complex)
+    np.add.at(sums, slots, tallies)
+    return sums
 
-def _totals(slots: np.ndarray, tallies: np.ndarray, size: int) -> np.ndarray:
-    totals = np.zeros(size, dtype=complex)
-    np.add.at(totals, slots, tallies)
-    return totals
 
+def leaf_value(sums: np.ndarray) -> np.ndarray:
+    """The mean residual, shrunk a little."""
+    return sums.real / (sums.imag + _LEAF_PENALTY)
 
-def _leaf_value(totals: np.ndarray) -> np.ndarray:
-    return totals.real / (totals.imag + _LEAF_PENALTY)
 
+def histograms(bins: np.ndarray, node: np.ndarray, tallies: np.ndarray, level: int) -> np.ndarray:
+    """The totals by node of `level`, feature and bin."""
+    first_slot, size = node * BINS, 2**level * BINS
+    sums = np.array([totals(first_slot + column, tallies, size) for column in bins])
+    return sums.reshape(len(bins), -1, BINS).swapaxes(0, 1)
 
-def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's feature, last left bin and gain, from its totals per feature and bin."""
-    left = histograms.cumsum(axis=2)
+
+def best_splits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's feature, last left bin and gain, from its `histograms`."""
+    left = sums.cumsum(axis=2)
     right = left[..., -1:] - left
-    fit = left.real * _leaf_value(left) + right.real * _leaf_value(right)
-    gain = (fit - fit[..., -1:]).reshape(len(histograms), -1)
-    feature, last_left = np.divmod(gain.argmax(axis=1), _BINS)
+    fit = left.real * leaf_value(left) + right.real * leaf_value(right)
+    gain = (fit - fit[..., -1:]).reshape(len(sums), -1)
+    feature, last_left = np.divmod(gain.argmax(axis=1), BINS)
     best = gain.max(axis=1)
-    return feature, np.where(best > 0, last_left, _BINS - 1), best
+    return feature, np.where(best > 0, last_left, BINS - 1), best
+
+
+def descend(
+    bins: np.ndarray, node: np.ndarray, feature: np.ndarray, last_left: np.ndarray
+) -> np.ndarray:
+    """Each row's node on the next level, given the splits of its own."""
+    cells = (feature * len(node)).take(node) + np.arange(len(node))
+    return 2 * node + (bins.take(cells) > last_left.take(node))
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Where each bin ends and the next begins; infinite for the last and for unused bins."""
+    distinct = np.unique(values)
+    chosen = np.unique(np.arange(BINS) * len(distinct) // BINS)[1:]
+    return np.concatenate([distinct[chosen], np.full(BINS - len(chosen), np.inf)])
 
 
 def _grow(bins: np.ndarray, tallies: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """Grow a tree level by level. Returns each row's leaf, then the splits of nodes 1, 2, 3..."""
-    n_rows = bins.shape[1]
-    node, row_numbers, levels = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), []
+    node, levels = np.zeros(bins.shape[1], dtype=np.intp), []
     for level in range(depth):
-        first_slot, size = node * _BINS, 2**level * _BINS
-        totals = np.array([_totals(first_slot + column, tallies, size) for column in bins])
-        feature, last_left, gain = _best_splits(totals.reshape(len(bins), -1, _BINS).swapaxes(0, 1))
+        feature, last_left, gain = best_splits(histograms(bins, node, tallies, level))
         levels.append((feature, last_left, gain))
-        node = 2 * node + (bins.ravel()[(feature * n_rows)[node] + row_numbers] > last_left[node])
+        node = descend(bins, node, feature, last_left)
     return node, *map(np.concatenate, zip(*levels, strict=True))
 
 
-def fit_trees(
-    rows: np.ndarray,
-    labels: np.ndarray,
-    settings: BoostingSettings,
-    copies: np.ndarray | None = None,
-) -> Trees:
-    """Fit an ensemble. A row with `copies` stands for that many rows with its mean label."""
+def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> Trees:
+    """Fit an ensemble on a training set of bounded size."""
     row_draws, feature_draws = np.random.default_rng(settings.seed).spawn(2)
     n_rows, n_features = rows.shape
     edges = np.array([_bin_edges(column) for column in rows.T])
-    bins = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, rows.T, strict=True)])
-    per_tree = max(1, round(n_features * settings.feature_sampling))
-
-    shape = (settings.trees, 2**settings.depth)
-    model = Trees(
-        intercept=float(np.average(labels, weights=copies)),
-        features=np.zeros(shape, dtype=np.intp),
-        thresholds=np.full(shape, np.inf),
-        leaves=np.zeros(shape),
-        gains=np.zeros(n_features),
-    )
+    bins = to_bins(edges, rows)
+
+    model = Trees.flat(float(labels.mean()), n_features, settings)
     residuals = labels - model.intercept
-    # A row's residual and its count ride in one complex number, so that one pass sums both.
     tallies = np.empty(n_rows, dtype=complex)
     for tree in range(settings.trees):
-        if copies is None:
-            tallies.imag = row_draws.random(n_rows) < settings.row_sampling
-        else:
-            tallies.imag = row_draws.binomial(copies, settings.row_sampling)
+        tallies.imag = row_draws.random(n_rows) < settings.row_sampling
         tallies.real = residuals * tallies.imag
-        offered = np.sort(feature_draws.permutation(n_features)[:per_tree])
+        offered = settings.draw_features(feature_draws, n_features)
         leaf, place, last_left, gain = _grow(bins[offered], tallies, settings.depth)
 
         model.features[tree, 1:] = offered[place]
         model.thresholds[tree, 1:] = edges[offered[place], last_left]
-        model.leaves[tree] = settings.learning_rate * _leaf_value(_totals(leaf, tallies, shape[1]))
+        sums = totals(leaf, tallies, 2**settings.depth)
+        model.leaves[tree] = settings.learning_rate * leaf_value(sums)
         np.add.at(model.gains, offered[place], gain)
         residuals = residuals - model.leaves[tree][leaf]
     return model

@@ -1,71 +1,15 @@
-"""One pooled volatility model, fitted on any number of rows in two passes over them.
+"""One volatility model, pooled over all tickers and fitted on all their training rows."""
 
-Trees see a feature only through the bin that it falls in, and with squared error a group of rows
-in the same bins acts like its count and mean label. So Spark first reduces the training rows to
-the occupied cells of a quantile grid, combining within each task. All rows contribute, yet the
-grid has a fixed size, and the trees are grown on it without going back to the data. Growing them
-on the rows themselves would take a pass per tree level, 1,200 in all.
-"""
-
-import math
-import pickle
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfolio.kernels.boosting import BoostingSettings, Trees, fit_trees
+from tierfolio.kernels.boosting import BoostingSettings, Trees
 from tierfolio.operators.features import BASELINE, FEATURES, LABEL
-
-# Bins per feature. Their product, 65,536, bounds the cells that one task is given.
-GRID_BINS = {"vol_21": 32, "vol_63": 32, "mom_21": 4, "mom_63": 4, "mom_126": 4}
-
-# Quantiles are read from exact counts on a fine scale: steps of 1/128 in relative terms, and even
-# steps close to zero. Unlike a sketch, this gives the same grid under any partitioning.
-_STEPS_PER_LOG_UNIT = 128
-_LINEAR_BELOW = 1e-6
-
-
-def _grid_edges(train: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
-    """The lower edges of each feature's quantile bins.
-
-    Bins hold fewer rows toward both tails, where the label changes fastest.
-    """
-    values = train.unpivot([], list(bins), "feature", "value")
-    step = F.floor(F.asinh(F.col("value") / _LINEAR_BELOW) * _STEPS_PER_LOG_UNIT)
-    counts = values.groupBy("feature", step.alias("step")).count()
-    feature = Window.partitionBy("feature")
-    rows_below = F.sum("count").over(feature.orderBy("step")) - F.col("count")
-    position = F.asin(F.sqrt(rows_below / F.sum("count").over(feature))) / (math.pi / 2)
-    n_bins = F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[F.col("feature")]
-    edges = (
-        counts.withColumn("bin", F.floor(n_bins * position))
-        .groupBy("feature", "bin")
-        .agg((F.sinh(F.min("step") / _STEPS_PER_LOG_UNIT) * _LINEAR_BELOW).alias("edge"))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("edge")))
-    )
-    return dict(edges.collect())
-
-
-def _edge_below(feature: str, edges: list[float]) -> str:
-    """SQL that finds, by bisection, the lower edge of the bin that a feature falls in."""
-    middle = len(edges) // 2
-    if not middle:
-        return f"double('{edges[0]}')"
-    low, high = _edge_below(feature, edges[:middle]), _edge_below(feature, edges[middle:])
-    return f"if({feature} < double('{edges[middle]}'), {low}, {high})"
-
-
-def grid_cells(train: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
-    """The number of rows and the mean label in each occupied cell of the grid."""
-    corner = [F.expr(_edge_below(name, edges[name])).alias(name) for name in FEATURES]
-    # Single precision hides the order in which the partial sums were added.
-    label = F.avg(LABEL).cast("float").cast("double")
-    return train.groupBy(*corner).agg(F.count("*").alias("copies"), label.alias(LABEL))
+from tierfolio.operators.tree_fitting import TREES_PER_PASS, fit_boosted_trees
 
 
 @dataclass(frozen=True)
@@ -73,49 +17,25 @@ class VolatilityModel:
     """Forecasts the annualized volatility of the next 30 returns from `FEATURES`."""
 
     trees: Trees
-    edges: Mapping[str, list[float]]
 
     @classmethod
     def fit(
         cls,
         train: DataFrame,
         settings: BoostingSettings = BoostingSettings(),
-        bins: Mapping[str, int] = GRID_BINS,
+        trees_per_pass: int = TREES_PER_PASS,
     ) -> "VolatilityModel":
         """Fit on complete rows. Without any, the model forecasts 0."""
-        edges = _grid_edges(train, bins)
-        if not edges:
-            flat = fit_trees(np.zeros((1, len(FEATURES))), np.zeros(1), settings)
-            return cls(flat, dict.fromkeys(FEATURES, [0.0]))
-
-        def grow(cells: pd.DataFrame) -> pd.DataFrame:
-            cells = cells.sort_values(list(FEATURES))
-            rows, labels = cells[list(FEATURES)].to_numpy(), cells[LABEL].to_numpy()
-            trees = fit_trees(rows, labels, settings, cells["copies"].to_numpy())
-            return pd.DataFrame({"trees": [pickle.dumps(vars(trees))]})
-
-        (fitted,) = grid_cells(train, edges).groupBy().applyInPandas(grow, "trees binary").collect()
-        return cls(Trees(**pickle.loads(fitted.trees)), edges)
+        key = F.xxhash64("ticker", "price_date")
+        return cls(fit_boosted_trees(train, FEATURES, LABEL, key, settings, trees_per_pass))
 
     def forecast(self) -> Column:
-        """The model's forecast for a row that has all features. It is not floored at zero.
-
-        A cell has one forecast, so each task walks the trees only once per cell that it meets.
-        """
-        trees, cuts = self.trees, [self.edges[name][1:] for name in FEATURES]
-        shape = [len(between) + 1 for between in cuts]
+        """The model's forecast for a row that has all features. It is not floored at zero."""
+        trees = self.trees
 
         @F.pandas_udf("double")
-        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            known = np.full(math.prod(shape), np.nan)
-            for features in batches:
-                rows = features.to_numpy()
-                bins = [np.searchsorted(*pair, "right") for pair in zip(cuts, rows.T, strict=True)]
-                cells = np.ravel_multi_index(bins, shape)
-                met, examples = np.unique(cells, return_index=True)
-                new = np.isnan(known[met])
-                known[met[new]] = trees.predict(rows[examples[new]])
-                yield pd.Series(known[cells])
+        def predict(features: pd.DataFrame) -> pd.Series:
+            return pd.Series(trees.predict(np.ascontiguousarray(features)))
 
         return predict(F.struct(*FEATURES))
 
