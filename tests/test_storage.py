@@ -2,20 +2,20 @@
 
 import itertools
 import random
-import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import bar, column, day, members, table
+from tests.builders import bar, column, day, frame, members, table
 from tests.comparing import assert_same_rows
 from tierfolio import runtime
-from tierfolio.operators import bars, upsert
+from tierfolio.operators import bars, joins, upsert
 from tierfolio.operators.screener import Period
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.refresh import register_raw_tables
+from tierfolio.sources import storage
 from tierfolio.sources.raw_zone import load_dates
 
 
@@ -100,6 +100,10 @@ def files_of(store, year):
     return set(year_folder(store, year).iterdir())
 
 
+def data_files(store):
+    return set(storage.partition_files(store.warehouse.spark, store.folder))
+
+
 def test_a_correction_repairs_the_next_return_and_leaves_other_years_alone(spark, lake):
     history = [bar("A", "2020-06-01", 10.0)]
     nightly = [bar("A", f"{year}-12-31", 20.0) for year in (2022, 2024, 2025)]
@@ -119,14 +123,35 @@ def test_a_correction_repairs_the_next_return_and_leaves_other_years_alone(spark
     assert store.read().count() == 5
 
 
-@pytest.mark.parametrize("max_names", [1000, 0], ids=["by name", "by scan"])
-def test_dormant_tickers_find_their_previous_close_in_old_years(
-    spark, lake, monkeypatch, max_names
+@pytest.mark.parametrize("most_keys", [joins.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffle"])
+def test_dormant_tickers_find_their_previous_close_even_after_its_correction(
+    spark, lake, monkeypatch, most_keys
 ):
-    monkeypatch.setattr(upsert, "_MAX_NAMES", max_names)
-    old = [bar(ticker, "2010-01-01", 1.0) for ticker in ("WAKING", "BYSTANDER")]
-    store = store_of(spark, lake, old, [bar("BYSTANDER", day(1), 2.0)])
-    assert_same_rows(merge(store, bar("WAKING", day(1), 3.0)), [(2024, 3.0, 2.0, "insert")])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
+    store = store_of(spark, lake, [], [bar(ticker, "2010-01-01", 1.0) for ticker in "AB"])
+    assert_same_rows(merge(store, bar("A", day(1), 3.0)), [(2024, 3.0, 2.0, "insert")])
+    merge(store, bar("B", "2010-01-01", 2.0, run="2"))
+    assert_same_rows(merge(store, bar("B", day(1), 3.0)), [(2024, 3.0, 0.5, "insert")])
+
+
+def test_only_the_batchs_own_rows_and_their_neighbours_are_in_play(spark, lake):
+    store = store_of(spark, lake, [bar(t, day(n), 1.0) for t in "ABC" for n in range(0, 40, 2)], [])
+    batch = frame(spark, "ticker string, price_date date", [("A", day(9)), ("B", day(20))])
+    found = upsert.rows_in_play(store.read(), upsert.ticker_spans(batch))
+    expected = [(t, day(n)) for t, days in (("A", (8, 10)), ("B", (18, 20, 22))) for n in days]
+    assert_same_rows(found.select(*bars.BAR_KEY), expected)
+
+
+def test_a_merge_replaces_only_the_files_with_an_outdated_row(spark, lake):
+    store = store_of(spark, lake, [], [bar(ticker, day(1), 1.0) for ticker in "AB"])
+    built = data_files(store)
+    merge(store, bar("A", day(1), 1.0, run="2"))
+    assert data_files(store) == built
+    merge(store, bar("A", day(2), 2.0))
+    (added,) = data_files(store) - built
+    merge(store, bar("A", day(2), 3.0, run="2"))
+    assert built < data_files(store) and added not in data_files(store)
+    assert column(store.read(), "close", "close") == [1.0, 1.0, 3.0]
 
 
 @pytest.mark.parametrize("days_apart", [1, 30])
@@ -167,17 +192,21 @@ def test_merging_in_any_order_equals_a_rebuild(spark, lake):
     )
 
 
-def test_a_merge_that_dies_while_swapping_a_year_loses_nothing(spark, lake, monkeypatch):
-    store = store_of(spark, lake, [bar("OTHER", day(1), 7.0)], [bar("A", day(1), 1.0)])
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_merge_that_dies_while_swapping_files_loses_nothing(spark, lake, monkeypatch, moves):
+    store = store_of(spark, lake, [bar("OTHER", day(1), 7.0)], [bar("A", day(1), 0.5)])
+    allowed, move = iter(range(moves)), storage.move
 
-    def die_between_removal_and_rename(self, _copy):
-        shutil.rmtree(year_folder(self, 2024))
-        raise InterruptedError
+    def move_or_die(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
+    batch = [bar("A", day(1), 1.0, run="2"), bar("A", day(2), 2.0)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PriceStore, "_apply", die_between_removal_and_rename)
-        merge(store, bar("A", day(2), 2.0))
-    merge(store, bar("A", day(2), 2.0))
+        patch.setattr(storage, "move", move_or_die)
+        merge(store, *batch)
+    merge(store, *batch)
     merge(store, bar("A", day(3), 3.0))
     merge(store, bar("A", day(4), 4.0))
     assert column(store.read(), "close", "close") == [1.0, 2.0, 3.0, 4.0, 7.0]

@@ -55,6 +55,11 @@ def salted_left_join(
     return joined.where(~spare.eqNullSafe(True)).drop(*keys[1:], "_found")
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Hint to broadcast narrow rows if their known upper bound allows it."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` is among the distinct `keys`.
 

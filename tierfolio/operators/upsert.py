@@ -1,81 +1,73 @@
 """Work out what a batch of new, late or corrected bars changes in the stored price facts."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLCV
 from tierfolio.operators.bars import BAR_KEY, PRICE_COLUMNS, PROVENANCE, ranked_bar, with_returns
 
 STORED_COLUMNS = (*PRICE_COLUMNS, *PROVENANCE)
-# With more tickers than this to look up, the older years are read without a filter.
-_MAX_NAMES = 1000
-
 
-def _earlier_rows(stored: DataFrame, batch: DataFrame, first: date) -> DataFrame:
-    """Stored rows before `first`, among which is the last one of every ticker still in play.
 
-    Last year and this one answer for all but new and long-dormant tickers. Older years are
-    searched by those tickers' names, which lets the reader skip nearly all of them.
-    """
-    is_recent = F.col("year") >= first.year - 1
-    seen = stored.where(is_recent).select(*BAR_KEY).union(batch.select(*BAR_KEY))
-    starts = seen.groupBy("ticker").agg(F.min("price_date").alias("start"))
-    unanswered = starts.where(F.col("start") >= first).take(_MAX_NAMES + 1)
-    if len(unanswered) <= _MAX_NAMES:
-        named = F.col("ticker").isin([row.ticker for row in unanswered])
-        stored = stored.where(is_recent).union(stored.where(~is_recent & named))
-    return stored.where((F.col("year") <= first.year) & (F.col("price_date") < first))
+def last_closes(prices: DataFrame) -> DataFrame:
+    """Each ticker's newest `price_date` and its `close`."""
+    return prices.groupBy("ticker").agg(
+        F.max("price_date").alias("price_date"), F.max_by("close", "price_date").alias("close")
+    )
 
 
-def _last_closes(earlier: DataFrame) -> DataFrame:
-    return earlier.groupBy("ticker").agg(
-        F.max("price_date").alias("price_date"), F.max_by("close", "price_date").alias("close")
+def ticker_spans(batch: DataFrame) -> DataFrame:
+    """The `first` and `last` date that a batch brings for each of its tickers."""
+    return batch.groupBy("ticker").agg(
+        F.min("price_date").alias("first"), F.max("price_date").alias("last")
     )
 
 
-def _next_rows(stored: DataFrame, last: date) -> DataFrame:
-    later = stored.where((F.col("year") >= last.year) & (F.col("price_date") > last))
-    following = later.groupBy("ticker").agg(F.min_by(F.struct("*"), "price_date").alias("row"))
-    return following.select("row.*")
+def rows_in_play(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored rows inside each ticker's span, and the nearest one on either side.
 
+    The row before is needed for the first return, and the return of the row after may change. All
+    other rows are dropped inside the scan tasks.
+    """
+    day = F.col("price_date")
+    distance = F.greatest(F.datediff("first", day), F.datediff(day, "last"))
+    slot = F.least(F.greatest(day, F.date_sub("first", 1)), F.date_add("last", 1))
+    nearest = F.min_by(F.struct(*stored.columns), distance).alias("row")
+    return stored.join(spans, "ticker").groupBy("ticker", slot).agg(nearest).select("row.*")
 
-def price_changes(stored: DataFrame, batch: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows to write when the candidates of `batch`, dated `first` to `last`, meet `stored`.
 
-    Only the stored rows of those dates are shuffled, together with two neighbours per ticker: the
-    close before, which the first return needs, and the row after, whose return may change.
+def price_changes(incumbents: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows to write when the candidates of `batch` meet stored rows and their confirmations.
 
     `change` is `insert` for a new day, `update` if a value or the return differs, and `confirm`
-    if a higher-ranking load brought the same values. A confirmation must be stored too, or a run
-    that lies between the two loads could win when it arrives late.
+    if a higher-ranking load brought the same values. A confirmation must be remembered too, or a run
+    that lies between the two loads could win when it arrives late. `file` holds the outdated row.
     """
-    spanned = stored.where(
-        F.col("year").between(first.year, last.year) & F.col("price_date").between(first, last)
-    )
-    incumbents = spanned.unionByName(_next_rows(stored, last)).withColumn("stored", F.lit(True))
+    ranked, is_stored = ranked_bar(batch), F.col("stored").isNotNull()
     contest = (
-        incumbents.unionByName(batch, allowMissingColumns=True)
+        incumbents.withColumn("stored", F.lit(True))
+        .unionByName(batch, allowMissingColumns=True)
+        .repartition("ticker")
         .groupBy(*BAR_KEY)
         .agg(
-            F.max(ranked_bar(batch)).alias("new"),
-            F.max(F.when(F.col("stored"), ranked_bar(batch))).alias("old"),
+            F.max(ranked).alias("new"),
+            F.max(F.when(is_stored, ranked)).alias("old"),
             F.max("daily_return").alias("old_return"),
+            F.max("file").alias("file"),
+            F.bool_or(~is_stored).alias("contested"),
         )
         .select("*", "new.*")
     )
-    previous = _last_closes(_earlier_rows(stored, batch, first))
-    series = contest.unionByName(previous, allowMissingColumns=True)
     before = F.struct(*(f"old.{name}" for name in OHLCV), F.col("old_return").alias("daily_return"))
     change = (
         F.when(F.col("old").isNull(), "insert")
         .when(~F.struct(*OHLCV, "daily_return").eqNullSafe(before), "update")
         .when(~F.col("new").eqNullSafe(F.col("old")), "confirm")
     )
+    by_day = Window.partitionBy("ticker").orderBy("price_date")
+    affected = F.col("contested") | F.lag("contested").over(by_day)
     return (
-        with_returns(series)
-        .where(F.col("new").isNotNull())
-        .select(*STORED_COLUMNS, change.alias("change"))
+        with_returns(contest)
+        .select(*STORED_COLUMNS, "file", F.when(affected, change).alias("change"))
         .dropna(subset="change")
     )

@@ -1,14 +1,18 @@
 """The stored price facts: Parquet partitioned by year, rebuilt in full or merged into."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLC
-from tierfolio.operators import bars
+from tierfolio.operators import bars, upsert
+from tierfolio.operators.joins import broadcast_if_few
 from tierfolio.operators.screener import Period
-from tierfolio.operators.upsert import STORED_COLUMNS, price_changes
+from tierfolio.operators.upsert import STORED_COLUMNS
 from tierfolio.runtime import materialize
 from tierfolio.sources import storage
 from tierfolio.sources.catalog import Warehouse, declare_table
@@ -26,10 +30,17 @@ _PUBLIC = {
     "year": "int",
 }
 _PROVENANCE = {"is_history": "boolean", "ingestion_date": "string", "run_id": "string"}
+# Folders inside the table's that its readers do not see. Superseded files are kept, not deleted.
+SUPERSEDED = ".merging/superseded"
+_JOURNAL, _CONFIRMED, _CLOSES = ".merging/journal", ".merging/confirmed", ".merging/closes"
 _APPLIED = "_APPLIED"
 _RECENT_YEARS = 3
 
 
+def _year_of(path: str) -> int:
+    return int(path.split("/")[-2].removeprefix("year="))
+
+
 @dataclass(frozen=True)
 class PriceStore:
     """The table `fact_prices` of a warehouse. It allows one writer at a time.
@@ -69,57 +80,104 @@ class PriceStore:
 
     def rebuild(self, candidates: DataFrame) -> DataFrame:
         """Replace the table with the winners among `candidates`, and return it."""
-        self._write(bars.with_returns(bars.pick_winners(candidates)), self.folder, "static")
+        self._write(bars.with_returns(bars.pick_winners(candidates)), self.folder, "overwrite")
         return self.read()
 
     def merge(self, candidates: DataFrame) -> DataFrame:
         """Upsert `candidates`, and return the rows whose values changed, each with its `change`.
 
-        Only years with a changed row are rewritten. Swapping partitions is not atomic, so their
-        new content is first saved in full, and a merge that finds such a copy unapplied applies
-        it before anything else.
+        Only the batch's own tickers are shuffled, and only the files that hold an outdated row are
+        rewritten. A bar that merely confirms a stored one is noted beside the table.
         """
         self._finish_interrupted_merges()
         batch = materialize(bars.pick_winners(candidates))
-        first, last = batch.agg(F.min("price_date"), F.max("price_date")).first()
+        extent = F.min("price_date"), F.max("price_date"), F.count_distinct("ticker")
+        first, last, tickers = batch.agg(*extent).first()
         if first is None:
             return self.read().limit(0).withColumn("change", F.lit(None).cast("string"))
 
-        stored = self._scan(self.folder)
-        changes = materialize(price_changes(stored, batch, first, last))
-        years = changes.agg(F.collect_set("year")).first()[0]
-        if years:
-            affected, earlier = stored.where(F.col("year").isin(years)), F.col("price_date") < first
-            unchanged = affected.where(~earlier).join(changes, list(bars.BAR_KEY), "left_anti")
-            rewritten = affected.where(earlier).unionByName(unchanged)
-            with storage.working_folder(self._spark, self._journal) as copy:
-                self._write(rewritten.unionByName(changes.drop("change")), copy, "static")
-                self._apply(copy)
-        return changes.where(F.col("change") != "confirm").select(*bars.PRICE_COLUMNS, "change")
+        spans = broadcast_if_few(upsert.ticker_spans(batch), tickers)
+        changes = materialize(upsert.price_changes(self._incumbents(spans, first, last), batch))
+        confirms = F.col("change") == "confirm"
+        files = F.collect_set(F.when(~confirms, F.col("file")))
+        tally = changes.agg(F.count_if(confirms), F.count_if(~confirms), files)
+        confirmed, changed, outdated = tally.first()
+        if changed:
+            self._replace(outdated, changes.where(~confirms), changed)
+        if confirmed:
+            self._write(changes.where(confirms), f"{self.folder}/{_CONFIRMED}", "append")
+        return changes.where(~confirms).select(*bars.PRICE_COLUMNS, "change")
 
     @property
     def _spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.folder}/.merges"
+    def _incumbents(self, spans: DataFrame, first: date, last: date) -> DataFrame:
+        """The stored rows and confirmations that a batch from `first` to `last` has to meet."""
+        file = F.format_string("year=%d/%s", "year", "_metadata.file_name")
+        recent = self._scan(self.folder).where(F.col("year") >= first.year).withColumn("file", file)
+        stored = recent.unionByName(self._closes_before(first.year), allowMissingColumns=True)
+        storage.make_folder(self._spark, f"{self.folder}/{_CONFIRMED}")
+        day = F.col("price_date")
+        confirmed = (
+            self._scan(f"{self.folder}/{_CONFIRMED}")
+            .where(F.col("year").between(first.year, last.year) & day.between(first, last))
+            .join(spans, "ticker")
+            .where(day.between(F.col("first"), F.col("last")))
+            .drop("daily_return", "first", "last")
+        )
+        return upsert.rows_in_play(stored, spans).unionByName(confirmed, allowMissingColumns=True)
+
+    def _closes_before(self, year: int) -> DataFrame:
+        """Each ticker's last close before `year`. It is worked out again only if those files change."""
+        spark, stored = self._spark, self._scan(self.folder)
+        closes = upsert.last_closes(stored.where(F.col("year") < year))
+        files = sorted(path for path in stored.inputFiles() if _year_of(path) < year)
+        if not files:
+            return closes.limit(0)
+        folder = f"{self.folder}/{_CLOSES}/{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(files))}"
+        if not storage.is_complete(spark, folder):
+            closes.write.options(**storage.MARK_COMPLETE).parquet(folder, "overwrite")
+        return spark.read.schema(closes.schema).parquet(folder)
+
+    def _replace(self, outdated: Sequence[str], changes: DataFrame, count: int) -> None:
+        """Write the changes and what is still right in the `outdated` files, then swap the files.
+
+        The swap is not atomic. It starts only once the new files are complete, and a merge that finds
+        one unfinished completes it before anything else.
+        """
+        rows = changes.select(*STORED_COLUMNS)
+        if outdated:
+            keys = broadcast_if_few(changes.select(*bars.BAR_KEY), count)
+            still_right = self._scan(self.folder, outdated).join(keys, keys.columns, "left_anti")
+            rows = rows.unionByName(still_right)
+        with storage.working_folder(self._spark, f"{self.folder}/{_JOURNAL}") as work:
+            storage.write_text(self._spark, f"{work}/outdated", " ".join(outdated))
+            self._write(rows, f"{work}/rows", "error")
+            storage.mark_complete(self._spark, work)
+            self._swap(work)
+
+    def _swap(self, work: str) -> None:
+        spark, table = self._spark, self.folder
+        for name in storage.read_text(spark, f"{work}/outdated").split():
+            if storage.exists(spark, f"{table}/{name}"):
+                storage.move(spark, f"{table}/{name}", f"{table}/{SUPERSEDED}/{name}")
+        for name in storage.partition_files(spark, f"{work}/rows"):
+            storage.move(spark, f"{work}/rows/{name}", f"{table}/{name}")
+        self.read()
+        storage.touch(spark, f"{work}/{_APPLIED}")
 
     def _finish_interrupted_merges(self) -> None:
         spark = self._spark
-        for copy in storage.subfolders(spark, self._journal):
-            if storage.is_complete(spark, copy) and not storage.exists(spark, f"{copy}/{_APPLIED}"):
-                self._apply(copy)
-
-    def _apply(self, copy: str) -> None:
-        self._write(self._scan(copy), self.folder, "dynamic")
-        self.read()
-        storage.touch(self._spark, f"{copy}/{_APPLIED}")
+        for work in storage.subfolders(spark, f"{self.folder}/{_JOURNAL}"):
+            if storage.is_complete(spark, work) and not storage.exists(spark, f"{work}/{_APPLIED}"):
+                self._swap(work)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(ddl({**_PUBLIC, **_PROVENANCE})).parquet(folder)
+    def _scan(self, folder: str, files: Sequence[str] = ()) -> DataFrame:
+        reader = self._spark.read.schema(ddl({**_PUBLIC, **_PROVENANCE})).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{name}" for name in files] or [folder])
 
     @staticmethod
-    def _write(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = rows.select(*STORED_COLUMNS).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.options(**storage.MARK_COMPLETE).parquet(folder, "overwrite", "year")
+    def _write(rows: DataFrame, folder: str, mode: str) -> None:
+        writer = rows.select(*STORED_COLUMNS).write.option("partitionOverwriteMode", "static")
+        writer.options(**storage.MARK_COMPLETE).parquet(folder, mode, "year")

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMPLETE}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Declare that everything that belongs in `folder` is there."""
+    touch(spark, f"{folder}/{_COMPLETE}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -39,6 +44,35 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small text."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to a path that is still free, creating its folder if need be."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def partition_files(spark: SparkSession, path: str) -> list[str]:
+    """A table's Parquet files as `<partition>/<name>`."""
+    file_system, pattern = _locate(spark, f"{path}/*=*/*.parquet")
+    found = (entry.getPath().toString() for entry in file_system.globStatus(pattern) or [])
+    return sorted("/".join(file.split("/")[-2:]) for file in found)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, authority and all its parents."""
     file_system, location = _locate(spark, path)
