@@ -57,8 +57,9 @@ def deliver(folder: Path, name: str, records) -> Path:
     """Add one file to the input table `name` in `folder`, and return it."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
     file = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
-    pq.write_table(_arrow(INPUT_TABLES[name], records), file)
-    return file
+    # A running stream must not see the file half written.
+    pq.write_table(_arrow(INPUT_TABLES[name], records), file.with_name(".arriving"))
+    return file.with_name(".arriving").rename(file)
 
 
 def bar(ticker, when, close, load="2025-01-01", run="1", **other) -> dict:

@@ -1,5 +1,6 @@
 """Landing jobs on small deliveries. All files, the corrupt ones too, are made up for the tests."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -200,9 +201,7 @@ def test_nightly_runs_accumulate_and_never_land_twice(spark, lake):
         nightly.land_nightly_bars(
             lake.raw, table(spark, "feed_bars", feed), members(spark, "A\t", "B")
         )
-        missing = lake.raw.rejects(
-            nightly.MISSING_TICKERS, "ticker string, role string", ["2025-01-10"]
-        )
+        missing = spark.read.parquet(f"{lake.rejects_root}/{nightly.MISSING_TICKERS}")
         days = lake.raw.read("raw_nightly").withColumn("day", F.dayofmonth("date"))
         return column(days, "day", "day"), column(missing.where("role = 'constituent'"), "ticker")
 
@@ -212,9 +211,20 @@ def test_nightly_runs_accumulate_and_never_land_twice(spark, lake):
     assert land(first[:2]) == ([5], ["B"])
     assert land(first) == ([5, 5, 10], ["B"])
     assert land(second + stale) == land(first + second + stale) == ([5, 5, 9, 9, 10], [])
-    runs = spark.read.parquet(f"{lake.rejects_root}/{nightly.RUN_LOG}")
+    runs = spark.read.parquet(f"{lake.raw.reports}/{nightly.RUN_LOG}")
     assert column(runs, "status", "run_id") == ["ok", "ok", "failed"]
     assert column(runs, "n_landed", "run_id") == [3, 2, 0]
+    totals = spark.read.json(f"{lake.raw.reports}/nightly_bars.json").first()
+    assert (totals.n_runs, totals.n_failed, totals.n_landed) == (3, 1, 5)
+
+
+def test_only_a_line_feed_ends_a_csv_line_and_the_counts_are_stored(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_bytes(b'Ticker\r\nA\rB,,1\r\n\r\n"C"\r\n#D\n C\r\nC')
+    converted = history.convert_to_parquet(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    assert column(converted, "ticker", "ticker") == [" C", "#D", "A\rB", "C", "C"]
+    totals = json.loads((tmp_path / "out" / "_reports" / "converted_history.json").read_text())
+    assert (totals["n_rows"], totals["n_tickers"]) == (5, 4)
 
 
 def test_the_nightly_job_needs_a_snapshot(spark, lake):

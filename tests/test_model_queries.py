@@ -1,5 +1,8 @@
 """The queries with learned or numerically optimized values, against their laws and brute force."""
 
+import json
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +12,9 @@ from tests.comparing import assert_same_rows, run_sql
 from tierfolio.domain import ASSETS, TIER_NAMES
 from tierfolio.operators.dimensions import dim_risk_tier
 from tierfolio.operators.features import LABEL
-from tierfolio.plans.model import publish_optimal_weights
+from tierfolio.plans.lake import Lake
+from tierfolio.plans.model import publish_optimal_weights, run_portfolio_model
+from tierfolio.plans.model_report import COMPARED, publish_model_report
 from tierfolio.queries import (
     checks,
     checks_sql,
@@ -20,6 +25,8 @@ from tierfolio.queries import (
     screening,
 )
 from tierfolio.queries import forecasting_sql as sql
+from tierfolio.sources import storage
+from tierfolio.sources.tables import read_table
 
 KEY = ["ticker", "price_date"]
 
@@ -175,7 +182,7 @@ def test_feasible_custom_tiers_get_the_optimum(custom_weights, small_data):
         np.testing.assert_allclose(rows.variance, best @ matrices[day] @ best, rtol=1e-9)
 
 
-def check_metrics(metrics, weights, data_dir):
+def check_metrics(metrics, weights, data_dir, measures=None):
     found = metrics.set_index("tier_key")
     if weights.empty:
         assert found.empty
@@ -188,6 +195,7 @@ def check_metrics(metrics, weights, data_dir):
     for tier, rows in weights.groupby("tier_key"):
         targets = rows.pivot(index="rebal_date", columns="ticker", values="weight")
         expected = by_hand.ledger_metrics(by_hand.share_ledger(returns, targets))
+        expected = {name: expected[name] for name in measures or expected}
         assert found.loc[tier, list(expected)].to_dict() == pytest.approx(expected)
 
 
@@ -196,18 +204,56 @@ def test_optimized_metrics_follow_from_the_weights(spark, custom_weights, small_
     check_metrics(metrics, custom_weights, small_data)
 
 
-def test_model_run_metrics_follow_from_the_weights(spark, standard_weights, data_dir):
-    metrics = portfolios.portfolio_model_run(spark, data_dir).toPandas().sort_values("sort_key")
+@pytest.fixture(scope="module")
+def model_run(spark, data_dir):
+    lake, answers = Lake.scratch(spark), read_table(spark, data_dir, "questionnaires")
+    panel = inputs.asset_returns(spark, data_dir)
+    return lake, run_portfolio_model(lake, panel, dim_risk_tier(spark), answers)
+
+
+def test_model_run_metrics_follow_from_the_weights(model_run, standard_weights, data_dir):
+    metrics = model_run[1].tables["fact_metrics"].toPandas().sort_values("sort_key")
     check_metrics(metrics, standard_weights, data_dir)
     assert metrics.empty or metrics.tier_name.tolist() == [*TIER_NAMES, "SPY (benchmark)"]
     assert (metrics.cost_drag >= 0).all()
 
 
-def test_leak_free_metrics_follow_from_purged_weights_a_day_later(spark, lake, data_dir):
+def test_the_stored_reports_describe_the_run(model_run, holdout, data_dir):
+    lake, run = model_run
+    report = publish_model_report(lake, run).toPandas().set_index(["section", "subject"])
+    assert report.n["tables"].to_dict() == {name: t.count() for name, t in run.tables.items()}
+    statuses = frame(data_dir, checks_sql.CHECK_FORECAST_COVERAGE).status
+    assert report.n["dates"].to_dict() == statuses.value_counts().to_dict()
+    orphans = 0 if "usable" in set(statuses) else report.n["tables", "dim_user_profile"]
+    assert dict(report.n["checks"]) == {"matrices": 0, "solves": 0, "bounds": 0, "orphans": orphans}
+    assert report.model["importance"].sum() == pytest.approx(1)
+
+    scored = holdout.toPandas()
+    base, model = ((scored[name] - scored.target).abs().mean() for name in ("baseline", "prediction"))
+    expected = [len(scored), base, model, 100 * (base - model) / base]
+    assert report.loc["mae", "POOLED"].tolist() == pytest.approx(expected)
+    totals = json.loads(storage.read_text(lake.spark, f"{lake.model_reports}/holdout.json"))
+    assert totals["model_mae"] == pytest.approx(model)
+    assert totals["vol_21_importance"] == report.model["importance", "vol_21"]
+
+
+def test_both_sides_of_the_lookahead_comparison_cover_the_same_days(
+    spark, lake, standard_weights, data_dir
+):
     features = inputs.asset_features(spark, data_dir)
     weights = publish_optimal_weights(lake, features, dim_risk_tier(spark), purge_labels=True)
     delayed = weights.withColumn("rebal_date", weights.rebal_date + 1).toPandas()
-    check_metrics(portfolios.leak_free_model_run(spark, data_dir).toPandas(), delayed, data_dir)
+    found = portfolios.leak_free_model_run(spark, data_dir).toPandas()
+    assert found.empty == delayed.empty
+    if not found.empty:
+        start = delayed.rebal_date.min()
+        usual = standard_weights[standard_weights.rebal_date >= start - timedelta(1)]
+        usual = usual.assign(rebal_date=usual.rebal_date.clip(lower=start))
+        for side, held in (("leak_free", delayed), ("with_lookahead", usual)):
+            metrics = found.pivot(index="tier_key", columns="measure", values=side)
+            check_metrics(metrics.reset_index(), held, data_dir, COMPARED)
+    assert (found.difference == found.with_lookahead - found.leak_free).all()
+    assert (found.difference[found.tier_key == 0] == 0).all()
 
 
 def test_stock_model_ranks_the_held_out_rows(stock_holdout, data_dir):

@@ -10,9 +10,11 @@ import pytest
 from tests.builders import answer, bar, column, day, deliver, members, table
 from tests.comparing import assert_same_rows, run_sql
 from tierfolio.domain import ASSETS
-from tierfolio.plans.nightly import MISSING_TICKERS, land_nightly_bars
+from tierfolio.plans.lake import Lake
+from tierfolio.plans.nightly import MISSING_TICKERS, RUN_LOG, land_nightly_bars
 from tierfolio.plans.price_store import PriceStore
-from tierfolio.queries import checks_sql, ingestion_sql, portfolios_sql, streams_sql
+from tierfolio.queries import checks_sql, ingestion_sql, portfolios_sql, streams, streams_sql
+from tierfolio.sources.schemas import RAW_TABLES
 from tierfolio.sources.tables import read_table, stream_table
 from tierfolio.streaming.feed_quality import FeedMonitor
 from tierfolio.streaming.investor_tiers import InvestorIntake
@@ -45,36 +47,95 @@ def rough_ride(spark, small_data, tmp_path, state):
     return run
 
 
+def missing_on_disk(lake):
+    return lake.spark.read.parquet(f"{lake.rejects_root}/{MISSING_TICKERS}")
+
+
 def test_nightly_ingest(spark, lake, small_data, state, rough_ride):
-    ingest = NightlyIngest(lake.raw, state)
+    ingest, at_once = NightlyIngest(lake.raw, state), Lake.scratch(spark)
     listed = read_table(spark, small_data, "raw_constituents")
-    rough_ride("feed_bars", lambda stream: ingest.start(stream, listed))
-    assert_same_rows(
-        lake.raw.read("raw_nightly"), run_sql(small_data, ingestion_sql.INGEST_NIGHTLY_BARS)
-    )
+    lake.raw.land(listed, "raw_constituents")
+    rough_ride("feed_bars", ingest.start)
+    registered = spark.table(f"{lake.database}.raw_nightly").select(*RAW_TABLES["raw_nightly"])
+    assert_same_rows(registered, run_sql(small_data, ingestion_sql.INGEST_NIGHTLY_BARS))
     assert_same_rows(ingest.run_log(), run_sql(small_data, ingestion_sql.PROVIDER_RUNS))
+    land_nightly_bars(at_once.raw, read_table(spark, small_data, "feed_bars"), listed)
+    assert_same_rows(missing_on_disk(lake), missing_on_disk(at_once))
+    assert_same_rows(*(spark.read.parquet(f"{x.raw.reports}/{RUN_LOG}") for x in (lake, at_once)))
+
 
+@pytest.fixture
+def arrive(spark, lake, tmp_path, state):
+    lake.raw.land(members(spark, "A", "B"), "raw_constituents")
 
-def test_a_later_batch_keeps_real_repeats_and_clears_missing_tickers(spark, lake, tmp_path, state):
-    ingest = NightlyIngest(lake.raw, state)
-    for tickers, missing in ((ASSETS, ["A"]), (("SPY", "A"), [])):
-        deliver(tmp_path, "feed_bars", [answer(t, "2025-01-09", "2025-01-10") for t in tickers])
+    def run(*answers):
+        deliver(tmp_path, "feed_bars", answers)
         stream = stream_table(spark, str(tmp_path), "feed_bars")
-        ingest.start(stream, members(spark, "A")).awaitTermination()
-        rejects = lake.raw.rejects(MISSING_TICKERS, "ticker string", ["2025-01-10"])
-        assert column(rejects, "ticker") == missing
-    assert column(ingest.run_log(), "n_landed") == [7]
-
-
-def test_the_stream_and_the_batch_job_do_not_repeat_each_others_runs(spark, lake, tmp_path, state):
-    runs = [answer("A", "2025-01-09", f"2025-01-10 0{hour}:00") for hour in (1, 2)]
-    listed = members(spark, "A")
-    land_nightly_bars(lake.raw, table(spark, "feed_bars", runs[:1]), listed)
-    deliver(tmp_path, "feed_bars", runs)
-    stream = stream_table(spark, str(tmp_path), "feed_bars")
-    NightlyIngest(lake.raw, state).start(stream, listed).awaitTermination()
-    assert lake.raw.read("raw_nightly").count() == 2
-    assert land_nightly_bars(lake.raw, table(spark, "feed_bars", runs), listed).count() == 2
+        NightlyIngest(lake.raw, state).start(stream).awaitTermination()
+        return column(lake.raw.read("raw_nightly"), "ticker", "ticker")
+
+    return run
+
+
+def test_a_later_batch_keeps_real_repeats_and_clears_missing_tickers(lake, state, arrive):
+    for tickers, missing in (((*ASSETS, "B"), ["A"]), (("SPY", "A"), [])):
+        arrive(*(answer(ticker, "2025-01-09", "2025-01-10") for ticker in tickers))
+        assert column(missing_on_disk(lake), "ticker") == missing
+    assert column(NightlyIngest(lake.raw, state).run_log(), "n_landed") == [8]
+
+
+def test_late_rows_of_a_run_that_the_batch_job_landed_arrive_exactly_once(spark, lake, arrive):
+    a, b = (answer(ticker, "2025-01-09", "2025-01-10") for ticker in "AB")
+    listed = members(spark, "A", "B")
+    land_nightly_bars(lake.raw, table(spark, "feed_bars", [a]), listed)
+    assert arrive(a, b) == ["A", "B"]
+    assert arrive(a) == ["A", "A", "B"]
+    assert land_nightly_bars(lake.raw, table(spark, "feed_bars", [a, a, b]), listed).count() == 3
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_new_snapshot_applies_without_a_restart(spark, lake, tmp_path, state, by_day):
+    def deliver_night(number):
+        night = f"2025-01-{number}"
+        deliver(tmp_path, "feed_bars", [answer("NEW", night, night)])
+
+    ingest = NightlyIngest(lake.raw, state, by_day)
+    lake.raw.land(members(spark, "OLD"), "raw_constituents")
+    deliver_night(10)
+    running = ingest.start(stream_table(spark, str(tmp_path), "feed_bars"), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        lake.raw.land(members(spark, " NEW", load="2025-01-11"), "raw_constituents")
+        deliver_night(11)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert column(spark.table(f"{lake.database}.raw_nightly"), "ingestion_date") == ["2025-01-11"]
+    if by_day:
+        accounts = ingest.ticker_accounts()
+        assert_same_rows(
+            accounts.where(~accounts.ticker.isin(*ASSETS)),
+            [
+                ("2025-01-10", "OLD", "2025-01-01", 0, 0, "missing"),
+                ("2025-01-10", "NEW", "2025-01-01", 1, 0, "unlisted"),
+                ("2025-01-11", "NEW", "2025-01-11", 1, 1, "landed"),
+            ],
+        )
+
+
+def test_before_any_snapshot_only_the_assets_are_listed(spark, lake, tmp_path, state):
+    deliver(tmp_path, "feed_bars", [answer(t, "2025-01-09", "2025-01-10") for t in ("A", "SPY")])
+    ingest = NightlyIngest(lake.raw, state, members_by_day=True)
+    ingest.start(stream_table(spark, str(tmp_path), "feed_bars")).awaitTermination()
+    found = ingest.ticker_accounts().groupBy("snapshot_date", "status").count()
+    assert_same_rows(found, [(None, "landed", 1), (None, "missing", 4), (None, "unlisted", 1)])
+
+
+def test_the_universe_sync_accounts_for_every_answer(spark, small_data):
+    found = streams.stream_universe_sync(spark, small_data).toPandas()
+    assert found.n_received.sum() == read_table(spark, small_data, "feed_bars").count()
+    assert (found.snapshot_date <= found.ingestion_date).all()
+    assert ((found.n_landed > 0) == (found.status == "landed")).all()
 
 
 def test_price_upsert(spark, lake, small_data, state, rough_ride):

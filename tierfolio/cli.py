@@ -39,6 +39,7 @@ REPORTS = {
     "growth": (reports.growth_vs_benchmark, "fact_backtest"),
     "drawdown": (reports.drawdown_vs_benchmark, "fact_backtest"),
     "kpis": (reports.tier_kpis, "fact_backtest"),
+    "model": (lambda rows: rows.orderBy("section", "subject"), "model_run_report"),
     "orphans": (investors.weight_rows_per_investor, "dim_user_profile", "fact_tier_weights"),
 }
 STREAMS = ("ingest", "prices", "board", "quality", "investors")
@@ -59,6 +60,7 @@ ARGUMENTS = {
     },
     "--tier": {"default": reports.DEFAULT_TIER, "help": "tier name for the reports on one tier"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
+    "--members-by-day": {"action": "store_true", "help": "ingest a run by its own day's members"},
     "--purge-labels": {"action": "store_true", "help": "train only on labels known at the time"},
     "--execution-lag": {"type": int, "default": 0, "help": "days between decision and trade"},
     "--output": {"help": "new folder for the whole result as Parquet; else its top is printed"},
@@ -175,7 +177,7 @@ class Commands:
         settings = {"tier_name": self.options.tier} if on_one_tier else {}
         return operator(*map(self._lake.published, tables), **settings)
 
-    @command("stream", "--lake", "--data", "--every")
+    @command("stream", "--lake", "--data", "--every", "--members-by-day")
     def stream(self) -> DataFrame:
         """Run a streaming job on the new files of its input table."""
         spark, name, every = self._spark, self.options.stream, self.options.every
@@ -183,8 +185,8 @@ class Commands:
         table = {"ingest": "feed_bars", "investors": "questionnaires"}.get(name, "raw_nightly")
         rows = stream_table(spark, self.options.data, table)
         if name == "ingest":
-            ingest = NightlyIngest(self._lake.raw, folder)
-            ingest.start(rows, self._lake.raw.newest("raw_constituents"), every).awaitTermination()
+            ingest = NightlyIngest(self._lake.raw, folder, self.options.members_by_day)
+            ingest.start(rows, every).awaitTermination()
             return ingest.run_log()
         if name == "prices":
             store, past = PriceStore(self._lake.curated), self._lake.raw.read("raw_history")

@@ -32,6 +32,6 @@ def cell_texts(row: Column) -> Column:
     """What each cell of a table row shows: no tags, entities decoded, white space collapsed."""
     cells = F.regexp_extract_all(row, F.lit(_element("t[dh]")), 1)
     bare = F.transform(cells, lambda cell: F.regexp_replace(cell, f"</?[A-Za-z]{_TAG_END}", ""))
-    return F.transform(
-        _decode_entities(bare), lambda cell: F.trim(F.regexp_replace(cell, r"\s+", " "))
-    )
+    # Only rows with an entity are handed to Python.
+    decoded = F.coalesce(_decode_entities(F.when(row.contains("&"), bare)), bare)
+    return F.transform(decoded, lambda cell: F.trim(F.regexp_replace(cell, r"\s+", " ")))

@@ -45,7 +45,7 @@ def _errors_with_pool(scored: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     return rolled.select(ticker.alias("ticker"), "pooled", *_error_means(forecasts))
 
 
-def _improvement(measure: str) -> Column:
+def improvement(measure: str) -> Column:
     """By how many percent the model's `rmse` or `mae` is below the baseline's; 0 if that is 0."""
     base, model = F.col(f"base_{measure}"), F.col(f"model_{measure}")
     return F.coalesce(F.try_divide((base - model) * 100, base), F.lit(0.0))
@@ -63,13 +63,13 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
     """Model against baseline, per ticker and pooled, and the model's relative error."""
     level = F.when(F.col("mean_vol") > 0, F.col("mean_vol"))
     return _errors_with_pool(scored, _BOTH).withColumns(
-        {"improvement_pct": _improvement("rmse"), "normalized_error": F.col("model_rmse") / level}
+        {"improvement_pct": improvement("rmse"), "normalized_error": F.col("model_rmse") / level}
     )
 
 
 def overall_errors(scored: DataFrame) -> DataFrame:
     """One row with the errors of model and baseline over all rows, and the gain in percent."""
-    gains = {f"{measure}_improvement_pct": _improvement(measure) for measure in ("rmse", "mae")}
+    gains = {f"{measure}_improvement_pct": improvement(measure) for measure in ("rmse", "mae")}
     return _error_sums(scored, _BOTH).select(*_error_means(_BOTH)).withColumns(gains)
 
 

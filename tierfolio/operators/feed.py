@@ -41,10 +41,17 @@ def wanted_bars(feed: DataFrame, universe: DataFrame, days: int = LOOKBACK_DAYS)
     return conform_feed(having_key(feed, universe, "ticker"), days)
 
 
-def received_per_run(feed: DataFrame) -> DataFrame:
+def listed_bars(feed: DataFrame, listed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The conformed, recent bars whose `ticker` is `listed` for their `ingestion_date`."""
+    key = {"listing": F.concat("ingestion_date", "ticker")}
+    bars = conform_feed(feed, days).withColumns(key)
+    return having_key(bars, listed.withColumns(key), "listing").drop("listing")
+
+
+def received_per_run(feed: DataFrame, *also_by: str) -> DataFrame:
     """How many bars each run brought, wanted or not."""
-    counts = feed.groupBy("run_ts").agg(F.count("*").alias("n_received"))
-    return counts.select(*_run_labels(), "n_received")
+    counts = feed.groupBy("run_ts", *also_by).agg(F.count("*").alias("n_received"))
+    return counts.select(*_run_labels(), *also_by, "n_received")
 
 
 def run_log(received: DataFrame, landed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which tickers are wanted, and how they line up with what vendors deliver."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,40 @@ def nightly_universe(constituents: DataFrame, extras: Sequence[str] = ASSETS) ->
     return members.union(assets).distinct()
 
 
+def universe_by_night(constituents: DataFrame, in_force: Mapping[str, str | None]) -> DataFrame:
+    """Each night's distinct tickers: the assets, and the members of the snapshot `in_force` then."""
+    names = ("ingestion_date", "snapshot_date")
+    columns = (F.lit(list(days)).cast("array<string>") for days in (in_force, in_force.values()))
+    nights = constituents.sparkSession.tvf.inline(F.arrays_zip(*columns)).toDF(*names)
+    listed = _trimmed_tickers(constituents).withColumnRenamed(*names)
+    assets = nights.withColumn("ticker", F.explode(F.lit(list(ASSETS))))
+    return assets.unionByName(listed.join(F.broadcast(nights), "snapshot_date")).distinct()
+
+
+def ticker_accounts(listed: DataFrame, received: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per night and ticker of `universe_by_night` or of the feed: bars received, landed, and status."""
+    keys = ["ingestion_date", "ticker"]
+    events = (
+        listed.select(*keys, F.lit(True).alias("is_listed"))
+        .unionByName(received.select(*keys, "n_received"), allowMissingColumns=True)
+        .unionByName(landed.select(*keys, F.lit(True).alias("is_bar")), allowMissingColumns=True)
+    )
+    status = (
+        F.when(F.count("is_listed") == 0, "unlisted")
+        .when(F.count("is_bar") == 0, "missing")
+        .otherwise("landed")
+    )
+    accounts = events.groupBy(*keys).agg(
+        F.coalesce(F.sum("n_received"), F.lit(0)).alias("n_received"),
+        F.count("is_bar").alias("n_landed"),
+        status.alias("status"),
+    )
+    nights = listed.select("ingestion_date", "snapshot_date").distinct()
+    return accounts.join(F.broadcast(nights), "ingestion_date").select(
+        *keys, "snapshot_date", "n_received", "n_landed", "status"
+    )
+
+
 def without_bars(expected: DataFrame, bars: DataFrame) -> DataFrame:
     """The `expected` pairs of `ingestion_date` and `ticker` that no bar has, with their `role`."""
     keys = ["ingestion_date", "ticker"]
@@ -97,11 +131,11 @@ def match_report(
     return counted.withColumn("status", status)
 
 
-def matched_files(files: DataFrame, report: DataFrame) -> DataFrame:
-    """The files that `report` matched, labelled with the member's own spelling as `ticker`."""
+def label_matched(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows whose `match_key` was matched, with the member's own spelling as `ticker`."""
     keys = [key for key in ("ingestion_date", "match_key") if key in report.columns]
     matches = report.where(F.col("status") == "matched").select(*keys, "ticker")
-    return keyed_price_files(files).join(matches, keys)
+    return rows.join(matches, keys)
 
 
 def unmatched_members(report: DataFrame) -> DataFrame:

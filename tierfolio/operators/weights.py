@@ -37,8 +37,9 @@ def normalize_portfolios(chosen: DataFrame) -> DataFrame:
 def to_long(wide: DataFrame) -> DataFrame:
     """Five rows of `ticker` and `weight` per row of a wide frame, zero weights included."""
     kept = [name for name in wide.columns if name not in ASSET_COLUMNS]
-    by_ticker = wide.withColumnsRenamed(dict(zip(ASSET_COLUMNS, ASSETS, strict=True)))
-    return by_ticker.unpivot(kept, list(ASSETS), "ticker", "weight")
+    # Unlike `unpivot`, a generator keeps the partitioning, which spares later steps a shuffle.
+    cells = (cell for asset in ASSETS for cell in (F.lit(asset), F.col(asset.lower())))
+    return wide.select(*kept, F.stack(F.lit(len(ASSETS)), *cells).alias("ticker", "weight"))
 
 
 def to_wide(weights: DataFrame) -> DataFrame:
@@ -96,15 +97,20 @@ def tier_feasibility(tiers: DataFrame) -> DataFrame:
     return tier_limits(tiers).drop("lower", "upper")
 
 
+def excess() -> Column:
+    """How far `weight` lies beyond `min_weight` or `max_weight`; null without either bound."""
+    weight = F.col("weight")
+    beyond = F.greatest(F.col("min_weight") - weight, weight - F.col("max_weight"))
+    return F.round(beyond, _DECIMALS)
+
+
 def bound_breaches(
     weights: DataFrame, tiers: DataFrame, tolerance: float = BOUND_TOLERANCE
 ) -> DataFrame:
     """The tier and ticker pairs whose long `weights` ever pass a bound by over `tolerance`."""
-    weight = F.col("weight")
-    beyond = F.greatest(F.col("min_weight") - weight, weight - F.col("max_weight"))
     return (
         weights.join(effective_bounds(tiers).drop("tier_name"), ["tier_key", "ticker"])
-        .withColumn("excess", F.round(beyond, _DECIMALS))
+        .withColumn("excess", excess())
         .where(F.col("excess") > tolerance)
         .groupBy("tier_key", "ticker")
         .agg(

@@ -16,7 +16,7 @@ from tierfolio.operators.features import training_split, vol_features
 from tierfolio.operators.model_checks import check_matrices
 from tierfolio.operators.vol_model import VolatilityModel
 from tierfolio.operators.walk_forward import trailing_volatility, walk_forward
-from tierfolio.plans.reporting import DataError, log, report, warn_of_dates
+from tierfolio.plans.reporting import DataError, report, warn_of_dates
 from tierfolio.runtime import materialize, run_together
 
 
@@ -36,13 +36,13 @@ def prepare_features(returns: DataFrame) -> DataFrame:
     return materialize(vol_features(returns))
 
 
-def hold_out(features: DataFrame) -> Holdout:
-    """Fit on the earlier rows, score the later ones, and report how the model compares."""
+def hold_out(features: DataFrame, reports: str) -> Holdout:
+    """Fit on the earlier rows and score the later ones. Errors and importances go to `reports`."""
     split = training_split(features)
     model = VolatilityModel.fit(split.where(F.col("split") == "train"))
     scored = materialize(model.score(split.where(F.col("split") == "test")))
-    report("holdout", evaluation.overall_errors(scored))
-    log.info("feature importances: %s", model.importances())
+    shares = {f"{name}_importance": F.lit(share) for name, share in model.importances()}
+    report("holdout", evaluation.overall_errors(scored).withColumns(shares), reports)
     return Holdout(model, scored)
 
 

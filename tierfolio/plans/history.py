@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierfolio.operators import extract, feed, quality, universe
 from tierfolio.plans.reporting import DataError, log, report
-from tierfolio.runtime import materialize, run_together
+from tierfolio.runtime import materialize, run_together, scratch_folder
 from tierfolio.sources.archives import expand_archives
 from tierfolio.sources.delimited import DOUBLED_QUOTES, scan_csv
 from tierfolio.sources.deliveries import of_kind, scan_price_files
@@ -20,11 +20,11 @@ from tierfolio.sources.tables import read_foreign_parquet
 BASELINE_BAR = {**HISTORY_BAR, "date": "date"}
 
 
-def _report_matches(matches: DataFrame) -> int:
-    """Log how members and files line up, and return the number of matches."""
+def _report_matches(matches: DataFrame, reports: str) -> int:
+    """Report how members and files line up, and return the number of matches."""
     statuses = ("matched", "missing", "collision", "unlisted")
     per_status = (F.count_if(F.col("status") == status).alias(status) for status in statuses)
-    counts = report("symbols", matches.agg(*per_status))
+    counts = report("symbols", matches.agg(*per_status), reports)
     if counts.missing or counts.collision:
         log.warning("members without a file: %d, collisions: %d", counts.missing, counts.collision)
     return counts.matched
@@ -42,11 +42,12 @@ def build_baseline(
     files = scan_price_files(spark, tree)
     inventory = files if manifest is None else manifest
     matches = materialize(universe.match_report(constituents, inventory))
-    _report_matches(matches)
+    _report_matches(matches, f"{target}/reports")
     universe.unmatched_members(matches).write.parquet(f"{target}/unmatched")
 
-    labelled = universe.matched_files(files, matches).select("ticker", "content")
-    in_order(extract.price_file_bars(labelled), "ticker", "date").write.csv(
+    parsed = extract.price_file_bars(universe.keyed_price_files(files).select("match_key", "content"))
+    bars = materialize(universe.label_matched(parsed, matches).select(*BASELINE_BAR))
+    in_order(bars, "ticker", "date").write.csv(
         f"{target}/bars",
         header=True,
         ignoreLeadingWhiteSpace=False,
@@ -54,7 +55,7 @@ def build_baseline(
         **DOUBLED_QUOTES,
     )
     baseline = scan_csv(spark, f"{target}/bars", BASELINE_BAR, DOUBLED_QUOTES)
-    report("history baseline", baseline.agg(*quality.bar_summary()))
+    report("history_baseline", baseline.agg(*quality.bar_summary()), f"{target}/reports")
     return baseline
 
 
@@ -62,7 +63,7 @@ def convert_to_parquet(spark: SparkSession, source: str, target: str) -> DataFra
     """Convert CSV bars to typed Parquet in the new folder `target`, and return the stored rows."""
     scan_csv(spark, source, HISTORY_BAR, DOUBLED_QUOTES).write.parquet(target)
     converted = spark.read.schema(ddl(HISTORY_BAR)).parquet(target)
-    report("converted history", converted.agg(*quality.bar_summary()))
+    report("converted_history", converted.agg(*quality.bar_summary()), f"{target}/_reports")
     return converted
 
 
@@ -78,7 +79,7 @@ def promote_staged(raw: RawZone, staging: str, table: str = "raw_history") -> Da
         *(F.sum(n).alias(n) for n in ("n_rows", "n_null", "n_negative", "n_high_below_low")),
         F.array_distinct(F.flatten(F.collect_set("empty_columns"))).alias("empty_columns"),
     )
-    findings = report(f"promoted to {table}", totals)
+    findings = report(f"promoted_{table}", totals, raw.reports)
     if findings.empty_columns:
         log.warning("expected columns missing or empty in a load: %s", findings.empty_columns)
     return loads.drop("empty_columns")
@@ -91,19 +92,24 @@ def _readable(members: DataFrame) -> DataFrame:
 def land_price_archives(raw: RawZone, deliveries: DataFrame, constituents: DataFrame) -> DataFrame:
     """Land the members' bars from bulk archives. All archives of a day are matched together.
 
-    The archives are unpacked once to match and once to parse, which is cheaper than storing text.
+    Each archive is unpacked once, into shared storage. Matching reads only the names from there, and
+    only parsed bars are joined and sorted.
     """
-    archives = of_kind(deliveries, "price_zip")
-    dates = load_dates(archives)
-    inventory = materialize(expand_archives(archives).drop("content"))
-    matches = materialize(universe.match_report(constituents, _readable(inventory), dates))
-    if not _report_matches(matches):
+    archives, unpacked = of_kind(deliveries, "price_zip"), scratch_folder(raw.spark)
+    members = expand_archives(archives)
+    dates, _ = run_together(
+        raw.spark, lambda: load_dates(archives), lambda: members.write.parquet(unpacked)
+    )
+    members = raw.spark.read.schema(members.schema).parquet(unpacked)
+    matches = materialize(universe.match_report(constituents, _readable(members), dates))
+    if not _report_matches(matches, raw.reports):
         raise DataError("no member of the price archives matches an index member")
 
-    files = _readable(expand_archives(archives))
-    labelled = universe.matched_files(files, matches).select("ticker", "ingestion_date", "content")
-    bars = extract.price_file_bars(labelled).withColumn("date", F.col("date").cast("timestamp_ntz"))
-    unusable = inventory.where(F.col("status") != "ok")
+    files = universe.keyed_price_files(_readable(members))
+    parsed = extract.price_file_bars(files.select("ingestion_date", "match_key", "content"))
+    midnight = F.col("date").cast("timestamp_ntz")
+    bars = materialize(universe.label_matched(parsed, matches).withColumn("date", midnight))
+    unusable = members.where(F.col("status") != "ok").drop("content")
     run_together(
         raw.spark,
         lambda: raw.land(in_order(bars, "ingestion_date", "ticker", "date"), "raw_history"),
@@ -121,5 +127,5 @@ def land_benchmark_history(raw: RawZone, answers: DataFrame) -> DataFrame:
         raise DataError("the provider's answers hold no benchmark bar")
     raw.land(in_order(bars, "ingestion_date", "date"), "raw_benchmark")
     landed = raw.read("raw_benchmark", dates)
-    report("benchmark history", landed.agg(*quality.bar_summary()))
+    report("benchmark_history", landed.agg(*quality.bar_summary()), raw.reports)
     return landed

@@ -9,7 +9,13 @@ from tierfolio.runtime import scratch_folder
 from tierfolio.sources.catalog import Warehouse
 from tierfolio.sources.raw_zone import RawZone
 
-RESULT_TABLES = ("dim_user_profile", "fact_tier_weights", "fact_backtest", "fact_metrics")
+RESULT_TABLES = (
+    "dim_user_profile",
+    "fact_tier_weights",
+    "fact_backtest",
+    "fact_metrics",
+    "model_run_report",
+)
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,11 @@ class Lake:
         """The tables of the portfolio model."""
         return Warehouse(self.spark, self.results_root, self.database)
 
+    @property
+    def model_reports(self) -> str:
+        """The folder of the model stage's latest totals."""
+        return f"{self.results_root}/reports"
+
     def published(self, table: str) -> DataFrame:
         """A curated or result table."""
         prices = price_store.PriceStore(self.curated)

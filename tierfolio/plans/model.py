@@ -1,5 +1,7 @@
 """The model stage: optimize the tiers, backtest them, score investors and publish the results."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +14,43 @@ from tierfolio.plans.reporting import warn_of
 from tierfolio.runtime import materialize, run_together
 
 
-def optimize_tiers(covariances: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The wide minimum-variance portfolios. Infeasible tiers and failed solves are reported."""
+class ModelRun(NamedTuple):
+    """The four result tables as read back, and what they were made from."""
+
+    tables: dict[str, DataFrame]
+    features: DataFrame
+    tiers: DataFrame
+    holdout: forecasting.Holdout
+    covariances: DataFrame
+    solutions: DataFrame
+
+
+def _solve_tiers(covariances: DataFrame, tiers: DataFrame) -> DataFrame:
     limits = materialize(weights.tier_limits(tiers))
     warn_of("tiers whose bounds cannot be met", limits.where("NOT feasible"))
     solutions = materialize(min_variance_portfolios(covariances, limits))
     warn_of("failed solves", solutions.where(F.col("variance").isNull()))
-    return solutions.where(F.col("variance").isNotNull())
+    return solutions
+
+
+def optimize_tiers(covariances: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The wide minimum-variance portfolios. Infeasible tiers and failed solves are reported."""
+    return _solve_tiers(covariances, tiers).dropna(subset="variance")
+
+
+def _publish_weights(lake: Lake, solutions: DataFrame, tiers: DataFrame) -> DataFrame:
+    portfolios = solutions.dropna(subset="variance").drop("variance")
+    stored = lake.results.publish(weights.to_long(portfolios), "fact_tier_weights")
+    warn_of("tier and asset pairs out of bounds", weights.bound_breaches(stored, tiers))
+    return stored
 
 
 def publish_optimal_weights(
     lake: Lake, features: DataFrame, tiers: DataFrame, purge_labels: bool = False
 ) -> DataFrame:
     """Replace `fact_tier_weights` with the optimum under forecast volatility, and check it."""
-    portfolios = optimize_tiers(forecasting.forecast_covariance(features, purge_labels), tiers)
-    stored = lake.results.publish(weights.to_long(portfolios.drop("variance")), "fact_tier_weights")
-    warn_of("tier and asset pairs out of bounds", weights.bound_breaches(stored, tiers))
-    return stored
+    covariances = forecasting.forecast_covariance(features, purge_labels)
+    return _publish_weights(lake, _solve_tiers(covariances, tiers), tiers)
 
 
 def publish_profiles(lake: Lake, answers: DataFrame) -> DataFrame:
@@ -78,20 +100,28 @@ def run_portfolio_model(
     answers: DataFrame,
     purge_labels: bool = False,
     execution_lag: int = 0,
-) -> dict[str, DataFrame]:
-    """Go from the return panel to the four result tables, and return them as read back.
+) -> ModelRun:
+    """Go from the return panel to the four result tables.
 
     `purge_labels` and an `execution_lag` of 1 remove the two ways in which the default settings
     look ahead. No other table is touched.
     """
     features = forecasting.prepare_features(panel)
-    profiles, tier_weights, _ = run_together(
+
+    def invest() -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+        covariances = forecasting.forecast_covariance(features, purge_labels)
+        solutions = _solve_tiers(covariances, tiers)
+        stored = _publish_weights(lake, solutions, tiers)
+        backtest = Backtest.of(features, weights.to_wide(stored), execution_lag=execution_lag)
+        published = {"fact_tier_weights": stored, **_publish_backtest(lake, backtest)}
+        return published, covariances, solutions
+
+    profiles, (published, *evidence), holdout = run_together(
         lake.spark,
         lambda: publish_profiles(lake, answers),
-        lambda: publish_optimal_weights(lake, features, tiers, purge_labels),
-        lambda: forecasting.hold_out(features),
+        invest,
+        lambda: forecasting.hold_out(features, lake.model_reports),
     )
-    backtest = Backtest.of(features, weights.to_wide(tier_weights), execution_lag=execution_lag)
-    published = _publish_backtest(lake, backtest)
-    _warn_of_orphans(profiles, tier_weights)
-    return {"dim_user_profile": profiles, "fact_tier_weights": tier_weights, **published}
+    _warn_of_orphans(profiles, published["fact_tier_weights"])
+    tables = {"dim_user_profile": profiles, **published}
+    return ModelRun(tables, features, tiers, holdout, *evidence)

@@ -17,18 +17,35 @@ from tierfolio.sources.raw_zone import RawZone, load_dates
 TABLE = "raw_nightly"
 MISSING_TICKERS = "nightly_tickers"
 RUN_LOG = "nightly_runs"
+_NO_SNAPSHOT = "there is no snapshot of the index members; land one first"
 
 
 def tickers_to_land(constituents: DataFrame) -> DataFrame:
     """The nightly universe. Fails without a snapshot, as only the five assets would be landed."""
     if constituents.isEmpty():
-        raise DataError("there is no snapshot of the index members; land one first")
+        raise DataError(_NO_SNAPSHOT)
     return materialize(universe.nightly_universe(constituents))
 
 
-def record_missing(raw: RawZone, tickers: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Store which `tickers` have no landed bar on each of `dates`, counting all runs of the day."""
-    missing = universe.without_bars(universe.on_each_date(tickers, dates), raw.read(TABLE, dates))
+def universe_by_night(raw: RawZone, dates: Sequence[str], by_day: bool) -> DataFrame:
+    """The `ticker` and `snapshot_date` of each night's universe, from the raw zone as it is now.
+
+    The members are the newest ones, or `by_day` the newest up to that night, if there are any.
+    """
+    snapshots = raw.loads("raw_constituents")
+    if not (snapshots or by_day):
+        raise DataError(_NO_SNAPSHOT)
+    in_force = {
+        night: max((day for day in snapshots if day <= night or not by_day), default=None)
+        for night in dates
+    }
+    members = raw.read("raw_constituents", sorted(set(in_force.values()) - {None}))
+    return materialize(universe.universe_by_night(members, in_force))
+
+
+def record_missing(raw: RawZone, expected: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Store which `expected` tickers of each of `dates` have no landed bar from any run."""
+    missing = universe.without_bars(expected, raw.read(TABLE, dates))
     return raw.reject(missing, MISSING_TICKERS, dates)
 
 
@@ -39,27 +56,21 @@ def audit_past_nights(raw: RawZone, nightly: DataFrame, constituents: DataFrame)
     return raw.reject(missing, MISSING_TICKERS, dates)
 
 
-def _log_runs(raw: RawZone, received: DataFrame, stored: DataFrame, dates: Sequence[str]) -> None:
-    """Enter the `received` runs in the log beside the rejects, and report the totals of `dates`."""
-    runs = feed.run_log(received, stored)
-    others = raw.rejects(RUN_LOG, runs.schema, dates).join(received, "run_id", "left_anti")
-    logged = raw.reject(materialize(runs.unionByName(others)), RUN_LOG, dates)
+def log_runs(raw: RawZone, received: DataFrame, dates: Sequence[str]) -> None:
+    """Enter the `received` runs in the log among the reports, and report the totals of `dates`."""
+    runs, folder = feed.run_log(received, raw.read(TABLE, dates)), f"{raw.reports}/{RUN_LOG}"
+    others = raw.recorded(folder, runs.schema, dates).join(received, "run_id", "left_anti")
+    logged = raw.record(materialize(runs.unionByName(others)), folder, dates)
     summary = logged.agg(
         F.count("*").alias("n_runs"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         *(F.sum(name).alias(name) for name in ("n_landed", "n_high_below_low")),
     )
-    totals = report("nightly bars", summary)
+    totals = report("nightly_bars", summary, raw.reports)
     if totals.n_failed:
         log.warning("runs that landed no bar: %d, listed in %s", totals.n_failed, RUN_LOG)
 
 
-def finished_runs(raw: RawZone, dates: Sequence[str]) -> DataFrame:
-    """The `run_id` of each run of `dates` that `land_nightly_bars` has landed in full."""
-    logged = raw.rejects(RUN_LOG, "run_id string, status string", dates)
-    return logged.where(F.col("status") == "ok").select("run_id")
-
-
 def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame) -> DataFrame:
     """Append the wanted bars of each run in `answers`, and return those runs' rows as stored.
 
@@ -73,14 +84,12 @@ def land_nightly_bars(raw: RawZone, answers: DataFrame, constituents: DataFrame)
     )
     dates = load_dates(received)
     raw.append_once(feed.wanted_bars(answers, tickers), TABLE, dates, received.select("run_id"))
-
-    stored = raw.read(TABLE, dates)
     run_together(
         raw.spark,
-        lambda: record_missing(raw, tickers, dates),
-        lambda: _log_runs(raw, received, stored, dates),
+        lambda: record_missing(raw, universe.on_each_date(tickers, dates), dates),
+        lambda: log_runs(raw, received, dates),
     )
-    return having_key(stored, received, "run_id")
+    return having_key(raw.read(TABLE, dates), received, "run_id")
 
 
 def run_nightly_cycle(lake: Lake, answers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tierfolio.plans import history, nightly
 from tierfolio.plans.curate import build_star_schema
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.model import run_portfolio_model
+from tierfolio.plans.model_report import publish_model_report
 from tierfolio.plans.reference_data import land_reference_sources
 from tierfolio.runtime import run_together
 from tierfolio.sources.catalog import list_partitions
@@ -43,12 +44,13 @@ def register_raw_tables(raw: RawZone, tables: Sequence[str] = tuple(RAW_TABLES))
 def model_curated_data(
     lake: Lake, answers: DataFrame, purge_labels: bool = False, execution_lag: int = 0
 ) -> dict[str, DataFrame]:
-    """Run the portfolio model on the lake's stored facts and standard tiers."""
+    """Run the portfolio model on the lake's stored facts and standard tiers, and report on it."""
     read = lake.curated.read
     panel = return_panel(read("fact_asset_class"), read("fact_benchmark"))
-    return run_portfolio_model(
-        lake, panel, read("dim_risk_tier"), answers, purge_labels, execution_lag
-    )
+    tiers = read("dim_risk_tier")
+    run = run_portfolio_model(lake, panel, tiers, answers, purge_labels, execution_lag)
+    publish_model_report(lake, run)
+    return run.tables
 
 
 def full_refresh(

@@ -1,11 +1,14 @@
-"""What jobs tell their operator. Logs get totals; the rows behind them go to stored tables."""
+"""What jobs tell their operator. Totals are logged and stored; the rows behind them go to tables."""
 
+import json
 import logging
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
+from tierfolio.sources import storage
+
 log = logging.getLogger("tierfolio")
 
 
@@ -13,10 +16,12 @@ class DataError(RuntimeError):
     """The input is in a state in which the job must not go on."""
 
 
-def report(subject: str, totals: DataFrame) -> Row:
-    """Log the one row of an aggregate, and return it."""
+def report(subject: str, totals: DataFrame, folder: str) -> Row:
+    """Log the one row of an aggregate, store it as `<subject>.json` in `folder`, and return it."""
     summary = totals.first()
-    log.info("%s: %s", subject, ", ".join(f"{k}={v}" for k, v in summary.asDict().items()))
+    text = json.dumps(summary.asDict(), default=str)
+    log.info("%s: %s", subject, text)
+    storage.write_text(totals.sparkSession, f"{folder}/{subject}.json", text)
     return summary
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierfolio.operators import evaluation, features, panel, schedule
 from tierfolio.operators.vol_model import VolatilityModel
 from tierfolio.plans import forecasting
+from tierfolio.plans.lake import Lake
 from tierfolio.queries import inputs
 
 
@@ -36,7 +37,8 @@ def rebalance_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vol_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled model's forecasts for the five assets' held-out later rows."""
-    return forecasting.hold_out(inputs.asset_features(spark, data_dir)).scored
+    rows = inputs.asset_features(spark, data_dir)
+    return forecasting.hold_out(rows, Lake.scratch(spark).model_reports).scored
 
 
 def forecast_error_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +97,11 @@ def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_vol_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of one model, pooled over all stocks, for their held-out later rows."""
     rows = forecasting.prepare_features(inputs.stock_returns(spark, data_dir))
-    return forecasting.hold_out(rows).scored
+    return forecasting.hold_out(rows, Lake.scratch(spark).model_reports).scored
 
 
 def stock_hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's next volatility, by the model where it beat the baseline on the holdout."""
     rows = forecasting.prepare_features(inputs.stock_returns(spark, data_dir))
-    model, scored = forecasting.hold_out(rows)
+    model, scored = forecasting.hold_out(rows, Lake.scratch(spark).model_reports)
     return evaluation.hybrid_forecast(rows, scored, model)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfolio.operators import investors, reports, weights
+from tierfolio.operators import investors, portfolio_risk, reports, weights
 from tierfolio.operators.backtest import Backtest
 from tierfolio.operators.dimensions import dim_risk_tier
 from tierfolio.operators.quality import table_sizes
 from tierfolio.operators.reports import DEFAULT_TIER
-from tierfolio.plans import forecasting, model
+from tierfolio.plans import forecasting, model, model_report
 from tierfolio.plans.lake import Lake
 from tierfolio.queries import inputs
 from tierfolio.sources.tables import read_table, read_tables
@@ -74,6 +74,18 @@ def drawdown_vs_benchmark(
     return reports.drawdown_vs_benchmark(_chosen_backtest(spark, data_dir).curves(), tier_name)
 
 
+def tier_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst loss, value at risk and shortfall of every tier's newest portfolio, from history."""
+    panel, chosen = inputs.asset_returns(spark, data_dir), inputs.chosen_portfolios(spark, data_dir)
+    return portfolio_risk.stress_test(panel, chosen)
+
+
+def rebalancing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a hand-managed tier's holding was out of bounds, and why."""
+    tiers = read_table(spark, data_dir, "tier_bounds")
+    return portfolio_risk.rebalancing_alerts(drifted_holdings(spark, data_dir), tiers)
+
+
 def _optimized_custom_tiers(features: DataFrame, data_dir: str) -> DataFrame:
     tiers = read_table(features.sparkSession, data_dir, "tier_bounds")
     return model.optimize_tiers(forecasting.trailing_covariance(features), tiers)
@@ -98,25 +110,27 @@ def fact_tier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.publish_optimal_weights(Lake.scratch(spark), features, dim_risk_tier(spark))
 
 
-def _standard_model_metrics(
-    spark: SparkSession, data_dir: str, purge_labels: bool, execution_lag: int
-) -> DataFrame:
-    panel = inputs.asset_returns(spark, data_dir)
-    answers = read_table(spark, data_dir, "questionnaires")
-    tables = model.run_portfolio_model(
-        Lake.scratch(spark), panel, dim_risk_tier(spark), answers, purge_labels, execution_lag
-    )
-    return tables["fact_metrics"]
+def _standard_model_run(lake: Lake, data_dir: str) -> model.ModelRun:
+    panel = inputs.asset_returns(lake.spark, data_dir)
+    answers = read_table(lake.spark, data_dir, "questionnaires")
+    return model.run_portfolio_model(lake, panel, dim_risk_tier(lake.spark), answers)
 
 
 def portfolio_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole model stage for the standard tiers, and return the published metrics."""
-    return _standard_model_metrics(spark, data_dir, purge_labels=False, execution_lag=0)
+    return _standard_model_run(Lake.scratch(spark), data_dir).tables["fact_metrics"]
+
+
+def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model stage, and publish its errors, importances, skipped dates, checks and sizes."""
+    lake = Lake.scratch(spark)
+    return model_report.publish_model_report(lake, _standard_model_run(lake, data_dir))
 
 
 def leak_free_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model stage's metrics with no lookahead: known labels only, and trades a day later."""
-    return _standard_model_metrics(spark, data_dir, purge_labels=True, execution_lag=1)
+    """How much the model's two lookaheads flatter each standard tier, over the same days."""
+    features = inputs.asset_features(spark, data_dir)
+    return model_report.lookahead_effect(features, dim_risk_tier(spark))
 
 
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,46 @@ UNION ALL SELECT 'fact_tier_weights', count(*), 5 FROM ({UNPIVOT_WEIGHTS})
 UNION ALL SELECT 'fact_backtest', count(*), 6 FROM ({FACT_BACKTEST})
 UNION ALL SELECT 'fact_metrics', count(*), 10 FROM ({FACT_METRICS})
 """
+
+TIER_STRESS_TEST = f"""
+WITH held AS (
+  SELECT tier_key, tier_name, ticker, weight FROM ({UNPIVOT_WEIGHTS})
+  QUALIFY rebal_date = max(rebal_date) OVER (PARTITION BY tier_key)
+  UNION ALL SELECT 0, 'SPY_benchmark', 'SPY', 1
+),
+days AS (
+  SELECT *, dense_rank() OVER (ORDER BY price_date) AS n
+  FROM (FROM ({RETURN_PANEL}) QUALIFY count(*) OVER (PARTITION BY price_date) = 5)
+),
+runs AS (
+  SELECT horizon_days, ticker, n - back AS start, product(1 + daily_return) AS growth
+  FROM days, (SELECT h AS horizon_days, unnest(range(h)) AS back FROM unnest([1, 21, 126]) t (h))
+  GROUP BY ALL HAVING count(*) = horizon_days
+),
+tails AS (
+  SELECT *, count(*) OVER (PARTITION BY tier_key, horizon_days) AS n_scenarios
+  FROM (
+    SELECT tier_key, tier_name, horizon_days, start, sum(weight * growth) - 1 AS r
+    FROM held JOIN runs USING (ticker) GROUP BY ALL
+  ) QUALIFY row_number() OVER (PARTITION BY tier_key, horizon_days ORDER BY r)
+    <= ceil(n_scenarios / 20)
+)
+SELECT tier_key, tier_name, horizon_days, n_scenarios, min(r) AS worst_return,
+       max(r) AS value_at_risk, avg(r) AS expected_shortfall
+FROM tails GROUP BY ALL
+"""
+
+REBALANCING_ALERTS = _ledger("""
+SELECT tier_key, ticker, min(date) AS start_date, cleared_date, count(*) AS n_days,
+       max(excess) AS worst_excess, if(arg_min(planned, date) > 1e-4, 'target', 'drift') AS cause
+FROM (
+  SELECT *, round(greatest(low - opening, opening - high), 9) AS excess,
+         round(greatest(low - weight, weight - high), 9) AS planned,
+         min(if(excess > 1e-4, NULL, date)) OVER (PARTITION BY tier_key, ticker ORDER BY date DESC)
+           AS cleared_date
+  FROM holdings JOIN (
+    SELECT tier_key, ticker, max(min_weight) AS low, min(max_weight) AS high
+    FROM tier_bounds GROUP BY ALL
+  ) USING (tier_key, ticker)
+) WHERE excess > 1e-4 GROUP BY tier_key, ticker, cleared_date
+""")

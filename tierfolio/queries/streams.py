@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
-from tierfolio.runtime import scratch_folder
+from tierfolio.plans.reference_data import land_constituents
+from tierfolio.plans.refresh import import_raw_tables
+from tierfolio.queries import inputs
+from tierfolio.runtime import materialize, scratch_folder
 from tierfolio.sources.tables import read_table, stream_table
 from tierfolio.streaming.feed_quality import FeedMonitor
 from tierfolio.streaming.investor_tiers import InvestorIntake
@@ -15,12 +18,24 @@ from tierfolio.streaming.price_upsert import start_price_upsert
 
 def stream_nightly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the provider's answers into the raw zone, and return the log of the runs."""
-    ingest = NightlyIngest(Lake.scratch(spark).raw, scratch_folder(spark))
-    answers = stream_table(spark, data_dir, "feed_bars")
-    ingest.start(answers, read_table(spark, data_dir, "raw_constituents")).awaitTermination()
+    lake = inputs.lake_with(spark, data_dir, "raw_constituents")
+    ingest = NightlyIngest(lake.raw, scratch_folder(spark))
+    ingest.start(stream_table(spark, data_dir, "feed_bars")).awaitTermination()
     return ingest.run_log().drop("first_date", "last_date")
 
 
+def stream_universe_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land member pages, admit each streamed run by its day's members, and account for each ticker."""
+    raw = Lake.scratch(spark).raw
+    pages = land_constituents(raw, read_table(spark, data_dir, "landed_files")).rows
+    # A page and a given snapshot of the same day are one snapshot.
+    snapshots = read_table(spark, data_dir, "raw_constituents").unionByName(materialize(pages))
+    import_raw_tables(raw, {"raw_constituents": snapshots})
+    ingest = NightlyIngest(raw, scratch_folder(spark), members_by_day=True)
+    ingest.start(stream_table(spark, data_dir, "feed_bars")).awaitTermination()
+    return ingest.ticker_accounts()
+
+
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the nightly bars into price facts that start from the history, and return them."""
     store = PriceStore(Lake.scratch(spark).curated)

@@ -21,6 +21,8 @@ Dialect = Mapping[str, str]
 BACKSLASH_ESCAPES: Dialect = {"quote": '"', "escape": "\\"}
 DOUBLED_QUOTES: Dialect = {"quote": '"', "escape": '"'}
 NO_QUOTES: Dialect = {"quote": ""}
+# The file reader only cuts lines and skips headers. Left to itself, it would cut at a lone CR too.
+_WHOLE_LINES = {**NO_QUOTES, "header": "true", "lineSep": "\n", "sep": "\uffff"}
 
 
 def _text_schema(columns: Columns) -> str:
@@ -35,20 +37,31 @@ def _typed(name: str, kind: str) -> Column:
     return F.col(name).try_cast(kind)
 
 
+def _records(lines: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame:
+    """The typed fields of each `line` that is not blank, followed by the other columns."""
+    others = [name for name in lines.columns if name != "line"]
+    record = F.from_csv("line", _text_schema(columns), dict(dialect))
+    return (
+        lines.where(~is_blank(F.col("line")))
+        .withColumn("record", computed_once(record))
+        .select("record.*", *others)
+        .select(*(_typed(name, kind) for name, kind in columns.items()), *others)
+    )
+
+
 def scan_csv(spark: SparkSession, folder: str, columns: Columns, dialect: Dialect) -> DataFrame:
-    """Read a folder of CSV files with one header line each. `columns` may name partition keys."""
-    fields = spark.read.schema(_text_schema(columns)).options(header=True, **dialect).csv(folder)
-    return fields.select(*(_typed(name, kind) for name, kind in columns.items()))
+    """Read a folder of CSV files with one header line each, whose lines end in LF or CRLF.
+
+    If `columns` ends in `ingestion_date`, that is read from the names of the partition folders.
+    """
+    fields = {name: kind for name, kind in columns.items() if name != "ingestion_date"}
+    read = ["line", *(columns.keys() - fields.keys())]
+    lines = spark.read.schema(_text_schema(read)).options(**_WHOLE_LINES).csv(folder).select(*read)
+    return _records(lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), fields, dialect)
 
 
 def parse_csv(files: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame:
     """Read delivered CSV texts with one header line each into `columns` and `ingestion_date`."""
     texts = files.select("ingestion_date", split_lines(F.col("content")).alias("lines"))
     lines = explode_evenly(texts.withColumn("lines", after_header(F.col("lines"))), "lines", "line")
-    record = F.from_csv("line", _text_schema(columns), dict(dialect))
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .withColumn("record", computed_once(record))
-        .select("record.*", "ingestion_date")
-        .select(*(_typed(name, kind) for name, kind in columns.items()), "ingestion_date")
-    )
+    return _records(lines, columns, dialect)

@@ -33,8 +33,6 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue"
 
 # A load starts out in this many pieces at most. Spark merges small pieces and splits large ones.
 _SALTS_PER_DATE = 16
-# Marks a date whose rejects a later run has all resolved.
-_RESOLVED = "_RESOLVED"
 
 
 def load_dates(rows: DataFrame) -> list[str]:
@@ -79,14 +77,28 @@ class RawZone:
         """The folder of a raw table."""
         return f"{self.root}/{table}"
 
-    def read(self, table: str, dates: Sequence[str] | None = None) -> DataFrame:
-        """A raw table, or only its loads of `dates`; empty if nothing has landed yet."""
-        return self._scan(table, RAW_TABLES[table], self._folders(self.path(table), dates))
+    @property
+    def reports(self) -> str:
+        """The folder of the landing jobs' logs and latest totals."""
+        return f"{self.root}/reports"
+
+    def read(
+        self, table: str, dates: Sequence[str] | None = None, extra: Sequence[str] = ()
+    ) -> DataFrame:
+        """A raw table, or only its loads of `dates`; empty if nothing has landed yet.
+
+        `extra` names text columns that only some files hold, such as the key of `append_once`.
+        """
+        columns = {**RAW_TABLES[table], **dict.fromkeys(extra, "string")}
+        return self._scan(table, columns, self._folders(self.path(table), dates))
+
+    def loads(self, table: str) -> list[str]:
+        """The dates of a raw table's loads, oldest first."""
+        return storage.partition_values(self.spark, self.path(table), PARTITION)
 
     def newest(self, table: str) -> DataFrame:
         """The newest load of a raw table. No older file is opened."""
-        loads = storage.partition_values(self.spark, self.path(table), PARTITION)
-        return self.read(table, loads[-1:])
+        return self.read(table, self.loads(table)[-1:])
 
     def land(self, rows: DataFrame, table: str) -> None:
         """Write dated loads. Each replaces an earlier load of its date; other dates stay.
@@ -116,30 +128,26 @@ class RawZone:
         ordered.write.parquet(self.path(table), "append", PARTITION)
 
     def reject(self, rows: DataFrame, source: str, dates: Sequence[str]) -> DataFrame:
-        """Record what the loads of `dates` could not use, and return it as stored.
+        """Record what the loads of `dates` could not use, and return it as stored."""
+        return self.record(rows, f"{self.rejects_root}/{source}", dates)
+
+    def record(self, rows: DataFrame, folder: str, dates: Sequence[str]) -> DataFrame:
+        """Make `rows` all that a Parquet folder holds for `dates`, and return them as stored.
 
-        A date's new rejects replace its earlier ones. A date without any gets no folder; if it
-        has one from an earlier run, that is kept and marked as resolved.
+        A date without rows gets no partition, or an empty one in place of an earlier run's.
         """
-        root = f"{self.rejects_root}/{source}"
-        earlier = self._folders(root, dates)
+        earlier = self._folders(folder, dates)
         many_dates = len(dates) > task_count(self.spark)
         grouped = spread(rows, PARTITION) if many_dates else by_date(rows)
-        _replace_partitions(grouped, root, "parquet")
+        _replace_partitions(grouped, folder, "parquet")
         if earlier:
-            for folder in set(earlier) - set(self._folders(root, load_dates(rows))):
-                storage.touch(self.spark, f"{folder}/{_RESOLVED}")
-        return self.rejects(source, rows.schema, dates).select(*rows.columns)
-
-    def rejects(self, source: str, schema: StructType | str, dates: Sequence[str]) -> DataFrame:
-        """The unresolved rejects of `dates`."""
-        root = f"{self.rejects_root}/{source}"
-        unresolved = [
-            folder
-            for folder in self._folders(root, dates)
-            if not storage.exists(self.spark, f"{folder}/{_RESOLVED}")
-        ]
-        return self._load(root, unresolved, "parquet", schema)
+            for resolved in set(earlier) - set(self._folders(folder, load_dates(rows))):
+                rows.drop(PARTITION).limit(0).write.parquet(resolved, "overwrite")
+        return self.recorded(folder, rows.schema, dates).select(*rows.columns)
+
+    def recorded(self, folder: str, schema: StructType | str, dates: Sequence[str]) -> DataFrame:
+        """What `record` has stored in `folder` for `dates`."""
+        return self._load(folder, self._folders(folder, dates), "parquet", schema)
 
     def register(self, table: str) -> str:
         """Declare a raw folder as an external table and discover its partitions, new ones too.

@@ -9,69 +9,67 @@ from pyspark.sql.streaming import StreamingQuery
 from tierfolio.domain import OHLCV
 from tierfolio.operators.feed import LOOKBACK_DAYS
 from tierfolio.operators.quality import date_range, high_below_low
-from tierfolio.sources import storage
 from tierfolio.streaming import runner
 
-_FIGURES = (
-    "ingestion_date string, n_rows bigint, n_tickers bigint, first_date date, last_date date, "
-    "n_late bigint, n_high_below_low bigint, n_null bigint, n_negative bigint"
-)
-# A ticker that floods a night is first deduplicated in this many places.
-_LANES = 64
+_FAULTS = ("n_late", "n_high_below_low", "n_null", "n_negative")
+_TOTALS = "first_date date, last_date date, " + ", ".join(f"{name} bigint" for name in _FAULTS)
+_PARTS = f"ingestion_date string, ticker string, n_rows bigint, {_TOTALS}"
+_FIGURES = f"ingestion_date string, n_rows bigint, n_tickers bigint, {_TOTALS}, batches array<long>"
 
 
-def _first_sightings(nightly: DataFrame) -> DataFrame:
-    """One row for the first bar of each ticker in each night."""
-    keyed = nightly.select("ingestion_date", "ticker")
-    in_lanes = keyed.withColumn("lane", F.spark_partition_id() % _LANES).dropDuplicates()
-    return in_lanes.drop("lane").dropDuplicates()
-
-
-def nightly_quality(nightly: DataFrame) -> DataFrame:
-    """The figures of each night, for a batch or a stream of raw nightly bars.
-
-    A streaming aggregate cannot count distinct values, so it counts first sightings instead. The
-    state is one row of totals per night and one small key per night and ticker.
-    """
+def _ticker_totals(nightly: DataFrame) -> DataFrame:
+    """Figures per night and ticker, which can be added up across batches."""
     age = F.datediff(F.col("ingestion_date").try_cast("date"), F.col("date").cast("date"))
-    bars = nightly.select(
-        "ingestion_date",
-        "date",
-        "high",
-        "low",
-        (age > LOOKBACK_DAYS).alias("late"),
-        F.greatest(*(F.col(name).isNull() for name in OHLCV)).alias("has_null"),
-        (F.least(*OHLCV) < 0).alias("negative"),
-    )
-    events = bars.unionByName(_first_sightings(nightly), allowMissingColumns=True)
-    return events.groupBy("ingestion_date").agg(
-        F.count("has_null").alias("n_rows"),
-        F.count("ticker").alias("n_tickers"),
+    return nightly.groupBy("ingestion_date", "ticker").agg(
+        F.count("*").alias("n_rows"),
         *date_range(),
-        F.count_if("late").alias("n_late"),
+        F.count_if(age > LOOKBACK_DAYS).alias("n_late"),
         high_below_low(),
-        F.count_if("has_null").alias("n_null"),
-        F.count_if("negative").alias("n_negative"),
+        F.count_if(F.greatest(*(F.col(name).isNull() for name in OHLCV))).alias("n_null"),
+        F.count_if(F.least(*OHLCV) < 0).alias("n_negative"),
+    )
+
+
+def _night_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ingestion_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("ticker").alias("n_tickers"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *(F.sum(name).alias(name) for name in _FAULTS),
+        F.collect_set("batch_id").alias("batches"),
     )
 
 
 @dataclass(frozen=True)
 class FeedMonitor:
-    """Keeps the nightly figures, and the state behind them, in `folder`."""
+    """Keeps the nightly figures in `folder`, with each batch's totals and no stream state.
+
+    A night's figures note the batches that brought its bars. A batch therefore reads back only the
+    totals of the nights that it touches, however late its rows are.
+    """
 
     spark: SparkSession
     folder: str
 
     def start(self, nightly: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Rewrite the figures, one row per night, after each batch of the stream `nightly`."""
-
-        def publish(figures: DataFrame, _batch_id: int) -> None:
-            figures.write.parquet(f"{self.folder}/figures", "overwrite")
-
-        checkpoint = f"{self.folder}/checkpoint"
-        return runner.start(nightly_quality(nightly), publish, checkpoint, every, "complete")
+        """Update the figures, one row per night, after each batch of the stream `nightly`."""
+        return runner.start(nightly, self._update, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The figures as of the last batch."""
-        storage.make_folder(self.spark, f"{self.folder}/figures")
-        return self.spark.read.schema(_FIGURES).parquet(f"{self.folder}/figures")
+        return self._figures.read(self._figures.batch_ids()[-1:]).drop("batches", "batch_id")
+
+    @property
+    def _figures(self) -> runner.BatchTable:
+        return runner.BatchTable(self.spark, f"{self.folder}/figures", _FIGURES)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        parts = runner.BatchTable(self.spark, f"{self.folder}/parts", _PARTS)
+        parts.put(_ticker_totals(batch), batch_id)
+        (nights,) = parts.read([batch_id]).agg(F.collect_set("ingestion_date")).first()
+        touched = F.col("ingestion_date").isin(nights)
+        before = self._figures.read([batch_id - 1] if batch_id else []).drop("batch_id")
+        sources = {n for night in before.where(touched).collect() for n in night.batches}
+        renewed = _night_totals(parts.read(sources | {batch_id}).where(touched))
+        self._figures.put(renewed.unionByName(before.where(~touched)).repartition(1), batch_id)

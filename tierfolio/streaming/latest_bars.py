@@ -1,90 +1,41 @@
 """A live board of every ticker's newest close, daily return and trailing volatility.
 
-A late correction can change any return, and null closes push the volatility window back by any
-distance, so a ticker's state is its winning close of every day: some 40 bytes per trading day. A
-batch costs only as much as the tickers that it mentions.
+A late correction can change any return, so the winning closes and their returns are kept in a price
+store of their own. The board is then read off that table, for the tickers that a batch mentions.
 """
 
-import itertools
-import math
-from collections.abc import Iterator
+import uuid
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tierfolio.domain import TRADING_DAYS_PER_YEAR
+from tierfolio.functions.numeric import annualized
+from tierfolio.operators import bars
+from tierfolio.operators.joins import having_key
+from tierfolio.plans.price_store import PriceStore
+from tierfolio.runtime import materialize
+from tierfolio.sources.catalog import Warehouse
 from tierfolio.streaming import runner
 
 VOL_RETURNS = 21
 
 _BOARD = "ticker string, price_date date, close double, daily_return double, vol_21 double"
-_STATE = "days array<int>, loads array<string>, closes array<double>"
-# Stands in for a null close, which loses against every real one.
-_NO_CLOSE = -math.inf
-# Half a million rows by default, which bounds a task's memory.
-_ARROW_BATCHES_AT_ONCE = 50
-
-
-def _task_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out each bar's copies within the scan task, so a flood of them is never shuffled."""
-    while gathered := list(itertools.islice(batches, _ARROW_BATCHES_AT_ONCE)):
-        copies = pa.Table.from_batches(gathered)
-        ranked = copies.sort_by([("load", "ascending"), ("close", "ascending")])
-        by_bar = ranked.group_by(["ticker", "day"], use_threads=False)
-        best = by_bar.aggregate([("load", "last"), ("close", "last")])
-        yield from best.rename_columns({"load_last": "load", "close_last": "close"}).to_batches()
-
-
-def _board_row(ticker: str, newest_day: int, closes: np.ndarray) -> pd.DataFrame:
-    closes = np.where(closes == _NO_CLOSE, np.nan, closes)
-    previous = np.concatenate([[np.nan], closes[:-1]])
-    returns = (closes - previous) / np.where(previous == 0, np.nan, previous)
-    recent = returns[~np.isnan(returns)][-VOL_RETURNS:]
-    deviation = recent.std(ddof=1) if len(recent) == VOL_RETURNS else np.nan
-    return pd.DataFrame(
-        {
-            "ticker": [ticker],
-            "price_date": [np.datetime64(newest_day, "D").item()],
-            "close": closes[-1:],
-            "daily_return": returns[-1:],
-            "vol_21": [deviation * math.sqrt(TRADING_DAYS_PER_YEAR)],
-        }
-    )
-
-
-def _update_ticker(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    known = zip(*state.get, strict=True) if state.exists else ()
-    winners = {day: (load, close) for day, load, close in known}
-    for rows in arrivals:
-        columns = (rows[name].tolist() for name in ("day", "load", "close"))
-        for day, load, close in zip(*columns, strict=True):
-            winners[day] = max((load, close), winners.get(day, ()))
-    days = sorted(winners)
-    loads, closes = map(list, zip(*(winners[day] for day in days), strict=True))
-    state.update((days, loads, closes))
-    yield _board_row(key[0], days[-1], np.array(closes))
-
-
-def board_updates(nightly: DataFrame) -> DataFrame:
-    """A stream with the new board row of each ticker that a batch of raw nightly bars mentions."""
-    closes = nightly.select(
-        "ticker",
-        F.unix_date(F.col("date").cast("date")).alias("day"),
-        F.concat_ws(" ", "ingestion_date", "run_id").alias("load"),
-        F.coalesce("close", F.lit(_NO_CLOSE)).alias("close"),
-    )
-    thinned = closes.mapInArrow(_task_winners, "ticker string, day int, load string, close double")
-    return thinned.groupBy("ticker").applyInPandasWithState(
-        _update_ticker, _BOARD, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
+
+
+def board_rows(prices: DataFrame) -> DataFrame:
+    """Each ticker's newest row, and the volatility of its last 21 returns that are not null."""
+
+    def newest(rows: DataFrame, count: int) -> DataFrame:
+        # Spark applies the limit on the rank inside each scan task too, before the shuffle.
+        age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("price_date")))
+        return rows.withColumn("age", age).where(F.col("age") <= count)
+
+    volatility = F.when(F.count("*") == VOL_RETURNS, annualized(F.stddev_samp("daily_return")))
+    recent = newest(prices.dropna(subset="daily_return"), VOL_RETURNS)
+    latest = newest(prices, 1).select("ticker", "price_date", "close", "daily_return")
+    return latest.join(recent.groupBy("ticker").agg(volatility.alias("vol_21")), "ticker", "left")
 
 
 def _newest_per_ticker(rows: DataFrame) -> DataFrame:
@@ -94,7 +45,7 @@ def _newest_per_ticker(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LatestBars:
-    """Keeps the board and the state behind it in `folder`.
+    """Keeps the board and the closes behind it in `folder`.
 
     A batch stores only the rows that it changed. One in `full_copy_every` stores the whole board,
     so that a reader never has to go further back.
@@ -112,7 +63,15 @@ class LatestBars:
         full_copy = max(batch_id - batch_id % self.full_copy_every, 0)
         return self._stored.read(range(full_copy, batch_id + 1))
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        database = f"board_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}"
+        closes = PriceStore(Warehouse(self.spark, f"{self.folder}/closes", database))
+        if closes.exists():
+            closes.merge(batch)
+        else:
+            closes.rebuild(batch)
+        mentioned = materialize(batch.select("ticker").distinct())
+        rows = board_rows(having_key(closes.read(), mentioned, "ticker"))
         if batch_id and batch_id % self.full_copy_every == 0:
             changed = rows.withColumn("batch_id", F.lit(batch_id))
             rows = _newest_per_ticker(changed.unionByName(self._rows_through(batch_id - 1)))
@@ -120,8 +79,9 @@ class LatestBars:
 
     def start(self, nightly: DataFrame, every: str | None = None) -> StreamingQuery:
         """Update the board after each batch of the stream `nightly`."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return runner.start(board_updates(nightly), self._store, checkpoint, every, "update")
+        closes = nightly.select("ticker", "date", "close", "ingestion_date", "run_id")
+        candidates = bars.candidates(closes, is_history=False)
+        return runner.start(candidates, self._update, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The board as of the last batch."""

@@ -1,56 +1,98 @@
 """Land the provider's bars as their files arrive, exactly once."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierfolio.operators import feed
+from tierfolio.operators import feed, universe
 from tierfolio.plans import nightly
-from tierfolio.runtime import materialize
+from tierfolio.runtime import materialize, run_together
 from tierfolio.sources.raw_zone import RawZone, load_dates
+from tierfolio.sources.schemas import RAW_TABLES, ddl
 from tierfolio.streaming import runner
 
+_STAMP = "batch_key"
+
 
 @dataclass(frozen=True)
 class NightlyIngest:
     """Appends to the same raw table as the nightly batch job, keeping its own state in `folder`.
 
+    The index members are read from the raw zone for every batch: the newest ones, or with
+    `members_by_day` those of each run's own day.
+
     A run may be split over batches and may hold real repeats, so neither its id nor its values
     can reveal a replay. Each stored row is therefore stamped with the batch that brought it.
-    Runs that the batch job has already landed are passed over.
     """
 
     raw: RawZone
     folder: str
+    members_by_day: bool = False
 
-    @property
-    def _receipts(self) -> runner.BatchTable:
-        schema = "run_id string, ingestion_date string, n_received bigint"
-        return runner.BatchTable(self.raw.spark, f"{self.folder}/receipts", schema)
-
-    def start(
-        self, answers: DataFrame, constituents: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """Ingest the stream `answers` for the universe as it stands now."""
-        tickers = nightly.tickers_to_land(constituents)
-        stream_key = uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
-
-        def land(batch: DataFrame, batch_id: int) -> None:
-            received = materialize(feed.received_per_run(batch))
-            self._receipts.put(received, batch_id)
-            dates = load_dates(received)
-            stamp = F.lit(f"{stream_key}-{batch_id}").alias("batch_key")
-            wanted = feed.wanted_bars(batch, tickers).select("*", stamp)
-            fresh = wanted.join(nightly.finished_runs(self.raw, dates), "run_id", "left_anti")
-            self.raw.append_once(fresh, nightly.TABLE, dates, received.select(stamp).limit(1))
-            nightly.record_missing(self.raw, tickers, dates)
-
-        return runner.start(answers, land, f"{self.folder}/checkpoint", every)
+    def start(self, answers: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Ingest the stream `answers`."""
+        return runner.start(answers, self._land, f"{self.folder}/checkpoint", every)
 
     def run_log(self) -> DataFrame:
         """One row per run seen so far: what it brought, what it landed, and whether it failed."""
         received = self._receipts.read()
         return feed.run_log(received, self.raw.read(nightly.TABLE, load_dates(received)))
+
+    def ticker_accounts(self) -> DataFrame:
+        """For each night seen so far, what every listed or received ticker brought and landed."""
+        received = self._receipts.read()
+        dates = load_dates(received)
+        table = self.raw.spark.table(self.raw.register(nightly.TABLE))
+        landed = table.where(F.col("ingestion_date").isin(dates))
+        return universe.ticker_accounts(self._universe(dates), received, landed)
+
+    @property
+    def _receipts(self) -> runner.BatchTable:
+        schema = "ingestion_date string, run_id string, ticker string, n_received bigint"
+        return runner.BatchTable(self.raw.spark, f"{self.folder}/receipts", schema)
+
+    @property
+    def _stream_key(self) -> str:
+        return uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
+
+    def _universe(self, dates: Sequence[str]) -> DataFrame:
+        return nightly.universe_by_night(self.raw, dates, self.members_by_day)
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        self._receipts.put(feed.received_per_run(batch, "ticker"), batch_id)
+        received = self._receipts.read([batch_id])
+        dates = load_dates(received)
+        listed = self._universe(dates)
+        fresh = self._not_yet_landed(feed.listed_bars(batch, listed), received, dates, batch_id)
+        stamp = F.lit(f"{self._stream_key}-{batch_id}").alias(_STAMP)
+        loads = self.raw.spark.range(1).select(stamp)
+        self.raw.append_once(fresh.select("*", stamp), nightly.TABLE, dates, loads)
+
+        runs = self._receipts.read().where(F.col("ingestion_date").isin(dates))
+        run_together(
+            self.raw.spark,
+            lambda: self.raw.register(nightly.TABLE),
+            lambda: nightly.record_missing(self.raw, listed, dates),
+            lambda: nightly.log_runs(self.raw, runs, dates),
+        )
+
+    def _not_yet_landed(
+        self, bars: DataFrame, received: DataFrame, dates: Sequence[str], batch_id: int
+    ) -> DataFrame:
+        """`bars` less those that another job has landed. Each of its rows cancels only one, ever."""
+        columns = RAW_TABLES[nightly.TABLE]
+        is_own = F.col(_STAMP).startswith(self._stream_key).eqNullSafe(True)
+        others = self.raw.read(nightly.TABLE, dates, extra=[_STAMP]).where(~is_own)
+        others = others.join(received.select("run_id").distinct(), "run_id", "left_semi")
+        if others.isEmpty():
+            return bars
+        cancelled = runner.BatchTable(self.raw.spark, f"{self.folder}/cancelled", ddl(columns))
+        earlier = cancelled.read(n for n in cancelled.batch_ids() if n < batch_id)
+        spent = earlier.where(F.col("ingestion_date").isin(dates)).select(*columns)
+        bars = bars.select(*columns)
+        cancelled.put(bars.intersectAll(others.select(*columns).exceptAll(spent)), batch_id)
+        return bars.exceptAll(cancelled.read([batch_id]).select(*columns))
