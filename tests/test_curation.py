@@ -110,7 +110,7 @@ def test_the_date_dimension(spark):
 
 def test_closures_count_weekdays_only(spark):
     traded = frame(spark, "price_date date", [(day(n),) for n in (3, 4, 9, 12, 15)])
-    closures = calendar.market_closures(traded, dimensions.dim_date(spark))
+    closures = calendar.market_closures(traded)
     assert column(closures, "full_date", "full_date") == [day(5), day(8), day(10), day(11)]
     assert set(column(closures, "closed_weekdays")) == {2}
 

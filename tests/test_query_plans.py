@@ -28,6 +28,8 @@ def shuffles(rows) -> int:
         forecasting.stock_vol_features,
         portfolios.lagged_backtest_metrics,
         portfolios.investor_allocations,
+        portfolios.tier_stress_test,
+        portfolios.rebalancing_alerts,
         checks.check_forecast_coverage,
     ],
     ids=lambda query: query.__name__,
@@ -45,8 +47,11 @@ def test_work_per_ticker_shares_one_shuffle_after_deduplication(spark, small_dat
     assert shuffles(query(spark, small_data)) == 2
 
 
-def test_metrics_need_no_shuffle_of_the_daily_rows(spark, small_data):
-    plan = plan_of(portfolios.lagged_backtest_metrics(spark, small_data))
+@pytest.mark.parametrize(
+    "query", [portfolios.lagged_backtest_metrics, portfolios.rebalancing_alerts]
+)
+def test_the_daily_rows_of_a_backtest_are_not_shuffled(spark, small_data, query):
+    plan = plan_of(query(spark, small_data))
     assert not re.search(r"\bExchange ", plan[: plan.index("Generate explode(sequence(first_day")])
 
 
@@ -63,9 +68,26 @@ def test_screening_stored_prices_skips_old_years(spark, small_data):
     assert re.search(rf"PartitionFilters: \[[^\]]*year#\d+ >= {period.window_start.year}", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        screening.top_gainers,
+        screening.top_losers,
+        screening.stock_drawdowns,
+        checks.check_screener_coverage,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_first_date_of_a_report_reaches_both_raw_scans(spark, small_data, query):
+    execution = query(spark, small_data)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date,", plan)) == 2
+
+
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     flood = spark.range(100_000, numPartitions=4).select(
-        F.lit("A").alias("ticker"),
+        # Not a literal, which the optimizer would remove from the keys.
+        F.when(F.col("id") >= 0, "A").alias("ticker"),
         F.lit("2025-01-01").cast("timestamp_ntz").alias("date"),
         F.col("id").cast("double").alias("close"),
         F.lit("2025-01-02").alias("ingestion_date"),

@@ -1,6 +1,6 @@
 """From overlapping loads of daily bars to one bar per ticker and day, with returns.
 
-Copies of a bar are merged by an aggregate, which combines them inside each scan task. A ticker or
+Copies of a bar are ranked, and Spark keeps only the best one inside each scan task. A ticker or
 a single bar that makes up a third of the feed therefore reaches the shuffle as a few rows per
 task. Only the winners are then partitioned by ticker to compute returns.
 """
@@ -62,8 +62,9 @@ def ranked_bar(bars: DataFrame) -> Column:
 
 def pick_winners(bars: DataFrame) -> DataFrame:
     """One candidate per ticker and day, whatever the order or number of its copies."""
-    winners = bars.groupBy(*BAR_KEY).agg(F.max(ranked_bar(bars)).alias("winner"))
-    return winners.select(*BAR_KEY, "winner.*")
+    order = [*PROVENANCE, *(name for name in TIE_BREAKS if name in bars.columns)]
+    place = F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(*map(F.desc, order)))
+    return bars.withColumn("place", place).where(F.col("place") == 1).select(*BAR_KEY, *order)
 
 
 def daily_return(price: Column) -> Column:
@@ -113,6 +114,18 @@ def stock_closes(history: DataFrame, nightly: DataFrame) -> DataFrame:
     return with_returns(winners).select(*BAR_KEY, "date_key", "close", "daily_return", "year")
 
 
+def stock_days(history: DataFrame, nightly: DataFrame) -> DataFrame:
+    """The `price_date` of every candidate, which has the same distinct days as the price facts."""
+    return union_sources([history], stock_feed(nightly), []).select("price_date")
+
+
+def closes_since(history: DataFrame, nightly: DataFrame, since: date | None) -> DataFrame:
+    """The winning closes from `since` on, without returns. The bound reaches the raw scans."""
+    is_recent = F.col("date") >= F.lit(since).cast("timestamp_ntz")
+    bars = union_sources([history.where(is_recent)], stock_feed(nightly.where(is_recent)), ["close"])
+    return pick_winners(bars).select(*BAR_KEY, "close", F.year("price_date").alias("year"))
+
+
 def recent_prices(
     history: DataFrame, nightly: DataFrame, since: date | None, values: Sequence[str] = OHLCV
 ) -> DataFrame:

@@ -36,8 +36,8 @@ def trading_calendar(prices: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> Da
     )
 
 
-def market_closures(prices: DataFrame, all_days: DataFrame) -> DataFrame:
-    """The weekdays of the date dimension, within the span of `prices`, on which nothing traded.
+def market_closures(prices: DataFrame) -> DataFrame:
+    """The weekdays within the span of `prices` on which nothing traded.
 
     Each is a holiday or a lost day of data. `closed_weekdays` is the length of its whole closure.
     """
@@ -49,9 +49,9 @@ def market_closures(prices: DataFrame, all_days: DataFrame) -> DataFrame:
     closed = gaps.where(F.datediff("next_open", "last_open") > 1).withColumn(
         "full_date", F.explode(between)
     )
-    return closed.join(all_days.where("is_weekday"), "full_date").select(
+    return closed.where(F.weekday("full_date") < 5).select(
         "full_date",
-        "day_name",
+        F.date_format("full_date", "EEEE").alias("day_name"),
         "last_open",
         "next_open",
         F.count("*").over(Window.partitionBy("next_open")).alias("closed_weekdays"),

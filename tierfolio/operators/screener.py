@@ -77,6 +77,18 @@ def _year_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_details(figures: DataFrame, securities: DataFrame) -> DataFrame:
+    details = securities.select("ticker", F.col("gics_sector").alias("sector"), *COMPANY_FIGURES)
+    return salted_left_join(figures, details, "ticker", hot_right=hot_keys(details, "ticker"))
+
+
+def screen_returns(year_closes: DataFrame, securities: DataFrame) -> DataFrame:
+    """The rows of `screen_stocks` without risk figures, from the newest year's closes alone."""
+    first, last = (pick("close", "price_date") for pick in (F.min_by, F.max_by))
+    returns = year_closes.groupBy("ticker").agg(relative_change(last, first).alias("ytd_return"))
+    return _with_details(returns, securities)
+
+
 def screen_stocks(prices: DataFrame, securities: DataFrame, period: Period) -> DataFrame:
     """The screener without its ranks, which is all that the reports need.
 
@@ -95,8 +107,7 @@ def screen_stocks(prices: DataFrame, securities: DataFrame, period: Period) -> D
             "pct_from_52w_low": relative_change(F.col("current_close"), F.col("low_52w")),
         }
     )
-    details = securities.select("ticker", F.col("gics_sector").alias("sector"), *COMPANY_FIGURES)
-    return salted_left_join(figures, details, "ticker", hot_right=hot_keys(details, "ticker"))
+    return _with_details(figures, securities)
 
 
 def fact_stock_screener(prices: DataFrame, securities: DataFrame, period: Period) -> DataFrame:

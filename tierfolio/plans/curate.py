@@ -9,14 +9,15 @@ from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
 from tierfolio.plans.reporting import warn_of
 from tierfolio.runtime import run_together
+from tierfolio.sources.raw_zone import in_order
 
 
 def publish_screener(
     lake: Lake, prices: DataFrame, securities: DataFrame, period: screener.Period
 ) -> DataFrame:
-    """Replace the stored screener, and return it."""
+    """Replace the stored screener, with the best return first, and return it."""
     rows = screener.fact_stock_screener(prices, securities, period)
-    return lake.curated.publish(rows, "fact_stock_screener")
+    return lake.curated.publish(in_order(rows, "rank_gainer", "ticker"), "fact_stock_screener")
 
 
 def screen_stored_prices(lake: Lake, securities: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from tierfolio.operators import (
     schedule,
     weights,
 )
-from tierfolio.operators.dimensions import dim_date
 from tierfolio.operators.features import vol_features
 from tierfolio.plans import forecasting
 from tierfolio.plans.nightly import tickers_to_land
@@ -58,7 +57,7 @@ def nightly_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays without a single stock bar: holidays, or days of lost data."""
-    return calendar.market_closures(inputs.closes(spark, data_dir), dim_date(spark))
+    return calendar.market_closures(inputs.closes(spark, data_dir))
 
 
 def check_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def check_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_screener_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the screener repeats tickers or lacks sectors."""
-    return quality.screener_coverage(inputs.screened_stocks(spark, data_dir))
+    return quality.screener_coverage(inputs.screened_returns(spark, data_dir))
 
 
 def rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ SELECT *, count(*) OVER (PARTITION BY last_open) AS closed_weekdays FROM (
   SELECT full_date, dayname(full_date) AS day_name,
          (SELECT max(price_date) FROM traded WHERE price_date < full_date) AS last_open,
          (SELECT min(price_date) FROM traded WHERE price_date > full_date) AS next_open
-  FROM closed WHERE isodow(full_date) <= 5 AND year(full_date) BETWEEN 1962 AND 2030
+  FROM closed WHERE isodow(full_date) <= 5
 )
 """
 

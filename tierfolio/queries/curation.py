@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfolio.operators import bars, factors, feed, quality
+from tierfolio.operators import bars, factors, feed, membership, quality
 from tierfolio.plans import curate, nightly, refresh
 from tierfolio.plans.lake import Lake
 from tierfolio.plans.price_store import PriceStore
@@ -17,6 +17,12 @@ def dim_security(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).curated.publish(inputs.securities(spark, data_dir), "dim_security")
 
 
+def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of every index member, with the days from and until which it held."""
+    versions = membership.membership_history(read_table(spark, data_dir, "raw_constituents"))
+    return Lake.scratch(spark).curated.publish(versions, "dim_membership")
+
+
 def fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one bar per stock and day, with its price return, partitioned by year."""
     return curate.rebuild_prices(Lake.scratch(spark), *inputs.stock_sources(spark, data_dir))

@@ -98,3 +98,30 @@ UNION ALL SELECT 'fact_factor_returns', count(*), NULL FROM ({FACT_FACTOR_RETURN
 UNION ALL SELECT 'fact_stock_screener', count(*), count(DISTINCT ticker)
 FROM ({screener(FACT_PRICES, DIM_SECURITY)})
 """
+
+MEMBERSHIP_HISTORY = r"""
+WITH snapshots AS (
+  SELECT ingestion_date, row_number() OVER (ORDER BY ingestion_date) AS n
+  FROM raw_constituents GROUP BY ingestion_date
+),
+listed AS (
+  SELECT regexp_replace(ticker, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS symbol, n,
+         company_name, gics_sector, gics_sub_industry
+  FROM raw_constituents JOIN snapshots USING (ingestion_date) WHERE symbol <> ''
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY symbol, n ORDER BY gics_sub_industry, gics_sector, company_name)
+),
+versions AS (
+  SELECT * EXCLUDE (n), min(n) AS opens, max(n) + 1 AS closes
+  FROM (
+    SELECT *, n - row_number() OVER (
+      PARTITION BY symbol, company_name, gics_sector, gics_sub_industry ORDER BY n) AS island
+    FROM listed
+  ) GROUP BY ALL
+)
+SELECT symbol AS ticker, a.ingestion_date::DATE AS valid_from, b.ingestion_date::DATE AS valid_to,
+       company_name, gics_sector, gics_sub_industry,
+       CASE lag(closes, 1, 0) OVER (PARTITION BY symbol ORDER BY opens)
+         WHEN 0 THEN 'joined' WHEN opens THEN 'changed' ELSE 'rejoined' END AS change
+FROM versions JOIN snapshots a ON a.n = opens LEFT JOIN snapshots b ON b.n = closes
+"""

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLCV
 from tierfolio.operators import bars, dimensions, investors, panel, screener, weights
@@ -48,11 +49,16 @@ def securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_security(*snapshots)
 
 
+def screening_period(spark: SparkSession, data_dir: str) -> screener.Period:
+    """The newest year and the trailing window."""
+    return screener.Period.of(bars.stock_days(*stock_sources(spark, data_dir)))
+
+
 def recent_prices(
     spark: SparkSession, data_dir: str, values: Sequence[str] = OHLCV
 ) -> tuple[DataFrame, screener.Period]:
     """The screening period, and the price facts that fall in it."""
-    period = screener.Period.of(closes(spark, data_dir))
+    period = screening_period(spark, data_dir)
     return bars.recent_prices(*stock_sources(spark, data_dir), period.start, values), period
 
 
@@ -71,6 +77,14 @@ def screened_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return screener.screen_stocks(*screener_inputs(spark, data_dir, ["close"]))
 
 
+def screened_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screener with no figure but the year's return. No bar of an earlier year is read."""
+    sources = stock_sources(spark, data_dir)
+    year_start = bars.stock_days(*sources).agg(F.trunc(F.max("price_date"), "year"))
+    (new_year,), listed = run_together(spark, year_start.first, lambda: securities(spark, data_dir))
+    return screener.screen_returns(bars.closes_since(*sources, new_year), listed)
+
+
 def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return panel."""
     sources = read_tables(spark, data_dir, "raw_asset_class", "raw_benchmark", "raw_nightly")

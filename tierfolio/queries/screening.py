@@ -1,8 +1,19 @@
 """Queries about stocks: the screener, its reports, and analyses over all tickers."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tierfolio.operators import calendar, correlation, factors, performance, reports, screener
+from pyspark.sql import functions as F
+
+from tierfolio.operators import (
+    bars,
+    calendar,
+    correlation,
+    factors,
+    peers,
+    performance,
+    reports,
+    screen_strategies,
+    screener,
+)
 from tierfolio.operators.dimensions import latest_snapshot
 from tierfolio.plans import curate
 from tierfolio.plans.lake import Lake
@@ -17,12 +28,12 @@ def fact_stock_screener(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best year-to-date returns."""
-    return reports.top_gainers(inputs.screened_stocks(spark, data_dir))
+    return reports.top_gainers(inputs.screened_returns(spark, data_dir))
 
 
 def top_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst year-to-date returns."""
-    return reports.top_losers(inputs.screened_stocks(spark, data_dir))
+    return reports.top_losers(inputs.screened_returns(spark, data_dir))
 
 
 def sector_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +53,9 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's daily fall from its running peak over the last 52 weeks."""
-    return screener.price_drawdowns(*inputs.recent_prices(spark, data_dir, ["close"]))
+    period = inputs.screening_period(spark, data_dir)
+    closes = bars.closes_since(*inputs.stock_sources(spark, data_dir), period.window_start)
+    return screener.price_drawdowns(closes, period)
 
 
 def screener_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +63,21 @@ def screener_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return screener.screener_by_year(inputs.prices(spark, data_dir))
 
 
+def screener_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying the ten gainers or losers of every month end, net of costs, beside holding all stocks."""
+    screens = screen_strategies.monthly_screens(inputs.closes(spark, data_dir))
+    ordered = screens.orderBy("rebal_date", F.desc("ytd_return"), "ticker")
+    stored = Lake.scratch(spark).curated.publish(ordered, "fact_monthly_screens")
+    return screen_strategies.backtest_screens(stored)
+
+
+def stock_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stocks whose returns of the last 126 days are most like each stock's."""
+    sources = inputs.stock_sources(spark, data_dir)
+    since, _ = calendar.trailing_bounds(bars.stock_days(*sources), peers.PEER_DAYS)
+    return peers.stock_peers(bars.recent_prices(*sources, since, ["close"]), since)
+
+
 def stock_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buying and holding each stock over its whole history would have given."""
     return performance.buy_and_hold_metrics(inputs.stock_returns(spark, data_dir))

@@ -81,3 +81,57 @@ SECTOR_CORRELATION = f"""
 SELECT as_of AS as_of_date, i AS sector_i, j AS sector_j, correlation, shrinkage
 FROM ({shrunk_matrices(_SECTOR_RETURNS, _MONTH_ENDS, 2)})
 """
+
+SCREENER_BACKTEST = f"""
+WITH bars AS (
+  SELECT ticker, price_date, close,
+         first(close) OVER (PARTITION BY ticker, year ORDER BY price_date) AS opening
+  FROM ({FACT_PRICES}) WHERE close > 0
+),
+ends AS (
+  SELECT max(price_date) AS rebal_date, lead(max(price_date)) OVER (ORDER BY max(price_date)) AS due
+  FROM bars GROUP BY last_day(price_date)
+),
+screens AS (
+  SELECT rebal_date, due, b.ticker, (b.close - b.opening) / b.opening AS ytd,
+         sold.close / b.close - 1 AS r
+  FROM ends JOIN bars b ON b.price_date = rebal_date AND due IS NOT NULL
+  ASOF JOIN bars sold ON sold.ticker = b.ticker AND due >= sold.price_date
+),
+holdings AS (
+  SELECT *, 1 / count(*) OVER w AS bought, (1 + r) / sum(1 + r) OVER w AS drifted
+  FROM (
+    FROM screens, (VALUES ('gainers', -1), ('losers', 1), ('all', 0)) AS s (strategy, direction)
+    QUALIFY direction = 0
+      OR row_number() OVER (PARTITION BY strategy, rebal_date ORDER BY direction * ytd, ticker) <= 10
+  ) WINDOW w AS (PARTITION BY strategy, rebal_date)
+),
+periods AS (
+  SELECT strategy, rebal_date, count(r) AS n_holdings, avg(r) AS gross_return,
+         if(count(held) = 0, 0, sum(abs(coalesce(bought, 0) - coalesce(held, 0)))) AS turnover
+  FROM holdings
+  FULL JOIN (SELECT strategy, due AS rebal_date, ticker, drifted AS held FROM holdings)
+    USING (strategy, rebal_date, ticker)
+  GROUP BY ALL HAVING count(r) > 0
+)
+SELECT *, gross_return - turnover / 1000 AS net_return,
+       product(1 + net_return) OVER (PARTITION BY strategy ORDER BY rebal_date) AS equity
+FROM periods
+"""
+
+STOCK_PEERS = f"""
+WITH recent AS (
+  SELECT ticker, price_date, daily_return AS r FROM ({FACT_PRICES})
+  QUALIFY dense_rank() OVER (ORDER BY price_date DESC) <= 126 AND r IS NOT NULL
+),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, corr(a.r, b.r) AS correlation
+  FROM recent a JOIN recent b ON a.price_date = b.price_date AND a.ticker <> b.ticker
+  GROUP BY ALL HAVING count(*) >= 63 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT ticker,
+       row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer)::INT
+         AS place,
+       peer, correlation
+FROM pairs QUALIFY place <= 10
+"""
