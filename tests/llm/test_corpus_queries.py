@@ -56,7 +56,9 @@ def test_nearest_neighbours_recall(spark, data_dir):
 def test_no_line_is_left_twice(spark, data_dir):
     texts = queries.deduplicated_lines(spark, data_dir).toPandas().text
     assert len(texts) == len(sample(data_dir, "documents"))
-    assert texts.str.split("\n").explode().dropna().loc[lambda lines: lines.str.strip() != ""].is_unique
+    assert texts.str.split("\n").explode().dropna().loc[
+        lambda lines: lines.str.strip() != ""
+    ].is_unique
 
 
 def test_held_out_languages(spark, data_dir):
@@ -84,7 +86,9 @@ def test_the_attention_model_is_near_the_word_counts_on_held_out_texts(spark, da
 def test_licence_lines_are_found_and_nothing_else(spark, data_dir):
     found = beside(queries.document_licenses(spark, data_dir), data_dir, "documents")
     text = found.text.fillna("")
-    assert found.licenses[text.str.contains("Released under the MIT License")].str.contains("MIT").all()
+    assert found.licenses[
+        text.str.contains("Released under the MIT License")
+    ].str.contains("MIT").all()
     assert (found.licenses[~text.str.contains("licen|rights", case=False)] == "").all()
 
 
@@ -123,7 +127,9 @@ def test_each_stage_makes_its_own_decision(spark):
     chance = random.Random(0)
     text, other, long = (prose(chance, words) for words in (300, 300, 100_000))
     texts = {1: None, 2: "", 3: "12 34", 4: text, 5: text, 6: f"{text} ka lo", None: other, 7: long}
-    rows = [(doc_id, text, "aa", "long" if text is long else None) for doc_id, text in texts.items()]
+    rows = [
+        (doc_id, text, "aa", "long" if text is long else None) for doc_id, text in texts.items()
+    ]
     docs = documents(spark, rows + rows[3:4]).withColumn("n_chars", F.lit(None).cast("long"))
     by_language, by_line, by_shingle, mixed, packed = run_stages(spark, docs)
     assert by_language == Counter([4, 4, 5, 6, 7, None])

@@ -40,7 +40,9 @@ def test_attention_sees_every_earlier_token_and_no_later_one(network):
 
 def test_probabilities_add_up_to_one_across_overlapping_windows(spark, network):
     texts = [[0, 1, 1, 2, 7], [3, 1, 2, 5, 4, 7], [7]]
-    training = spark.createDataFrame([(np.array(ids, "<u2").tobytes(),) for ids in texts], "ids binary")
+    training = spark.createDataFrame(
+        [(np.array(ids, "<u2").tobytes(),) for ids in texts], "ids binary"
+    )
     every_text = np.array(list(np.ndindex(*[8] * 5)))
     rows = Ragged.of_lengths(every_text.ravel(), np.full(len(every_text), 5))
     scores = log10_probabilities(rows, network, Vocabulary.count(training, 8, TINY))
@@ -51,7 +53,9 @@ def test_the_network_learns_what_only_an_earlier_word_can_tell(spark):
     chance = random.Random(0)
 
     def pairs(partner: dict) -> str:
-        return " ".join(f"{word} and {partner[word]}" for word in chance.choices(list(partner), k=200))
+        return " ".join(
+            f"{word} and {partner[word]}" for word in chance.choices(list(partner), k=200)
+        )
 
     usual, swapped = {"cat": "dog", "sun": "moon"}, {"cat": "moon", "sun": "dog"}
     docs = documents(spark, [pairs(usual), pairs(swapped), *(pairs(usual) for _ in range(1200))])
@@ -63,8 +67,12 @@ def test_the_network_learns_what_only_an_earlier_word_can_tell(spark):
 def odd_corpus(spark):
     chance = random.Random(1)
     rows = [
-        (0, None), (1, ""), (2, " \n"), (3, "Ka  LO"), (4, "ka\tlo "), (4, "ka\tlo "), (None, "unseen É"),
-        (5, prose(chance, 200_000)), (6, "x" * 99), *((n, prose(chance, 40, "bb")) for n in range(7, 40)),
+        (0, None), (1, ""), (2, " \n"), (3, "Ka  LO"), (4, "ka\tlo "), (4, "ka\tlo "), (
+            None, "unseen É"
+        ),
+        (5, prose(chance, 200_000)), (6, "x" * 99), *(
+            (n, prose(chance, 40, "bb")) for n in range(7, 40)
+        ),
     ]
     return rows, with_clashes(documents(spark, rows), "score", "n_tokens", "serial", "words")
 
@@ -93,12 +101,18 @@ def test_word_counts_are_exact_wherever_they_are_looked_up(spark, common_words):
     assert_clashes_untouched(found)
     for row in found:
         seen = [counts[token] for token in tokens[row.doc_id]]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(seen), np.count_nonzero(seen), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in seen), rel=1e-9)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (
+            len(seen), np.count_nonzero(seen), counts.total()
+        )
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 0.5) / total) for c in seen), rel=1e-9
+        )
 
 
 def test_word_counts_without_training_or_without_rows(spark):
     docs = documents(spark, ["a b"])
     row = score_with_unigrams(docs, F.lit(False)).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, pytest.approx(0))
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (
+        3, 0, 0, pytest.approx(0)
+    )
     assert score_with_unigrams(docs.limit(0), F.lit(True)).collect() == []

@@ -9,22 +9,26 @@ from tierfolio.llm.licenses import scan_licenses
 # Shortened sentences of published licences, under a made-up holder.
 HOLDER = "Copyright (c) 2020 Example Ltd. and others. All rights reserved."
 PERMISSION = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met:"
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:"
 )
 SOURCE = "* Redistributions of source code must retain the above copyright notice."
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice."
 ADVERTS = "3. All advertising materials mentioning features of this software must name us."
-NAMES = "4. No name may be used to endorse or promote products derived from this software without permission."
+NAMES = (
+    "4. No name may be used to endorse or promote products derived from this software without "
+    "permission."
+)
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE HOLDERS "AS IS" AND ALL WARRANTIES ARE DISCLAIMED.'
 MIT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
-    "The above copyright notice and this permission notice shall be included in all copies."
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software. The above copyright notice and this permission notice shall be included in all "
+    "copies."
 )
 GNU = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "Lesser General Public License as published by the Free Software Foundation, either version 2.1 of "
-    "the License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+    "version 2.1 of the License, or (at your option) any later version."
 )
 
 
@@ -33,7 +37,11 @@ def header(*sentences: str) -> str:
 
 
 CASES = [
-    (header(HOLDER, PERMISSION, SOURCE, BINARY, NAMES, AS_IS), ["BSD-3-Clause", RESERVED], "permissive"),
+    (
+        header(HOLDER, PERMISSION, SOURCE, BINARY, NAMES, AS_IS),
+        ["BSD-3-Clause", RESERVED],
+        "permissive",
+    ),
     (header(PERMISSION, SOURCE, BINARY, AS_IS), ["BSD-2-Clause"], "permissive"),
     (header(PERMISSION, SOURCE, BINARY, ADVERTS, NAMES), ["BSD-4-Clause"], "permissive"),
     (header(PERMISSION, BINARY, SOURCE, NAMES, AS_IS), [], "unknown"),
@@ -41,13 +49,29 @@ CASES = [
     (header(MIT, AS_IS), ["MIT"], "permissive"),
     (header(GNU, MIT), ["LGPL-2.1-or-later", "MIT"], "copyleft"),
     ("Ka lo\nReleased under the MIT Licence.\nMi ta.", ["MIT"], "permissive"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    (
+        "This work is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    (
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ["MPL-2.0"],
+        "copyleft",
+    ),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
-    ("Available under the Creative Commons Attribution-ShareAlike License", ["CC-BY-SA"], "copyleft"),
+    (
+        "Available under the Creative Commons Attribution-ShareAlike License",
+        ["CC-BY-SA"],
+        "copyleft",
+    ),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
-    ("This text is released into the public domain.", ["LicenseRef-Public-Domain"], "public_domain"),
+    (
+        "This text is released into the public domain.",
+        ["LicenseRef-Public-Domain"],
+        "public_domain",
+    ),
     ("ALL RIGHTS RESERVED", [RESERVED], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They lost their driving licence at MIT.", [], "unknown"),
@@ -57,7 +81,10 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return {row.text: row for row in scan_licenses(documents(spark, [case[0] for case in CASES])).collect()}
+    return {
+        row.text: row
+        for row in scan_licenses(documents(spark, [case[0] for case in CASES])).collect()
+    }
 
 
 @pytest.mark.parametrize(("text", "licenses", "category"), CASES, ids=range(len(CASES)))
@@ -77,9 +104,17 @@ def test_rules_use_only_known_sentences_and_licences():
 
 def test_odd_rows(spark):
     notice = "Released under the MIT License. "
-    rows = [(1, None), (2, ""), (3, "ka lo " * 400_000 + notice), (None, notice * 3000), (None, notice * 3000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "ka lo " * 400_000 + notice),
+        (None, notice * 3000),
+        (None, notice * 3000),
+    ]
     docs = with_clashes(documents(spark, rows), "licenses", "category", "sentence_ids")
     found = scan_licenses(docs).drop("text").collect()
-    assert [(row.licenses, row.category) for row in found] == [([], "none")] * 2 + [(["MIT"], "permissive")] * 3
+    assert [
+        (row.licenses, row.category) for row in found
+    ] == [([], "none")] * 2 + [(["MIT"], "permissive")] * 3
     assert_clashes_untouched(found)
     assert scan_licenses(docs.limit(0)).collect() == []

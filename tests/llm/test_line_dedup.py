@@ -36,7 +36,9 @@ def by_brute_force(texts, edits: int, min_chars: int) -> list[str]:
 def mistyped(chance: random.Random, line: str) -> str:
     for _ in range(chance.randint(0, 4)):
         spot = chance.randint(0, len(line))
-        line = line[:spot] + chance.choice(["", "a", "é", "😀"]) + line[spot + chance.randint(0, 1) :]
+        line = line[:spot] + chance.choice(["", "a", "é", "😀"]) + line[
+            spot + chance.randint(0, 1) :
+        ]
     return line
 
 
@@ -45,7 +47,9 @@ def test_random_typos_match_brute_force(spark, monkeypatch, edits, broadcast_row
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(edits)
     stock = ["".join(chance.choices("aabé😀", k=length)) for length in [*range(24)] * 2]
-    texts = ["\n".join(mistyped(chance, line) for line in chance.choices(stock, k=8)) for _ in range(70)]
+    texts = [
+        "\n".join(mistyped(chance, line) for line in chance.choices(stock, k=8)) for _ in range(70)
+    ]
     found = dedupe_lines(documents(spark, texts), edits, min_chars=6).orderBy("doc_id").collect()
     assert [row.text for row in found] == by_brute_force(texts, edits, 6)
 
@@ -57,14 +61,20 @@ def test_all_variants_are_emitted_with_the_hash_of_what_is_left():
         for count in range(4)
         for gone in itertools.combinations(range(len(line)), count)
     ]
-    hashes, codes = (sum((part.tolist() for part in side), []) for side in zip(*deletion_variants(line, 3)))
+    hashes, codes = (
+        sum((part.tolist() for part in side), []) for side in zip(*deletion_variants(line, 3))
+    )
     assert sorted(hashes) == sorted(next(deletion_variants(text, 0))[0].item() for text in left)
     assert len(set(codes)) == len(left)
 
 
 def test_a_shared_variant_is_not_enough_and_a_crowded_one_keeps_its_earliest(spark):
     stem = "the page that you are reading is "
-    texts = [f"{stem}ab", f"{stem}ba", *(f"no. {chr(0x4E00 + n)} of this very long list" for n in range(2000))]
+    texts = [
+        f"{stem}ab",
+        f"{stem}ba",
+        *(f"no. {chr(0x4E00 + n)} of this very long list" for n in range(2000)),
+    ]
     kept = dedupe_lines(documents(spark, texts)).where("text != ''").collect()
     assert sorted(row.doc_id for row in kept) == [0, 1, 2]
 

@@ -13,7 +13,9 @@ def targets_by_hand(sizes: dict, weights: dict, budget: float, epochs: int) -> d
     while open_weight := sum(weights[name] for name in sizes.keys() - full):
         level = (budget - sum(full.values())) / open_weight
         shares = {name: level * weights[name] for name in sizes.keys() - full}
-        over = {name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]}
+        over = {
+            name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]
+        }
         if not over:
             return full | shares
         full |= over
@@ -25,7 +27,9 @@ def docs(spark):
     chance = random.Random(0)
     counts = {"hot": 900, "B": 20, "a10": 150, "a9": 300, "é": 260, "😀": 90, "￿": 400, None: 200}
     sources = [name for name, count in counts.items() for _ in range(count)]
-    return documents(spark, [(n, "w " * chance.randint(1, 99), None, s) for n, s in enumerate(sources)])
+    return documents(
+        spark, [(n, "w " * chance.randint(1, 99), None, s) for n, s in enumerate(sources)]
+    )
 
 
 def test_targets_are_water_filled_and_met_within_half_a_document(docs):
@@ -52,7 +56,9 @@ def test_only_the_seed_changes_the_draw(docs):
 
 def test_odd_rows_and_a_volume_beyond_the_caps(spark):
     rows = [
-        (1, None, None, "a"), (2, "", None, "a"), (3, "w " * 500_000, None, "a"), (4, "", None, "empty"),
+        (1, None, None, "a"), (2, "", None, "a"), (3, "w " * 500_000, None, "a"), (
+            4, "", None, "empty"
+        ),
         (5, "w", None, "unwanted"), (None, "w", None, None), *[(6, "w w", None, None)] * 2,
     ]
     docs = with_clashes(documents(spark, rows), "copies", "origin", "target")

@@ -79,7 +79,9 @@ def test_the_threshold_is_inclusive_and_exact(spark):
 def test_odd_rows(spark):
     long = prose(random.Random(2), 400_000)
     rows = [
-        (1, None), (2, None), (3, ""), (4, " \n\t"), (5, "One two"), (6, "one\tTWO "), (7, "É"), (8, "é"),
+        (1, None), (2, None), (3, ""), (4, " \n\t"), (5, "One two"), (6, "one\tTWO "), (7, "É"), (
+            8, "é"
+        ),
         (9, long), (10, f"{long} more"), (10, f"{long} more"), (None, "one two"), (-1, "É"),
     ]
     docs = with_clashes(documents(spark, rows), "kept", "component_id")
@@ -97,7 +99,11 @@ def test_an_empty_table(spark):
 
 
 def test_tokens_agree_at_the_rate_of_the_similarity():
-    texts = [" ".join(f"w{pair}.{n}" for n in range(first, first + 90)) for pair in range(200) for first in (0, 10)]
+    texts = [
+        " ".join(f"w{pair}.{n}" for n in range(first, first + 90))
+        for pair in range(200)
+        for first in (0, 10)
+    ]
     tokens = sketch(pa.array(texts), 1, seed=0)["tokens"].flatten().to_numpy().reshape(200, 2, -1)
     agreement = (tokens[:, 0] == tokens[:, 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)

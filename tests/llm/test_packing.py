@@ -27,7 +27,9 @@ def test_differencing_equals_the_version_that_spells_out_empty_windows(lengths,
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 200), max_size=60), st.integers(1, 64), st.sampled_from([0, 0.05, 9]))
+@given(
+    st.lists(st.integers(1, 200), max_size=60), st.integers(1, 64), st.sampled_from([0, 0.05, 9])
+)
 def test_every_token_lies_in_one_window_that_has_room(lengths, capacity, max_padding):
     windows = plan_windows(lengths, capacity, max_padding)
     placed = [(p.row, p.start + n) for window in windows for p in window for n in range(p.length)]
@@ -44,7 +46,9 @@ def test_the_window_count_rises_before_anything_is_cut():
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(0)
-    odd = [(-1, None), (-2, ""), (None, "no id"), (-3, prose(chance, 100_000)), *[(-4, "twice")] * 2]
+    odd = [
+        (-1, None), (-2, ""), (None, "no id"), (-3, prose(chance, 100_000)), *[(-4, "twice")] * 2
+    ]
     return [*enumerate(prose(chance, chance.randint(1, 600), "bb") for _ in range(400)), *odd]
 
 
@@ -68,6 +72,8 @@ def test_odd_rows_come_back_whole_from_tight_gapless_sequences(spark, rows):
 
 def test_the_result_does_not_depend_on_partitioning(spark, rows):
     docs = documents(spark, rows[:200])
-    one, other = (set(pack_documents(d, shard_bytes=2**16).collect()) for d in (docs, docs.repartition(5)))
+    one, other = (
+        set(pack_documents(d, shard_bytes=2**16).collect()) for d in (docs, docs.repartition(5))
+    )
     assert one == other
     assert pack_documents(docs.limit(0)).collect() == []

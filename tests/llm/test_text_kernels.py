@@ -41,7 +41,9 @@ def test_shingle_hashes_overlap_as_the_shingles_do(values, width):
         for words in map(words_of, values)
     ]
     hashed = [set(row.tolist()) for row in shingle_sets(sliced(values), width)]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +78,8 @@ def test_blocks_hold_whole_texts_in_order():
 
 
 def test_groups_reach_across_batches_up_to_their_bound():
-    batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
+    batches = [
+        pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])
+    ]
     assert [len(group) for group in sorted_groups(batches, "k")] == [1, 3, 1]
     assert [len(group) for group in sorted_groups(batches, "k", max_bytes=8)] == [1, 2, 1, 1]

@@ -14,7 +14,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def with_phrase(chance: random.Random, phrase: str, longest: int = 60) -> str:
-    return f"{prose(chance, chance.randint(0, longest))} {phrase} {prose(chance, chance.randint(0, longest))}"
+    return f" {phrase} ".join(prose(chance, chance.randint(0, longest)) for _ in range(2))
 
 
 def test_gradients_match_finite_differences():
@@ -30,7 +30,9 @@ def test_gradients_match_finite_differences():
     def loss() -> float:
         return -np.log(np.abs(1 - labels - network.probabilities(texts))).mean()
 
-    weights = [network.filters, network.biases, network.output, network.intercept, network.embeddings]
+    weights = [
+        network.filters, network.biases, network.output, network.intercept, network.embeddings
+    ]
     for part, gradient in zip(weights, [*dense, by_embedding]):
         before, direction = loss(), np.random.default_rng(0).normal(size=part.shape)
         direction *= part != 0 if part is network.filters else 1
@@ -52,15 +54,22 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
 def model(spark):
     chance = random.Random(1)
     texts = [with_phrase(chance, chance.choice(INSULTS) * (n % 8 == 0)) for n in range(400)]
-    labels = [(n, int(n % 8 == 0)) for n in range(402)] + [(None, 1), (1, None), (2, 7), (8, 0), (999, 1)]
+    labels = [(n, int(n % 8 == 0)) for n in range(402)] + [
+        (None, 1), (1, None), (2, 7), (8, 0), (999, 1)
+    ]
     docs = with_clashes(documents(spark, [*texts, texts[0], None]), "toxic", "bytes")
     return ToxicityModel.fit(docs, with_clashes(spark.createDataFrame(labels, LABELS), "text"))
 
 
 def test_unseen_texts_are_told_apart(spark, model):
     chance = random.Random(2)
-    texts = [with_phrase(chance, f"“{chance.choice(INSULTS).upper()}!”" * (n % 2)) for n in range(200)]
-    assert all((row.score >= 0.5) == row.doc_id % 2 for row in model.score(documents(spark, texts)).collect())
+    texts = [
+        with_phrase(chance, f"“{chance.choice(INSULTS).upper()}!”" * (n % 2)) for n in range(200)
+    ]
+    assert all(
+        (row.score >= 0.5) == row.doc_id % 2
+        for row in model.score(documents(spark, texts)).collect()
+    )
 
 
 def test_odd_rows(spark, model):
@@ -78,10 +87,17 @@ def test_odd_rows(spark, model):
 
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     levels = {"shy": (0.105, 0.305), "loud": (0.705, 0.905), None: (0.105, 1.0)}
-    rows = [(lang, score, toxic) for lang, pair in levels.items() for toxic, score in enumerate(pair)] * 10
+    rows = [
+        (lang, score, toxic) for lang, pair in levels.items() for toxic, score in enumerate(pair)
+    ] * 10
     rows = [(n, *row) for n, row in enumerate([*rows, ("rare", 0.6, 1), ("rare", 0.4, 0)])]
-    scored = with_clashes(spark.createDataFrame(rows, "doc_id long, lang string, score double, toxic int"), "threshold")
+    scored = with_clashes(
+        spark.createDataFrame(rows, "doc_id long, lang string, score double, toxic int"),
+        "threshold",
+    )
     found = flag_toxic(scored, calibrate_thresholds(scored, scored)).collect()
-    assert {row.lang: row.threshold for row in found} == {"shy": 0.3, "loud": 0.71, None: 0.5, "rare": 0.5}
+    assert {row.lang: row.threshold for row in found} == {
+        "shy": 0.3, "loud": 0.71, None: 0.5, "rare": 0.5
+    }
     assert all(row.flagged == row.toxic for row in found)
     assert_clashes_untouched(found)

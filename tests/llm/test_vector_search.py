@@ -12,8 +12,12 @@ from tierfolio.llm.permutation_index import InvertedFiles, PermutationIndex
 from tierfolio.llm.threshold_search import SortedLists, exact_top_k
 
 ODD = [
-    (0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0]), (4, [0.0, -0.0]),
-    (5, None), (6, [9.0, None]), (7, [9.0, math.nan]), (8, [math.inf, 9.0]), (None, [9.0, 9.0]), (9, []),
+    (0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0]), (
+        4, [0.0, -0.0]
+    ),
+    (5, None), (6, [9.0, None]), (
+        7, [9.0, math.nan]
+    ), (8, [math.inf, 9.0]), (None, [9.0, 9.0]), (9, []),
 ]
 
 
@@ -27,7 +31,12 @@ def by_brute_force(matrix: np.ndarray, queries, k: int) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=40), elements=st.integers(-3, 3)), st.integers(1, 4))
+@given(
+    arrays(
+        np.int64, array_shapes(min_dims=2, max_dims=2, max_side=40), elements=st.integers(-3, 3)
+    ),
+    st.integers(1, 4),
+)
 def test_the_threshold_algorithm_is_exact_with_ties(matrix, k):
     for columns in (matrix, matrix[:, :2]):
         rows, scores, _ = SortedLists(columns).top(columns[0], k, np.arange(len(columns)) == 0)
@@ -55,7 +64,9 @@ def test_exact_search_on_odd_rows(spark):
     found = exact_top_k(table.where("vec_id IN (0, 5, 7)"), table, k=9, scale=2).orderBy("rank")
     expected = [(10, 2**63 - 1), (1, 8), (2, 8), (4, 0), (9, 0), (3, -4)]
     assert [(row.vec_id, row.score) for row in found.collect()] == expected
-    assert exact_top_k(table, table.limit(0)).isEmpty() and exact_top_k(table.limit(0), table).isEmpty()
+    assert exact_top_k(
+        table, table.limit(0)
+    ).isEmpty() and exact_top_k(table.limit(0), table).isEmpty()
 
 
 def test_the_inverted_files_give_the_footrule_distance():
@@ -65,18 +76,24 @@ def test_the_inverted_files_give_the_footrule_distance():
     assert found.tolist() == np.abs(positions - positions[0]).sum(axis=1).tolist()
 
 
-@pytest.mark.parametrize(("spread", "offset"), [(0, 0), (0.5, 0), (0.2, 1)], ids=["unit", "any length", "one cone"])
+@pytest.mark.parametrize(
+    ("spread", "offset"), [(0, 0), (0.5, 0), (0.2, 1)], ids=["unit", "any length", "one cone"]
+)
 def test_recall_against_brute_force(spark, spread, offset):
     random = np.random.default_rng(3)
     matrix = random.normal(offset, size=(8000, 32))
     matrix *= random.lognormal(0, spread, (8000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     matrix[1::3] = matrix[0]
     table = embeddings(spark, matrix.tolist())
-    found = PermutationIndex.build(table).search(table.where("vec_id % 100 = 0"), shard_rows=4000).collect()
+    found = PermutationIndex.build(table).search(
+        table.where("vec_id % 100 = 0"), shard_rows=4000
+    ).collect()
     exact = {row[::2] for row in by_brute_force(matrix, range(0, 8000, 100), 20)}
     assert len(found) == len(exact)
     assert len({(row.query_id, row.vec_id) for row in found} & exact) >= 0.95 * len(exact)
-    assert [row.score for row in found] == pytest.approx([matrix[r.query_id] @ matrix[r.vec_id] for r in found])
+    assert [row.score for row in found] == pytest.approx(
+        [matrix[r.query_id] @ matrix[r.vec_id] for r in found]
+    )
 
 
 def test_the_index_on_odd_rows(spark):

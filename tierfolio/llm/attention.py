@@ -14,7 +14,8 @@ _MAX_LOGIT = 30
 class Windows(NamedTuple):
     """Overlapping windows over a `stream` of padded texts.
 
-    Window i reads from `starts[i]` on, belongs to text `owners[i]`, and predicts `counts[i]` tokens.
+    Window i reads from `starts[i]` on, belongs to text `owners[i]`, and predicts `counts[i]`
+    tokens.
     """
 
     stream: np.ndarray
@@ -25,7 +26,7 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model. Of a window of `context` tokens, the first `overlap` are only read."""
+    """The model's sizes. Of a window of `context` tokens, the first `overlap` are only read."""
 
     symbols: int = 2048
     classes: int = 32
@@ -68,8 +69,8 @@ class Architecture:
 class AttentionNetwork:
     """An attention-only transformer with one head; all its matrices are views of `weights`.
 
-    With one head, the query and key matrices only ever act as their product, and so do the value and
-    output matrices. Each product is learned directly.
+    With one head, the query and key matrices only ever act as their product, and so do the value
+    and output matrices. Each product is learned directly.
     """
 
     def __init__(self, shape: Architecture, weights: np.ndarray):

@@ -1,4 +1,4 @@
-"""Candidates for a set similarity join from chosen-path trees (Christiani, Pagh and Sivertsen, 2018).
+"""Candidates for a set similarity join from chosen-path trees (Christiani et al., 2018).
 
 The sets in a node branch by a few of their minwise tokens. Which tokens is drawn from the path to
 the node, so every node and every tree chooses independently. Similar sets tend to stay together
@@ -46,7 +46,7 @@ class Forest:
 
     @property
     def min_agreement(self) -> int:
-        """Fewer equal tokens rule a pair out; that loses a thousandth of what the trees may miss."""
+        """Fewer equal tokens rule a pair out; that adds a thousandth to the allowed misses."""
         below = accumulate(self._agreement_chances())
         return next(n for n, chance in enumerate(below) if chance > (1 - self.recall) / 1000)
 
@@ -68,7 +68,9 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     A group is a pair from a leaf whose tokens mostly agree, or a whole dense node: one that is too
     large for a leaf, and whose sets are so alike that branching no longer splits it.
     """
-    roots = F.explode(F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(n)) for n in range(forest.trees))))
+    roots = F.explode(
+        F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(n)) for n in range(forest.trees)))
+    )
     members = sets.select("id", "tokens", roots.alias("node"), F.lit(math.inf).alias("before"))
     leaves, dense = [], []
     for level in range(1, forest.levels + 1):
@@ -92,7 +94,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
-    """Move each member to its child node, and keep `node, id, before, size` where it has company."""
+    """Move each member to its child node; keep `node, id, before, size` where it has company."""
     for _ in range(forest.tokens_per_level):
         chosen = F.col("tokens")[F.pmod("node", F.lit(SIGNATURE_TOKENS)).cast("int")]
         members = members.withColumn("node", F.xxhash64("node", chosen))
@@ -101,7 +103,7 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _close_pairs(leaves: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:
-    """Compare the tokens of every two sets in a leaf; the same leaf of several trees counts once."""
+    """Compare the tokens of every two sets in a leaf; a leaf of several trees counts once."""
     contents = leaves.groupBy("node").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     pairs = materialize(
         contents.select("ids")
@@ -117,5 +119,7 @@ def _close_pairs(leaves: DataFrame, sets: DataFrame, min_agreement: int) -> Data
         pairs.join(paired.toDF("low", "lows"), "low")
         .join(paired.toDF("high", "highs"), "high")
         .where(agreed >= min_agreement)
-        .select(F.xxhash64("low", "high").alias("group"), F.explode(F.array("low", "high")).alias("id"))
+        .select(
+            F.xxhash64("low", "high").alias("group"), F.explode(F.array("low", "high")).alias("id")
+        )
     )

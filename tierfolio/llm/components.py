@@ -10,9 +10,9 @@ from tierfolio.runtime import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From links `low, high` with low < high, the smallest id that each id reaches, as `id, root`.
 
-    Only ids that reach a smaller one are listed. Each pass hooks every id to its smallest neighbour,
-    flattens those trees and contracts them, so the passes grow with the logarithm of a component's
-    size. Nothing but counts reaches the calling process.
+    Only ids that reach a smaller one are listed. Each pass hooks every id to its smallest
+    neighbour, flattens those trees and contracts them, so the passes grow with the logarithm of a
+    component's size. Nothing but counts reaches the calling process.
     """
     links, roots = materialize(links), None
     while count := links.count():

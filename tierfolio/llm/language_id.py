@@ -1,8 +1,8 @@
 """Identify languages by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's labelled sample. Naming a
-phrase takes about log2(sample length) bits, so the phrase count estimates the cross entropy, and the
-language that needs the fewest bits wins.
+phrase takes about log2(sample length) bits, so the phrase count estimates the cross entropy, and
+the language that needs the fewest bits wins.
 """
 
 import math
@@ -110,7 +110,7 @@ class LanguageIdentifier:
             draw.alias("draw"),
             F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("excerpt"),
         )
-        # Texts fall into lots that keep one each, so no language and no mass of copies fills a task.
+        # Texts fall into lots that keep one each, so no language or mass of copies fills a task.
         lot = F.pmod("draw", F.lit(_LOTS_PER_EXCERPT * excerpts_per_language))
         thinned = excerpts.groupBy("lang", lot).agg(
             F.min("draw").alias("draw"), F.min_by("excerpt", "draw").alias("excerpt")
@@ -125,8 +125,8 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `entropy` to rows that have a `text`, with no shuffle.
 
-        `score` is the share of the text that is believed to be in the winning language, so it is low
-        for mixed texts as well as for doubtful ones. `entropy` is the winner's bits per byte.
+        `score` is the share of the text that is believed to be in the winning language, so it is
+        low for mixed texts as well as for doubtful ones. `entropy` is the winner's bits per byte.
 
         Whole texts count, however long. A text that is null or has no letter is `und` with score 0
         and no entropy, as is every text if nothing was learned. Ties go to the first language by

@@ -1,8 +1,8 @@
 """Train a small causal self-attention model on the subwords of a corpus, and score texts with it.
 
-A softmax over the whole vocabulary would cost a hundred times more than the attention itself, so the
-output is factored by class (Goodman, 2001). The network predicts the class of the next subword, and
-counts from the corpus share that probability among the class's members.
+A softmax over the whole vocabulary would cost a hundred times more than the attention itself, so
+the output is factored by class (Goodman, 2001). The network predicts the class of the next subword,
+and counts from the corpus share that probability among the class's members.
 """
 
 import math
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ class Vocabulary:
         frequency = _tally(training, size, lambda texts: texts.values) + 0.5
         symbol_of = np.minimum(np.argsort(np.argsort(-frequency, kind="stable")), shape.symbols - 1)
         mass = np.bincount(symbol_of, frequency, shape.symbols)
-        # Classes hold equal shares of the tokens, except that a very frequent symbol fills only one.
+        # Classes hold equal shares of the tokens, but a very frequent symbol fills only one.
         by_mass = ((np.cumsum(mass) - mass) / mass.sum() * shape.classes).astype(int)
         class_of = np.minimum(by_mass, np.arange(shape.symbols))
 
@@ -85,10 +86,10 @@ def score_with_attention(
     `averagings` times per epoch, so scores vary a little with how the input is partitioned.
 
     In place of `text`, returns `n_subwords` and `score`, the log10 probability of the whole text.
-    Other columns pass through, but for those named so or `ids`. A null, empty or blank text is the end
-    token alone, and a long one is scored window by window. A null condition is false. Repeated rows
-    count each time and score alike. Without training rows, the untrained model scores; an empty table
-    gives no rows.
+    Other columns pass through, but for those named so or `ids`. A null, empty or blank text is the
+    end token alone, and a long one is scored window by window. A null condition is false. Repeated
+    rows count each time and score alike. Without training rows, the untrained model scores; an
+    empty table gives no rows.
     """
     spark, encoder = docs.sparkSession, SubwordEncoder(tokenizer_path)
     encoded = docs.withColumn("ids", F.struct(is_training.alias("learn"), _subwords(docs, encoder)))
@@ -159,7 +160,7 @@ def _batches(
 
 
 def _train(
-    training: DataFrame, vocabulary, shape: Architecture, start: np.ndarray, rate: float
+    training: DataFrame, vocabulary: Broadcast, shape: Architecture, start: np.ndarray, rate: float
 ) -> np.ndarray:
     """One pass in every task from the same `start`; returns the mean weights, by tokens seen."""
 
@@ -199,7 +200,7 @@ def _tally(training: DataFrame, size: int, codes: Callable[[Ragged], np.ndarray]
 
 
 def _add_up(rows: DataFrame, size: int, per_task: Callable) -> np.ndarray:
-    """The sum over all tasks of an array of `size` numbers. Spark adds them; only the sum returns."""
+    """The sum of an array of `size` numbers from each task, added up by Spark."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = per_task(batches)
@@ -207,6 +208,7 @@ def _add_up(rows: DataFrame, size: int, per_task: Callable) -> np.ndarray:
         yield pa.record_batch({"place": places, "value": values[places]})
 
     parts = rows.mapInArrow(entries, "place long, value double")
-    sums, totals = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(size)
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    totals = np.zeros(size)
     totals[sums["place"].to_numpy()] = sums["value"].to_numpy()
     return totals

@@ -110,9 +110,9 @@ SENTENCES = {
     "reserved": " all rights reserved ",
     "dedication": " (?<!not )(?:released|dedicated|placed|is) (?:in|into|to) the public domain ",
     "unlicense-freedom": " anyone is free to copy modify publish use compile sell or distribute ",
-    "mit-permission": " permission is hereby granted free of charge to any person obtaining a copy ",
+    "mit-permission": " permission is hereby granted free of charge to any person obtaining ",
     "mit-notice": " this permission notice .{0,40}shall be included in all copies ",
-    "isc-permission": " permission to use copy modify and (?:or )?distribute this software for any ",
+    "isc-permission": " permission to use copy modify and (?:or )?distribute this software ",
     "bsd-permission": " redistribution and use in source and binary forms with or without ",
     "bsd-source": " redistributions of source code must retain ",
     "bsd-binary": " redistributions in binary form must reproduce ",
@@ -132,8 +132,8 @@ SENTENCES = {
     **{f"under:{name}": f"{_APPLIES}{pattern} " for name, (pattern, _) in NAMES.items()},
 }
 
-# (licence, its sentence identifiers in order), where "?" marks an optional sentence. Rules are tried
-# from the top and use up the sentences that they match, so the longer of two related texts is first.
+# (licence, its sentence identifiers in order), where "?" marks an optional sentence. Rules are
+# tried from the top and use up their sentences, so the longer of two related texts comes first.
 RULES = (
     ("BSD-4-Clause", "bsd-permission bsd-source bsd-binary bsd-advertising bsd-endorsement"),
     ("BSD-3-Clause", "bsd-permission bsd-source bsd-binary bsd-endorsement"),

@@ -1,4 +1,4 @@
-"""Recognise licences sentence by sentence (German, Manabe and Inoue, 2010), with built-in functions."""
+"""Recognise licences sentence by sentence (German et al., 2010), with built-in functions."""
 
 import re
 from functools import reduce
@@ -17,14 +17,15 @@ _SENTENCE_END = r"[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|\n[ \t\r#*/;%-]*+\n"
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add `sentence_ids`, `licenses` and `category` to rows that have a `text`, with no shuffle.
 
-    `sentence_ids` lists the text's legal sentences in order, each as a known identifier or `unknown`.
-    `licenses` holds, sorted, those whose rule finds its sentences there in an unbroken run. `category`
-    is that of the most restrictive one, where any granted licence outweighs "all rights reserved". It
-    is `unknown` if there are legal sentences but no licence, and otherwise `none`.
+    `sentence_ids` lists the text's legal sentences in order, each as a known identifier or
+    `unknown`. `licenses` holds, sorted, those whose rule finds its sentences there in an unbroken
+    run. `category` is that of the most restrictive one, where any granted licence outweighs "all
+    rights reserved". It is `unknown` if there are legal sentences but no licence, and otherwise
+    `none`.
 
-    Whole texts are read, however long. A null or empty text has no sentence. Each row is judged alone,
-    so repeated rows stay and an empty table stays empty. Other columns pass through, except that those
-    with the three names are replaced.
+    Whole texts are read, however long. A null or empty text has no sentence. Each row is judged
+    alone, so repeated rows stay and an empty table stays empty. Other columns pass through, except
+    that those with the three names are replaced.
     """
     lowered = F.lower("text")
     legal = F.filter(F.split(lowered, _SENTENCE_END), _has_cue)
@@ -35,8 +36,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     has_sentences = F.size("sentence_ids") > 0
     return (
         docs.withColumn("sentence_ids", F.when(worth_reading, identified).otherwise(nothing))
-        .withColumn("licenses", F.when(has_sentences, _match_rules("sentence_ids")).otherwise(nothing))
-        .withColumn("category", _category("licenses", F.when(has_sentences, UNKNOWN).otherwise("none")))
+        .withColumn(
+            "licenses", F.when(has_sentences, _match_rules("sentence_ids")).otherwise(nothing)
+        )
+        .withColumn(
+            "category", _category("licenses", F.when(has_sentences, UNKNOWN).otherwise("none"))
+        )
     )
 
 

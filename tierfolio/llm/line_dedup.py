@@ -1,9 +1,9 @@
 """Remove repeated and nearly repeated lines by a deletion-neighbourhood join.
 
-Two lines are within k edits only if deleting at most k characters from each makes them equal (Bocek,
-Hunt and Stiller, 2007). A line has as many such variants as characters, or more, so two lossless
-steps come first: exact copies are merged, and lines that share no long segment with any other line
-are known to have no partner.
+Two lines are within k edits only if deleting at most k characters from each makes them equal
+(Bocek, Hunt and Stiller, 2007). A line has as many such variants as characters, or more, so two
+lossless steps come first: exact copies are merged, and lines that share no long segment with any
+other line are known to have no partner.
 """
 
 from collections.abc import Iterator
@@ -33,10 +33,10 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Da
     a line that may have a partner grows with its length to the power `max_edits`.
 
     Returns every row with its cleaned `text` and `lines_removed`. Other columns pass through, but
-    for one of that name. Blank lines stay, and so do null and empty texts; a text that loses all its
-    lines becomes empty. Lines of any length are compared whole. A null doc_id comes last. Rows equal
-    in doc_id and text are one document and get the same result, while different texts under one id
-    are ordered by their hash. An empty table gives no rows.
+    for one of that name. Blank lines stay, and so do null and empty texts; a text that loses all
+    its lines becomes empty. Lines of any length are compared whole. A null doc_id comes last. Rows
+    equal in doc_id and text are one document and get the same result, while different texts under
+    one id are ordered by their hash. An empty table gives no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

@@ -41,18 +41,19 @@ def plan_mix(
     """Decide how often each row of `doc_id, text, source` appears in a mix of the sources.
 
     The sources share `volume` times the corpus's words by weight. None gets more than `max_epochs`
-    times its own words, and what it cannot take goes to the others by weight. A source's whole epochs
-    take all its documents. For the fraction that is left, documents are taken once more, whole and in
-    an order drawn from `seed`, so the source misses its target by at most half a document.
+    times its own words, and what it cannot take goes to the others by weight. A source's whole
+    epochs take all its documents. For the fraction that is left, documents are taken once more,
+    whole and in an order drawn from `seed`, so the source misses its target by at most half a
+    document.
 
     Returns per row `doc_id, size` (its words), `source_size, target, taken` (words, with repeats),
     `copies`, `source` and `text_hash`. Reruns agree, however the input is partitioned.
 
-    A null or empty text has size 0, and a text of any length counts whole. Null is a source like any
-    other, and a null doc_id an id like any other. A source without words or without a positive weight
-    gets nothing. If the caps leave no room for the volume, every source stops at its cap. Rows equal
-    in all three columns are drawn together, as one document. Other columns are ignored, and an empty
-    table gives no rows.
+    A null or empty text has size 0, and a text of any length counts whole. Null is a source like
+    any other, and a null doc_id an id like any other. A source without words or without a positive
+    weight gets nothing. If the caps leave no room for the volume, every source stops at its cap.
+    Rows equal in all three columns are drawn together, as one document. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if volume < 0 or max_epochs < 0 or max_epochs != int(max_epochs):
         raise ValueError("volume and max_epochs must not be negative, and max_epochs must be whole")
@@ -124,7 +125,8 @@ def water_fill(sources: DataFrame, budget: float, cap: Column) -> DataFrame:
 def _with_midpoint(placed: DataFrame) -> DataFrame:
     """Add the source's words up to the middle of each document, in order of lot and draw.
 
-    A source of n documents has about sqrt(n) lots of sqrt(n), so no window sees more rows than that.
+    A source of n documents has about sqrt(n) lots of sqrt(n), so no window sees more rows than
+    that.
     """
     by_lot = Window.partitionBy("origin").orderBy("lot")
     lots = placed.groupBy("origin", "lot").agg(F.sum("size").alias("words"))

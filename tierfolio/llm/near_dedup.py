@@ -32,15 +32,15 @@ def near_duplicates(
 ) -> DataFrame:
     """Link the rows of `doc_id, text` whose shingle sets have a Jaccard similarity of `threshold`.
 
-    Returns per row `doc_id, n_shingles, component_id` (the smallest doc_id that its links reach) and
-    `kept` (it is that document). No link is false, and each is found with probability `recall` or
-    more. Equal sets are merged first, and no task compares more than two blocks of about
+    Returns per row `doc_id, n_shingles, component_id` (the smallest doc_id that its links reach)
+    and `kept` (it is that document). No link is false, and each is found with probability `recall`
+    or more. Equal sets are merged first, and no task compares more than two blocks of about
     `block_shingles`, so any number of exact or close copies costs linear work.
 
-    Words are lower-cased in A-Z, and texts of any length count whole. A null, empty or blank text has
-    no shingle and no link. A row without a doc_id is linked with nothing and is kept, with a null
-    component. Rows that share a doc_id are one document, with the links of all its texts. Other
-    columns are ignored, and an empty table gives no rows.
+    Words are lower-cased in A-Z, and texts of any length count whole. A null, empty or blank text
+    has no shingle and no link. A row without a doc_id is linked with nothing and is kept, with a
+    null component. Rows that share a doc_id are one document, with the links of all its texts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
@@ -60,12 +60,16 @@ def near_duplicates(
     if not crowded.isEmpty():
         unsettled = _with_strays(crowded, roots)
         if not unsettled.where(F.col("stray_blocks") > _FEW_BLOCKS).isEmpty():
-            unsettled = _with_strays(_able_to_link(unsettled, texts, shingle_words, threshold), roots)
+            unsettled = _with_strays(
+                _able_to_link(unsettled, texts, shingle_words, threshold), roots
+            )
         if not unsettled.isEmpty():
             further = confirm(_crossing_blocks(unsettled))
             roots = connected_components(further.union(roots.select("root", "id")))
 
-    rows = sketches.select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
+    rows = sketches.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id")
+    )
     labelled = replace_by_root(rows, measured(roots, roots.count()), "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -87,15 +91,17 @@ def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     copied = sets.where(F.col("id") < F.col("last")).select(*prints, F.col("id").alias("low"))
     copies = linkable.join(measured(copied), prints).where(F.col("low") < F.col("id"))
-    return sets.select("id", "n_shingles", "tokens"), copies.select("low", F.col("id").alias("high"))
+    return sets.select("id", "n_shingles", "tokens"), copies.select(
+        "low", F.col("id").alias("high")
+    )
 
 
 def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     """Pool overlapping groups, so that a text is fetched about once instead of once per pair.
 
     A group moves to `home`, the smallest id of any group that it overlaps. Only one step is taken,
-    so a chain of groups does not become one. Returns `home, id`, the member's `load` as a share of a
-    block, and the `blocks` that its neighbourhood fills.
+    so a chain of groups does not become one. Returns `home, id`, the member's `load` as a share of
+    a block, and the `blocks` that its neighbourhood fills.
     """
     groups = materialize(groups)
     rows = groups.count()
@@ -123,8 +129,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of neighbourhoods that are not one component yet.
 
-    Adds each member's `root`, that of the largest component as `core`, and how many blocks the core and
-    the strays, all others, would fill.
+    Adds each member's `root`, that of the largest component as `core`, and how many blocks the core
+    and the strays, all others, would fill.
     """
     members = members.select("home", "id", "load", F.col("id").alias("root"))
     rooted = materialize(replace_by_root(members, measured(roots, roots.count()), "root"))
@@ -170,7 +176,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, width: int, threshold: f
 
 
 def _crossing_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which each block of strays meets every block. The core need not meet itself again."""
+    """Tiles in which each block of strays meets every block. The core never meets itself."""
     is_stray, last_stray = F.col("root") != F.col("core"), F.col("stray_blocks") - 1
     core_blocks = F.col("core_blocks")
 
@@ -186,12 +192,14 @@ def _crossing_blocks(members: DataFrame) -> DataFrame:
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Compare all sets of each tile, and link every document to the first of its component there."""
+    """Compare all sets of each tile, and link each to the first of its component there."""
     bound = Fraction(threshold).limit_denominator(10**6)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            sets = [row for block in text_blocks(tile["text"]) for row in shingle_sets(block, width)]
+            sets = [
+                row for block in text_blocks(tile["text"]) for row in shingle_sets(block, width)
+            ]
             ids = tile["id"].to_numpy()[[len(row) > 0 for row in sets]]
             first = ids[first_reachable(link_matrix(list(filter(len, sets)), bound))]
             linked = np.flatnonzero(first < ids)

@@ -87,9 +87,9 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
     """Share documents of these lengths out over windows of at most `capacity` tokens.
 
     A long document first fills windows of its own. The remainders are balanced over the fewest
-    windows that could hold them, and the count rises for as long as one overflows. Only when another
-    window would waste more than the share `max_padding` of all tokens are the overflowing windows
-    cut to size; the offcuts are balanced again with the windows that had room.
+    windows that could hold them, and the count rises for as long as one overflows. Only when
+    another window would waste more than the share `max_padding` of all tokens are the overflowing
+    windows cut to size; the offcuts are balanced again with the windows that had room.
     """
     closed, pieces = [], []
     for row, length in enumerate(lengths):

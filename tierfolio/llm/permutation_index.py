@@ -28,9 +28,9 @@ _PROBES = 127
 class PermutationIndex:
     """`entries` has `vec_id, embedding, nearest`: each vector's first `prefix` pivots, in order.
 
-    Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component,
-    take no part, neither here nor as queries. A repeated id keeps its greatest vector. Shorter vectors
-    count as filled with zeros. Other columns are ignored.
+    Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite
+    component, take no part, neither here nor as queries. A repeated id keeps its greatest vector.
+    Shorter vectors count as filled with zeros. Other columns are ignored.
     """
 
     entries: DataFrame
@@ -58,10 +58,11 @@ class PermutationIndex:
     ) -> DataFrame:
         """The `k` largest inner products found for each query, as `query_id, rank, vec_id, score`.
 
-        Each shard of the index ranks its vectors by footrule distance, weighted by their length as an
-        inner product is. The best `rerank_share` of them, and at least `rerank_per_result` times `k`,
-        are scored exactly. Ties go to the smaller vec_id, and a query never finds its own id. With
-        fewer than `k` candidates all are returned, so an empty table on either side gives no rows.
+        Each shard of the index ranks its vectors by footrule distance, weighted by their length as
+        an inner product is. The best `rerank_share` of them, and at least `rerank_per_result` times
+        `k`, are scored exactly. Ties go to the smaller vec_id, and a query never finds its own id.
+        With fewer than `k` candidates all are returned, so an empty table on either side gives no
+        rows.
         """
         asked = materialize(_with_nearest(_directed(queries), self.pivots, self.prefix))
         search = partial(
@@ -104,7 +105,8 @@ def _search_shard(
     shortlist = min(max(least, math.ceil(share * len(ids))) + 1, len(ids))
 
     queries = as_matrix(block["embedding"], vectors.shape[1])
-    for own, query, nearest in zip(block["vec_id"].to_numpy(), queries, as_matrix(block["nearest"])):
+    orders = as_matrix(block["nearest"])
+    for own, query, nearest in zip(block["vec_id"].to_numpy(), queries, orders):
         # A few probes put the distances on the scale of cosines, so that lengths can weigh them.
         distances, cosines = files.footrule(nearest), directions[probes] @ query
         slope = (cosines.std() or 1) / (distances[probes].std() or distances.max() + 1)
@@ -132,6 +134,7 @@ def _with_nearest(vectors: DataFrame, pivots: Broadcast, prefix: int) -> DataFra
             part = as_matrix(embeddings[start : start + _ORDERED_AT_ONCE], pivots.value.shape[1])
             distance = -(_split_norms(part)[0].astype(np.float32) @ pivots.value.T)
             orders.append(np.argsort(distance, axis=1)[:, :prefix].astype(np.int32).ravel())
-        return Ragged.of_lengths(np.concatenate(orders), np.full(len(embeddings), prefix)).to_lists()
+        lengths = np.full(len(embeddings), prefix)
+        return Ragged.of_lengths(np.concatenate(orders), lengths).to_lists()
 
     return vectors.withColumn("nearest", nearest_pivots("embedding"))

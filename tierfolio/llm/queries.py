@@ -57,7 +57,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
     labels = read_as_stored(spark, data_dir, "labels").where(~held_out)
-    scored = materialize(ToxicityModel.fit(docs, labels).score(docs).select("doc_id", "lang", "score"))
+    scored = materialize(
+        ToxicityModel.fit(docs, labels).score(docs).select("doc_id", "lang", "score")
+    )
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
@@ -65,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability by word counts and by self-attention, learned from four fifths."""
+    """Each text's log10 probability by word counts and by attention, with a fifth held out."""
     docs = _documents(spark, data_dir).select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
         _in_fold(1, of=5).alias("held_out"),

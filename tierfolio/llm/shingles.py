@@ -44,15 +44,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def sketch(texts: pa.Array, width: int, seed: int) -> dict[str, np.ndarray | pa.Array]:
     """Each text's set as its size, a 128-bit fingerprint, and its minwise tokens.
 
-    Token i names the shingle that comes first in the i-th random order, so two sets agree on it with
-    the probability of their Jaccard similarity.
+    Token i names the shingle that comes first in the i-th random order, so two sets agree on it
+    with the probability of their Jaccard similarity.
     """
     rows = shingle_sets(texts, width)
     sets = Ragged.of_lengths(np.concatenate(rows), np.array([len(row) for row in rows]))
     filled = np.flatnonzero(sets.lengths)
     bounds = np.append(sets.offsets[filled], len(sets.values))
     prints = np.zeros((2, len(rows)), np.uint64)
-    prints[:, filled] = [np.add.reduceat(v, bounds[:-1]) for v in (sets.values, scramble(sets.values))]
+    prints[:, filled] = [
+        np.add.reduceat(v, bounds[:-1]) for v in (sets.values, scramble(sets.values))
+    ]
 
     orders = np.random.default_rng(seed).integers(2**32, size=SIGNATURE_TOKENS, dtype=np.uint32) | 1
     short, least = sets.values.astype(np.uint32), np.zeros((len(orders), len(filled)), np.uint32)

@@ -26,8 +26,8 @@ class SubwordEncoder:
     """Gives the ids of a `tokenizers` file several times faster than that library does.
 
     Texts are cut into chunks where the tokenizer is sure to cut too, such as between a word and the
-    next space. A cache of fixed size knows most chunks, and `tiktoken` merges the others by the same
-    vocabulary. The string of a special token is ordinary text.
+    next space. A cache of fixed size knows most chunks, and `tiktoken` merges the others by the
+    same vocabulary. The string of a special token is ordinary text.
 
     `path` defaults to `DEFAULT_VOCABULARY` in the folder named by TOKENIZER_DIR. Only the process
     that makes the encoder reads it.
@@ -105,7 +105,7 @@ class SubwordEncoder:
 
 
 def _ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
-    """The vocabulary by bytes. Its file spells visible bytes as they are, the others from U+0100."""
+    """The vocabulary by bytes. Its file spells invisible bytes as characters from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = dict(enumerate(sorted(set(range(256)) - set(visible)), start=0x100))
     special = tokenizer.get_added_tokens_decoder()

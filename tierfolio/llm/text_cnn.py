@@ -20,8 +20,8 @@ _MARKER_PRIOR, _MARKER_PRECISION = 1e-3, 0.9
 class HashedTexts(NamedTuple):
     """Three hashes for each word of a vocabulary, and each text as positions in that vocabulary.
 
-    Two are of the word, so that no single collision makes one word of two. The third is of its first
-    letters, which inflected forms share.
+    Two are of the word, so that no single collision makes one word of two. The third is of its
+    first letters, which inflected forms share.
     """
 
     hashes: np.ndarray
@@ -44,7 +44,7 @@ class HashedTexts(NamedTuple):
 
 
 class TextCnn:
-    """Embeddings, `filters` filters of each of `widths`, ReLU, max pooling and a logistic output."""
+    """Embeddings, some `filters` for each of `widths`, ReLU, max pooling and a logistic output."""
 
     def __init__(
         self,
@@ -85,7 +85,7 @@ class TextCnn:
                 optimizer.step(gradient)
 
     def gradients(self, texts: HashedTexts, labels: np.ndarray) -> list:
-        """Of the mean loss, by filters, biases, output, intercept and (buckets, their embeddings)."""
+        """Of the mean loss, by filters, biases, output, intercept and (buckets, embeddings)."""
         responses, spans, (stream, vectors) = self._convolve(texts)
         peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in spans])
         pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.biases, 0)
@@ -130,7 +130,8 @@ class TextCnn:
     def _start_from_markers(self, texts: HashedTexts, labels: np.ndarray) -> None:
         """Set the first coordinate to the probability that a bucket marks label 1.
 
-        From a random start, max pooling would hardly ever look at the one telling word of a long text.
+        From a random start, max pooling would hardly ever look at the one telling word of a long
+        text.
         """
         buckets, counts = self._buckets(texts), np.zeros((2, len(self.embeddings)), np.float32)
         for label, words in zip(labels, texts.texts.rows()):

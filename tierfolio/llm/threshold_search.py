@@ -23,13 +23,14 @@ def exact_top_k(
 ) -> DataFrame:
     """The `k` highest integer inner products of each query, as `query_id, rank, vec_id, score`.
 
-    Both tables hold `vec_id, embedding`, and each component x counts as floor(`scale` * x). Ties go to
-    the smaller vec_id, and a query never finds its own id. With fewer than `k` candidates all are
-    returned, so an empty table on either side gives no rows.
-
-    Rows without an id, and vectors that are null or hold a null or non-finite component, take no part.
-    A repeated id keeps its greatest vector. Shorter vectors count as filled with zeros. A component or
-    score beyond the range of a long becomes the nearest long. Other columns are ignored.
+    Both tables hold `vec_id, embedding`, and each component x counts as floor(`scale` * x). Ties go
+    to the smaller vec_id, and a query never finds its own id. With fewer than `k` candidates all
+    are returned, so an empty table on either side gives no rows.
+
+    Rows without an id, and vectors that are null or hold a null or non-finite component, take no
+    part. A repeated id keeps its greatest vector. Shorter vectors count as filled with zeros. A
+    component or score beyond the range of a long becomes the nearest long. Other columns are
+    ignored.
     """
 
     def integers(table: DataFrame) -> DataFrame:
@@ -48,12 +49,14 @@ class SortedLists:
         self._order = np.argsort(vectors.T, axis=1).astype(np.int32)
         self._extremes = np.abs(vectors.astype(np.float64)).max(axis=0)
 
-    def top(self, query: np.ndarray, k: int, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    def top(
+        self, query: np.ndarray, k: int, skip: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The `k` best rows but those marked in `skip`, their scores, and how many were scored.
 
         The lists are read from their best ends, twice as deep each time, and each new row is scored
-        whole. An unseen row scores at most the sum of the values reached. The search stops once that
-        bound is below the k-th score: at equality, an unseen row could still win the tie.
+        whole. An unseen row scores at most the sum of the values reached. The search stops once
+        that bound is below the k-th score: at equality, an unseen row could still win the tie.
         """
         if np.abs(query.astype(np.float64)) @ self._extremes > _LONG.max / 2:
             query = query.astype(object)
@@ -68,7 +71,9 @@ class SortedLists:
         depth = scored = 0
         while unseen.any():
             span = slice(depth, depth := min(max(2 * depth, 4 * k), size))
-            reached = np.concatenate([self._order[rising, span], self._order[:, ::-1][falling, span]])
+            reached = np.concatenate(
+                [self._order[rising, span], self._order[:, ::-1][falling, span]]
+            )
             met = np.zeros(size, bool)
             met[reached] = True
             new = np.flatnonzero(met & unseen)
@@ -82,7 +87,9 @@ class SortedLists:
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(_LONG.min + 1, _LONG.max).astype(np.int64) if scores.dtype == object else scores
+    if scores.dtype == object:
+        return scores.clip(_LONG.min + 1, _LONG.max).astype(np.int64)
+    return scores
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -37,8 +37,8 @@ class ToxicityModel:
         """Learn from `doc_id, text` and the labels `doc_id, toxic`, on a bounded sample.
 
         For each label, documents are drawn by hash until either bound is reached, and count whole.
-        Near copies in the sample count once. Labels other than 0 and 1 and null ids are ignored, and
-        of two labels for one id, 1 wins. Without any label, every text scores 0.08.
+        Near copies in the sample count once. Labels other than 0 and 1 and null ids are ignored,
+        and of two labels for one id, 1 wins. Without any label, every text scores 0.08.
         """
         sample = _draw_sample(docs, labels, rows_per_label, bytes_per_label, seed)
         return cls.from_sample(sample["text"], sample["toxic"].to_numpy(), seed)
@@ -59,8 +59,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic, with no shuffle.
 
-        A null text scores as an empty one does. Each row is scored alone, so repeated rows stay and an
-        empty table stays empty. Other columns pass through; an existing `score` is replaced.
+        A null text scores as an empty one does. Each row is scored alone, so repeated rows stay and
+        an empty table stays empty. Other columns pass through; an existing `score` is replaced.
         """
         network = share(docs.sparkSession, self.network)
 
@@ -74,8 +74,8 @@ class ToxicityModel:
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int = 10) -> DataFrame:
     """For each language, the `threshold` with the best F1 over all labelled `doc_id, lang, score`.
 
-    Thresholds are whole hundredths, and of equally good ones the nearest to the default wins. Null is
-    a language of its own. One with fewer than `min_toxic` toxic documents gets no row.
+    Thresholds are whole hundredths, and of equally good ones the nearest to the default wins. Null
+    is a language of its own. One with fewer than `min_toxic` toxic documents gets no row.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = (
@@ -86,7 +86,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     )
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
     above = (F.col("step") >= F.col("cut")).cast("int")
-    f1 = F.try_divide(2 * F.sum(above * F.col("toxic")), F.sum(above * F.col("all") + F.col("toxic")))
+    f1 = F.try_divide(
+        2 * F.sum(above * F.col("toxic")), F.sum(above * F.col("all") + F.col("toxic"))
+    )
     trials = (
         histogram.withColumn("cut", cuts)
         .groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold"))
@@ -139,7 +141,7 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int, seed:
 
 
 def _unlike_earlier(texts: pa.ChunkedArray, probes: int = 8) -> np.ndarray:
-    """Marks texts that are no near copy of an earlier one; copies would make their words suspect."""
+    """Marks texts that copy no earlier one. Copies would make all their words look telling."""
     seen, novel = set(), []
     for block in text_blocks(texts):
         for shingles in shingle_sets(block, width=4):
@@ -154,4 +156,6 @@ def _hashed(texts: pa.ChunkedArray) -> HashedTexts:
     firsts = accumulate((part.hashes.shape[1] for part in parts), initial=0)
     words = np.concatenate([part.texts.values + first for part, first in zip(parts, firsts)])
     lengths = np.concatenate([part.texts.lengths for part in parts])
-    return HashedTexts(np.hstack([part.hashes for part in parts]), Ragged.of_lengths(words, lengths))
+    return HashedTexts(
+        np.hstack([part.hashes for part in parts]), Ragged.of_lengths(words, lengths)
+    )

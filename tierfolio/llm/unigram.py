@@ -24,9 +24,10 @@ def score_with_unigrams(
 ) -> DataFrame:
     """Count the tokens of all rows where `is_training`, and score the `text` of every row by them.
 
-    Tokens are a text's words, with A-Z in lower case, and one end. A token seen c times among N, of V
-    kinds, has the probability (c + 0.5) / (N + 0.5 * (V + 1)). Up to `common_words` frequent words are
-    looked up inside the scan, so that no hot word is shuffled; all others go through a join.
+    Tokens are a text's words, with A-Z in lower case, and one end. A token seen c times among N, of
+    V kinds, has the probability (c + 0.5) / (N + 0.5 * (V + 1)). Up to `common_words` frequent
+    words are looked up inside the scan, so that no hot word is shuffled; all others go through a
+    join.
 
     In place of `text`, returns `n_tokens`, `n_known` (those with c > 0), `train_tokens` (N) and
     `base_score`, the log10 probability. Other columns pass through, but for those with these names.

@@ -59,8 +59,8 @@ def search_in_tiles(
 ) -> DataFrame:
     """Run `search` for each block of queries on each shard, and keep each query's `k` best.
 
-    Both tables are dealt by a hash of `vec_id`, so that equal vectors do not crowd one task. They are
-    counted first, and so should be stored. Returns `query_id, rank, vec_id, score`.
+    Both tables are dealt by a hash of `vec_id`, so that equal vectors do not crowd one task. They
+    are counted first, and so should be stored. Returns `query_id, rank, vec_id, score`.
     """
     parts = {
         "block": math.ceil(queries.count() / BLOCK_ROWS) or 1,
