@@ -229,7 +229,9 @@ def test_the_stored_reports_describe_the_run(model_run, holdout, data_dir):
     assert report.model["importance"].sum() == pytest.approx(1)
 
     scored = holdout.toPandas()
-    base, model = ((scored[name] - scored.target).abs().mean() for name in ("baseline", "prediction"))
+    base, model = (
+        (scored[name] - scored.target).abs().mean() for name in ("baseline", "prediction")
+    )
     expected = [len(scored), base, model, 100 * (base - model) / base]
     assert report.loc["mae", "POOLED"].tolist() == pytest.approx(expected)
     totals = json.loads(storage.read_text(lake.spark, f"{lake.model_reports}/holdout.json"))

@@ -73,7 +73,9 @@ def test_a_signal_in_the_tail_of_momentum_is_learned_as_by_sequential_boosting(s
     def rmse(trees):
         return np.sqrt(np.mean((trees.predict(rows[test]) - labels[test]) ** 2))
 
-    assert rmse(fitted.trees) < 1.1 * rmse(fit_trees(rows[train], labels[train], BoostingSettings()))
+    assert rmse(fitted.trees) < 1.1 * rmse(
+        fit_trees(rows[train], labels[train], BoostingSettings())
+    )
     shares = dict(fitted.importances())
     assert shares["mom_21"] > 0.5 and shares["mom_21"] + shares["vol_21"] > 0.97
 

@@ -45,7 +45,9 @@ def test_dashboard_figures(curves):
 def test_the_allocation_is_the_mean_over_all_portfolios_of_a_name(spark):
     held = [("moderate", "SPY", w) for w in (1.0, 0.0, 0.0)] + [("other", "SPY", 1.0)]
     held += [("moderate", "AGG", w) for w in (0.0, 1.0, 1.0)]
-    found = reports.tier_allocation(frame(spark, "tier_name string, ticker string, weight double", held))
+    found = reports.tier_allocation(
+        frame(spark, "tier_name string, ticker string, weight double", held)
+    )
     expected = [(1, "AGG", 66.67), (2, "SPY", 33.33)]
     assert_same_rows(found.select("place", "ticker", "allocation_pct"), expected)
 

@@ -122,7 +122,9 @@ def stock_days(history: DataFrame, nightly: DataFrame) -> DataFrame:
 def closes_since(history: DataFrame, nightly: DataFrame, since: date | None) -> DataFrame:
     """The winning closes from `since` on, without returns. The bound reaches the raw scans."""
     is_recent = F.col("date") >= F.lit(since).cast("timestamp_ntz")
-    bars = union_sources([history.where(is_recent)], stock_feed(nightly.where(is_recent)), ["close"])
+    bars = union_sources(
+        [history.where(is_recent)], stock_feed(nightly.where(is_recent)), ["close"]
+    )
     return pick_winners(bars).select(*BAR_KEY, "close", F.year("price_date").alias("year"))
 
 

@@ -12,8 +12,8 @@ def membership_history(constituents: DataFrame) -> DataFrame:
     """One row per run of consecutive snapshots that list a ticker with the same details.
 
     A version holds from `valid_from` until just before `valid_to`, which is null while it lasts.
-    `change` tells whether the ticker `joined`, `changed` or `rejoined` with it. Tickers are trimmed,
-    and where a snapshot repeats one, its least details count.
+    `change` tells whether the ticker `joined`, `changed` or `rejoined` with it. Tickers are
+    trimmed, and where a snapshot repeats one, its least details count.
     """
     in_order = Window.orderBy("ingestion_date")
     day = F.col("ingestion_date").cast("date")

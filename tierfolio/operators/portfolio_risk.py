@@ -1,4 +1,4 @@
-"""What can go wrong with a tier's portfolio: historical losses, and holdings that leave their bounds."""
+"""What can go wrong with a portfolio: historical losses, and holdings that leave their bounds."""
 
 from collections.abc import Sequence
 
@@ -21,8 +21,8 @@ def stress_test(
     """Hold each tier's newest wide portfolio, and the benchmark, through every past run of days.
 
     Per tier and horizon, `value_at_risk` is the best return in the worst 5% of those scenarios, and
-    `expected_shortfall` their mean. The scenarios are bounded by the calendar and go to the tiers, so
-    no row per tier and scenario is ever made.
+    `expected_shortfall` their mean. The scenarios are bounded by the calendar and go to the tiers,
+    so no row per tier and scenario is ever made.
     """
     weights = F.max_by(F.struct("tier_name", *ASSET_COLUMNS), "rebal_date").alias("newest")
     benchmark = panel.sparkSession.range(1).select(
@@ -30,7 +30,9 @@ def stress_test(
         F.lit(BENCHMARK_CURVE_NAME),
         *(F.lit(float(asset == BENCHMARK.lower())) for asset in ASSET_COLUMNS),
     )
-    held = portfolios.groupBy("tier_key").agg(weights).select("tier_key", "newest.*").union(benchmark)
+    held = portfolios.groupBy("tier_key").agg(weights).select("tier_key", "newest.*").union(
+        benchmark
+    )
 
     def outcome(growth: Column) -> Column:
         return sum(F.col(asset) * growth[asset] for asset in ASSET_COLUMNS) - 1
@@ -58,7 +60,7 @@ def stress_test(
 
 
 def _scenarios(panel: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """For each horizon, the list of the assets' growth over every run of that many complete days."""
+    """For each horizon, the assets' growth over every run of that many complete days."""
 
     def run(days: int) -> Column:
         frame = Window.orderBy("price_date").rowsBetween(1 - days, 0)
@@ -76,8 +78,8 @@ def rebalancing_alerts(
 ) -> DataFrame:
     """One alert for each unbroken spell in which one of `Backtest.holdings` is out of bounds.
 
-    `cause` is `target` if the portfolio in force was out of bounds as it was bought, and else `drift`.
-    `cleared_date` is null while the spell lasts.
+    `cause` is `target` if the portfolio in force was out of bounds as it was bought, and else
+    `drift`. `cleared_date` is null while the spell lasts.
     """
     # Joined by tier alone, the daily rows stay in the partitions where the backtest made them.
     entry = F.struct("ticker", F.struct("min_weight", "max_weight"))

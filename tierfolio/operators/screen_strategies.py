@@ -41,14 +41,18 @@ def monthly_screens(prices: DataFrame) -> DataFrame:
     return (
         months.join(F.broadcast(calendar), "month")
         .withColumn("held_return", relative_change(exit_close, F.col("close")))
-        .withColumn("ytd_return", relative_change(F.col("close"), F.first("first_close").over(year)))
+        .withColumn(
+            "ytd_return", relative_change(F.col("close"), F.first("first_close").over(year))
+        )
         .where(F.col("last_date") == F.col("rebal_date"))
         .select("rebal_date", "period", "ticker", "close", "ytd_return", "held_return")
     )
 
 
-def backtest_screens(screens: DataFrame, picks: int = 10, cost_rate: float = COST_RATE) -> DataFrame:
-    """Each month's result of holding the best `picks`, the worst, or all stocks, in equal weights."""
+def backtest_screens(
+    screens: DataFrame, picks: int = 10, cost_rate: float = COST_RATE
+) -> DataFrame:
+    """Each month's result of holding the best `picks`, the worst or all stocks, equally."""
     held = screens.dropna(subset="held_return")
 
     def extremes(order: Column, name: str) -> DataFrame:
@@ -78,7 +82,7 @@ def backtest_screens(screens: DataFrame, picks: int = 10, cost_rate: float = COS
 
 
 def _turnover(holdings: DataFrame) -> DataFrame:
-    """A holding is bought in its own period and sold, drifted, in the next. Opposite trades cancel."""
+    """A holding is bought in its period and sold, drifted, in the next. Opposite trades cancel."""
     bought = 1 / F.col("n_holdings")
     drifted = bought * (1 + F.col("held_return")) / (1 + F.col("gross_return"))
     trades = F.stack(F.lit(2), F.col("period"), bought, F.col("period") + 1, -drifted)

@@ -70,8 +70,8 @@ def fit_boosted_trees(
 ) -> Trees:
     """Fit on all rows of `train`, which hold no nulls. Without any, the trees forecast 0.
 
-    `key` is a 64-bit hash that identifies a row. Samples are drawn from it, so the model is the same
-    however the rows are partitioned. With one tree per pass this is plain sequential boosting.
+    `key` is a 64-bit hash that identifies a row. Samples are drawn from it, so the model is the
+    same however the rows are partitioned. With one tree per pass this is plain sequential boosting.
     """
     count, total = train.agg(F.count("*"), F.sum(F.rint(F.col(label) / _UNIT))).first()
     model = Trees.flat(total * _UNIT / count if count else 0.0, len(features), settings)
@@ -112,7 +112,7 @@ def fit_boosted_trees(
 
 
 def quantile_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Where each of a feature's equally filled bins ends; infinite for the last and for unused ones."""
+    """Where each of a feature's equally filled bins ends; infinite from the last one on."""
     values = train.unpivot([], list(features), "feature", "value")
     step = F.floor(F.asinh(F.col("value") / _LINEAR_BELOW) * _STEPS_PER_LOG_UNIT)
     counts = values.groupBy("feature", step.alias("step")).count()

@@ -27,7 +27,7 @@ def nightly_universe(constituents: DataFrame, extras: Sequence[str] = ASSETS) ->
 
 
 def universe_by_night(constituents: DataFrame, in_force: Mapping[str, str | None]) -> DataFrame:
-    """Each night's distinct tickers: the assets, and the members of the snapshot `in_force` then."""
+    """Each night's distinct tickers: the assets and the members of the snapshot `in_force`."""
     names = ("ingestion_date", "snapshot_date")
     columns = (F.lit(list(days)).cast("array<string>") for days in (in_force, in_force.values()))
     nights = constituents.sparkSession.tvf.inline(F.arrays_zip(*columns)).toDF(*names)
@@ -37,7 +37,7 @@ def universe_by_night(constituents: DataFrame, in_force: Mapping[str, str | None
 
 
 def ticker_accounts(listed: DataFrame, received: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per night and ticker of `universe_by_night` or of the feed: bars received, landed, and status."""
+    """The bars received and landed, and a status, per night and listed or received ticker."""
     keys = ["ingestion_date", "ticker"]
     events = (
         listed.select(*keys, F.lit(True).alias("is_listed"))

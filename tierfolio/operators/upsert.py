@@ -39,8 +39,8 @@ def rows_in_play(stored: DataFrame, spans: DataFrame) -> DataFrame:
 def price_changes(incumbents: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows to write when the candidates of `batch` meet stored rows and their confirmations.
 
-    `change` is `insert` for a new day, `update` if a value or the return differs, and `confirm`
-    if a higher-ranking load brought the same values. A confirmation must be remembered too, or a run
+    `change` is `insert` for a new day, `update` if a value or the return differs, and `confirm` if
+    a higher-ranking load brought the same values. A confirmation must be remembered too, or a run
     that lies between the two loads could win when it arrives late. `file` holds the outdated row.
     """
     ranked, is_stored = ranked_bar(batch), F.col("stored").isNotNull()

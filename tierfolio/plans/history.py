@@ -45,7 +45,9 @@ def build_baseline(
     _report_matches(matches, f"{target}/reports")
     universe.unmatched_members(matches).write.parquet(f"{target}/unmatched")
 
-    parsed = extract.price_file_bars(universe.keyed_price_files(files).select("match_key", "content"))
+    parsed = extract.price_file_bars(
+        universe.keyed_price_files(files).select("match_key", "content")
+    )
     bars = materialize(universe.label_matched(parsed, matches).select(*BASELINE_BAR))
     in_order(bars, "ticker", "date").write.csv(
         f"{target}/bars",
@@ -92,8 +94,8 @@ def _readable(members: DataFrame) -> DataFrame:
 def land_price_archives(raw: RawZone, deliveries: DataFrame, constituents: DataFrame) -> DataFrame:
     """Land the members' bars from bulk archives. All archives of a day are matched together.
 
-    Each archive is unpacked once, into shared storage. Matching reads only the names from there, and
-    only parsed bars are joined and sorted.
+    Each archive is unpacked once, into shared storage. Matching reads only the names from there,
+    and only parsed bars are joined and sorted.
     """
     archives, unpacked = of_kind(deliveries, "price_zip"), scratch_folder(raw.spark)
     members = expand_archives(archives)

@@ -24,7 +24,7 @@ _FIGURES = {"n": "bigint", "baseline": "double", "model": "double", "improvement
 
 
 def publish_model_report(lake: Lake, run: ModelRun) -> DataFrame:
-    """Replace `model_run_report` with the run's errors, importances, dates, checks and table sizes."""
+    """Replace `model_run_report` with the run's errors, importances, dates, checks and sizes."""
     errors = evaluation.forecast_errors(run.holdout.scored)
     sections = [
         _section(
@@ -49,14 +49,16 @@ def publish_model_report(lake: Lake, run: ModelRun) -> DataFrame:
             _section(rows.groupBy().count(), section, F.lit(name), n=F.col("count"))
             for name, rows in counted.items()
         ]
-    return lake.results.publish(reduce(DataFrame.union, sections).repartition(1), "model_run_report")
+    return lake.results.publish(
+        reduce(DataFrame.union, sections).repartition(1), "model_run_report"
+    )
 
 
 def lookahead_effect(features: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each tier's measures by the default model and by one without lookahead, and their difference.
 
-    The second trains only on labels that were known, and trades a day after it decides. It can start
-    only later, so the first is cut to the same rebalances and the same trading days.
+    The second trains only on labels that were known, and trades a day after it decides. It can
+    start only later, so the first is cut to the same rebalances and the same trading days.
     """
 
     def portfolios(purge_labels: bool) -> DataFrame:
@@ -70,7 +72,9 @@ def lookahead_effect(features: DataFrame, tiers: DataFrame) -> DataFrame:
     )
     keys = ["tier_key", "tier_name"]
     flattered, honest = (
-        Backtest.of(features, held, execution_lag=lag).metrics().unpivot(keys, COMPARED, "measure", name)
+        Backtest.of(features, held, execution_lag=lag).metrics().unpivot(
+            keys, COMPARED, "measure", name
+        )
         for name, held, lag in (("with_lookahead", usual, 0), ("leak_free", purged, 1))
     )
     return flattered.join(honest, [*keys, "measure"]).withColumn(
@@ -79,13 +83,17 @@ def lookahead_effect(features: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def _section(rows: DataFrame, section: str, subject: Column, **figures: Column) -> DataFrame:
-    columns = (figures.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _FIGURES.items())
+    columns = (
+        figures.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _FIGURES.items()
+    )
     return rows.select(F.lit(section).alias("section"), subject.alias("subject"), *columns)
 
 
 def _failures(run: ModelRun) -> dict[str, DataFrame]:
     stored, profiles = run.tables["fact_tier_weights"], run.tables["dim_user_profile"]
-    matrices, reach = check_matrices(run.covariances), investors.weight_rows_per_investor(profiles, stored)
+    matrices, reach = check_matrices(run.covariances), investors.weight_rows_per_investor(
+        profiles, stored
+    )
     return {
         "matrices": matrices.where(F.col("min_eigen_cov") < -EIGENVALUE_TOLERANCE),
         "solves": run.solutions.where(F.col("variance").isNull()),

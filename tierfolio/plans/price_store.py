@@ -129,7 +129,7 @@ class PriceStore:
         return upsert.rows_in_play(stored, spans).unionByName(confirmed, allowMissingColumns=True)
 
     def _closes_before(self, year: int) -> DataFrame:
-        """Each ticker's last close before `year`. It is worked out again only if those files change."""
+        """Each ticker's last close before `year`, worked out anew only if those files change."""
         spark, stored = self._spark, self._scan(self.folder)
         closes = upsert.last_closes(stored.where(F.col("year") < year))
         files = sorted(path for path in stored.inputFiles() if _year_of(path) < year)
@@ -143,8 +143,8 @@ class PriceStore:
     def _replace(self, outdated: Sequence[str], changes: DataFrame, count: int) -> None:
         """Write the changes and what is still right in the `outdated` files, then swap the files.
 
-        The swap is not atomic. It starts only once the new files are complete, and a merge that finds
-        one unfinished completes it before anything else.
+        The swap is not atomic. It starts only once the new files are complete, and a merge that
+        finds one unfinished completes it before anything else.
         """
         rows = changes.select(*STORED_COLUMNS)
         if outdated:

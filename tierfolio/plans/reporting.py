@@ -1,4 +1,4 @@
-"""What jobs tell their operator. Totals are logged and stored; the rows behind them go to tables."""
+"""What jobs tell their operator. Totals are logged and stored; their rows go to tables."""
 
 import json
 import logging

@@ -75,7 +75,7 @@ def drawdown_vs_benchmark(
 
 
 def tier_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worst loss, value at risk and shortfall of every tier's newest portfolio, from history."""
+    """The worst past loss, value at risk and shortfall of every tier's newest portfolio."""
     panel, chosen = inputs.asset_returns(spark, data_dir), inputs.chosen_portfolios(spark, data_dir)
     return portfolio_risk.stress_test(panel, chosen)
 

@@ -64,7 +64,7 @@ def screener_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screener_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buying the ten gainers or losers of every month end, net of costs, beside holding all stocks."""
+    """Buying the ten gainers or losers of every month end, net of costs, beside all stocks."""
     screens = screen_strategies.monthly_screens(inputs.closes(spark, data_dir))
     ordered = screens.orderBy("rebal_date", F.desc("ytd_return"), "ticker")
     stored = Lake.scratch(spark).curated.publish(ordered, "fact_monthly_screens")

@@ -102,8 +102,8 @@ holdings AS (
   SELECT *, 1 / count(*) OVER w AS bought, (1 + r) / sum(1 + r) OVER w AS drifted
   FROM (
     FROM screens, (VALUES ('gainers', -1), ('losers', 1), ('all', 0)) AS s (strategy, direction)
-    QUALIFY direction = 0
-      OR row_number() OVER (PARTITION BY strategy, rebal_date ORDER BY direction * ytd, ticker) <= 10
+    QUALIFY direction = 0 OR 10 >= row_number() OVER (
+      PARTITION BY strategy, rebal_date ORDER BY direction * ytd, ticker)
   ) WINDOW w AS (PARTITION BY strategy, rebal_date)
 ),
 periods AS (

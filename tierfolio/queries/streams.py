@@ -25,7 +25,7 @@ def stream_nightly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_universe_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land member pages, admit each streamed run by its day's members, and account for each ticker."""
+    """Land member pages, admit each streamed run by its day's members, and count by ticker."""
     raw = Lake.scratch(spark).raw
     pages = land_constituents(raw, read_table(spark, data_dir, "landed_files")).rows
     # A page and a given snapshot of the same day are one snapshot.

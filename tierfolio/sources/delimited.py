@@ -57,7 +57,9 @@ def scan_csv(spark: SparkSession, folder: str, columns: Columns, dialect: Dialec
     fields = {name: kind for name, kind in columns.items() if name != "ingestion_date"}
     read = ["line", *(columns.keys() - fields.keys())]
     lines = spark.read.schema(_text_schema(read)).options(**_WHOLE_LINES).csv(folder).select(*read)
-    return _records(lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), fields, dialect)
+    return _records(
+        lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), fields, dialect
+    )
 
 
 def parse_csv(files: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame:

@@ -83,7 +83,7 @@ class NightlyIngest:
     def _not_yet_landed(
         self, bars: DataFrame, received: DataFrame, dates: Sequence[str], batch_id: int
     ) -> DataFrame:
-        """`bars` less those that another job has landed. Each of its rows cancels only one, ever."""
+        """`bars` less those that another job has landed. Each of its rows cancels just one."""
         columns = RAW_TABLES[nightly.TABLE]
         is_own = F.col(_STAMP).startswith(self._stream_key).eqNullSafe(True)
         others = self.raw.read(nightly.TABLE, dates, extra=[_STAMP]).where(~is_own)
