@@ -78,6 +78,7 @@ class AttentionNetwork:
         ends = np.cumsum([rows * columns for rows, columns in shape.shapes])
         parts = [part.reshape(size) for part, size in zip(np.split(weights, ends), shape.shapes)]
         self._embeddings, self._positions, self._query_key, self._direct, self._value_out = parts
+        self._embedding_cells = np.arange(self._embeddings.size).reshape(self._embeddings.shape)
         # Far below the usual 1 / sqrt(d), or early steps would freeze the softmax on one place.
         self._scale = shape.dimensions**-1.5
         # The causal mask also favours near tokens, which gives attention a useful start.
@@ -106,9 +107,9 @@ class AttentionNetwork:
         by_own = odds @ self._direct.T + by_queries @ (self._scale * self._query_key.T)
         by_inputs[:, self.shape.overlap :] += by_own.reshape(queries.shape)
 
-        rows, slopes = symbols.ravel(), by_inputs.reshape(-1, own.shape[1]).T.astype(float, "C")
+        cells = self._embedding_cells.take(symbols, axis=0)
         parts = [
-            np.array([np.bincount(rows, slope, self.shape.symbols) for slope in slopes]).T,
+            np.bincount(cells.ravel(), by_inputs.ravel(), self._embeddings.size),
             by_inputs.sum(axis=0),
             self._scale * (own.T @ by_queries),
             own.T @ odds,
