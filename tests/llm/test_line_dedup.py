@@ -45,6 +45,7 @@ def mistyped(chance: random.Random, line: str) -> str:
 @pytest.mark.parametrize(("edits", "broadcast_rows"), [(0, 10**6), (1, 10**6), (1, 0), (2, 10**6)])
 def test_random_typos_match_brute_force(spark, monkeypatch, edits, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     chance = random.Random(edits)
     stock = ["".join(chance.choices("aabé😀", k=length)) for length in [*range(24)] * 2]
     texts = [

@@ -51,6 +51,7 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffle"])
 def test_clouds_chains_and_shared_passages_match_brute_force(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     chance = random.Random(1)
     base, passage, chain = prose(chance, 200), prose(chance, 100), [prose(chance, 100)]
     while len(chain) < 40:

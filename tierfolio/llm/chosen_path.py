@@ -13,7 +13,7 @@ from itertools import accumulate, count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up, measured
 from tierfolio.llm.shingles import SIGNATURE_TOKENS
 from tierfolio.runtime import materialize
 
@@ -99,7 +99,7 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
         chosen = F.col("tokens")[F.pmod("node", F.lit(SIGNATURE_TOKENS)).cast("int")]
         members = members.withColumn("node", F.xxhash64("node", chosen))
     sizes = members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(members.drop("tokens").join(measured(sizes), "node"))
+    return materialize(look_up(members.drop("tokens"), sizes, "node"))
 
 
 def _close_pairs(leaves: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:

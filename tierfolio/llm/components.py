@@ -1,9 +1,11 @@
 """Connected components of a table of links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up
 from tierfolio.runtime import materialize
 
 
@@ -18,30 +20,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     while count := links.count():
         hooks = links.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root"))
         flat = _flatten(materialize(hooks), count)
-        lookup = measured(flat, count)
-        roots = materialize(replace_by_root(roots, lookup, "root").union(flat)) if roots else flat
-        ends = replace_by_root(replace_by_root(links, lookup, "low"), lookup, "high")
-        links = materialize(
-            ends.where(F.col("low") != F.col("high")).select(
-                F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
-            )
-        )
+        moved = partial(replace_by_root, roots=flat, size=count)
+        roots = materialize(moved(roots, "root").union(flat)) if roots else flat
+        ends = moved(moved(links, "low"), "high").where(F.col("low") != F.col("high"))
+        ordered = ends.select(F.least("low", "high"), F.greatest("low", "high"))
+        links = materialize(ordered.toDF("low", "high"))
     return roots or links.toDF("id", "root")
 
 
-def replace_by_root(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
-    """`rows` with each id in `column` replaced by its root, if `roots` lists one."""
-    return (
-        rows.join(roots.toDF(column, "_root"), column, "left")
-        .withColumn(column, F.coalesce("_root", column))
-        .select(*rows.columns)
-    )
+def replace_by_root(rows: DataFrame, column: str, roots: DataFrame, size: int) -> DataFrame:
+    """`rows` with each id in `column` replaced by its root, if the up to `size` roots list one."""
+    found = look_up(rows, roots.toDF(column, "_root"), column, how="left", size=size)
+    return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def _flatten(hooks: DataFrame, most_rows: int) -> DataFrame:
+def _flatten(hooks: DataFrame, size: int) -> DataFrame:
     """Point every id at the top of its tree, halving all paths at each step."""
     while True:
-        lookup = measured(hooks, most_rows)
-        if hooks.join(lookup.select(F.col("id").alias("root")), "root", "left_semi").isEmpty():
+        hooked = hooks.select(F.col("id").alias("root"))
+        if look_up(hooks, hooked, "root", how="left_semi", size=size).isEmpty():
             return hooks
-        hooks = materialize(replace_by_root(hooks, lookup, "root"))
+        hooks = materialize(replace_by_root(hooks, "root", hooks, size))

@@ -1,21 +1,57 @@
-"""Joins to a table whose size is measured first."""
+"""Joins to a table whose size is measured first. The size changes the plan, never the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.runtime import materialize
+from tierfolio.runtime import materialize, task_count
 
 # The most narrow rows that are broadcast: a few tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# A key is hot from about this many rows on, as estimated from a sample.
+HOT_KEY_ROWS = 10_000
+_SAMPLED_ROWS_OF_A_HOT_KEY = 50
+# Any further key holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
 
 
-def measured(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """`table` as a side of a join: broadcast if it is narrow and has few rows, else shuffled.
+def measured(table: DataFrame, size: float | None = None) -> DataFrame:
+    """A narrow `table` as a side of a join without hot keys: broadcast if small, else shuffled.
 
-    Without `rows`, the table is stored and counted. A caller whose table holds arrays passes their
-    total length. In the shuffled join, adaptive execution splits the partitions of hot keys.
+    Without `size`, the table is stored and counted. For a table of arrays, pass their total length.
     """
-    if rows is None:
+    table, is_small = _measure(table, size)
+    return F.broadcast(table) if is_small else table.hint("merge")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", size: float | None = None
+) -> DataFrame:
+    """Join `rows`, where one key may be most of them, to a narrow `table` with few rows per key.
+
+    A small table is broadcast, as by `measured`. Otherwise the rows of hot keys are dealt out over
+    all tasks, and their partners are copied to each.
+    """
+    table, is_small = _measure(table, size)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    share = min(_SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    hottest = counts.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hot = materialize(hottest.limit(_MOST_HOT_KEYS).select(*keys, F.lit(True).alias("_salt")))
+    salts = F.when(F.col("_salt"), task_count(rows.sparkSession)).otherwise(1)
+    dealt, copied = (
+        side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
+        for side, salt in (
+            (rows, F.spark_partition_id() % salts),
+            (table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _measure(table: DataFrame, size: float | None) -> tuple[DataFrame, bool]:
+    if size is None:
         table = materialize(table)
-        rows = table.count()
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table.hint("merge")
+        size = table.count()
+    return table, size <= BROADCAST_ROWS

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up, measured
 from tierfolio.llm.words import WORD, scramble
 from tierfolio.runtime import materialize, spread
 
@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    traced = seen.join(measured(originals), ["low", "high"], "left")
+    traced = look_up(seen, originals, "low", "high", how="left")
     is_copy = F.col("place") != F.coalesce("original", "place")
     exact = traced.where(is_copy).select("place.*")
     if not max_edits:
@@ -121,7 +121,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     # The earliest stands for them all, so a crowded variant yields few pairs for each of its lines.
     earliest = meeting.groupBy("variant", "deleted").agg(F.min("place").alias("earlier"))
     pairs = (
-        meeting.join(measured(earliest.drop("deleted")), "variant")
+        look_up(meeting, earliest.drop("deleted"), "variant")
         .where(F.col("earlier") < F.col("place"))
         .select("place", "earlier")
         .distinct()
@@ -228,4 +228,4 @@ def _segment_keys(max_edits: int, min_chars: int) -> Column:
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs more than once."""
     shared = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return rows.join(measured(shared), key, "left_semi")
+    return look_up(rows, shared, key, how="left_semi")

@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up, measured
 from tierfolio.llm.words import WORD
 from tierfolio.runtime import materialize
 
@@ -76,7 +76,7 @@ def plan_mix(
     targets = water_fill(sources, volume * (total or 0), F.col("source_size") * max_epochs)
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    placed = sized.join(measured(targets, count), "origin").withColumns(
+    placed = look_up(sized, targets, "origin", size=count).withColumns(
         {"epochs": epochs, "lot": F.pmod("draw", "lots")}
     )
     rest = F.col("target") - F.col("epochs") * F.col("source_size")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierfolio.llm.batches import sorted_groups, text_blocks, text_function
 from tierfolio.llm.chosen_path import Forest, candidate_groups
 from tierfolio.llm.components import connected_components, replace_by_root
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up, measured
 from tierfolio.llm.shingles import first_reachable, link_matrix, shingle_sets, sketch
 from tierfolio.runtime import materialize, spread
 
@@ -35,7 +35,8 @@ def near_duplicates(
     Returns per row `doc_id, n_shingles, component_id` (the smallest doc_id that its links reach)
     and `kept` (it is that document). No link is false, and each is found with probability `recall`
     or more. Equal sets are merged first, and no task compares more than two blocks of about
-    `block_shingles`, so any number of exact or close copies costs linear work.
+    `block_shingles`, so any number of exact or close copies costs linear work. Only a large crowd
+    of texts that all just miss the threshold costs more, as its blocks have to meet in pairs.
 
     Words are lower-cased in A-Z, and texts of any length count whole. A null, empty or blank text
     has no shingle and no link. A row without a doc_id is linked with nothing and is kept, with a
@@ -60,17 +61,14 @@ def near_duplicates(
     if not crowded.isEmpty():
         unsettled = _with_strays(crowded, roots)
         if not unsettled.where(F.col("stray_blocks") > _FEW_BLOCKS).isEmpty():
-            unsettled = _with_strays(
-                _able_to_link(unsettled, texts, shingle_words, threshold), roots
-            )
+            hopeful = _able_to_link(unsettled, texts, shingle_words, threshold)
+            unsettled = _with_strays(hopeful, roots)
         if not unsettled.isEmpty():
             further = confirm(_crossing_blocks(unsettled))
             roots = connected_components(further.union(roots.select("root", "id")))
 
-    rows = sketches.select(
-        F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id")
-    )
-    labelled = replace_by_root(rows, measured(roots, roots.count()), "component_id")
+    rows = sketches.selectExpr("id AS doc_id", "n_shingles", "id AS component_id")
+    labelled = replace_by_root(rows, "component_id", roots, roots.count())
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -90,10 +88,9 @@ def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     copied = sets.where(F.col("id") < F.col("last")).select(*prints, F.col("id").alias("low"))
-    copies = linkable.join(measured(copied), prints).where(F.col("low") < F.col("id"))
-    return sets.select("id", "n_shingles", "tokens"), copies.select(
-        "low", F.col("id").alias("high")
-    )
+    traced = look_up(linkable.select(*prints, F.col("id").alias("high")), copied, *prints)
+    copies = traced.where(F.col("low") < F.col("high")).select("low", "high")
+    return sets.select("id", "n_shingles", "tokens"), copies
 
 
 def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -108,7 +105,7 @@ def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) ->
 
     def with_least(table: DataFrame, key: str) -> DataFrame:
         least = table.groupBy(key).agg(F.min("home").alias("home"))
-        return groups.join(measured(least, rows), key)
+        return look_up(groups, least, key, size=rows)
 
     pooled = groups.withColumn("home", F.col("id"))
     for key in ("group", "id", "group"):
@@ -117,7 +114,7 @@ def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) ->
     homes = measured(pooled.select("home", "id").distinct(), rows)
     members = materialize(sets.select("id", load.alias("load")).join(homes, "id"))
     sizes = members.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
-    return members.join(measured(sizes, rows), "home")
+    return look_up(members, sizes, "home", size=rows)
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
@@ -133,14 +130,14 @@ def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     and the strays, all others, would fill.
     """
     members = members.select("home", "id", "load", F.col("id").alias("root"))
-    rooted = materialize(replace_by_root(members, measured(roots, roots.count()), "root"))
+    rooted = materialize(replace_by_root(members, "root", roots, roots.count()))
     sizes = rooted.groupBy("home", "root").agg(F.sum("load").alias("load"))
     cores = sizes.groupBy("home").agg(
         F.max(F.struct("load", "root"))["root"].alias("core"),
         F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    return rooted.join(measured(cores.where(F.col("stray_blocks") > 0)), "home")
+    return look_up(rooted, cores.where(F.col("stray_blocks") > 0), "home")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -197,9 +194,8 @@ def _confirm(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            sets = [
-                row for block in text_blocks(tile["text"]) for row in shingle_sets(block, width)
-            ]
+            blocks = text_blocks(tile["text"])
+            sets = [row for block in blocks for row in shingle_sets(block, width)]
             ids = tile["id"].to_numpy()[[len(row) > 0 for row in sets]]
             first = ids[first_reachable(link_matrix(list(filter(len, sets)), bound))]
             linked = np.flatnonzero(first < ids)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.llm.batches import Ragged, share, text_blocks, text_function
-from tierfolio.llm.joins import measured
+from tierfolio.llm.joins import look_up
 from tierfolio.llm.shingles import shingle_sets
 from tierfolio.llm.text_cnn import HashedTexts, TextCnn
 from tierfolio.runtime import materialize
@@ -102,15 +102,13 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add or replace `threshold`, that of the row's `lang` or else the default, and `flagged`."""
-    lookup = measured(thresholds.select(F.struct("lang").alias("key"), "threshold"))
+    key = F.struct("lang").alias("key")
+    rows = scored.select(key, F.struct("*").alias("row"))
+    joined = look_up(rows, thresholds.select(key, "threshold"), "key", how="left")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     row = F.col("row").withField("threshold", threshold)
-    return (
-        scored.select(F.struct("lang").alias("key"), F.struct("*").alias("row"))
-        .join(lookup, "key", "left")
-        .select(row.withField("flagged", F.col("row.score") >= threshold).alias("row"))
-        .select("row.*")
-    )
+    flagged = row.withField("flagged", F.col("row.score") >= threshold)
+    return joined.select(flagged.alias("row")).select("row.*")
 
 
 def _clean(labels: DataFrame) -> DataFrame:

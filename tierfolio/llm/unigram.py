@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.llm.batches import text_blocks, text_function
+from tierfolio.llm.joins import look_up
 from tierfolio.llm.words import split_words
 from tierfolio.runtime import materialize
 
@@ -46,20 +47,21 @@ def score_with_unigrams(
     is_common = (F.col("seen") > rare) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
     common = docs.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
 
-    look_up = text_function(
-        lambda texts: _look_up(texts, common.value),
+    by_common_words = text_function(
+        lambda texts: _score_common(texts, common.value),
         "words long, known long, logs double, others array<string>",
         _BLOCK_BYTES,
     )
     row = F.struct("*").withField("train_tokens", F.lit(tokens).cast("long")).dropFields("text")
     scanned = materialize(
-        docs.select(row.alias("row"), look_up("text").alias("found")).select(
+        docs.select(row.alias("row"), by_common_words("text").alias("found")).select(
             "row", "found.*", F.monotonically_increasing_id().alias("serial")
         )
     )
+    others = scanned.select("serial", F.explode("others").alias("word"))
+    # Words can be of any length, so their table is never small enough to broadcast.
     joined = (
-        scanned.select("serial", F.explode("others").alias("word"))
-        .join(counts.where(~is_common).hint("merge"), "word")
+        look_up(others, counts.where(~is_common), "word", size=math.inf)
         .groupBy("serial")
         .agg(
             F.count("*").alias("more_known"),
@@ -92,7 +94,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("seen").alias("seen"))
 
 
-def _look_up(texts: pa.Array, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+def _score_common(texts: pa.Array, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     vocabulary, words = split_words(texts)
     seen = common["seen"].take(pc.index_in(vocabulary, value_set=common["word"]))
     seen = seen.fill_null(0).to_numpy()
