@@ -17,7 +17,6 @@ def start(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand the micro-batches of `stream` to `on_batch`, resuming from `checkpoint`.
 
@@ -25,8 +24,8 @@ def start(
     off what has arrived and stops, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    # A query copies the session as it starts, and splits its state by the shuffle width for good.
+    writer = stream.writeStream.foreachBatch(on_batch)
+    # A query copies the session as it starts, and its batches keep that shuffle width.
     spark = stream.sparkSession
     width = spark.conf.get(_SHUFFLE_WIDTH)
     spark.conf.set(_SHUFFLE_WIDTH, task_count(spark))
