@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.llm.joins import look_up, measured
@@ -29,7 +29,6 @@ class Forest:
     threshold: float
     recall: float = 0.999
     leaf_size: int = 16
-    tokens_per_level: int = 4
     branches: int = 2
     levels: int = 3
     seed: int = 0
@@ -38,6 +37,16 @@ class Forest:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be from 0.5 to 1, and recall between 0 and 1")
 
+    @property
+    def tokens_per_level(self) -> int:
+        """From 2 to 8: as many as leave a pair at the threshold together in one branch on average."""
+        return max(n for n in range(2, 9) if self.branches * self.threshold**n >= 1 or n == 2)
+
+    @property
+    def step_chance(self) -> float:
+        """The chance that such a pair stays together in one branch."""
+        return self.threshold**self.tokens_per_level
+
     @property
     def trees(self) -> int:
         chances = list(enumerate(self._agreement_chances()))
@@ -63,43 +72,65 @@ class Forest:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
-    """From distinct `id, tokens`, the rows `group, id` of groups whose members may be similar.
+    """From distinct `id, tokens`, groups whose members may be similar, as distinct `first, id`.
 
-    A group is a pair from a leaf whose tokens mostly agree, or a whole dense node: one that is too
-    large for a leaf, and whose sets are so alike that branching no longer splits it.
+    A group goes by its smallest id, `first`, which need not be listed again. Groups come from pairs
+    in a leaf whose tokens mostly agree, and from dense nodes: those too large for a leaf, whose
+    sets are so alike that branching would hardly split them.
     """
-    roots = F.explode(
-        F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(n)) for n in range(forest.trees)))
-    )
-    members = sets.select("id", "tokens", roots.alias("node"), F.lit(math.inf).alias("before"))
+    members = sets.select("id", "tokens", _forks(F.lit(forest.seed), forest.trees))
     leaves, dense = [], []
     for level in range(1, forest.levels + 1):
         nodes = _branch(members, forest)
         is_leaf = F.col("size") <= forest.leaf_size
-        # Sets at the threshold would all stay together at this rate.
-        is_dense = F.col("size") >= F.col("before") * forest.threshold**forest.tokens_per_level
-        is_dense |= F.lit(level == forest.levels)
         leaves.append(nodes.where(is_leaf))
-        dense.append(nodes.where(~is_leaf & is_dense).select(F.col("node").alias("group"), "id"))
-
-        growing = nodes.where(~is_leaf & ~is_dense)
-        if not (rows := growing.count()):
+        large = nodes.where(~is_leaf)
+        if level == forest.levels or not (rows := large.count()):
+            dense.append(large)
             break
-        forks = F.array(*(F.xxhash64("node", F.lit(n)) for n in range(forest.branches)))
-        members = sets.join(measured(growing, rows), "id").select(
-            "id", "tokens", F.explode(forks).alias("node"), F.col("size").alias("before")
+        large = _with_cohesion(large, rows)
+        # Sets at the threshold would stay together at this rate.
+        is_dense = F.col("cohesion") >= forest.step_chance
+        dense.append(large.where(is_dense))
+
+        paths = large.where(~is_dense).groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        members = (
+            sets.join(measured(paths, rows), "id")
+            .select("id", "tokens", F.explode("nodes").alias("parent"))
+            .select("id", "tokens", _forks(F.col("parent"), forest.branches))
         )
     pairs = _close_pairs(reduce(DataFrame.union, leaves), sets, forest.min_agreement)
-    return reduce(DataFrame.union, dense, pairs)
+    return reduce(DataFrame.union, (node.select("first", "id") for node in dense), pairs).distinct()
+
+
+def _forks(parent: Column, number: int) -> Column:
+    return F.explode(F.array(*(F.xxhash64(parent, F.lit(n)) for n in range(number)))).alias("node")
+
+
+def _extend(members: DataFrame, path: str, steps: int) -> DataFrame:
+    """Add tokens to the hash in the column `path`, each chosen by the path so far."""
+    for _ in range(steps):
+        chosen = F.col("tokens")[F.pmod(path, F.lit(SIGNATURE_TOKENS)).cast("int")]
+        members = members.withColumn(path, F.xxhash64(path, chosen))
+    return members
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
-    """Move each member to its child node; keep `node, id, before, size` where it has company."""
-    for _ in range(forest.tokens_per_level):
-        chosen = F.col("tokens")[F.pmod("node", F.lit(SIGNATURE_TOKENS)).cast("int")]
-        members = members.withColumn("node", F.xxhash64("node", chosen))
-    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(look_up(members.drop("tokens"), sizes, "node"))
+    """Move each member to its child node, and keep it if it has company there.
+
+    Returns `node, size, first, id` and `probe`, where a trial step would take the member next.
+    """
+    moved = _extend(members, "node", forest.tokens_per_level)
+    nodes = moved.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    probed = _extend(moved.withColumn("probe", F.col("node")), "probe", forest.tokens_per_level)
+    return materialize(look_up(probed.drop("tokens"), nodes.where(F.col("size") > 1), "node"))
+
+
+def _with_cohesion(members: DataFrame, rows: int) -> DataFrame:
+    """Add the largest share of each node that stayed together on the trial step."""
+    parts = members.groupBy("node", "probe").count()
+    cohesion = parts.groupBy("node").agg((F.max("count") / F.sum("count")).alias("cohesion"))
+    return materialize(look_up(members, cohesion, "node", size=rows))
 
 
 def _close_pairs(leaves: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:
@@ -108,18 +139,16 @@ def _close_pairs(leaves: DataFrame, sets: DataFrame, min_agreement: int) -> Data
     pairs = materialize(
         contents.select("ids")
         .distinct()
-        .select("ids", F.posexplode("ids").alias("earlier", "high"))
-        .select(F.explode(F.slice("ids", 1, F.col("earlier"))).alias("low"), "high")
+        .select("ids", F.posexplode("ids").alias("earlier", "id"))
+        .select(F.explode(F.slice("ids", 1, F.col("earlier"))).alias("first"), "id")
         .distinct()
     )
-    ends = pairs.select(F.explode(F.array("low", "high")).alias("id"))
+    ends = pairs.select("id").union(pairs.select("first")).distinct()
     paired = sets.select("id", "tokens").join(measured(ends, 2 * pairs.count()), "id", "left_semi")
-    agreed = F.size(F.array_remove(F.zip_with("lows", "highs", lambda a, b: a == b), False))
+    agreed = F.size(F.array_remove(F.zip_with("theirs", "tokens", lambda a, b: a == b), False))
     return (
-        pairs.join(paired.toDF("low", "lows"), "low")
-        .join(paired.toDF("high", "highs"), "high")
+        pairs.join(paired.toDF("first", "theirs"), "first")
+        .join(paired, "id")
         .where(agreed >= min_agreement)
-        .select(
-            F.xxhash64("low", "high").alias("group"), F.explode(F.array("low", "high")).alias("id")
-        )
+        .select("first", "id")
     )

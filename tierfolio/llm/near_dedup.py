@@ -100,16 +100,13 @@ def _neighbourhoods(groups: DataFrame, sets: DataFrame, block_shingles: int) ->
     so a chain of groups does not become one. Returns `home, id`, the member's `load` as a share of
     a block, and the `blocks` that its neighbourhood fills.
     """
-    groups = materialize(groups)
+    everyone = F.explode(F.array("first", "id")).alias("id")
+    groups = materialize(groups.select("first", everyone).distinct())
     rows = groups.count()
-
-    def with_least(table: DataFrame, key: str) -> DataFrame:
-        least = table.groupBy(key).agg(F.min("home").alias("home"))
-        return look_up(groups, least, key, size=rows)
-
-    pooled = groups.withColumn("home", F.col("id"))
-    for key in ("group", "id", "group"):
-        pooled = with_least(pooled, key)
+    by_member = groups.groupBy("id").agg(F.min("first").alias("home"))
+    overlaps = groups.join(measured(by_member, rows), "id")
+    by_group = overlaps.groupBy("first").agg(F.min("home").alias("home"))
+    pooled = look_up(groups, by_group, "first", size=rows)
     load = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / block_shingles, F.lit(1.0))
     homes = measured(pooled.select("home", "id").distinct(), rows)
     members = materialize(sets.select("id", load.alias("load")).join(homes, "id"))
