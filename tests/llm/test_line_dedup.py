@@ -80,6 +80,12 @@ def test_a_shared_variant_is_not_enough_and_a_crowded_one_keeps_its_earliest(spa
     assert sorted(row.doc_id for row in kept) == [0, 1, 2]
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
+    lines = [str(number) for number in range(100_000)]
+    found = dedupe_lines(documents(spark, ["\n".join([*lines, "0"])])).where("length(text) > 0")
+    assert found.first().text == "\n".join(lines)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 60_000)
     cases = [

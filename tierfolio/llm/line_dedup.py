@@ -6,7 +6,7 @@ lossless steps come first: exact copies are merged, and lines that share no long
 other line are known to have no partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations
 
@@ -49,15 +49,18 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Da
     joined = docs.select(*_document(), F.struct("*").alias("row")).join(
         measured(repeats, removed), ["id", "version"], "left"
     )
-    lines = F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "numbers")
-    cleaned = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "numbers")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    cleaned = F.when(F.col("numbers").isNotNull(), _from_lines("row.text", staying))
     row = (
         F.col("row")
         .withField("text", F.coalesce(cleaned, "row.text"))
         .withField("lines_removed", F.coalesce(F.array_size("numbers"), F.lit(0)))
     )
-    return joined.withColumn("lines", lines).select(row.alias("row")).select("row.*")
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -195,18 +198,22 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The `line_id, place, line` at these distinct places."""
     wanted = places.groupBy("id", "version").agg(F.collect_list("number").alias("numbers"))
 
-    def line_at(number: Column) -> Column:
-        place = F.struct("id", "version", number.alias("number"))
-        return F.struct(place.alias("place"), F.get("lines", number).alias("line"))
+    def picked(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
 
     return materialize(
         texts.join(measured(wanted, places.count()), ["id", "version"])
-        .withColumn("lines", F.split("text", "\n"))
-        .select(F.inline(F.transform("numbers", line_at)))
+        .select("id", "version", F.inline(_from_lines("text", picked)).alias("number", "line"))
+        .select(F.struct("id", "version", "number").alias("place"), "line")
         .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
+def _from_lines(text: str, compute: Callable[[Column], Column]) -> Column:
+    """`compute` of a text's lines. As a plain column, they might be split anew for each lookup."""
+    return F.transform(F.array(F.split(text, "\n")), compute)[0]
+
+
 def _segment_keys(max_edits: int, min_chars: int) -> Column:
     """Keys of which two lines within `max_edits` must share one (Li et al., "Pass-Join", 2011).
 
