@@ -18,6 +18,14 @@ BLOCK_BYTES = 2**21
 ROW_BYTES = 64
 
 
+def limit_arrow_batches(spark: SparkSession, most_bytes: int = 8_000_000) -> None:
+    """Have the session hand text to Python in smaller batches; its results do not change.
+
+    Spark's default batch of documents is tens of megabytes, held several times over on each side.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 class Ragged(NamedTuple):
     """Rows of different lengths: row i is `values[offsets[i]:offsets[i + 1]]`."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierfolio.llm.batches import limit_arrow_batches
 from tierfolio.llm.language_id import LanguageIdentifier
 from tierfolio.llm.language_model import score_with_attention
 from tierfolio.llm.licenses import scan_licenses
@@ -110,6 +111,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_as_stored(spark, data_dir, "documents")
 
 
