@@ -7,6 +7,7 @@ kept, and all but the last return the columns of the documents table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierfolio.llm.batches import limit_arrow_batches
 from tierfolio.llm.language_id import LanguageIdentifier
 from tierfolio.llm.line_dedup import dedupe_lines
 from tierfolio.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -17,15 +18,16 @@ from tierfolio.runtime import scratch_folder
 from tierfolio.sources.tables import read_as_stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# One language must be likelier than all the others together.
+# At least this share of a text must be in one language.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that clearly have none.
+    """Learn the languages from the labelled documents, and drop texts without a main one.
 
     Null texts and texts without a letter go. If no document is labelled, none stays.
     """
+    limit_arrow_batches(spark)
     identified = LanguageIdentifier.fit(docs).identify(docs)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
 
@@ -49,6 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words, and rows without an id, belong to no group and stay.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, near_duplicates(docs)).select(DOCUMENT_COLUMNS)
 
 
@@ -63,6 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, into the pieces of sequences of 1024 tokens."""
+    limit_arrow_batches(spark)
     return pack_documents(docs)
 
 
