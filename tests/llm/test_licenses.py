@@ -3,7 +3,7 @@ import textwrap
 import pytest
 
 from tests.llm.corpus import assert_clashes_untouched, documents, with_clashes
-from tierfolio.llm.license_rules import CATEGORY_OF, RESERVED, RULES, SENTENCES
+from tierfolio.llm.license_rules import CATEGORY_OF, GRANTS, RESERVED, RULES, SENTENCES
 from tierfolio.llm.licenses import scan_licenses
 
 # Shortened sentences of published licences, under a made-up holder.
@@ -98,7 +98,8 @@ def test_sentences_are_listed_in_order(scanned):
 
 
 def test_rules_use_only_known_sentences_and_licences():
-    assert {step.rstrip("?") for _, rule in RULES for step in rule.split()} <= SENTENCES.keys()
+    used = {step.rstrip("?") for _, rule in RULES for step in rule.split()}
+    assert used <= {*SENTENCES, *GRANTS}
     assert {licence for licence, _ in RULES} == CATEGORY_OF.keys()
 
 

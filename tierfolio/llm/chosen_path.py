@@ -39,7 +39,7 @@ class Forest:
 
     @property
     def tokens_per_level(self) -> int:
-        """From 2 to 8: as many as leave a pair at the threshold together in one branch on average."""
+        """From 2 to 8: as many as keep a pair at the threshold in one branch on average."""
         return max(n for n in range(2, 9) if self.branches * self.threshold**n >= 1 or n == 2)
 
     @property

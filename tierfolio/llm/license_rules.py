@@ -30,12 +30,12 @@ CUES = (
     "published under",
 )
 
-# How a sentence says that a licence applies, up to the licence's name.
-_APPLIES = (
+# How a sentence says that a licence applies. The group is the words that may name the licence.
+GRANT = (
     r"(?:(?<! not| not be| never| no longer| isn t)"
     r" (?:(?:licensed|released|distributed|available|published|provided|modify it) under"
     r"|governed by|covered by|subject to the terms of)"
-    r"| spdx license identifier|^ license)(?: (?!not )\w+){0,16}? "
+    r"| spdx license identifier|^ license)(?=((?: \w+){1,64} ))"
 )
 
 
@@ -129,7 +129,11 @@ SENTENCES = {
     "gnu-copy": " you should have received a copy of the gnu ",
     "as-is": " (?:provided|distributed) .{0,80}as is ",
     "no-liability": " in no event (?:shall|will) .{0,120}liable for any ",
-    **{f"under:{name}": f"{_APPLIES}{pattern} " for name, (pattern, _) in NAMES.items()},
+}
+# Further identifiers, sought in what follows each `GRANT` of a sentence, with "|" between them.
+GRANTS = {
+    f"under:{name}": rf"(?:^|\|)(?: (?!not )\w+){{0,16}}? {pattern} "
+    for name, (pattern, _) in NAMES.items()
 }
 
 # (licence, its sentence identifiers in order), where "?" marks an optional sentence. Rules are

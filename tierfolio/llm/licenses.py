@@ -1,13 +1,23 @@
 """Recognise licences sentence by sentence (German et al., 2010), with built-in functions."""
 
 import re
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.llm.license_rules import CATEGORIES, CATEGORY_OF, CUES, RESERVED, RULES, SENTENCES
+from tierfolio.llm.license_rules import (
+    CATEGORIES,
+    CATEGORY_OF,
+    CUES,
+    GRANT,
+    GRANTS,
+    RESERVED,
+    RULES,
+    SENTENCES,
+)
 
 UNKNOWN = "unknown"
 # A sentence may wrap, so a line break ends it only if the next line has nothing but comment marks.
@@ -30,8 +40,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     lowered = F.lower("text")
     legal = F.filter(F.split(lowered, _SENTENCE_END), _has_cue)
     identified = F.flatten(F.transform(F.transform(legal, _normalise), _identify))
-    # Through the lambda, the text is lowered once and not once for each cue.
-    worth_reading = F.exists(F.array(lowered), _has_cue)
+    worth_reading = _using(lowered, _has_cue)
     nothing = F.array().cast("array<string>")
     has_sentences = F.size("sentence_ids") > 0
     return (
@@ -56,15 +65,26 @@ def _normalise(sentence: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     """The known sentences in it, in order. There are several where full stops are missing."""
-    places = [
-        F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("place"), F.lit(name).alias("name"))
-        for name, pattern in SENTENCES.items()
-    ]
-    found = F.sort_array(F.filter(F.array(*places), lambda hit: hit["place"] > 0))["name"]
-    or_unknown = F.transform(
-        F.array(found), lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN]))
-    )
-    return F.flatten(or_unknown)
+
+    def hits(text: Column, patterns: Mapping[str, str]) -> Column:
+        places = (
+            F.struct(F.regexp_instr(text, F.lit(pattern)).alias("place"), F.lit(name).alias("name"))
+            for name, pattern in patterns.items()
+        )
+        return F.filter(F.array(*places), lambda hit: hit["place"] > 0)
+
+    def at_the_grant(hit: Column) -> Column:
+        return hit.withField("place", F.regexp_instr(sentence, F.lit(GRANT)))
+
+    clauses = F.array_join(F.regexp_extract_all(sentence, F.lit(GRANT)), "|")
+    granted = F.transform(_using(clauses, lambda text: hits(text, GRANTS)), at_the_grant)
+    found = F.sort_array(F.concat(hits(sentence, SENTENCES), granted))["name"]
+    return _using(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))
+
+
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """`compute(value)`, with `value` worked out once however often it is used."""
+    return F.transform(F.array(value), compute)[0]
 
 
 def _match_rules(sentence_ids: str) -> Column:
