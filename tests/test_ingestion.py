@@ -227,6 +227,13 @@ def test_only_a_line_feed_ends_a_csv_line_and_the_counts_are_stored(spark, tmp_p
     assert (totals["n_rows"], totals["n_tickers"]) == (5, 4)
 
 
+def test_a_huge_member_is_refused_without_being_unpacked(spark, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_MEMBER_BYTES", 10)
+    payload = zipped({"a.us.txt": "small", "b.us.txt": "0" * 11})
+    found = archives.expand_archives(deliveries(spark, "price_zip", payload))
+    assert column(found, "status", "member") == ["ok", "unreadable"]
+
+
 def test_the_nightly_job_needs_a_snapshot(spark, lake):
     with pytest.raises(DataError, match="no snapshot"):
         nightly.land_nightly_bars(lake.raw, table(spark, "feed_bars"), members(spark))

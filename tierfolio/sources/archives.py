@@ -29,6 +29,8 @@ _UNREADABLE = (
 
 # Unpacked text is handed back to Spark whenever this many characters have gathered.
 _FLUSH_SIZE = 16 * 2**20
+# A century of one symbol's bars is a few megabytes. A member beyond this is refused unopened.
+MAX_MEMBER_BYTES = 2**29
 
 _MEMBER_DDL = "file_id bigint, ingestion_date string, member string, status string, content string"
 _MEMBER_SCHEMA = pa.schema(
@@ -46,6 +48,12 @@ def _entries(archive: zipfile.ZipFile, suffix: str) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if entry.filename.lower().endswith(suffix)]
 
 
+def _read(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes:
+    if entry.file_size > MAX_MEMBER_BYTES:
+        raise ValueError(f"{entry.filename} is too large for one row")
+    return archive.read(entry)
+
+
 def _members(payload: bytes | None, suffix: str) -> Iterator[dict]:
     try:
         signed = payload if payload and payload.startswith(b"PK") else b""
@@ -55,7 +63,7 @@ def _members(payload: bytes | None, suffix: str) -> Iterator[dict]:
         return
     for entry in _entries(archive, suffix):
         try:
-            text = archive.read(entry).decode("utf-8")
+            text = _read(archive, entry).decode("utf-8")
             outcome = {"status": "ok", "content": text} if text else {"status": "empty"}
         except _UNREADABLE:
             outcome = {"status": "unreadable"}
@@ -65,7 +73,7 @@ def _members(payload: bytes | None, suffix: str) -> Iterator[dict]:
 def expand_archives(archives: DataFrame, suffix: str = PRICE_FILE_SUFFIX) -> DataFrame:
     """One row per archive member whose name ends in `suffix`, in any letter case.
 
-    `status` is `ok`, `empty` or `unreadable` (corrupt or not UTF-8); only `ok` has `content`.
+    `status` is `ok`, `empty` or `unreadable` (corrupt, huge or not UTF-8); only `ok` has `content`.
     A payload that is no ZIP archive gives one `bad_archive` row without a member.
     """
 
@@ -95,7 +103,7 @@ def first_member_text(payload: Column, suffix: str) -> Column:
         try:
             archive = zipfile.ZipFile(io.BytesIO(data or b""))
             entries = _entries(archive, suffix)
-            return archive.read(entries[0]).decode("utf-8", "replace") if entries else None
+            return _read(archive, entries[0]).decode("utf-8", "replace") if entries else None
         except _UNREADABLE:
             return None
 
