@@ -84,6 +84,7 @@ def test_recall_against_brute_force(spark, spread, offset):
     matrix = random.normal(offset, size=(8000, 32))
     matrix *= random.lognormal(0, spread, (8000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     matrix[1::3] = matrix[0]
+    matrix[2::6] = matrix[2] + random.normal(0, 1e-3, matrix[2::6].shape)
     table = embeddings(spark, matrix.tolist())
     found = PermutationIndex.build(table).search(
         table.where("vec_id % 100 = 0"), shard_rows=4000

@@ -22,6 +22,7 @@ from tierfolio.runtime import materialize
 
 _ORDERED_AT_ONCE = 1024
 _PROBES = 127
+_SAME_DIRECTION = 0.99999
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,11 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 1024, prefix: int = 96) -> "PermutationIndex":
-        """Index every row of `vec_id, embedding`. The pivots are a sample of that many rows."""
+        """Index every row of `vec_id, embedding`. Pivots are picked from twice as many rows."""
         usable = materialize(_directed(vectors))
-        sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+        sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * pivots).collect()
         drawn = as_matrix(pa.array([row.embedding for row in sample], pa.list_(pa.float64())))
-        directions = np.unique(_split_norms(drawn)[0].astype(np.float32), axis=0)
+        directions = _far_apart(_split_norms(drawn)[0].astype(np.float32), pivots)
         shared = vectors.sparkSession.sparkContext.broadcast(directions)
         prefix = min(prefix, len(directions))
         return cls(materialize(_with_nearest(usable, shared, prefix)), shared, prefix)
@@ -60,9 +61,9 @@ class PermutationIndex:
 
         Each shard of the index ranks its vectors by footrule distance, weighted by their length as
         an inner product is. The best `rerank_share` of them, and at least `rerank_per_result` times
-        `k`, are scored exactly. Ties go to the smaller vec_id, and a query never finds its own id.
-        With fewer than `k` candidates all are returned, so an empty table on either side gives no
-        rows.
+        `k`, are scored exactly, and more where winners turn up late in the ranking. Ties go to the
+        smaller vec_id, and a query never finds its own id. With fewer than `k` candidates all are
+        returned, so an empty table on either side gives no rows.
         """
         asked = materialize(_with_nearest(_directed(queries), self.pivots, self.prefix))
         search = partial(
@@ -102,7 +103,7 @@ def _search_shard(
     files = InvertedFiles(as_matrix(shard["nearest"]), pivots)
     directions, norms = _split_norms(vectors)
     probes = slice(None, None, math.ceil(len(ids) / _PROBES))
-    shortlist = min(max(least, math.ceil(share * len(ids))) + 1, len(ids))
+    shortlist = max(least, math.ceil(share * len(ids)))
 
     queries = as_matrix(block["embedding"], vectors.shape[1])
     orders = as_matrix(block["nearest"])
@@ -111,10 +112,30 @@ def _search_shard(
         distances, cosines = files.footrule(nearest), directions[probes] @ query
         slope = (cosines.std() or 1) / (distances[probes].std() or distances.max() + 1)
         promise = (cosines.mean() + slope * (distances[probes].mean() - distances)) * norms
-        rows = np.flatnonzero(promise >= np.partition(promise, -shortlist)[-shortlist])
-        rows = rows[ids[rows] != own]
+        ranking = np.argsort(-promise, kind="stable")
+        yield _rerank(ranking[ids[ranking] != own], vectors, query, k, shortlist)
+
+
+def _rerank(
+    ranking: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Score the top of `ranking` exactly, and twice as deep while its lower half holds a winner."""
+    while True:
+        rows = ranking[:depth]
         # Unlike a matrix product, this rounds every row alike, so equal vectors tie.
-        yield best_of(rows, np.einsum("ij,j->i", vectors.take(rows, axis=0), query), k)
+        best, scores = best_of(rows, np.einsum("ij,j->i", vectors.take(rows, axis=0), query), k)
+        if depth >= len(ranking) or not np.isin(best, rows[depth // 2 :]).any():
+            return best, scores
+        depth *= 2
+
+
+def _far_apart(directions: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` unit vectors, each the farthest from those before, so no cluster gets many."""
+    chosen, closeness = [], np.full(len(directions), -np.inf)
+    while len(chosen) < count and closeness.min(initial=1) < _SAME_DIRECTION:
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, directions @ directions[chosen[-1]])
+    return directions[chosen]
 
 
 def _directed(vectors: DataFrame) -> DataFrame:
