@@ -68,13 +68,13 @@ def test_clouds_chains_and_shared_passages_match_brute_force(spark, monkeypatch,
     assert sorted(map(tuple, found.collect())) == by_brute_force(texts, 3, 85)
 
 
-def test_the_threshold_is_inclusive_and_exact(spark):
+def test_every_pair_at_the_threshold_is_found_and_none_just_below(spark):
+    lengths = [100, 80, 100, 79] * 500
     texts = [
-        " ".join(f"{name}{n}" for n in range(length + 4))
-        for name, length in (("a", 100), ("a", 80), ("b", 100), ("b", 79))
+        " ".join(f"{row // 2}.{n}" for n in range(length + 4)) for row, length in enumerate(lengths)
     ]
     found = near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.component_id for row in found] == [0, 0, 2, 3]
+    assert [row.component_id for row in found] == [n - (n % 4 == 1) for n in range(len(texts))]
 
 
 def test_odd_rows(spark):
@@ -111,8 +111,10 @@ def test_tokens_agree_at_the_rate_of_the_similarity():
     assert agreement.std() == pytest.approx((0.8 * 0.2 / 128) ** 0.5, rel=0.2)
 
 
-def test_more_trees_are_grown_for_a_higher_recall_or_a_lower_threshold():
-    assert Forest(1.0).trees == 1 < Forest(0.85, 0.9).trees < Forest(0.85).trees < Forest(0.8).trees
+def test_a_higher_recall_takes_more_trees_and_a_lower_threshold_more_trees_or_fewer_tokens():
+    assert Forest(1.0).trees == 1 < Forest(0.85, 0.9).trees < Forest(0.85).trees
+    assert [Forest(threshold).tokens_per_level for threshold in (0.85, 0.83, 0.8)] == [4, 3, 3]
+    assert Forest(0.83).trees < Forest(0.8).trees
 
 
 def test_components_of_a_long_path_a_star_and_random_links(spark):
