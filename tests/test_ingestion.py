@@ -24,7 +24,7 @@ from tests.builders import (
 from tests.comparing import assert_same_rows
 from tierfolio.plans import history, nightly, reference_data
 from tierfolio.plans.reporting import DataError
-from tierfolio.sources import archives
+from tierfolio.sources import archives, delimited
 from tierfolio.sources.deliveries import LINES_PER_CHUNK, scan_landing_folder, write_files
 
 PRICE_FILE = "<DATE>,<OPEN>,<HIGH>,<LOW>,<CLOSE>,<VOL>\n20240101,1,1,1,1,1"
@@ -218,6 +218,16 @@ def test_nightly_runs_accumulate_and_never_land_twice(spark, lake):
     assert (totals.n_runs, totals.n_failed, totals.n_landed) == (3, 1, 5)
 
 
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    folder = tmp_path / "ingestion_date=2025-01-02"
+    folder.mkdir()
+    for number, text in enumerate(["\nA\nB", " \r\n\r\nC\r\nC\r\n", "Ticker\n\nD", "\n\n", ""]):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    columns = {"ticker": "string", "ingestion_date": "string"}
+    rows = delimited.scan_csv(spark, str(tmp_path), columns, delimited.NO_QUOTES).collect()
+    assert sorted(rows) == [(ticker, "2025-01-02") for ticker in "ABCCD"]
+
+
 def test_only_a_line_feed_ends_a_csv_line_and_the_counts_are_stored(spark, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "a.csv").write_bytes(b'Ticker\r\nA\rB,,1\r\n\r\n"C"\r\n#D\n C\r\nC')

@@ -49,6 +49,22 @@ def _records(lines: DataFrame, columns: Columns, dialect: Dialect) -> DataFrame:
     )
 
 
+def _after_blank_headers(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The first record of each file whose header is blank; the CSV reader skips it in its place."""
+    lines = spark.read.schema(_text_schema(columns)).text(folder, lineSep="\n")
+    numbered = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("line").rlike(r"[^\x00-\x20]").alias("filled"),
+        F.struct(*columns).alias("row"),
+    )
+    headers = numbered.groupBy("file").agg(F.min_by("filled", "number").alias("filled"))
+    # At most one name for each file, and Spark holds the list of all files already.
+    blank = F.broadcast(headers.where(~F.col("filled")))
+    records = numbered.where("filled").join(blank, "file", "left_semi")
+    return records.groupBy("file").agg(F.min_by("row", "number").alias("row")).select("row.*")
+
+
 def scan_csv(spark: SparkSession, folder: str, columns: Columns, dialect: Dialect) -> DataFrame:
     """Read a folder of CSV files with one header line each, whose lines end in LF or CRLF.
 
@@ -57,6 +73,8 @@ def scan_csv(spark: SparkSession, folder: str, columns: Columns, dialect: Dialec
     fields = {name: kind for name, kind in columns.items() if name != "ingestion_date"}
     read = ["line", *(columns.keys() - fields.keys())]
     lines = spark.read.schema(_text_schema(read)).options(**_WHOLE_LINES).csv(folder).select(*read)
+    if lines.inputFiles():
+        lines = lines.unionByName(_after_blank_headers(spark, folder, read))
     return _records(
         lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), fields, dialect
     )
