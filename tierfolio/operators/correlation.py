@@ -51,19 +51,10 @@ def shrunk_correlation(
     stretches back. A date with fewer than `min_series` series is skipped.
     """
     scores = _standardized_windows(returns, is_end, days)
-    matrices = scores.groupBy("as_of_date").agg(
-        F.collect_list(F.struct("series", "z")).alias("all")
-    )
     cells = (
-        matrices.where(F.size("all") >= min_series)
-        .withColumn("i", F.explode("all"))
-        .select("as_of_date", "i", F.explode("all").alias("j"))
-        .select(
-            "as_of_date",
-            F.col("i.series").alias("series_i"),
-            F.col("j.series").alias("series_j"),
-            F.zip_with("i.z", "j.z", lambda a, b: a * b).alias("products"),
-        )
+        scores.toDF("as_of_date", "series_i", "z_i")
+        .join(scores.toDF("as_of_date", "series_j", "z_j").hint("merge"), "as_of_date")
+        .withColumn("products", F.zip_with("z_i", "z_j", lambda a, b: a * b))
         .withColumns(
             {
                 "sample": _total(F.col("products")) / days,
@@ -76,7 +67,8 @@ def shrunk_correlation(
     sampling_error = F.sum(F.col("mean_square") - sample * sample).over(matrix) / days
     distance = F.sum(F.when(~diagonal, sample * sample)).over(matrix)
     shrinkage = F.coalesce(F.try_divide(F.least(sampling_error, distance), distance), F.lit(0.0))
-    return cells.withColumn("shrinkage", shrinkage).select(
+    sized = cells.withColumns({"shrinkage": shrinkage, "side": F.count_if(diagonal).over(matrix)})
+    return sized.where(F.col("side") >= min_series).select(
         "as_of_date",
         "series_i",
         "series_j",
