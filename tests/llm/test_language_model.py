@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_clashes_untouched, documents, prose, with_clashes, words_of
 from tierfolio.llm.attention import Architecture, AttentionNetwork
 from tierfolio.llm.batches import Ragged
-from tierfolio.llm.language_model import Vocabulary, log10_probabilities, score_with_attention
+from tierfolio.llm.language_model import (
+    Vocabulary,
+    cluster_symbols,
+    log10_probabilities,
+    score_with_attention,
+)
 from tierfolio.llm.unigram import score_with_unigrams
 
 TINY = Architecture(symbols=6, classes=3, dimensions=4, context=5, overlap=2)
@@ -49,6 +54,13 @@ def test_probabilities_add_up_to_one_across_overlapping_windows(spark, network):
     assert (10**scores).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_symbols_with_the_same_predecessors_share_a_class():
+    follows = np.zeros((6, 6))
+    follows[0, [0, 3, 4]], follows[1, [1, 2, 5]] = [90, 9, 8], [30, 10, 7]
+    assert cluster_symbols(follows, follows.sum(axis=0), 2).tolist() == [0, 1, 1, 0, 0, 1]
+    assert set(cluster_symbols(np.zeros((6, 6)), np.ones(6), 3)) == {0, 1, 2}
+
+
 def test_the_network_learns_what_only_an_earlier_word_can_tell(spark):
     chance = random.Random(0)
 

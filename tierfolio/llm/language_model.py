@@ -28,6 +28,7 @@ _MOST_BATCHES_PER_STEP = 8
 _LEARNING_RATE = 0.03
 # The weight, in tokens, of a class's overall frequencies against what follows one symbol.
 _BACKOFF_TOKENS = 4
+_CLUSTERING_PASSES, _CLUSTERING_SMOOTHING = 10, 0.01
 
 
 @dataclass(frozen=True)
@@ -54,15 +55,13 @@ class Vocabulary:
         frequency = _tally(training, size, lambda texts: texts.values) + 0.5
         symbol_of = np.minimum(np.argsort(np.argsort(-frequency, kind="stable")), shape.symbols - 1)
         mass = np.bincount(symbol_of, frequency, shape.symbols)
-        # Classes hold equal shares of the tokens, but a very frequent symbol fills only one.
-        by_mass = ((np.cumsum(mass) - mass) / mass.sum() * shape.classes).astype(int)
-        class_of = np.minimum(by_mass, np.arange(shape.symbols))
 
         def pairs(texts: Ragged) -> np.ndarray:
             symbols = symbol_of.take(texts.values)
             return np.roll(symbols, 1) * shape.symbols + symbols
 
         follows = _tally(training, shape.symbols**2, pairs).reshape(shape.symbols, -1)
+        class_of = cluster_symbols(follows, mass, shape.classes)
         for members in (class_of == number for number in np.unique(class_of)):
             smoothed = follows[:, members] + _BACKOFF_TOKENS * mass[members] / mass[members].sum()
             follows[:, members] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
@@ -70,6 +69,25 @@ class Vocabulary:
         return cls(symbol_of, class_of, follows.astype(np.float32), given_symbol)
 
 
+def cluster_symbols(follows: np.ndarray, mass: np.ndarray, classes: int) -> np.ndarray:
+    """A class for each symbol, such that symbols that come after the same ones share it.
+
+    `follows` counts pairs by previous symbol and symbol, and `mass` the symbols, greatest first.
+    Each pass moves a symbol to the class that explains its predecessors best. The more alike a
+    class's members behave, the more of a text's probability is left to the network.
+    """
+    # Classes start with equal shares of the tokens, but a very frequent symbol fills only one.
+    by_mass = ((np.cumsum(mass) - mass) / mass.sum() * classes).astype(int)
+    class_of = np.minimum(by_mass, np.arange(len(mass)))
+    numbers, founders = np.unique(class_of, return_index=True)
+    for _ in range(_CLUSTERING_PASSES):
+        before = follows @ (class_of[:, None] == numbers) + _CLUSTERING_SMOOTHING
+        class_of = numbers[(follows.T @ np.log(before / before.sum(axis=0))).argmax(axis=1)]
+        # Each class keeps its first symbol, so that none runs empty.
+        class_of[founders] = numbers
+    return class_of
+
+
 def score_with_attention(
     docs: DataFrame,
     is_training: Column,
