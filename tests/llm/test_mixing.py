@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import assert_clashes_untouched, documents, with_clashes
-from tierfolio.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
+from tierfolio.llm import joins
+from tierfolio.llm.mixing import cycling_weights, mix_documents, named_weights, plan_mix
 
 
 def targets_by_hand(sizes: dict, weights: dict, budget: float, epochs: int) -> dict:
@@ -54,6 +55,26 @@ def test_only_the_seed_changes_the_draw(docs):
     assert drawn(docs, 0) == drawn(docs.repartition(5), 0) != drawn(docs, 1)
 
 
+def test_documents_are_repeated_as_planned_without_a_shuffle(docs):
+    settings = (cycling_weights([3, 1, 2]), 1.5, 2)
+    mixed = mix_documents(docs, *settings)
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, *settings).collect()})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
+def test_more_sources_than_a_broadcast_holds_give_the_same_plan(docs, monkeypatch):
+    expected = set(plan_mix(docs, cycling_weights([3, 1, 2]), 1.5).collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert set(plan_mix(docs, cycling_weights([3, 1, 2]), 1.5).collect()) == expected
+
+
+@pytest.mark.parametrize("volume, copies", [(0.4, 0), (0.6, 1), (1, 1), (1.5, 1), (1.6, 2)])
+def test_a_document_is_taken_once_more_if_over_half_of_it_fits(spark, volume, copies):
+    docs = documents(spark, ["w " * 10])
+    assert mix_documents(docs, cycling_weights([1]), volume).count() == copies
+
+
 def test_odd_rows_and_a_volume_beyond_the_caps(spark):
     rows = [
         (1, None, None, "a"), (2, "", None, "a"), (3, "w " * 500_000, None, "a"), (
@@ -62,9 +83,10 @@ def test_odd_rows_and_a_volume_beyond_the_caps(spark):
         (5, "w", None, "unwanted"), (None, "w", None, None), *[(6, "w w", None, None)] * 2,
     ]
     docs = with_clashes(documents(spark, rows), "copies", "origin", "target")
-    plan = plan_mix(docs, named_weights({"unwanted": 0}, default=1.0), volume=9, max_epochs=3)
+    weigh = named_weights({"unwanted": 0}, default=1.0)
+    plan = plan_mix(docs, weigh, volume=9, max_epochs=3)
     assert Counter(row.taken for row in plan.collect()) == {0: 4, 1_500_000: 1, 3: 1, 6: 2}
-    mixed = apply_mix(docs, plan).drop("text").collect()
+    mixed = mix_documents(docs, weigh, volume=9, max_epochs=3).drop("text").collect()
     assert Counter(row.doc_id for row in mixed) == {1: 3, 2: 3, 3: 3, None: 3, 6: 6}
     assert_clashes_untouched(mixed)
     assert plan_mix(docs.limit(0), named_weights({})).collect() == []

@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import look_up, measured
+from tierfolio.llm.joins import look_up
 from tierfolio.llm.words import WORD
 from tierfolio.runtime import materialize
 
@@ -47,7 +47,7 @@ def plan_mix(
     document.
 
     Returns per row `doc_id, size` (its words), `source_size, target, taken` (words, with repeats),
-    `copies`, `source` and `text_hash`. Reruns agree, however the input is partitioned.
+    `copies` and `source`. Reruns agree, however the input is partitioned.
 
     A null or empty text has size 0, and a text of any length counts whole. Null is a source like
     any other, and a null doc_id an id like any other. A source without words or without a positive
@@ -55,54 +55,23 @@ def plan_mix(
     Rows equal in all three columns are drawn together, as one document. Other columns are ignored,
     and an empty table gives no rows.
     """
-    if volume < 0 or max_epochs < 0 or max_epochs != int(max_epochs):
-        raise ValueError("volume and max_epochs must not be negative, and max_epochs must be whole")
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            # A struct is never null, so the source without a name joins like the others.
-            F.struct("source").alias("origin"),
-            F.xxhash64("text").alias("text_hash"),
-            words.alias("size"),
-        )
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
-    sources = materialize(
-        sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("lots"))
-        .withColumn("weight", F.greatest(weigh(F.col("origin.source")), F.lit(0.0)))
+    sized = _sized(docs, seed)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return _with_copies(sized, _quotas(sized, weigh, volume, max_epochs)).select(
+        "doc_id", "size", "source_size", "target", taken, "copies", "origin.source"
     )
-    count, total = sources.agg(F.count("*"), F.sum("source_size")).first()
-    targets = water_fill(sources, volume * (total or 0), F.col("source_size") * max_epochs)
 
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    placed = look_up(sized, targets, "origin", size=count).withColumns(
-        {"epochs": epochs, "lot": F.pmod("draw", "lots")}
-    )
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    copies = F.col("epochs") + (F.col("midpoint") < rest).cast("long")
-    return _with_midpoint(placed).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.cast("int").alias("copies"),
-        "origin.source",
-        "text_hash",
-    )
 
+def mix_documents(
+    docs: DataFrame, weigh: Weigher, volume: float = 1.0, max_epochs: int = 2, seed: int = 0
+) -> DataFrame:
+    """Each row of `docs`, with all its columns unchanged, as many times as `plan_mix` says.
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs`, unchanged, as many times as its `plan_mix` says."""
-    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-    copies = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies")
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .join(measured(copies.where(F.col("copies") > 0).distinct()), "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    A row's copies follow from its own hash and one row per source, so they are made in the scan.
+    """
+    quotas = _quotas(_sized(docs, seed), weigh, volume, max_epochs)
+    rows = _with_copies(docs.select(*_ticket(seed), F.struct("*").alias("row")), quotas)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
 def water_fill(sources: DataFrame, budget: float, cap: Column) -> DataFrame:
@@ -122,19 +91,66 @@ def water_fill(sources: DataFrame, budget: float, cap: Column) -> DataFrame:
         level = raised
 
 
-def _with_midpoint(placed: DataFrame) -> DataFrame:
-    """Add the source's words up to the middle of each document, in order of lot and draw.
+def _ticket(seed: int) -> list[Column]:
+    """A document's source as `origin`, and the `draw` that gives it its turn there."""
+    # A struct is never null, so the source without a name joins like the others.
+    origin = F.struct("source").alias("origin")
+    return [origin, F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")).alias("draw")]
+
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return materialize(docs.select("doc_id", *_ticket(seed), words.alias("size")))
+
+
+def _quotas(sized: DataFrame, weigh: Weigher, volume: float, max_epochs: int) -> DataFrame:
+    """Per source its `target`, its whole `epochs`, and the `last` turn that is taken once more."""
+    if volume < 0 or max_epochs < 0 or max_epochs != int(max_epochs):
+        raise ValueError("volume and max_epochs must not be negative, and max_epochs must be whole")
+    sources = materialize(
+        sized.groupBy("origin")
+        .agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("lots"))
+        .withColumn("weight", F.greatest(weigh(F.col("origin.source")), F.lit(0.0)))
+    )
+    count, total = sources.agg(F.count("*"), F.sum("source_size")).first()
+    targets = (
+        water_fill(sources, volume * (total or 0), F.col("source_size") * max_epochs)
+        .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+        .withColumn("room", F.col("target") - F.col("epochs") * F.col("source_size"))
+    )
+    placed = look_up(sized, targets, "origin", size=count).withColumn("lot", F.pmod("draw", "lots"))
+    return targets.join(_last_turns(placed), "origin", "left")
+
 
-    A source of n documents has about sqrt(n) lots of sqrt(n), so no window sees more rows than
-    that.
+def _last_turns(placed: DataFrame) -> DataFrame:
+    """Per source, the lot and draw of the `last` document of which over half fits into `room`.
+
+    A source of n documents has about sqrt(n) lots of sqrt(n). Their totals tell in which lot the
+    room runs out, and only that lot's documents are put in order.
     """
-    by_lot = Window.partitionBy("origin").orderBy("lot")
-    lots = placed.groupBy("origin", "lot").agg(F.sum("size").alias("words"))
-    starts = lots.select(
-        "origin", "lot", (F.sum("words").over(by_lot) - F.col("words")).alias("lot_start")
+
+    def filling(rows: DataFrame, *order: str) -> DataFrame:
+        """The `size` of each step in this order, and the `room` that is left before it."""
+        through = F.sum("size").over(Window.partitionBy("origin").orderBy(*order))
+        return (
+            rows.groupBy("origin", *order)
+            .agg(F.sum("size").alias("size"), F.max("room").alias("room"))
+            .withColumn("room", F.col("room") - (through - F.col("size")))
+        )
+
+    last_lots = (
+        filling(placed, "lot")
+        .where(F.col("room") > 0)
+        .groupBy("origin")
+        .agg(F.max("lot").alias("lot"), F.min("room").alias("room"))
     )
-    by_draw = Window.partitionBy("origin", "lot").orderBy("draw")
-    through = F.sum("size").over(by_draw)
-    own = F.sum("size").over(by_draw.rangeBetween(Window.currentRow, Window.currentRow))
-    midpoint = F.col("lot_start") + through - own / 2
-    return placed.join(starts, ["origin", "lot"]).withColumn("midpoint", midpoint)
+    contenders = filling(look_up(placed.drop("room"), last_lots, "origin", "lot"), "lot", "draw")
+    # A null draw sorts first, and so stands for a lot of which nothing fits.
+    fitting = F.when(F.col("size") / 2 < F.col("room"), F.col("draw")).alias("draw")
+    return contenders.groupBy("origin").agg(F.max(F.struct("lot", fitting)).alias("last"))
+
+
+def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    turn = F.struct(F.pmod("draw", "lots").alias("lot"), "draw")
+    copies = F.col("epochs") + F.when(turn <= F.col("last"), 1).otherwise(0)
+    return look_up(rows, quotas, "origin").withColumn("copies", copies.cast("int"))

@@ -107,7 +107,7 @@ def exact_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a mix of 150% of the corpus, at two epochs at most."""
     docs = _documents(spark, data_dir)
-    return plan_mix(docs, cycling_weights([3, 1, 2]), volume=1.5, max_epochs=2).drop("text_hash")
+    return plan_mix(docs, cycling_weights([3, 1, 2]), volume=1.5, max_epochs=2)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
