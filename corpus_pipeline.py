@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierfolio.llm.batches import limit_arrow_batches
 from tierfolio.llm.language_id import LanguageIdentifier
 from tierfolio.llm.line_dedup import dedupe_lines
-from tierfolio.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tierfolio.llm.mixing import cycling_weights, mix_documents
 from tierfolio.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tierfolio.llm.packing import pack_documents
 from tierfolio.llm.words import WORD
@@ -60,8 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document appears at most twice, under its own doc_id.
     """
-    plan = plan_mix(docs, cycling_weights([3, 1, 2]), volume=1.5, max_epochs=2)
-    return apply_mix(docs, plan).select(DOCUMENT_COLUMNS)
+    mixed = mix_documents(docs, cycling_weights([3, 1, 2]), volume=1.5, max_epochs=2)
+    return mixed.select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
