@@ -23,3 +23,15 @@ def test_a_hot_key_is_spread_and_keeps_its_rows(spark, monkeypatch, how):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert_same_rows(found, rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("most_keys", [joins.MOST_FILTERED_KEYS, 0], ids=["filter", "shuffle"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_texts_join_alike_when_the_filter_lets_strangers_pass(spark, monkeypatch, how, most_keys):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 16)
+    monkeypatch.setattr(joins, "MOST_FILTERED_KEYS", most_keys)
+    key = F.nullif(F.col("id") % 1500, F.lit(0))
+    texts = spark.range(2000).select(key.cast("int").alias("key"), F.hex("id").alias("text"))
+    table = spark.range(0, 2000, 5).select(key.alias("key"), F.col("id").alias("value"))
+    found = joins.join_texts(texts, table, "key", how=how, size=math.inf)
+    assert_same_rows(found, texts.join(table, "key", how))

@@ -1,6 +1,6 @@
 """Joins to a table whose size is measured first. The size changes the plan, never the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfolio.runtime import materialize, task_count
@@ -12,6 +12,9 @@ HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 # Any further key holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
+# The Bloom filter has this many rows of 64 bits. With more keys than 32 a row, it stops too little.
+_FILTER_WORDS = 1_000_000
+MOST_FILTERED_KEYS = 32 * _FILTER_WORDS
 
 
 def measured(table: DataFrame, size: float | None = None) -> DataFrame:
@@ -50,6 +53,37 @@ def look_up(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_texts(
+    texts: DataFrame, table: DataFrame, *keys: str, how: str = "inner", size: float | None = None
+) -> DataFrame:
+    """An inner, left or anti join of wide rows to a narrow `table` that names only some of them.
+
+    A small table is broadcast, as by `measured`. Of a larger one, a Bloom filter of fixed size is,
+    and only the texts that pass it are shuffled. Beyond `MOST_FILTERED_KEYS`, all of them are.
+    """
+    table, is_small = _measure(table, size)
+    if is_small:
+        return texts.join(F.broadcast(table), list(keys), how)
+    if table.count() > MOST_FILTERED_KEYS:
+        return texts.join(table.hint("merge"), list(keys), how)
+
+    word, mask = _filter_bits(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    bloom = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    likely, unnamed = (texts.join(F.broadcast(bloom), passes, kind) for kind in ("semi", "anti"))
+    joined = likely.join(table.hint("merge"), list(keys), how)
+    return joined if how == "inner" else joined.unionByName(unnamed, allowMissingColumns=True)
+
+
+def _filter_bits(*keys: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that stands for these keys, and a mask of three bits in it."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    return word, first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _measure(table: DataFrame, size: float | None) -> tuple[DataFrame, bool]:
     if size is None:
         table = materialize(table)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfolio.llm.joins import look_up, measured
+from tierfolio.llm.joins import join_texts, look_up, measured
 from tierfolio.llm.words import WORD, scramble
 from tierfolio.runtime import materialize, spread
 
@@ -46,9 +46,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Da
         .agg(F.array_sort(F.collect_set("number")).alias("numbers"))
     )
     removed = repeats.agg(F.sum(F.size("numbers"))).first()[0] or 0
-    joined = docs.select(*_document(), F.struct("*").alias("row")).join(
-        measured(repeats, removed), ["id", "version"], "left"
-    )
+    rows = docs.select(*_document(), F.struct("*").alias("row"))
+    joined = join_texts(rows, repeats, "id", "version", how="left", size=removed)
 
     def staying(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "numbers")
@@ -202,7 +201,7 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
 
     return materialize(
-        texts.join(measured(wanted, places.count()), ["id", "version"])
+        join_texts(texts, wanted, "id", "version", size=places.count())
         .select("id", "version", F.inline(_from_lines("text", picked)).alias("number", "line"))
         .select(F.struct("id", "version", "number").alias("place"), "line")
         .withColumn("line_id", F.monotonically_increasing_id())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierfolio.llm.batches import sorted_groups, text_blocks, text_function
 from tierfolio.llm.chosen_path import Forest, candidate_groups
 from tierfolio.llm.components import connected_components, replace_by_root
-from tierfolio.llm.joins import look_up, measured
+from tierfolio.llm.joins import join_texts, look_up, measured
 from tierfolio.llm.shingles import first_reachable, link_matrix, shingle_sets, sketch
 from tierfolio.runtime import materialize, spread
 
@@ -75,7 +75,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, that their `near_duplicates` result keeps."""
     dropped = components.where(~F.col("kept")).select("doc_id")
-    return docs.join(measured(dropped), "doc_id", "left_anti").select(docs["*"])
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return join_texts(rows, dropped, "doc_id", how="left_anti").select("row.*")
 
 
 def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +154,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, width: int, threshold: f
                 columns = [*owners.columns, np.repeat(sizes, sizes), np.concatenate(sets).view(int)]
                 yield pa.record_batch(columns, ["home", "id", "size", "shingle"])
 
-    held = texts.join(measured(members.select("home", "id")), "id").mapInArrow(
+    held = join_texts(texts, members.select("home", "id"), "id").mapInArrow(
         shingles, "home long, id long, size long, shingle long"
     )
     hopeless = (
@@ -199,6 +200,6 @@ def _confirm(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -
             if len(linked):
                 yield pa.record_batch({"low": first[linked], "high": ids[linked]})
 
-    wanted = texts.join(measured(tiles), "id")
+    wanted = join_texts(texts, tiles, "id")
     dealt = spread(wanted, "tile").distinct().sortWithinPartitions("tile", "id")
     return dealt.mapInArrow(link, "low long, high long")
