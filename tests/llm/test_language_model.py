@@ -37,6 +37,20 @@ def test_the_gradient_matches_finite_differences(network):
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
+def test_single_precision_follows_double_and_still_adds_up_to_one(network):
+    single = AttentionNetwork(TINY, network.weights.astype(np.float32))
+    symbols = np.random.default_rng(0).integers(6, size=(50, 5))
+    answers, real = [np.full((50, 3), answer) for answer in range(3)], np.ones((50, 3), bool)
+    found, exact = (
+        np.exp([model.log_probabilities(symbols, classes) for classes in answers])
+        for model in (single, network)
+    )
+    assert found.sum(axis=0) == pytest.approx(np.ones((50, 3)), abs=1e-5)
+    assert found == pytest.approx(exact, abs=0.04)
+    expected = network.gradient(symbols, answers[0], real)
+    assert single.gradient(symbols, answers[0], real) == pytest.approx(expected, abs=0.02)
+
+
 def test_attention_sees_every_earlier_token_and_no_later_one(network):
     symbols = np.vstack([np.zeros((1, 5), int), np.eye(5, dtype=int)])
     plain, *changed = network.log_probabilities(symbols, np.zeros((6, 3), int))

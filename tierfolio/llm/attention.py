@@ -1,5 +1,6 @@
 """One layer of causal self-attention that predicts the class of the next symbol, in NumPy."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,9 +45,9 @@ class Architecture:
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
-        """Of the embeddings, the positions, the query-key form, and the two output matrices."""
+        """Of the embeddings, the positions, the query-key form and the output matrix."""
         d = self.dimensions
-        return [(self.symbols, d), (self.context, d), (d, d), (d, self.classes), (d, self.classes)]
+        return [(self.symbols, d), (self.context, d), (d, d), (2 * d, self.classes)]
 
     def random_weights(self, seed: int) -> np.ndarray:
         size = sum(rows * columns for rows, columns in self.shapes)
@@ -77,8 +78,7 @@ class AttentionNetwork:
         self.shape, self.weights = shape, weights
         ends = np.cumsum([rows * columns for rows, columns in shape.shapes])
         parts = [part.reshape(size) for part, size in zip(np.split(weights, ends), shape.shapes)]
-        self._embeddings, self._positions, self._query_key, self._direct, self._value_out = parts
-        self._embedding_cells = np.arange(self._embeddings.size).reshape(self._embeddings.shape)
+        self._embeddings, self._positions, self._query_key, self._output = parts
         # Far below the usual 1 / sqrt(d), or early steps would freeze the softmax on one place.
         self._scale = shape.dimensions**-1.5
         # The causal mask also favours near tokens, which gives attention a useful start.
@@ -92,51 +92,73 @@ class AttentionNetwork:
 
     def gradient(self, symbols: np.ndarray, classes: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Of the mean of -ln P over the places marked `real`, in the layout of `weights`."""
-        inputs, own, queries, attention, mixed, odds = self._forward(symbols)
+        inputs, queries, attention, states, odds = self._forward(symbols)
         share = real.ravel().astype(odds.dtype) / int(real.sum())
         odds *= (share / _row_sums(odds))[:, None]
         odds.ravel()[self._cells(classes)] -= share
 
-        by_mixed = (odds @ self._value_out.T).reshape(queries.shape)
+        d = self.shape.dimensions
+        by_mixed = (odds @ self._output[d:].T).reshape(queries.shape)
         by_scores = by_mixed @ inputs.transpose(0, 2, 1)
-        by_scores -= _row_sums(by_mixed * mixed)[..., None]
+        by_scores -= _row_sums(by_scores * attention)[..., None]
         by_scores *= attention
-        by_queries = (by_scores @ inputs).reshape(own.shape)
+        by_queries = (by_scores @ inputs).reshape(-1, d)
         by_inputs = attention.transpose(0, 2, 1) @ by_mixed
         by_inputs += by_scores.transpose(0, 2, 1) @ queries
-        by_own = odds @ self._direct.T + by_queries @ (self._scale * self._query_key.T)
+        by_own = odds @ self._output[:d].T
+        by_own += by_queries @ (self._scale * self._query_key.T)
         by_inputs[:, self.shape.overlap :] += by_own.reshape(queries.shape)
 
-        cells = self._embedding_cells.take(symbols, axis=0)
         parts = [
-            np.bincount(cells.ravel(), by_inputs.ravel(), self._embeddings.size),
+            _sums_by_symbol(by_inputs.reshape(-1, d), symbols.ravel(), self.shape.symbols),
             by_inputs.sum(axis=0),
-            self._scale * (own.T @ by_queries),
-            own.T @ odds,
-            mixed.reshape(own.shape).T @ odds,
+            self._scale * (states[:, :d].T @ by_queries),
+            states.T @ odds,
         ]
         return np.concatenate(parts, axis=None, dtype=self.weights.dtype)
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A row of `states` is a token's own input, followed by the mix that it attends to."""
+        windows, stride, d = len(symbols), self.shape.stride, self.shape.dimensions
         inputs = self._embeddings.take(symbols, axis=0)
         inputs += self._positions
-        own = inputs[:, self.shape.overlap :].reshape(-1, self.shape.dimensions)
-        queries = own @ (self._scale * self._query_key)
-        queries = queries.reshape(len(inputs), self.shape.stride, -1)
+        states = np.empty((windows * stride, 2 * d), inputs.dtype)
+        own, mixed = np.split(states.reshape(windows, stride, -1), 2, axis=2)
+        own[:] = inputs[:, self.shape.overlap :]
+        queries = (states[:, :d] @ (self._scale * self._query_key)).reshape(own.shape)
         attention = _exponentiate(queries @ inputs.transpose(0, 2, 1))
         attention *= self._visible
         attention *= (1 / _row_sums(attention))[..., None]
-        mixed = attention @ inputs
-        logits = own @ self._direct
-        logits += mixed.reshape(own.shape) @ self._value_out
-        return inputs, own, queries, attention, mixed, _exponentiate(logits)
+        np.matmul(attention, inputs, out=mixed)
+        return inputs, queries, attention, states, _exponentiate(states @ self._output)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         return np.arange(classes.size) * self.shape.classes + classes.ravel()
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    """The odds of a softmax, in the memory of `logits`.
+
+    In single precision the logit is written straight into a float's exponent (Schraudolph, 1999).
+    That is up to 6% over e^x, and several times faster where NumPy has no vector code for it. The
+    odds are divided by their own sum, so probabilities still add up to 1.
+    """
+    flat = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits).reshape(-1)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    flat *= 2**23 / math.log(2)
+    flat += 127 * 2**23
+    flat.view(np.int32)[:] = flat
+    return flat.reshape(logits.shape)
+
+
+def _sums_by_symbol(rows: np.ndarray, symbols: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` symbols, the sum of its `rows`."""
+    order = np.argsort(symbols.astype(np.min_scalar_type(count)), kind="stable")
+    sizes, sums = np.bincount(symbols), np.zeros((count, rows.shape[1]), rows.dtype)
+    present = np.flatnonzero(sizes)
+    sums[present] = np.add.reduceat(rows.take(order, axis=0), (sizes.cumsum() - sizes)[present])
+    return sums
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
