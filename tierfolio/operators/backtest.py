@@ -3,11 +3,13 @@
 There is no loop over days. An asset's growth between two days is the ratio of its cumulative
 levels, so any day's holdings follow directly from the last target. Portfolios are shuffled once,
 by tier, while they are still one row per rebalance. Everything after that happens in place: the
-expansion into days, the lookup in the broadcast market table, the curves and the metrics.
+expansion into days, the lookup in the broadcast market table, the curves and the metrics. The
+number of tasks follows the number of daily rows, so that sorting them does not spill.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,6 +115,11 @@ class Backtest:
         """
         return cls(materialize(market_days(panel)), portfolios, cost_rate, execution_lag)
 
+    @cached_property
+    def _tier_days(self) -> int:
+        """The most pairs of a tier and a day that the portfolios can expand into."""
+        return self.portfolios.select("tier_key").distinct().count() * self.market.count()
+
     def _purchases(self, portfolios: DataFrame) -> DataFrame:
         """Attach to each portfolio the market on its first day: an as-of join as an equi-join."""
         since = F.coalesce(F.date_add("previous_date", 1), "date")
@@ -123,11 +130,11 @@ class Backtest:
         bought = portfolios.withColumn("due", due).join(F.broadcast(next_session), "due")
         return bought.withColumn("purchase", purchase)
 
-    def _periods(self, portfolios: DataFrame) -> DataFrame:
+    def _periods(self, portfolios: DataFrame, expected_rows: int = 0) -> DataFrame:
         """One row per portfolio that is held for at least a day, with what buying it cost."""
         in_order = Window.partitionBy(*_TIER).orderBy("rebal_date")
         held = (
-            self._purchases(spread(portfolios, "tier_key"))
+            self._purchases(spread(portfolios, "tier_key", expected_rows=expected_rows))
             .withColumn("last_day", F.coalesce(F.lead("day").over(in_order) - 1, "final_day"))
             .where(F.col("last_day") >= F.col("day"))
             .withColumn("previous", F.lag("purchase").over(in_order))
@@ -145,9 +152,12 @@ class Backtest:
             (turnover * self.cost_rate).alias("cost"),
         )
 
-    def _days(self, portfolios: DataFrame) -> DataFrame:
-        """One row per tier and day, with the weights that it starts the day with."""
-        days = self._periods(portfolios).withColumn(
+    def _days(self, portfolios: DataFrame, rows_per_day: int = 1) -> DataFrame:
+        """One row per tier and day, with the weights that it starts the day with.
+
+        The tasks leave room for the caller to make `rows_per_day` rows of each.
+        """
+        days = self._periods(portfolios, self._tier_days * rows_per_day).withColumn(
             "day", F.explode(F.sequence("first_day", "last_day"))
         )
         return _with_drifted(days.join(F.broadcast(self.market), "day"), "purchase")
@@ -170,8 +180,9 @@ class Backtest:
 
     def holdings(self) -> DataFrame:
         """Every tier's weight in every asset at the start of every day."""
-        days = self._days(self.portfolios).select("tier_key", "date", "rebal_date", *ASSET_COLUMNS)
-        return to_long(days).select("tier_key", "date", "ticker", "rebal_date", "weight")
+        days = self._days(self.portfolios, rows_per_day=len(ASSET_COLUMNS))
+        wide = days.select("tier_key", "date", "rebal_date", *ASSET_COLUMNS)
+        return to_long(wide).select("tier_key", "date", "ticker", "rebal_date", "weight")
 
     def curves(self) -> DataFrame:
         """Daily net return, equity and drawdown of every tier and of the cost-free benchmark."""

@@ -82,6 +82,7 @@ def rebalancing_alerts(
     `drift`. `cleared_date` is null while the spell lasts.
     """
     # Joined by tier alone, the daily rows stay in the partitions where the backtest made them.
+    # A hash join spares them the extra sort of a merge join.
     entry = F.struct("ticker", F.struct("min_weight", "max_weight"))
     bounds = effective_bounds(tiers).groupBy("tier_key").agg(
         F.map_from_entries(F.collect_list(entry)).alias("bounds")
@@ -90,7 +91,7 @@ def rebalancing_alerts(
     breach = F.col("breach")
     just_bought = ~F.lag("rebal_date").over(days).eqNullSafe(F.col("rebal_date"))
     marked = (
-        holdings.join(spread(bounds, "tier_key"), "tier_key")
+        holdings.join(spread(bounds, "tier_key").hint("shuffle_hash"), "tier_key")
         .withColumn("bounds", F.try_element_at("bounds", F.col("ticker")))
         .select(*holdings.columns, "bounds.*")
         .withColumns({"excess": excess(), "breach": (excess() > tolerance).eqNullSafe(True)})

@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and small helpers for running jobs on a cluster."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# As many narrow rows as a task sorts or groups in a few hundred megabytes.
+_ROWS_PER_TASK = 2**21
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,12 +81,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, expected_rows: int = 0) -> DataFrame:
     """Distribute rows that are about to multiply, or to cost much each, over the whole cluster.
 
-    Adaptive execution sizes tasks by input bytes and would pack such rows into too few.
+    Adaptive execution sizes tasks by input bytes and would pack such rows into too few. If the
+    tasks will sort or group `expected_rows` in all, there are enough of them to do that in memory.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    tasks = max(task_count(rows.sparkSession), math.ceil(expected_rows / _ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
