@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import table
-from tierfolio.operators import bars, screener
+from tests.builders import day, panel_of, random_returns, table
+from tierfolio.operators import bars, peers, screener
 from tierfolio.queries import checks, curation, forecasting, inputs, portfolios, screening
 
 
@@ -84,6 +84,19 @@ def test_the_first_date_of_a_report_reaches_both_raw_scans(spark, small_data, qu
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date,", plan)) == 2
 
 
+def test_twice_the_tickers_shuffle_twice_the_series_to_find_peers(spark):
+    def shuffled_series(n_tickers):
+        returns = random_returns(8, [f"T{number}" for number in range(n_tickers)])
+        found = peers.stock_peers(panel_of(spark, returns), day(1), 1, 5, block_tickers=1)
+        best = returns.corr().where(lambda r: r < 1 - 1e-9).idxmax()
+        assert {row.ticker: row.peer for row in found.collect()} == best.to_dict()
+        executed = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        below_tiles = executed[executed.index("FlatMapGroupsInArrow") :]
+        return float(re.search(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", below_tiles)[1])
+
+    assert shuffled_series(48) == 2 * shuffled_series(24)
+
+
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     flood = spark.range(100_000, numPartitions=4).select(
         # Not a literal, which the optimizer would remove from the keys.

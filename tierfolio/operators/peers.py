@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.kernels.overlap_correlation import overlap_correlations
-from tierfolio.runtime import materialize, spread
+from tierfolio.runtime import materialize, task_count
 
 PEER_DAYS = 126
 _DECIMALS = 9
+# Every series is shuffled once per group, so there are only as many groups as it takes to keep the
+# cluster evenly busy and two of them within a task's memory.
+_LEAST_GROUPS = 8
+_MOST_GROUP_TICKERS = 2**15
 
 
 def stock_peers(
@@ -26,8 +31,9 @@ def stock_peers(
     """Each ticker's `count` best correlated others, over the days from `since` on that both have.
 
     A pair needs `min_days` shared days on which neither is constant. Ties go by the peer's name.
-    Tickers are dealt into blocks, and every two blocks meet once in a task that keeps only each
-    ticker's best. The arithmetic grows with the square of the tickers, but no row is made per pair.
+    Tickers are dealt into a few groups, and every two groups meet once in a task. It compares them
+    `block_tickers` at a time and keeps only each ticker's best. The arithmetic grows with the
+    square of the tickers, but no row is made per pair.
     """
     series = materialize(
         prices.where((F.col("price_date") >= F.lit(since)) & F.col("daily_return").isNotNull())
@@ -35,25 +41,41 @@ def stock_peers(
         .agg(F.collect_list(F.struct("price_date", "daily_return")).alias("returns"))
         .where(F.size("returns") >= min_days)
     )
-    blocks = math.ceil(series.count() / block_tickers) or 1
+    n_tickers = series.count()
+    for_cluster = max(_LEAST_GROUPS, math.isqrt(2 * task_count(prices.sparkSession)))
+    for_memory = math.ceil(n_tickers / _MOST_GROUP_TICKERS)
+    groups = max(min(for_cluster, math.ceil(n_tickers / block_tickers)), for_memory, 1)
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        one, other = (np.flatnonzero(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
-        returns = _by_day(tile["returns"])
-        found = overlap_correlations(returns[one], returns[other], min_days)
-        views = [(one, other, found), (other, one, found.T)]
-        if np.array_equal(one, other):
-            np.fill_diagonal(found, np.nan)
-            views = [(one, one, (found + found.T) / 2)]
-        return pa.concat_tables(_best(tile["ticker"], *view, count) for view in views)
-
-    tiles = series.select(
-        "*",
-        F.pmod(F.xxhash64("ticker"), F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("met"),
-    ).withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-    shortlists = spread(tiles, "low", "high").groupBy("low", "high").applyInArrow(
+        low, high = (np.flatnonzero(pc.equal(tile["group"], tile[end])) for end in ("low", "high"))
+        if np.array_equal(low, high):
+            meetings = combinations_with_replacement(_blocks(low, block_tickers), 2)
+        else:
+            meetings = product(_blocks(low, block_tickers), _blocks(high, block_tickers))
+        returns, leaders = _by_day(tile["returns"]), _Leaders(len(tile), count)
+        for one, other in meetings:
+            found = overlap_correlations(returns[one], returns[other], min_days)
+            if one is other:
+                np.fill_diagonal(found, np.nan)
+                leaders.offer(one, one, (found + found.T) / 2)
+            else:
+                leaders.offer(one, other, found)
+                leaders.offer(other, one, found.T)
+        return leaders.table(tile["ticker"])
+
+    tiles = (
+        series.select(
+            "*",
+            F.pmod(F.xxhash64("ticker"), F.lit(groups)).alias("group"),
+            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("met"),
+        )
+        .withColumns({"low": F.least("group", "met"), "high": F.greatest("group", "met")})
+        .withColumn("tile", F.expr("int(high * (high + 1) DIV 2 + low)"))
+    )
+    # Hashing so few tiles would leave some tasks with several and others with none.
+    one_each = tiles.repartitionById(math.comb(groups + 1, 2), "tile")
+    shortlists = one_each.groupBy("tile").applyInArrow(
         best_in_tile, "ticker string, peer string, correlation double, rounded double"
     )
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("rounded"), "peer"))
@@ -71,18 +93,44 @@ def _by_day(series: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _best(
-    tickers: pa.ChunkedArray, rows: np.ndarray, columns: np.ndarray, found: np.ndarray, count: int
-) -> pa.Table:
-    rounded = found.round(_DECIMALS)
-    leaders = np.argsort(-rounded, axis=1, kind="stable")[:, :count]
-    row, place = np.nonzero(~np.isnan(np.take_along_axis(found, leaders, axis=1)))
-    column = leaders[row, place]
-    return pa.table(
-        {
-            "ticker": tickers.take(rows[row]),
-            "peer": tickers.take(columns[column]),
-            "correlation": found[row, column],
-            "rounded": rounded[row, column],
-        }
-    )
+def _blocks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+class _Leaders:
+    """Each ticker's best peers so far, best first. Tickers are numbered in the order of names."""
+
+    def __init__(self, n_tickers: int, count: int) -> None:
+        self.count = count
+        self.peers = np.zeros((n_tickers, count), np.intp)
+        self.correlations = np.full((n_tickers, count), -np.inf)
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray, found: np.ndarray) -> None:
+        """Take in a matrix of correlations. Only those that can still win a place are sorted."""
+        rounded, held = found.round(_DECIMALS), self.correlations[rows]
+        needed = held.min(axis=1, initial=np.inf).round(_DECIMALS)
+        if len(columns) > self.count:
+            unfilled = np.isneginf(needed)
+            needed[unfilled] = -np.partition(-rounded[unfilled], self.count)[:, self.count]
+        contenders = np.flatnonzero(rounded >= np.fmax(needed, -1)[:, None])
+        row, column = np.divmod(contenders, len(columns))
+
+        owners = np.append(np.arange(len(rows)).repeat(self.count), row)
+        peers = np.append(self.peers[rows], columns[column])
+        correlations = np.append(held, found[row, column])
+        order = np.lexsort((peers, -correlations.round(_DECIMALS), owners))
+        firsts = np.searchsorted(owners[order], np.arange(len(rows)))
+        kept = order[firsts[:, None] + np.arange(self.count)]
+        self.peers[rows], self.correlations[rows] = peers[kept], correlations[kept]
+
+    def table(self, tickers: pa.ChunkedArray) -> pa.Table:
+        row, place = np.nonzero(np.isfinite(self.correlations))
+        correlations = self.correlations[row, place]
+        return pa.table(
+            {
+                "ticker": tickers.take(row),
+                "peer": tickers.take(self.peers[row, place]),
+                "correlation": correlations,
+                "rounded": correlations.round(_DECIMALS),
+            }
+        )
