@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfolio.domain import OHLCV
 from tierfolio.operators.bars import BAR_KEY, union_sources
 from tierfolio.operators.dimensions import latest_snapshot
+from tierfolio.runtime import spread
 from tierfolio.sources.schemas import HISTORY_BAR
 
 # Sketches keep 2^14 hashes: exact up to that many values, and within about 0.8% beyond.
@@ -113,16 +114,34 @@ def approx_feed_profile(nightly: DataFrame) -> DataFrame:
 
 
 def overlap_conflicts(histories: Sequence[DataFrame], nightly: DataFrame) -> DataFrame:
-    """The bars on whose close the sources and loads disagree, which picking a winner would hide."""
+    """The bars on whose close the sources and loads disagree, which picking a winner would hide.
+
+    There are nearly as many groups as rows, so rows are grouped in tasks of a bounded size and not
+    where they are scanned. The copies from each scan task are merged first, so that a flood of one
+    bar never meets in one task.
+    """
     closes = union_sources(histories, nightly, ["close"]).dropna(subset="close")
-    versions = closes.groupBy(*BAR_KEY).agg(
-        F.count_if("is_history").alias("n_history"),
-        F.count_if(~F.col("is_history")).alias("n_nightly"),
+    n_rows = closes.count()
+    scanned = closes.withColumn("scan", F.spark_partition_id())
+    copies = (
+        spread(scanned, *BAR_KEY, "scan", expected_rows=n_rows)
+        .groupBy(*BAR_KEY, "scan", "close")
+        .agg(
+            F.count_if("is_history").alias("n_history"),
+            F.count_if(~F.col("is_history")).alias("n_nightly"),
+        )
+    )
+    bar = Window.partitionBy(*BAR_KEY)
+    versions = spread(copies, *BAR_KEY, expected_rows=n_rows).withColumn(
+        "disputed", F.min("close").over(bar) < F.max("close").over(bar)
+    )
+    return versions.where("disputed").groupBy(*BAR_KEY).agg(
+        F.sum("n_history").alias("n_history"),
+        F.sum("n_nightly").alias("n_nightly"),
         F.count_distinct("close").alias("n_closes"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
     )
-    return versions.where(F.col("n_closes") > 1)
 
 
 def is_shifted() -> Column:
