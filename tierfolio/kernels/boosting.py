@@ -5,6 +5,7 @@ node k has the children 2k and 2k + 1, and a row goes right when its feature rea
 A row's residual and its count ride in one complex number, so that one pass sums both.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +63,22 @@ class Trees:
         return total
 
 
+def route(columns: np.ndarray, features: Sequence[int], thresholds: Sequence[float]) -> np.ndarray:
+    """Each row's node, counted from 0, below whole levels of splits that are given in heap order.
+
+    Every split is tried on a whole column. In a shallow tree that is several times faster than
+    looking up each row's own split.
+    """
+    node = np.zeros(columns.shape[1], np.min_scalar_type(len(features)))
+    for level in range(len(features).bit_length()):
+        right = np.zeros(len(node), bool)
+        for place in range(2**level):
+            split = 2**level - 1 + place
+            right |= (node == place) & (columns[features[split]] >= thresholds[split])
+        node = node + node + right.view(np.uint8)
+    return node
+
+
 def to_bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The bin of every value, with one row per feature."""
     return np.array([np.searchsorted(*pair, "right") for pair in zip(edges, rows.T, strict=True)])

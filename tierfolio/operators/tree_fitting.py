@@ -5,17 +5,22 @@ histograms of one tree level, and only those sums return. Several trees share ea
 its own sample of rows and features: their splits are sought on the same residuals, and their leaves
 are then fitted one after the other, each on exactly what the trees before it leave unexplained.
 
+Sums are exact, so a pass counts only the smaller part of what it needs and subtracts: the rows that
+a sample leaves out from all rows, and the smaller child of a split from its parent.
+
 The blocks are an RDD because the passes are many and short, and have nothing for a planner to do.
 """
 
 import math
 import operator
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -42,22 +47,25 @@ class _Block(NamedTuple):
     residuals: np.ndarray
 
 
-class _Sapling(NamedTuple):
-    """A tree in the making: how it samples, and each level's (feature, last left bin) so far."""
+@dataclass
+class _Sapling:
+    """A tree in the making: how it samples, and its splits so far, in heap order.
+
+    `smaller` names, for each of the newest splits, the child with fewer sampled rows.
+    """
 
     offered: np.ndarray
     salt: np.uint64
     share: float
-    levels: list[tuple[np.ndarray, np.ndarray]]
+    features: list[int] = field(default_factory=list)
+    first_right: list[int] = field(default_factory=list)
+    smaller: list[int] = field(default_factory=list)
 
-    def tallies(self, block: _Block) -> np.ndarray:
-        return (block.residuals + 1j) * ((block.keys * self.salt) >> 32 < int(self.share * 2**32))
+    def sampled(self, block: _Block) -> np.ndarray:
+        return block.keys * self.salt < int(self.share * 2**32) << 32
 
     def nodes(self, block: _Block) -> np.ndarray:
-        node = np.zeros(len(block.keys), np.intp)
-        for splits in self.levels:
-            node = boosting.descend(block.bins, node, *splits)
-        return node
+        return boosting.route(block.bins, self.features, self.first_right)
 
 
 def fit_boosted_trees(
@@ -84,7 +92,7 @@ def fit_boosted_trees(
     rows = train.select(*features, residual.alias("residual"), key.alias("key"))
     blocks, before = _blocks(rows.repartition(tasks, "key"), edges), None
     for turn, first in enumerate(range(0, settings.trees, trees_per_pass), start=1):
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if turn % _CHECKPOINT_EVERY == 0:
             blocks.checkpoint()
         saplings = [
@@ -92,16 +100,15 @@ def fit_boosted_trees(
                 settings.draw_features(draws, len(features)),
                 draws.integers(2**64, dtype=np.uint64) | np.uint64(1),
                 settings.row_sampling,
-                levels=[],
             )
             for _ in range(min(trees_per_pass, settings.trees - first))
         ]
         _split(blocks, saplings, settings.depth, model.gains)
         leaves = _fit_leaves(blocks, saplings, settings.learning_rate)
         for tree, (sapling, values) in enumerate(zip(saplings, leaves), start=first):
-            feature, last_left = map(np.concatenate, zip(*sapling.levels))
-            model.features[tree, 1:] = feature
-            model.thresholds[tree, 1:] = edges[feature, last_left]
+            last_left = np.subtract(sapling.first_right, 1)
+            model.features[tree, 1:] = sapling.features
+            model.thresholds[tree, 1:] = edges[sapling.features, last_left]
             model.leaves[tree] = values
         if before:
             before.unpersist()
@@ -151,30 +158,79 @@ def _blocks(rows: DataFrame, edges: np.ndarray) -> RDD:
 
 def _split(blocks: RDD, saplings: list[_Sapling], depth: int, gains: np.ndarray) -> None:
     """Grow the saplings to `depth`, a pass per level, and credit each feature with its gains."""
-
-    def tally(block: _Block) -> np.ndarray:
-        return np.array(
-            [
-                boosting.histograms(
-                    block.bins[s.offered], s.nodes(block), s.tallies(block), len(s.levels)
-                )
-                for s in saplings
-            ]
-        )
-
-    for _ in range(depth):
-        for sapling, sums in zip(saplings, _add_up(blocks.map(tally))):
+    histograms = _add_up(blocks.map(partial(_tally_roots, saplings=saplings)))
+    for level in range(depth):
+        if level:
+            counted = _add_up(blocks.map(partial(_tally_smaller_children, saplings=saplings)))
+            histograms = list(map(_with_siblings, saplings, counted, histograms))
+        for sapling, sums in zip(saplings, histograms):
             place, last_left, gain = boosting.best_splits(sums)
-            sapling.levels.append((sapling.offered[place], last_left))
+            node = np.arange(len(sums))
+            through = sums[node, place].imag.cumsum(axis=1)
+            sapling.smaller = (2 * node + (2 * through[node, last_left] > through[:, -1])).tolist()
+            sapling.features += sapling.offered[place].tolist()
+            sapling.first_right += (last_left + 1).tolist()
             np.add.at(gains, sapling.offered[place], gain)
 
 
+def _tally_roots(block: _Block, saplings: list[_Sapling]) -> np.ndarray:
+    """Each sapling's root histograms: those of all rows, less the rows outside its sample."""
+    tallies = block.residuals + 1j
+    whole = np.array([boosting.totals(column, tallies, BINS) for column in block.bins])
+    roots = []
+    for sapling in saplings:
+        rows = np.flatnonzero(~sapling.sampled(block))
+        bins = [block.bins[feature].take(rows) for feature in sapling.offered]
+        left_out = boosting.histograms(bins, np.zeros_like(rows), tallies.take(rows), level=0)
+        roots.append(whole[sapling.offered] - left_out)
+    return np.array(roots)
+
+
+def _tally_smaller_children(block: _Block, saplings: list[_Sapling]) -> np.ndarray:
+    """For each sapling, the histograms of its `smaller` nodes."""
+    tallies, children = block.residuals + 1j, []
+    for sapling in saplings:
+        node = sapling.nodes(block)
+        wanted = reduce(operator.or_, (node == child for child in sapling.smaller))
+        rows = np.flatnonzero(wanted & sapling.sampled(block))
+        bins = [block.bins[feature].take(rows) for feature in sapling.offered]
+        parent, level = (node.take(rows) >> 1).astype(np.intp), int(math.log2(len(sapling.smaller)))
+        children.append(boosting.histograms(bins, parent, tallies.take(rows), level))
+    return np.array(children)
+
+
+def _with_siblings(sapling: _Sapling, smaller: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of its smaller nodes and of the level above."""
+    level = np.repeat(parents - smaller, 2, axis=0)
+    level[sapling.smaller] = smaller
+    return level
+
+
+def _cells(leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group the rows that share a leaf in every tree: each row's cell, and each cell's leaves."""
+    code, codes = np.zeros(leaves.shape[1], np.int64), 1
+    for leaf in leaves:
+        if codes * width >= 2**63:
+            code, codes = pd.factorize(code)[0], len(code)
+        code *= width
+        code += leaf
+        codes *= width
+    cell, distinct = pd.factorize(code, size_hint=width**2)
+    member = np.empty(len(distinct), np.intp)
+    member[cell] = np.arange(len(cell))
+    return cell, leaves[:, member].astype(np.intp)
+
+
 def _fit_leaves(blocks: RDD, saplings: list[_Sapling], rate: float) -> np.ndarray:
     """The leaf values of each tree in turn, from one pass that counts the rows its leaves share."""
-    trees, width = len(saplings), 2 ** len(saplings[0].levels)
+    trees, width = len(saplings), len(saplings[0].features) + 1
 
     def tally(block: _Block) -> np.ndarray:
-        leaves, tallies = zip(*((s.nodes(block), s.tallies(block)) for s in saplings))
+        cell, leaves = _cells(np.array([sapling.nodes(block) for sapling in saplings]), width)
+        of_rows, size = block.residuals + 1j, leaves.shape[1]
+        whole = boosting.totals(cell, of_rows, size)
+        left_out = (np.flatnonzero(~sapling.sampled(block)) for sapling in saplings)
+        tallies = [whole - boosting.totals(cell[rows], of_rows[rows], size) for rows in left_out]
         shared = np.zeros((trees, width, trees, width))
         for earlier, tree in combinations(range(trees), 2):
             both = np.bincount(leaves[tree] * width + leaves[earlier], tallies[tree].imag, width**2)
@@ -190,7 +246,7 @@ def _fit_leaves(blocks: RDD, saplings: list[_Sapling], rate: float) -> np.ndarra
 
 
 def _subtract(block: _Block, saplings: list[_Sapling], leaves: np.ndarray) -> _Block:
-    explained = sum(values[sapling.nodes(block)] for sapling, values in zip(saplings, leaves))
+    explained = sum(values.take(sapling.nodes(block)) for sapling, values in zip(saplings, leaves))
     return block._replace(residuals=_rounded(block.residuals - explained))
 
 
