@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import column, day, frame, panel_of, random_returns
 from tests.comparing import assert_same_rows
+from tierfolio import runtime
 from tierfolio.kernels.boosting import BoostingSettings, fit_trees
 from tierfolio.operators import evaluation, tree_fitting
 from tierfolio.operators.features import FEATURES, LABEL, training_split
@@ -93,6 +96,38 @@ def test_the_fit_does_not_depend_on_partitioning(sets, model, monkeypatch):
     assert np.array_equal(refitted.trees.leaves, model.trees.leaves)
 
 
+def test_a_wide_shuffle_setting_does_not_multiply_the_tasks_of_a_pass(spark, sets, monkeypatch):
+    cores, width = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    add_up, usual = Mock(wraps=tree_fitting._add_up), spark.conf.get(width)
+    monkeypatch.setattr(runtime, "_on_one_machine", lambda spark: False)
+    monkeypatch.setattr(tree_fitting, "_LEAST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(tree_fitting, "_add_up", add_up)
+    spark.conf.set(width, 3 * cores)
+    try:
+        VolatilityModel.fit(sets[0], BoostingSettings(trees=1, depth=1))
+    finally:
+        spark.conf.set(width, usual)
+    assert {call.args[0].getNumPartitions() for call in add_up.call_args_list} == {cores}
+
+
+@pytest.mark.parametrize("depth", [1, 4, 9])
+def test_forecasts_equal_a_walk_down_every_tree(depth):
+    random = np.random.default_rng(0)
+    rows = random.integers(0, 9, (200, 3)).astype(float)
+    trees = fit_trees(rows, random.normal(size=200), BoostingSettings(3, depth))
+
+    def walk(row):
+        total = trees.intercept
+        for feature, threshold, leaf in zip(trees.features, trees.thresholds, trees.leaves):
+            node = 1
+            while node < len(leaf):
+                node = 2 * node + int(row[feature[node]] >= threshold[node])
+            total += leaf[node - len(leaf)]
+        return total
+
+    assert trees.predict(rows).tolist() == list(map(walk, rows))
+
+
 def test_a_model_without_training_rows_is_neutral(sets):
     empty = VolatilityModel.fit(sets[0].limit(0))
     assert [share for _, share in empty.importances()] == [0.2] * 5

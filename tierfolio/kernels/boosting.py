@@ -51,15 +51,11 @@ class Trees:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The forecast for each row of a feature matrix."""
-        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        width = self.leaves.shape[1]
+        columns = np.ascontiguousarray(rows.T)
         total = np.full(len(rows), self.intercept)
         trees = zip(self.features, self.thresholds, self.leaves, strict=True)
         for feature, threshold, leaf in trees:
-            node = 1
-            for _ in range(width.bit_length() - 1):
-                node = 2 * node + (values[row_starts + feature[node]] >= threshold[node])
-            total += leaf[node - width]
+            total += leaf.take(route(columns, feature[1:].tolist(), threshold[1:].tolist()))
         return total
 
 

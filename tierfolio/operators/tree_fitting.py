@@ -23,12 +23,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierfolio.kernels import boosting
 from tierfolio.kernels.boosting import BINS, BoostingSettings, Trees
-from tierfolio.runtime import materialize, task_count
+from tierfolio.runtime import materialize
 
 TREES_PER_PASS = 10
 # Quantiles are read from exact counts on a fine scale: steps of 1/128 in relative terms, and even
@@ -38,6 +38,9 @@ _LINEAR_BELOW = 1e-6
 # Residuals are multiples of this, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _LEAST_ROWS_PER_TASK = 2**15
+_MOST_ROWS_PER_TASK = 2**22
+# Enough rows to outweigh the cost of a NumPy call, and few enough to stay in the processor's cache.
+_BLOCK_ROWS = 2**16
 _CHECKPOINT_EVERY = 8
 
 
@@ -87,10 +90,9 @@ def fit_boosted_trees(
         return model
 
     edges, draws = quantile_edges(train, features), np.random.default_rng(settings.seed)
-    tasks = min(math.ceil(count / _LEAST_ROWS_PER_TASK), task_count(train.sparkSession))
     residual = F.col(label) - model.intercept
     rows = train.select(*features, residual.alias("residual"), key.alias("key"))
-    blocks, before = _blocks(rows.repartition(tasks, "key"), edges), None
+    blocks, before = _blocks(rows, edges, _tasks_per_pass(train.sparkSession, count)), None
     for turn, first in enumerate(range(0, settings.trees, trees_per_pass), start=1):
         blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if turn % _CHECKPOINT_EVERY == 0:
@@ -138,8 +140,15 @@ def quantile_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     return edges
 
 
-def _blocks(rows: DataFrame, edges: np.ndarray) -> RDD:
-    """Store rows of features, residual and key as one compact block per Arrow batch."""
+def _tasks_per_pass(spark: SparkSession, count: int) -> int:
+    """Few tasks, in whole waves over the cores, because every pass pays for starting each."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(count / (cores * _MOST_ROWS_PER_TASK))
+    return min(math.ceil(count / _LEAST_ROWS_PER_TASK), waves * cores)
+
+
+def _blocks(rows: DataFrame, edges: np.ndarray, tasks: int) -> RDD:
+    """Store rows of features, residual and key as compact blocks, dealt over `tasks` partitions."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +162,20 @@ def _blocks(rows: DataFrame, edges: np.ndarray) -> RDD:
         return _Block(bins, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.residuals))
 
     packed = rows.mapInArrow(pack, "bins binary, keys binary, residuals binary")
-    return materialize(packed).rdd.map(unpack)
+    return materialize(packed.repartition(tasks)).rdd.map(unpack).mapPartitions(_merged)
+
+
+def _merged(blocks: Iterator[_Block]) -> Iterator[_Block]:
+    """Join small blocks until they have `_BLOCK_ROWS` rows."""
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append(block)
+        size += len(block.keys)
+        if size >= _BLOCK_ROWS:
+            yield _Block(*map(np.hstack, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        yield _Block(*map(np.hstack, zip(*waiting)))
 
 
 def _split(blocks: RDD, saplings: list[_Sapling], depth: int, gains: np.ndarray) -> None:
